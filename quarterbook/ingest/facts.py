@@ -117,7 +117,7 @@ def _own_columns(documents: DataFrame) -> list[str]:
 
 def _parsed(documents: DataFrame, observation: str) -> DataFrame:
     """Add the tree of ``facts``, and ``concepts``, which lists its leaves by full name."""
-    tree = f"map<string,map<string,struct<units:map<string,array<{observation}>>>>"
+    tree = f"map<string,map<string,struct<units:map<string,array<{observation}>>>>>"
     facts = parse_object(F.col("body"), f"struct<facts:{tree}>")["facts"]
 
     def members(namespace: Column) -> Column:

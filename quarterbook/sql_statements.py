@@ -1,8 +1,11 @@
 """Plain SQL statements of what the named queries return, in DuckDB's dialect.
 
 They lie in a ``sql`` folder beside the code of each package. They are written for reading, not
-for speed, and the tests hold the Spark code to them. A statement may build on others, which it
-lists in a line such as ``-- uses: stg_companyfacts, dim_company``.
+for speed, and the tests hold the Spark code to them. They rely on DuckDB sorting nulls last in
+either direction.
+
+A statement may build on others, which it lists in a line such as ``-- uses: dim_company,
+dim_concept``. With ``-- uses: some_rows AS raw_companyfacts``, one stands in for an input table.
 """
 
 from __future__ import annotations
@@ -28,10 +31,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _with_used(name: str) -> dict[str, str]:
+def _with_used(use: str) -> dict[str, str]:
+    name, _, alias = use.partition(" AS ")
     text = _files()[name].read_text(encoding="utf-8")
     parts = {}
     for line in _USES.findall(text):
         for used in line.split(", "):
             parts.update(_with_used(used))
-    return {**parts, name: text}
+    return {**parts, alias or name: text}
