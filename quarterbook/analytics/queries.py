@@ -12,6 +12,7 @@ from quarterbook.analytics.quarters import single_quarters
 from quarterbook.analytics.scan_cost import savings
 from quarterbook.concepts import REVENUES
 from quarterbook.models import queries as models
+from quarterbook.models.replay import rebuilt_facts
 from quarterbook.session import scratch_folder
 from quarterbook.sources.documents import read_fact_documents
 from quarterbook.sources.inputs import QUERY_LOG
@@ -99,6 +100,6 @@ def usage_top20(spark: SparkSession, data_dir: str, as_of: datetime = USAGE_AS_O
 
 
 def pruning_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a date filter and a company lookup read of the stored fact table, against a full scan."""
-    table = models.built_fact_table(spark, data_dir)
+    """What a date filter and a company lookup read of the stored facts, against a full scan."""
+    table = rebuilt_facts(models.stg_companyfacts(spark, data_dir))
     return savings(table, models.LOOKUP_CIK, REVENUES, models.RECENT_SINCE)

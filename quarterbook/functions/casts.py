@@ -19,12 +19,12 @@ _INTEGER = r"\d{1,9}"
 
 def strict_date(text: Column) -> Column:
     """A real day written year-month-day; month and day may lack their leading zero."""
-    return _cast_matching(text, _DATE, "date")
+    return F.when(_matches(text, _DATE), text.try_cast("date"))
 
 
 def padded_date(text: Column) -> Column:
     """A real day written exactly as ``YYYY-MM-DD``."""
-    return _cast_matching(text, _PADDED_DATE, "date")
+    return F.when(_matches(text, _PADDED_DATE), text.try_cast("date"))
 
 
 def compact_date(text: Column) -> Column:
@@ -34,13 +34,13 @@ def compact_date(text: Column) -> Column:
 
 def strict_number(text: Column) -> Column:
     """A finite number with an optional sign, decimal point and exponent."""
-    number = _cast_matching(text, _NUMBER, "double")
-    return F.when(F.abs(number) < math.inf, number)
+    number = text.try_cast("double")
+    return F.when(_matches(text, _NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def strict_integer(text: Column) -> Column:
     """An integer of one to nine digits, without a sign."""
-    return _cast_matching(text, _INTEGER, "int")
+    return F.when(_matches(text, _INTEGER), text.try_cast("int"))
 
 
 def zero_fill(text: Column, width: int) -> Column:
@@ -48,5 +48,5 @@ def zero_fill(text: Column, width: int) -> Column:
     return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
 
 
-def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

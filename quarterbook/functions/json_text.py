@@ -15,8 +15,12 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SPELLING_DEPTH = 16
-# A value that a parser may print differently: a container, a fraction, an exponent, minus zero.
-_RESPELLED_VALUE = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
+
+# The usual landed line: a flat object without escapes, whose numbers print as they were written.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:[1-9]\d{0,6}+\.|0\.(?!000))\d{0,5}[1-9]|-?[1-9]\d{0,17}+|0"
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|null|true|false)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -41,9 +45,11 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Select a costly expression so that the optimizer cannot copy it into later filters."""
-    return F.explode(F.array(expression))
+def fields_as_written(text: Column, schema: str) -> Column:
+    """Like :func:`parse_object` for a ``schema`` of strings, keeping spellings such as ``1.50``."""
+    all_quoted = F.to_json(F.transform_values(member_texts(text), lambda _, value: unquoted(value)))
+    checked = F.when(text.rlike(_PLAIN_OBJECT), text).when(is_object(text), all_quoted)
+    return F.from_json(checked, schema)
 
 
 def member_texts(text: Column) -> Column:
@@ -66,15 +72,12 @@ def member_texts(text: Column) -> Column:
     return F.transform(F.array(found), paired)[0]
 
 
-def original_spellings(text: Column) -> Column:
-    """Map the unquoted values of a valid JSON object to their spelling, such as ``1.50``.
-
-    Null for the usual object of strings and integers, where parsing loses nothing.
-    """
-    unquoted = F.map_filter(
-        member_texts(text), lambda _, value: ~value.startswith('"') & (value != "null")
+def unquoted(value: Column) -> Column:
+    """One of the :func:`member_texts` as plain text: a string's content, and null for null."""
+    has_escapes = value.startswith('"') & value.contains("\\")
+    return F.when(has_escapes, F.get_json_object(value, "$")).when(
+        value != "null", F.btrim(value, F.lit('"'))
     )
-    return F.when(text.rlike(_RESPELLED_VALUE), unquoted)
 
 
 def _container(depth: int) -> str:

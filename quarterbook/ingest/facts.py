@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.concepts import TARGET_CONCEPTS
 from quarterbook.functions.casts import strict_number
-from quarterbook.functions.json_text import evaluated_once, is_json_string, parse_object
+from quarterbook.functions.json_text import is_json_string, parse_object
+from quarterbook.operators.execution import evaluated_once
 
 # For a company without a target concept: the words that mark a revenue-like and an income-like
 # concept, how many of each kind are taken, and how many of any kind if no word matches.
@@ -90,12 +91,9 @@ def dated_observations(selected: DataFrame) -> DataFrame:
 
 def reported_figures(documents: DataFrame) -> DataFrame:
     """The dated observations of each document's selected concepts, with ``val`` as a number."""
-    return dated_observations(selected_figures(documents)).withColumns(
-        {
-            "val": strict_number(F.col("val").try_cast("string")),
-            "fy": F.col("fy").try_cast("string"),
-        }
-    )
+    as_text = {name: F.col(name).try_cast("string") for name in ("val", "fy")}
+    figures = dated_observations(selected_figures(documents)).withColumns(as_text)
+    return figures.withColumn("val", strict_number(F.col("val")))
 
 
 def fact_problems(documents: DataFrame) -> DataFrame:

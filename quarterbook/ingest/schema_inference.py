@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import padded_date
-from quarterbook.functions.json_text import is_object, member_texts
+from quarterbook.functions.json_text import is_object, member_texts, unquoted
 from quarterbook.sources.landing import dataset_of, is_landing_path, run_day_of
 
 
@@ -47,10 +47,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 def _kind(text: Column) -> Column:
     """The kind of a value, from its JSON text."""
-    content = F.when(text.contains("\\"), F.get_json_object(text, "$")).otherwise(
-        F.btrim(text, F.lit('"'))
-    )
-    quoted = F.when(padded_date(content).isNotNull(), "date").otherwise("string")
+    quoted = F.when(padded_date(unquoted(text)).isNotNull(), "date").otherwise("string")
     return (
         F.when(text.startswith('"'), quoted)
         .when(text == "null", "null")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.json_text import evaluated_once, parse_object
+from quarterbook.functions.json_text import parse_object
+from quarterbook.operators.execution import evaluated_once
 
 # The parallel arrays of a document, and the columns that their elements become.
 FILING_ARRAYS = {

@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import CONCEPT_LABELS
 from quarterbook.functions.ranking import latest, ranking, smallest
+from quarterbook.sources.table import Table
 
+_COMPANY_ATTRIBUTES = ("company_name", "ticker")
 
-def latest_known(column: str) -> Column:
-    """Aggregate: the non-null ``column`` of the latest filing, as the latest run gave it."""
-    rank = ranking(latest("filed"), latest("run_date"), smallest(column))
-    return F.min(F.when(F.isnotnull(column), rank))[column].alias(column)
+
+class CompanyTable:
+    """The stored company dimension at ``location``.
+
+    Each name and ticker is stored with the dates that made it win, so a new run can be weighed
+    against it without reading the old ones.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.storage = Table(spark, location)
+
+    def read(self) -> DataFrame:
+        """The rows of :func:`company_dimension` over all submissions taken in."""
+        return _without_dates(self.storage.read())
+
+    def rebuild(self, submissions: DataFrame) -> None:
+        """Replace the table with the companies in the staged ``submissions``."""
+        self.storage.overwrite(_best_claims(_claims(submissions)))
+
+    def merge(self, submissions: DataFrame) -> None:
+        """Take in more staged submissions. Taking the same ones in again changes nothing."""
+        claims = _claims(submissions)
+        stored = self.storage.read_or_empty(claims.schema)
+        self.storage.overwrite(_best_claims(claims.union(stored)))
 
 
 def company_dimension(submissions: DataFrame) -> DataFrame:
     """One row per company in the staged submissions, with its latest name and ticker."""
-    return submissions.groupBy("cik").agg(latest_known("company_name"), latest_known("ticker"))
+    return _without_dates(_best_claims(_claims(submissions)))
+
+
+def latest_known(column: str) -> Column:
+    """Aggregate: the non-null ``column`` of the latest filing, as the latest run gave it."""
+    return F.min(_claim(column))[column].alias(column)
 
 
 def concept_label(concept: str = "concept") -> Column:
@@ -52,3 +79,21 @@ def name_history(submissions: DataFrame) -> DataFrame:
             F.lead("run_date").over(by_run).alias("valid_to"),
         )
     )
+
+
+def _claim(column: str) -> Column:
+    """A row's value for ``column`` with the dates that rank it; null if the row has no value."""
+    rank = ranking(latest("filed"), latest("run_date"), smallest(column))
+    return F.when(F.isnotnull(column), rank)
+
+
+def _claims(submissions: DataFrame) -> DataFrame:
+    return submissions.select("cik", *[_claim(name).alias(name) for name in _COMPANY_ATTRIBUTES])
+
+
+def _best_claims(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("cik").agg(*[F.min(name).alias(name) for name in _COMPANY_ATTRIBUTES])
+
+
+def _without_dates(claims: DataFrame) -> DataFrame:
+    return claims.select("cik", *[f"{name}.{name}" for name in _COMPANY_ATTRIBUTES])

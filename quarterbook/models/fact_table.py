@@ -26,8 +26,8 @@ from quarterbook.models.facts import (
     preference,
     quarterly_facts,
 )
-from quarterbook.operators.best_row import best_row
-from quarterbook.operators.execution import cached
+from quarterbook.operators.execution import materialized
+from quarterbook.operators.joins import lookup, without_keys
 from quarterbook.sources.table import Progress, Table
 
 EMPTY_TABLE_MARK = date(2000, 1, 1)
@@ -106,17 +106,13 @@ class FactTable:
         if not self.storage.exists():
             self.rebuild(staged, progress)
             return
-        offered = staged.select(*FACT_COLUMNS, F.col("run_date").alias("loaded_on"))
-        stored = self.storage.read().where(in_years(_years(offered))).select(*offered.columns)
-        rivals = stored.withColumn("is_new", F.lit(False)).unionByName(
-            offered.withColumn("is_new", F.lit(True))
-        )
-        rank = preference(smallest("loaded_on"), smallest("is_new"))
-        with cached(_stored_form(best_row(rivals, FACT_KEY, rank), "is_new")) as winners:
-            changed = _years(winners.where("is_new"))
-            if changed or progress:
-                rows = winners.where(in_years(changed)).drop("is_new")
-                self.storage.replace(rows, changed, progress)
+        stored = self.storage.read()
+        rivals = stored.where(in_years(_years(staged)))
+        winners = materialized(_improvements(normalize_with_run(staged), rivals), "merge")
+        changed = _years(winners)
+        if changed or progress:
+            kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
+            self.storage.replace(kept.unionByName(winners), changed, progress)
 
     def backfill(self, staged: DataFrame, first_period: date, last_period: date) -> None:
         """Replace the periods in a range, both ends included, with the facts of ``staged``."""
@@ -136,13 +132,19 @@ def in_years(years: Collection[int | None]) -> Column:
     return dated | F.isnull("period_year") if None in years else dated
 
 
-def _stored_form(winners: DataFrame, *extra: str) -> DataFrame:
+def _improvements(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The normalized ``offers`` that have a new key or beat the stored row of their key."""
+    rank = preference(smallest("loaded_on"))
+    compared = lookup(offers, stored.select(*FACT_KEY, rank.alias("to_beat")), FACT_KEY)
+    return _stored_form(compared.where(F.isnull("to_beat") | (rank < F.col("to_beat"))))
+
+
+def _stored_form(winners: DataFrame) -> DataFrame:
     return winners.select(
         *FACT_COLUMNS,
         "loaded_on",
         F.year("period_end_date").alias("period_year"),
         is_quarterly().alias("quarterly"),
-        *extra,
     )
 
 

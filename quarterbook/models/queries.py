@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import REVENUES
+from quarterbook.models import replay
 from quarterbook.models.compaction import compact
 from quarterbook.models.dimensions import company_dimension, concept_dimension, name_history
 from quarterbook.models.fact_history import changes_by_run, known_on, restatements
-from quarterbook.models.fact_table import FactTable
 from quarterbook.models.facts import FACT_COLUMNS, normalize, quarterly_facts
 from quarterbook.models.filings import distinct_filings, link_amendments
-from quarterbook.models.snapshot import CompanySnapshot, history_from_loads, with_company_version
+from quarterbook.models.snapshot import history_from_loads, with_company_version
 from quarterbook.models.staging import stage_facts, stage_submissions
-from quarterbook.session import scratch_folder
-from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS, run_dates
+from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS
 
 RECENT_SINCE = date(2020, 1, 1)
 LOOKUP_CIK = "0009000001"
@@ -75,11 +74,7 @@ def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored company history after one snapshot per run."""
-    submissions = stg_submissions(spark, data_dir)
-    snapshot = CompanySnapshot(spark, scratch_folder(spark, "snapshot"))
-    for day in _runs_to_replay(submissions):
-        snapshot.take(submissions.where(F.col("run_date") == day))
-    return snapshot.read()
+    return replay.snapshots(stg_submissions(spark, data_dir)).read()
 
 
 def facts_with_company_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,37 +100,20 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(stg_companyfacts(spark, data_dir))
 
 
-def built_fact_table(spark: SparkSession, data_dir: str) -> FactTable:
-    """A new stored fact table, built from all raw facts."""
-    table = _new_fact_table(spark)
-    table.rebuild(stg_companyfacts(spark, data_dir))
-    return table
-
-
-def appended_fact_table(spark: SparkSession, data_dir: str) -> FactTable:
-    """A new stored fact table, grown by one append-only build after each run."""
-    staged, table = stg_companyfacts(spark, data_dir), _new_fact_table(spark)
-    for day in _runs_to_replay(staged):
-        table.append_new_periods(staged.where(F.col("run_date") <= day), built_on=day)
-    return table
-
-
 def fact_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, built in full and stored partitioned and clustered."""
-    return built_fact_table(spark, data_dir).read().select(*FACT_COLUMNS)
+    return replay.rebuilt_facts(stg_companyfacts(spark, data_dir)).read().select(*FACT_COLUMNS)
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as append-only builds leave it, with the build that added each row."""
-    return appended_fact_table(spark, data_dir).read().withColumnRenamed("loaded_on", "built_on")
+    table = replay.appended_facts(stg_companyfacts(spark, data_dir))
+    return table.read().withColumnRenamed("loaded_on", "built_on")
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging in one run at a time, with the run that brought each row."""
-    staged, table = stg_companyfacts(spark, data_dir), _new_fact_table(spark)
-    for day in _runs_to_replay(staged):
-        table.merge(staged.where(F.col("run_date") == day))
-    return table.read()
+    return replay.merged_facts(stg_companyfacts(spark, data_dir)).read()
 
 
 def fact_backfill(
@@ -145,8 +123,8 @@ def fact_backfill(
     last_period: date = date(2023, 9, 30),
 ) -> DataFrame:
     """The fact table of the first run, with one range of periods rebuilt from all runs."""
-    staged, table = stg_companyfacts(spark, data_dir), _new_fact_table(spark)
-    table.rebuild(staged.where(F.col("run_date") == _runs_to_replay(staged)[0]))
+    staged = stg_companyfacts(spark, data_dir)
+    table = replay.first_run_facts(staged)
     table.backfill(staged, first_period, last_period)
     in_range = F.col("period_end_date").between(first_period, last_period)
     return table.read().select(*FACT_COLUMNS, F.coalesce(in_range, F.lit(False)).alias("rebuilt"))
@@ -154,14 +132,14 @@ def fact_backfill(
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files per year around a compaction of the append-only fact table."""
-    return compact(appended_fact_table(spark, data_dir))
+    return compact(replay.appended_facts(stg_companyfacts(spark, data_dir)))
 
 
 def fact_row_counts(
     spark: SparkSession, data_dir: str, first_period: date = RECENT_SINCE
 ) -> DataFrame:
     """The stored facts counted in full, and from ``first_period`` on in recent partitions only."""
-    return built_fact_table(spark, data_dir).row_counts(first_period)
+    return replay.rebuilt_facts(stg_companyfacts(spark, data_dir)).row_counts(first_period)
 
 
 def fact_point_lookup(
@@ -172,13 +150,5 @@ def fact_point_lookup(
     first_period: date = RECENT_SINCE,
 ) -> DataFrame:
     """One company's recent figures for one concept, read from the stored fact table."""
-    return built_fact_table(spark, data_dir).lookup(cik, concept, first_period)
-
-
-def _new_fact_table(spark: SparkSession) -> FactTable:
-    return FactTable(spark, scratch_folder(spark, "facts"))
-
-
-def _runs_to_replay(rows: DataFrame) -> list[date]:
-    """The run dates. Input without rows counts as one empty run, which creates an empty table."""
-    return run_dates(rows) or [date.today()]
+    table = replay.rebuilt_facts(stg_companyfacts(spark, data_dir))
+    return table.lookup(cik, concept, first_period)

@@ -1,23 +1,31 @@
-"""Helpers that decide how often, and in how many tasks, a DataFrame is computed."""
+"""Helpers that decide how often, when and in how many tasks something is computed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.session import scratch_folder
 
+Result = TypeVar("Result")
+
+
+def evaluated_once(expression: Column) -> Column:
+    """Select a costly expression so that the optimizer cannot copy it into later filters."""
+    return F.explode(F.array(expression))
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lost blocks are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows
@@ -35,10 +43,20 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. All have ended before the error of any is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give all cores a share of a file scan that has too few splits; leave larger scans alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, unique_key)
 

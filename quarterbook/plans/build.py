@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from quarterbook.models import names
-from quarterbook.models.dimensions import company_dimension, concept_dimension
+from quarterbook.models.dimensions import concept_dimension
 from quarterbook.models.facts import normalize_with_run
 from quarterbook.models.staging import stage_facts, stage_submissions
-from quarterbook.operators.execution import small_frame
+from quarterbook.operators.execution import concurrently, materialized, small_frame
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.quality.model_checks import MODEL_CHECKS, required_columns, run_checks
 from quarterbook.quality.quarantine import failing_rows, lacks_any
@@ -32,9 +35,19 @@ _TEST_SCHEMA = (
 )
 
 
-def quarantine_of(model: str) -> str:
-    """The name of the table with the rows that screening kept out of a staging model."""
-    return f"quarantine_{model}"
+class _Model(NamedTuple):
+    name: str
+    upstream: str
+    make: Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Outcome:
+    status: str
+    rows: DataFrame | None = None
+    row_count: int | None = None
+    failed_tests: int | None = None
+    tests: Sequence[Row] = ()
 
 
 def build(
@@ -53,75 +66,99 @@ def build(
     dimensions, facts and snapshot are also stored, as are the results. ``progress`` names the
     landed files that the raw rows include, so that a later refresh need not merge them again.
     """
-
-    def staging(name: str, stage: Callable) -> Callable[[DataFrame], DataFrame]:
-        return lambda raw: _screened(warehouse, name, stage(raw)) if screen else stage(raw)
-
-    def stored(name: str, derive: Callable) -> Callable[[DataFrame], DataFrame]:
-        def store(upstream: DataFrame) -> DataFrame:
-            warehouse.table(name).overwrite(derive(upstream))
-            return warehouse.read(name)
-
-        return store
-
-    def fact_table(normalized: DataFrame) -> DataFrame:
-        warehouse.facts.store(normalized, progress)
-        return warehouse.facts.read()
+    sources = {
+        RAW_FACTS.name: _Outcome(PASSED, raw_facts),
+        RAW_SUBMISSIONS.name: _Outcome(PASSED, raw_submissions),
+    }
+    outcomes = {}
+    for layer in _layers(warehouse, screen, progress):
+        steps = (partial(_make_and_test, model, sources | outcomes) for model in layer)
+        for model, outcome in zip(layer, concurrently(warehouse.spark, *steps)):
+            outcomes[model.name] = outcome
+            if outcome.status != SKIPPED:
+                outcome.rows.createOrReplaceTempView(view_prefix + model.name)
+    return _stored_verdict(warehouse, outcomes)
+
+
+def _layers(warehouse: Warehouse, screen: bool, progress: Progress | None) -> list[list[_Model]]:
+    """The models in the order of their dependencies. Those of one layer are independent."""
+
+    def screened(model: str, staged: DataFrame) -> DataFrame:
+        if not screen:
+            return staged
+        required = required_columns(model)
+        warehouse.quarantine(model).overwrite(failing_rows(staged, required), progress)
+        return staged.where(~lacks_any(required))
+
+    def staged_facts(raw: DataFrame) -> DataFrame:
+        return screened(names.STAGED_FACTS, stage_facts(raw))
+
+    def staged_submissions(raw: DataFrame) -> DataFrame:
+        return screened(names.STAGED_SUBMISSIONS, stage_submissions(raw))
+
+    def normalized_facts(staged: DataFrame) -> DataFrame:
+        # Its test and two models read it, and it is the costliest step of the build.
+        return materialized(normalize_with_run(staged), names.NORMALIZED_FACTS)
+
+    def companies(submissions: DataFrame) -> DataFrame:
+        warehouse.companies.rebuild(submissions)
+        return warehouse.companies.read()
 
     def snapshot(submissions: DataFrame) -> DataFrame:
         warehouse.snapshot.take(submissions, progress)
         return warehouse.snapshot.read()
 
-    run = _Build({RAW_FACTS.name: raw_facts, RAW_SUBMISSIONS.name: raw_submissions}, view_prefix)
-    facts, submissions = names.STAGED_FACTS, names.STAGED_SUBMISSIONS
-    run.model(submissions, RAW_SUBMISSIONS.name, staging(submissions, stage_submissions))
-    run.model(names.COMPANIES, submissions, stored(names.COMPANIES, company_dimension))
-    run.model(names.SNAPSHOT, submissions, snapshot)
-    run.model(facts, RAW_FACTS.name, staging(facts, stage_facts))
-    run.model(names.NORMALIZED_FACTS, facts, normalize_with_run)
-    run.model(names.CONCEPTS, names.NORMALIZED_FACTS, stored(names.CONCEPTS, concept_dimension))
-    run.model(names.FACTS, names.NORMALIZED_FACTS, fact_table)
+    def concepts(normalized: DataFrame) -> DataFrame:
+        warehouse.table(names.CONCEPTS).overwrite(concept_dimension(normalized))
+        return warehouse.read(names.CONCEPTS)
+
+    def facts(normalized: DataFrame) -> DataFrame:
+        warehouse.facts.store(normalized, progress)
+        return warehouse.facts.read()
 
+    return [
+        [
+            _Model(names.STAGED_FACTS, RAW_FACTS.name, staged_facts),
+            _Model(names.STAGED_SUBMISSIONS, RAW_SUBMISSIONS.name, staged_submissions),
+        ],
+        [
+            _Model(names.NORMALIZED_FACTS, names.STAGED_FACTS, normalized_facts),
+            _Model(names.COMPANIES, names.STAGED_SUBMISSIONS, companies),
+            _Model(names.SNAPSHOT, names.STAGED_SUBMISSIONS, snapshot),
+        ],
+        [
+            _Model(names.CONCEPTS, names.NORMALIZED_FACTS, concepts),
+            _Model(names.FACTS, names.NORMALIZED_FACTS, facts),
+        ],
+    ]
+
+
+def _make_and_test(model: _Model, earlier: Mapping[str, _Outcome]) -> _Outcome:
+    upstream = earlier[model.upstream]
+    if upstream.status != PASSED:
+        return _Outcome(SKIPPED)
+    rows = model.make(upstream.rows)
+
+    built = {name: outcome.rows for name, outcome in earlier.items() if outcome.status != SKIPPED}
+    checks = [
+        check
+        for check in MODEL_CHECKS
+        if check.model == model.name and (check.parent is None or check.parent in built)
+    ]
+    tests = run_checks({**built, model.name: rows}, checks).collect() if checks else []
+    failed = sum(not test.passed for test in tests)
+    row_count = tests[0].model_rows if tests else rows.count()
+    return _Outcome(FAILED if failed else PASSED, rows, row_count, failed, tests)
+
+
+def _stored_verdict(warehouse: Warehouse, outcomes: Mapping[str, _Outcome]) -> Verdict:
     spark = warehouse.spark
-    warehouse.table(TEST_RESULTS).overwrite(small_frame(spark, run.tests, _TEST_SCHEMA))
-    warehouse.table(BUILD_RESULTS).overwrite(small_frame(spark, run.outcomes, _BUILD_SCHEMA))
-    failures = [f"{t.model}.{t.column_name} {t.test}" for t in run.tests if not t.passed]
+    tests = [test for outcome in outcomes.values() for test in outcome.tests]
+    models = [
+        (name, outcome.status, outcome.row_count, outcome.failed_tests)
+        for name, outcome in outcomes.items()
+    ]
+    warehouse.table(TEST_RESULTS).overwrite(small_frame(spark, tests, _TEST_SCHEMA))
+    warehouse.table(BUILD_RESULTS).overwrite(small_frame(spark, models, _BUILD_SCHEMA))
+    failures = [f"{test.model}.{test.column_name} {test.test}" for test in tests if not test.passed]
     return Verdict(warehouse.read(BUILD_RESULTS), tuple(failures))
-
-
-class _Build:
-    """The state of one build: the models that passed, and the results so far."""
-
-    def __init__(self, sources: dict[str, DataFrame], view_prefix: str) -> None:
-        self.outcomes: list[tuple] = []
-        self.tests: list[Row] = []
-        self._built = sources
-        self._passed = set(sources)
-        self._view_prefix = view_prefix
-
-    def model(self, name: str, upstream: str, make: Callable[[DataFrame], DataFrame]) -> None:
-        """Make and test a model from the rows of ``upstream``, unless that did not pass."""
-        if upstream not in self._passed:
-            self.outcomes.append((name, SKIPPED, None, None))
-            return
-        rows = self._built[name] = make(self._built[upstream])
-        rows.createOrReplaceTempView(self._view_prefix + name)
-
-        checks = [
-            check
-            for check in MODEL_CHECKS
-            if check.model == name and (check.parent is None or check.parent in self._built)
-        ]
-        results = run_checks(self._built, checks).collect() if checks else []
-        failed = sum(not result.passed for result in results)
-        row_count = results[0].model_rows if results else rows.count()
-        self.tests += results
-        self.outcomes.append((name, FAILED if failed else PASSED, row_count, failed))
-        if not failed:
-            self._passed.add(name)
-
-
-def _screened(warehouse: Warehouse, model: str, staged: DataFrame) -> DataFrame:
-    required = required_columns(model)
-    warehouse.table(quarantine_of(model)).overwrite(failing_rows(staged, required))
-    return staged.where(~lacks_any(required))

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from quarterbook.ingest.facts import NO_SELECTION, dated_observations, selected_figures
 from quarterbook.ingest.submissions import listed_filings
 from quarterbook.ingest.tickers import watched_companies
-from quarterbook.operators.execution import cached
+from quarterbook.operators.execution import cached, concurrently, materialized
 from quarterbook.sources.documents import Documents
-from quarterbook.sources.landing import FACTS, SUBMISSIONS, write_day
-
-REPORT_SCHEMA = (
-    "run_date date, ticker string, cik string, submission_rows bigint, fact_rows bigint,"
-    " mode string"
-)
+from quarterbook.sources.landing import FACTS, SUBMISSIONS, land
+from quarterbook.sources.table import Table
 
 
 def ingest(
@@ -31,49 +27,50 @@ def ingest(
 
     ``days`` are the run dates to land, by default all on which documents were fetched. A day
     replaces its own files and no others, so it can be run again. The report has a row per day and
-    ticker with a document, and is kept under ``reports/YYYYMMDD`` in the landing folder.
+    ticker with a document, and is kept in the table ``report`` of the landing folder.
     """
-    reports = []
-    chosen = watched_companies(watchlists, documents.directory).select("cik", "ticker")
-    with cached(chosen) as companies:
-        for day in documents.run_dates() if days is None else sorted(set(days)):
-            reports.append(_land_day(documents, companies, day, landing))
-    return watchlists.sparkSession.read.schema(REPORT_SCHEMA).parquet(*reports)
-
+    spark = watchlists.sparkSession
+    days = documents.run_dates() if days is None else sorted(set(days))
+    watched = watched_companies(watchlists, documents.directory).select("cik", "ticker")
+    companies = materialized(watched, "watched-companies")
+    fact_fetches = _last_fetches(documents.facts, companies, days)
+    submission_fetches = _last_fetches(documents.submissions, companies, days)
 
-def _land_day(documents: Documents, companies: DataFrame, day: date, landing: str) -> str:
-    """Write one day's two files and its report, parsing each document once."""
-    fact_fetches = _last_fetches(documents.facts, companies, day)
-    submission_fetches = _last_fetches(documents.submissions, companies, day)
-    report = f"{landing}/reports/{day:%Y%m%d}"
+    report = Table(spark, f"{landing}/report", partition_by=("run_date",))
+    # The lines and the report come from one parse of each document.
     with (
         cached(selected_figures(fact_fetches)) as figures,
         cached(listed_filings(submission_fetches, keep_empty=True)) as listings,
     ):
-        facts = dated_observations(figures)
-        write_day(facts, landing, day, FACTS)
-        write_day(listings.where(F.isnotnull("position")), landing, day, SUBMISSIONS)
-        _report(figures, facts, listings).write.mode("overwrite").parquet(report)
-    return report
+        facts, filings = dated_observations(figures), listings.where(F.isnotnull("position"))
+        concurrently(
+            spark,
+            lambda: land(facts, landing, FACTS, days),
+            lambda: land(filings, landing, SUBMISSIONS, days),
+        )
+        report.replace(_report(figures, facts, listings), days)
+    return report.read().where(F.col("run_date").isin(days))
 
 
-def _last_fetches(documents: DataFrame, companies: DataFrame, day: date) -> DataFrame:
-    """The day's last document of each company, once per ticker. Only ids are compared."""
-    of_the_day = documents.where(F.col("run_date") == day)
-    last = of_the_day.groupBy("cik").agg(F.max("fetch_id").alias("fetch_id"))
-    return of_the_day.join(last.join(companies, "cik").drop("cik"), "fetch_id")
+def _last_fetches(documents: DataFrame, companies: DataFrame, days: list[date]) -> DataFrame:
+    """Each day's last document of each company, once per ticker. Only ids are compared."""
+    wanted = documents.where(F.col("run_date").isin(days))
+    last = wanted.groupBy("cik", "run_date").agg(F.max("fetch_id").alias("fetch_id"))
+    return wanted.join(last.join(companies, "cik").select("fetch_id", "ticker"), "fetch_id")
 
 
 def _report(figures: DataFrame, facts: DataFrame, listings: DataFrame) -> DataFrame:
     company = ("run_date", "ticker", "cik")
     return (
-        figures.select(*company, "mode")
-        .unionByName(facts.select(*company, "concept"), allowMissingColumns=True)
+        facts.select(*company, "concept", "mode")
+        .unionByName(figures.select(*company, "mode"), allowMissingColumns=True)
         .unionByName(listings.select(*company, "position"), allowMissingColumns=True)
+        .groupBy(*company, "mode")
+        .agg(F.count("position").alias("submission_rows"), F.count("concept").alias("fact_rows"))
         .groupBy(*company)
         .agg(
-            F.count("position").alias("submission_rows"),
-            F.count("concept").alias("fact_rows"),
+            F.sum("submission_rows").alias("submission_rows"),
+            F.sum("fact_rows").alias("fact_rows"),
             F.coalesce(F.max("mode"), F.lit(NO_SELECTION)).alias("mode"),
         )
     )

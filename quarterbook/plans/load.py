@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import strict_date
-from quarterbook.operators.execution import cached
+from quarterbook.operators.execution import cached, concurrently
 from quarterbook.plans.warehouse import LOAD_LOG, RAW_TABLES, REJECTED_LINES, Warehouse
 from quarterbook.sources.landing import (
     BLANK,
@@ -38,28 +40,32 @@ def load(warehouse: Warehouse, landing: str) -> DataFrame:
     """
     log = warehouse.table(LOAD_LOG)
     loaded = log.progress()
-    for dataset in DATASET_FIELDS:
-        files = landed_files(warehouse.spark, landing, [dataset])
-        pending = [file for file in files if not file.is_recorded_in(loaded)]
-        if pending:
-            load_files(warehouse, landing, dataset, pending)
+    files = landed_files(warehouse.spark, landing)
+    pending = [file for file in files if not file.is_recorded_in(loaded)]
+    if pending:
+        load_files(warehouse, landing, pending)
     return log.read_or_empty(_LOG_SCHEMA)
 
 
-def load_files(
-    warehouse: Warehouse, landing: str, dataset: str, files: Sequence[LandedFile]
-) -> None:
-    """Add the rows of ``files`` to their raw table, and set their broken lines aside.
+def load_files(warehouse: Warehouse, landing: str, files: Sequence[LandedFile]) -> None:
+    """Add the rows of ``files`` to their raw tables, and set their broken lines aside.
 
     The log comes last and marks the files as loaded. A load that stops before it is simply run
     again: each file replaces whatever it had written, so no row is doubled.
     """
-    paths = [file.path for file in files]
-    stamps = {file.path: file.stamp for file in files}
-    with cached(parse_lines(read_lines(warehouse.spark, landing, files), dataset)) as parsed:
-        warehouse.raw(dataset).replace(loaded_rows(parsed, dataset), paths)
-        warehouse.table(REJECTED_LINES).replace(rejected_lines(parsed), paths)
-        warehouse.table(LOAD_LOG).replace(_counts(parsed, dataset), paths, stamps)
+    spark, paths = warehouse.spark, [file.path for file in files]
+    with ExitStack() as caches:
+        writes, rejects, counts = [], [], []
+        for dataset in sorted({file.dataset for file in files}):
+            lines = read_lines(spark, landing, [file for file in files if file.dataset == dataset])
+            parsed = caches.enter_context(cached(parse_lines(lines, dataset)))
+            writes.append((warehouse.raw(dataset), loaded_rows(parsed, dataset)))
+            rejects.append(rejected_lines(parsed))
+            counts.append(_counts(parsed, dataset))
+        concurrently(spark, *(partial(table.replace, rows, paths) for table, rows in writes))
+        warehouse.table(REJECTED_LINES).replace(reduce(DataFrame.union, rejects), paths)
+        stamps = {file.path: file.stamp for file in files}
+        warehouse.table(LOAD_LOG).replace(reduce(DataFrame.union, counts), paths, stamps)
 
 
 def load_partitioned(
@@ -68,7 +74,7 @@ def load_partitioned(
     """Append the new run days of a dataset to a table split by the year of one of its date fields.
 
     That field is stored as a date. Rows in which it is missing or malformed are loaded too, into
-    a partition of their own. Returns the table.
+    a partition of their own. A day is appended once, even if it lands anew. Returns the table.
     """
     table = Table(spark, location, partition_by=("partition_year",))
 

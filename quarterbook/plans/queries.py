@@ -5,13 +5,15 @@ Each works in a new warehouse and landing folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.models import names
 from quarterbook.models.facts import FACT_COLUMNS
-from quarterbook.models.queries import dim_company, dim_concept
-from quarterbook.models.staging import stage_facts
+from quarterbook.models.queries import dim_concept, stg_companyfacts, stg_submissions
+from quarterbook.operators.execution import concurrently
 from quarterbook.operators.joins import lookup
 from quarterbook.plans.build import build
 from quarterbook.plans.end_to_end import run_all
@@ -19,7 +21,7 @@ from quarterbook.plans.ingest import ingest
 from quarterbook.plans.load import load, load_partitioned
 from quarterbook.plans.refresh import pending_steps, refresh, run_step
 from quarterbook.plans.smoke import smoke
-from quarterbook.plans.warehouse import RAW_TABLES, Warehouse
+from quarterbook.plans.warehouse import Warehouse
 from quarterbook.session import scratch_folder
 from quarterbook.sources.documents import Documents
 from quarterbook.sources.inputs import LANDED_LINES, RAW_FACTS, RAW_SUBMISSIONS, WATCHLISTS
@@ -54,7 +56,10 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         verdict = build(Warehouse.scratch(spark), *raw, screen=screen, view_prefix=f"{mode}_")
         return verdict.report.select(F.lit(mode).alias("mode"), "*")
 
-    return report("as_is", screen=False).union(report("screened", screen=True))
+    as_is, screened = concurrently(
+        spark, partial(report, "as_is", screen=False), partial(report, "screened", screen=True)
+    )
+    return as_is.union(screened)
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     documents, watchlists = Documents.from_tables(spark, data_dir), WATCHLISTS.read(spark, data_dir)
     run_all(warehouse, documents, watchlists, scratch_folder(spark, "landing"))
-    known = warehouse.read(names.COMPANIES).select("cik", F.lit(True).alias("known"))
+    known = warehouse.companies.read().select("cik", F.lit(True).alias("known"))
     return lookup(warehouse.facts.read(), known, ["cik"]).select(
         *FACT_COLUMNS, F.isnotnull("known").alias("known_company")
     )
@@ -75,8 +80,11 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     location = scratch_folder(spark, "warehouse")
     warehouse = Warehouse(spark, location)
-    warehouse.import_raw(FACTS, RAW_FACTS.read(spark, data_dir))
-    warehouse.facts.rebuild(stage_facts(warehouse.raw_rows(FACTS)))
+    concurrently(
+        spark,
+        partial(warehouse.import_raw, FACTS, RAW_FACTS.read(spark, data_dir)),
+        partial(warehouse.facts.rebuild, stg_companyfacts(spark, data_dir)),
+    )
 
     landing = _restored_landing(spark, data_dir, FACTS)
     for step in pending_steps(warehouse, landing)[:-1]:
@@ -90,11 +98,14 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the raw tables, dimensions and facts; the findings of the smoke check on them."""
     warehouse = Warehouse.scratch(spark)
-    for dataset, table in RAW_TABLES.items():
-        warehouse.import_raw(dataset, table.read(spark, data_dir))
-    warehouse.table(names.COMPANIES).overwrite(dim_company(spark, data_dir))
-    warehouse.table(names.CONCEPTS).overwrite(dim_concept(spark, data_dir))
-    warehouse.facts.rebuild(stage_facts(warehouse.raw_rows(FACTS)))
+    concurrently(
+        spark,
+        partial(warehouse.import_raw, FACTS, RAW_FACTS.read(spark, data_dir)),
+        partial(warehouse.import_raw, SUBMISSIONS, RAW_SUBMISSIONS.read(spark, data_dir)),
+        partial(warehouse.facts.rebuild, stg_companyfacts(spark, data_dir)),
+        partial(warehouse.companies.rebuild, stg_submissions(spark, data_dir)),
+        partial(warehouse.table(names.CONCEPTS).overwrite, dim_concept(spark, data_dir)),
+    )
     return smoke(warehouse).report
 
 

@@ -2,7 +2,7 @@
 
 Each landed file goes through two stages, load and merge. A stage records the file in the same
 step in which it publishes its last table, so after a stop the stored tables themselves say where
-to go on.
+to go on. No stage reads the raw rows of another file.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.models import names
-from quarterbook.models.dimensions import company_dimension, concept_dimension
+from quarterbook.models.dimensions import concept_dimension
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.plans.load import load_files
 from quarterbook.plans.warehouse import LOAD_LOG, Warehouse
+from quarterbook.quality.model_checks import required_columns
+from quarterbook.quality.quarantine import failing_rows, lacks_any
 from quarterbook.sources.landing import FACTS, SUBMISSIONS, LandedFile, landed_files
 from quarterbook.sources.table import Progress
 
@@ -31,11 +33,14 @@ class Step(NamedTuple):
     stage: str
 
 
-def refresh(warehouse: Warehouse, landing: str) -> list[Step]:
-    """Load and merge whatever has landed and is not in yet. Returns the steps that were run."""
+def refresh(warehouse: Warehouse, landing: str, screen: bool = False) -> list[Step]:
+    """Load and merge whatever has landed and is not in yet. Returns the steps that were run.
+
+    With ``screen``, rows that would fail a staging test are quarantined, as in a screened build.
+    """
     steps = pending_steps(warehouse, landing)
     for step in steps:
-        run_step(warehouse, landing, step)
+        run_step(warehouse, landing, step, screen)
     return steps
 
 
@@ -54,26 +59,34 @@ def pending_steps(warehouse: Warehouse, landing: str) -> list[Step]:
     ]
 
 
-def run_step(warehouse: Warehouse, landing: str, step: Step) -> None:
+def run_step(warehouse: Warehouse, landing: str, step: Step, screen: bool = False) -> None:
     """Run one of the :func:`pending_steps`."""
     file = step.file
     if step.stage == LOAD:
-        load_files(warehouse, landing, file.dataset, [file])
+        load_files(warehouse, landing, [file])
         return
-    rows = warehouse.raw_rows(file.dataset).where(F.col("path") == file.path)
-    merge = _merge_facts if file.dataset == FACTS else _merge_submissions
-    merge(warehouse, rows, {file.path: file.stamp})
-
-
-def _merge_facts(warehouse: Warehouse, raw: DataFrame, progress: Progress) -> None:
+    raw = warehouse.raw_rows(file.dataset).where(F.col("path") == file.path)
+    progress = {file.path: file.stamp}
+
+    def screened(model: str, staged: DataFrame) -> DataFrame:
+        if not screen:
+            return staged
+        required, quarantine = required_columns(model), warehouse.quarantine(model)
+        if not file.is_recorded_in(quarantine.progress()):
+            quarantine.append(failing_rows(staged, required), progress)
+        return staged.where(~lacks_any(required))
+
+    if file.dataset == FACTS:
+        _merge_facts(warehouse, screened(names.STAGED_FACTS, stage_facts(raw)), progress)
+    else:
+        submissions = screened(names.STAGED_SUBMISSIONS, stage_submissions(raw))
+        warehouse.companies.merge(submissions)
+        warehouse.snapshot.take(submissions, progress)
+
+
+def _merge_facts(warehouse: Warehouse, staged: DataFrame, progress: Progress) -> None:
     concepts = warehouse.table(names.CONCEPTS)
     if concepts.exists():
-        seen = concepts.read().select("concept").union(raw.select("concept"))
+        seen = concepts.read().select("concept").union(staged.select("concept"))
         concepts.overwrite(concept_dimension(seen))
-    warehouse.facts.merge(stage_facts(raw), progress)
-
-
-def _merge_submissions(warehouse: Warehouse, raw: DataFrame, progress: Progress) -> None:
-    everything = stage_submissions(warehouse.raw_rows(SUBMISSIONS))
-    warehouse.table(names.COMPANIES).overwrite(company_dimension(everything))
-    warehouse.snapshot.take(stage_submissions(raw), progress)
+    warehouse.facts.merge(staged, progress)

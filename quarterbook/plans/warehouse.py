@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.models import names
+from quarterbook.models.dimensions import CompanyTable
 from quarterbook.models.fact_table import FactTable
 from quarterbook.models.facts import normalize
 from quarterbook.models.snapshot import CompanySnapshot
@@ -38,8 +39,13 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.facts = FactTable(spark, self._folder.uri(names.FACTS))
+        self.companies = CompanyTable(spark, self._folder.uri(names.COMPANIES))
         self.snapshot = CompanySnapshot(spark, self._folder.uri(names.SNAPSHOT))
-        self._managed = {names.FACTS: self.facts, names.SNAPSHOT: self.snapshot}
+        self._managed = {
+            names.FACTS: self.facts,
+            names.COMPANIES: self.companies,
+            names.SNAPSHOT: self.snapshot,
+        }
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -73,6 +79,10 @@ class Warehouse:
         """Take over raw rows that were loaded elsewhere, in place of an earlier import."""
         self.raw(dataset).replace(rows.withColumn("path", F.lit(None).cast("string")), [None])
 
+    def quarantine(self, model: str) -> Table:
+        """The table of the rows that screening kept out of a staging model."""
+        return self.table(f"quarantine_{model}")
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that the progress describes."""
         return self._folder.uri(f"checkpoints/{stream}")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import PERIODIC_FORMS
-from quarterbook.models.facts import FACT_KEY
+from quarterbook.models.facts import FACT_KEY, quarterly_facts
 from quarterbook.models.filings import FILING_KEY
+from quarterbook.operators.execution import materialized
+from quarterbook.operators.joins import lookup, without_keys
 
 
 def repeated_accessions(submissions: DataFrame) -> DataFrame:
@@ -64,6 +66,17 @@ def reload_profile(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     )
 
 
+def facts_without_company(staged_facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """The rows of the fact table whose company is not in the company dimension.
+
+    The unknown companies are found from one column first, and only their rows are normalized.
+    """
+    reporting = staged_facts.select("cik").dropna().distinct()
+    unknown = materialized(without_keys(reporting, companies, ["cik"]), "unknown-companies")
+    orphans = quarterly_facts(lookup(staged_facts, unknown, ["cik"], "left_semi"))
+    return orphans.select(*FACT_KEY, "ticker", "value", "accn")
+
+
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The keys on which a stored fact table disagrees with a rebuild.
 

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.json_text import evaluated_once
 from quarterbook.models.staging import Casts
+from quarterbook.operators.execution import evaluated_once
 
 
 def malformed_rows(raw: DataFrame, casts: Casts) -> DataFrame:

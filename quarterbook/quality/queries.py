@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.queries import income_statement_wide
-from quarterbook.models import names
+from quarterbook.models import names, replay
 from quarterbook.models import queries as models
-from quarterbook.models.facts import FACT_KEY
 from quarterbook.models.staging import FACT_CASTS, SUBMISSION_CASTS
 from quarterbook.quality import audits, plausibility, profiles
-from quarterbook.quality.model_checks import orphans, run_checks
+from quarterbook.quality.model_checks import run_checks
 from quarterbook.quality.quarantine import malformed_rows, malformed_values
 from quarterbook.quality.validation import quick_sample, validate
 from quarterbook.session import scratch_folder
@@ -33,7 +32,7 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of validating a freshly stored fact table, and the overall verdict."""
-    return validate(models.built_fact_table(spark, data_dir)).report
+    return validate(replay.rebuilt_facts(models.stg_companyfacts(spark, data_dir))).report
 
 
 def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +42,9 @@ def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of companies that the company dimension does not know."""
-    unknown = orphans(models.fact_rows(spark, data_dir), models.dim_company(spark, data_dir), "cik")
-    return unknown.select(*FACT_KEY, "ticker", "value", "accn")
+    return audits.facts_without_company(
+        models.stg_companyfacts(spark, data_dir), models.dim_company(spark, data_dir)
+    )
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def raw_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the append-only fact table has missed or let go stale, against a full rebuild."""
-    stored = models.appended_fact_table(spark, data_dir).read()
+    stored = replay.appended_facts(models.stg_companyfacts(spark, data_dir)).read()
     return audits.drift(stored, models.fact_rows(spark, data_dir))
 
 

@@ -4,20 +4,42 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# Settings that Spark reads only when it starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A job runs the same plans for every day or batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply wherever the cluster and the caller have not chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The raw tables compress about fifteenfold, so a small file is still worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
+    # A raw row takes about ten bytes on disk, so a split of this size already holds millions.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Stream state lives on disk instead of the heap, and a join keeps it in one store, not four.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No stream holds output back for a watermark, so a batch without input has nothing to emit.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On one machine, files are cheap to open and folders are cheap to list.
+LOCAL_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "2m",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -28,7 +50,20 @@ def build_session(
     builder = SparkSession.builder.appName("quarterbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in_defaults(spark)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the defaults to a session from elsewhere, and take them back after the block."""
+    filled = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,15 +71,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
+    defaults = dict(DEFAULT_SETTINGS)
+    if _is_local(spark):
+        defaults.update(LOCAL_SETTINGS)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
+    return left_open
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="quarterbook-")

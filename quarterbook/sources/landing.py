@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import compact_date
-from quarterbook.functions.json_text import evaluated_once, original_spellings, parse_object
+from quarterbook.functions.json_text import fields_as_written
+from quarterbook.operators.execution import evaluated_once
 from quarterbook.sources.files import Folder
 from quarterbook.sources.inputs import FACT_FIELDS, SUBMISSION_FIELDS, text_columns
 
@@ -45,10 +46,22 @@ class LandedFile:
         return progress.get(self.path) == self.stamp
 
 
-def write_day(rows: DataFrame, landing: str, run_date: date, dataset: str) -> None:
-    """Land a day's rows, null fields included, in place of what that day had landed before."""
-    writer = rows.select(*DATASET_FIELDS[dataset]).write.mode("overwrite")
-    writer.json(f"{landing}/raw/{run_date:%Y%m%d}/{dataset}.ndjson", ignoreNullFields=False)
+def land(rows: DataFrame, landing: str, dataset: str, days: Sequence[date]) -> None:
+    """Land the rows of ``days``, null fields included, in place of what those days had landed.
+
+    All days are written to a draft in one pass and then moved into place, so no reader sees half
+    a file. What a day had landed before is kept under ``superseded``.
+    """
+    folder, attempt = Folder(rows.sparkSession, landing), uuid.uuid4().hex
+    writer = rows.select(*DATASET_FIELDS[dataset], "run_date").write.partitionBy("run_date")
+    writer.json(folder.uri(f"drafts/{attempt}"), ignoreNullFields=False)
+    for day in days:
+        draft, path = f"drafts/{attempt}/run_date={day}", f"raw/{day:%Y%m%d}/{dataset}.ndjson"
+        # The marker also gives a day without rows its file.
+        folder.create_text(f"{draft}/_SUCCESS", "")
+        if folder.find(path):
+            folder.move(path, f"superseded/{attempt}/{path}")
+        folder.move(draft, path)
 
 
 def landed_files(
@@ -85,23 +98,19 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     the file; a rejected one keeps its ``line``.
     """
     fields = DATASET_FIELDS[dataset]
-    line, record, spelled = F.col("line"), F.col("record"), F.col("spelled")
+    line, record = F.col("line"), F.col("record")
     status = (
         F.when(record.isNotNull(), LOADED)
         .when(line.rlike(r"\A[ \t]*\z"), BLANK)
         .otherwise(REJECTED)
     )
-    parsed = parse_object(line, f"struct<{text_columns(fields)}>")
-    return (
-        lines.withColumn("record", evaluated_once(parsed))
-        .withColumn("spelled", evaluated_once(F.when(record.isNotNull(), original_spellings(line))))
-        .select(
-            "path",
-            compact_date(run_day_of("path")).alias("run_date"),
-            status.alias("status"),
-            F.when(record.isNull(), line).alias("line"),
-            *[F.coalesce(spelled[name], record[name]).alias(name) for name in fields],
-        )
+    parsed = fields_as_written(line, text_columns(fields))
+    return lines.withColumn("record", evaluated_once(parsed)).select(
+        "path",
+        compact_date(run_day_of("path")).alias("run_date"),
+        status.alias("status"),
+        F.when(record.isNull(), line).alias("line"),
+        "record.*",
     )
 
 
@@ -137,7 +146,7 @@ def restore_files(archive: DataFrame, landing: str) -> None:
     All files are written in one pass. Each appears whole, so a stream may be following along.
     """
     folder = Folder(archive.sparkSession, landing)
-    draft = f"restoring-{uuid.uuid4().hex}"
+    draft = f"drafts/{uuid.uuid4().hex}"
     lines = archive.where(is_landing_path("path")).select("path", "line")
     lines.write.partitionBy("path").text(folder.uri(draft))
     for written in folder.find(f"{draft}/path=*"):

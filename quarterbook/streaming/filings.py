@@ -11,6 +11,7 @@ from quarterbook.models.dimensions import latest_known
 from quarterbook.models.filings import FILING_KEY
 from quarterbook.models.staging import stage_submissions
 from quarterbook.operators.best_row import best_row
+from quarterbook.operators.copies import without_nearby_copies
 from quarterbook.operators.joins import without_keys
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.sources.table import Table
@@ -35,6 +36,7 @@ def profile_companies(
     first_sightings = (
         listings.where(F.isnotnull("accession_no"))
         .select(*FILING_KEY)
+        .transform(without_nearby_copies)
         .dropDuplicates()
         .withColumnRenamed("accession_no", "new_filing")
     )
@@ -93,7 +95,7 @@ def match_filings(
         [
             *[F.col(f"figures.{key}") == F.col(f"listings.{key}") for key in FILING_KEY],
             F.abs(F.datediff(figures_day, listing_day)) <= MATCH_DAYS,
-            # The same bound on event time lets Spark drop state. Its spare day covers clock changes.
+            # The same bound on event time lets Spark drop state. A spare day covers clock changes.
             F.col("figures.seen_at") >= F.col("listings.seen_at") - reach,
             F.col("figures.seen_at") <= F.col("listings.seen_at") + reach,
         ],
@@ -115,6 +117,7 @@ def _sightings(rows: DataFrame) -> DataFrame:
     return (
         rows.select(*FILING_KEY, "run_date")
         .dropna()
+        .transform(without_nearby_copies)
         .withColumn("seen_at", F.col("run_date").cast("timestamp"))
         .withWatermark("seen_at", "1 day")
         .dropDuplicates()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.ingest.facts import reported_figures
 from quarterbook.models import names
 from quarterbook.models.staging import stage_facts
+from quarterbook.operators.copies import without_nearby_copies
 from quarterbook.operators.execution import cached
 from quarterbook.plans.warehouse import REJECTED_LINES, Warehouse
 from quarterbook.quality.model_checks import required_columns
@@ -54,7 +55,7 @@ def collect_observations(
     def store(batch: Batch) -> None:
         batch.append_once(warehouse.table(OBSERVATIONS), batch.rows)
 
-    unseen = figures.select(*fields).dropDuplicates()
+    unseen = without_nearby_copies(figures.select(*fields)).dropDuplicates()
     run_stream(
         unseen, warehouse.checkpoint(OBSERVATIONS), store, every=every, state_output="append"
     )

@@ -8,41 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.session import scratch_folder
+from quarterbook.sources.files import Folder
 from quarterbook.sources.inputs import LANDED_LINES, InputTable
-from quarterbook.sources.landing import dataset_of, restore_files, run_day_of, stream_lines
+from quarterbook.sources.landing import dataset_of, landed_files, restore_files, stream_lines
 
 DELIVERIES = 3
 
-
-def deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut ``rows`` into ``count`` similar parts along a number or date. Together they are whole.
-
-    Rows with the same value stay together, so a part can be empty.
-    """
-    shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [None] * len(shares)
-    parts, rest = [], rows
-    for cut in cuts:
-        is_due = F.col(order) <= cut
-        parts.append(rest.where(is_due))
-        rest = rows.where(~is_due | F.isnull(order))
-    return [*parts, rest]
+# Short row groups let several tasks share a delivered file.
+_ROWS_PER_GROUP = 25_000
 
 
 def replay(
     table: InputTable, spark: SparkSession, data_dir: str, order: str = "run_date"
 ) -> Iterator[DataFrame]:
-    """Deliver a table to a new inbox part by part, yielding the inbox's stream after each part."""
-    inbox = scratch_folder(spark, f"{table.name}-inbox")
-    for part in deliveries(table.read(spark, data_dir), order):
-        part.write.mode("append").parquet(inbox)
-        yield table.stream(spark, inbox)
+    """Deliver a table to a new inbox part by part, yielding the inbox's stream after each part.
+
+    Parts follow ``order``, a number or date. Rows with the same value stay together, so a part
+    can be empty.
+    """
+    folder = Folder(spark, scratch_folder(spark, f"{table.name}-replay"))
+    rows = table.read(spark, data_dir)
+    writer = _with_delivery(rows, order).write.partitionBy("delivery")
+    writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder.uri("waiting"))
+    for number in range(DELIVERIES):
+        part, delivered = f"waiting/delivery={number}", f"inbox/{number}"
+        if folder.find(part):
+            folder.move(part, delivered)
+        else:
+            rows.where(F.lit(False)).write.parquet(folder.uri(delivered))
+        yield table.stream(spark, folder.uri("inbox/*"))
 
 
 def replay_landing(spark: SparkSession, data_dir: str, dataset: str) -> Iterator[DataFrame]:
-    """Like :func:`replay` for archived lines, which land as files, oldest run days first."""
-    landing = scratch_folder(spark, "landing")
+    """Like :func:`replay` for archived lines, which land as files, one run day at a time."""
+    folder = Folder(spark, scratch_folder(spark, "landing-replay"))
     lines = LANDED_LINES.read(spark, data_dir).where(dataset_of("path") == dataset)
-    for part in deliveries(lines.withColumn("day", run_day_of("path").try_cast("int")), "day"):
-        restore_files(part, landing)
-        yield stream_lines(spark, landing, dataset)
+    restore_files(lines, folder.uri("waiting"))
+    for file in landed_files(spark, folder.uri("waiting")):
+        folder.move(f"waiting/{file.path}", f"landing/{file.path}")
+        yield stream_lines(spark, folder.uri("landing"), dataset)
+
+
+def _with_delivery(rows: DataFrame, order: str) -> DataFrame:
+    shares = [part / DELIVERIES for part in range(1, DELIVERIES)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    cuts_passed = (F.when(F.col(order) <= cut, 0).otherwise(1) for cut in cuts)
+    return rows.withColumn("delivery", sum(cuts_passed, F.lit(0)))

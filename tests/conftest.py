@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
     )
