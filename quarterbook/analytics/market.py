@@ -6,21 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import FISCAL_YEAR, PERIODIC_FORMS
+from quarterbook.functions.numbers import clip
 from quarterbook.models.facts import in_dollars
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.quantiles import cumulative_counts, exact_median, value_at_rank
 
+BASIS_POINTS = 10_000
+
 
 def largest_companies(statements: DataFrame, top: int = 10) -> DataFrame:
     """Each year's ``top`` companies by annual revenue, with their share of the whole market.
 
     Every task keeps only its own ``top`` of a year before the shuffle.
     """
-    annual = (
-        statements.where(F.col("annual") & (F.col("revenue") > 0))
-        .groupBy(F.year("period_end_date").alias("period_year"), "cik")
-        .agg(F.max_by("revenue", "period_end_date").alias("revenue"))
-    )
+    annual = _latest_of_each_year(statements.where(F.col("revenue") > 0), "revenue")
     by_size = Window.partitionBy("period_year").orderBy(F.desc("revenue"), "cik")
     leaders = annual.withColumn("position", F.row_number().over(by_size)).where(
         F.col("position") <= top
@@ -32,6 +31,22 @@ def largest_companies(statements: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def margin_ranks(statements: DataFrame) -> DataFrame:
+    """Per company and year, the share of that year's companies whose net margin was no higher.
+
+    Margins are compared in whole basis points between -100% and 100%. That makes each year a
+    short histogram, where ranking the companies themselves would sort them all in one task.
+    """
+    annual = _latest_of_each_year(statements.where(F.isnotnull("net_margin")), "net_margin")
+    margins = annual.withColumn("points", F.floor(BASIS_POINTS * clip(F.col("net_margin"), 1.0)))
+    histogram = cumulative_counts(margins, ["period_year"], "points")
+    return lookup(margins, histogram, ["period_year", "points"]).select(
+        *annual.columns,
+        (F.col("n_up_to") / F.col("n_total")).alias("percentile"),
+        F.col("n_total").alias("n_companies"),
+    )
+
+
 def annual_rollup(facts: DataFrame) -> DataFrame:
     """Totals and exact medians of annual dollar figures per concept and year.
 
@@ -49,8 +64,8 @@ def annual_rollup(facts: DataFrame) -> DataFrame:
         F.count_distinct("cik").alias("n_companies"),
         F.sum("value").alias("total_value"),
     )
-    medians = exact_median(figures, group, "value").withColumnRenamed("median", "median_value")
-    return lookup(totals, medians, group)
+    medians = exact_median(figures, group, "value")
+    return lookup(totals, medians.select(*group, F.col("median").alias("median_value")), group)
 
 
 def filing_lags(filings: DataFrame) -> DataFrame:
@@ -83,3 +98,12 @@ def filing_lags(filings: DataFrame) -> DataFrame:
             F.max("days").alias("max_days"),
         )
     )
+
+
+def _latest_of_each_year(statements: DataFrame, figure: str) -> DataFrame:
+    """A company that moves its year end has two annual statements in a year; the later counts."""
+    return (
+        statements.where("annual")
+        .groupBy(F.year("period_end_date").alias("period_year"), "cik")
+        .agg(F.max_by(figure, "period_end_date").alias(figure))
+    )

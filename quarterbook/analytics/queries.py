@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.analytics import market, revenue, statements, usage
+from quarterbook.analytics import currencies, market, revenue, statements, usage
 from quarterbook.analytics.groups import related_companies
 from quarterbook.analytics.quarters import single_quarters
 from quarterbook.analytics.scan_cost import savings
+from quarterbook.analytics.schedule import next_reports
 from quarterbook.concepts import REVENUES
 from quarterbook.models import queries as models
 from quarterbook.models.replay import rebuilt_facts
@@ -17,6 +18,7 @@ from quarterbook.session import scratch_folder
 from quarterbook.sources.documents import read_fact_documents
 from quarterbook.sources.inputs import QUERY_LOG
 
+REPORT_DAY = date(2025, 3, 1)
 USAGE_AS_OF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
@@ -74,6 +76,22 @@ def revenue_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.largest_companies(income_statement_wide(spark, data_dir))
 
 
+def margin_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each company's annual net margin stands among all companies of that year."""
+    return market.margin_ranks(income_statement_wide(spark, data_dir))
+
+
+def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollar rate of each currency and year, from figures reported in both."""
+    return currencies.implied_rates(models.stg_companyfacts(spark, data_dir))
+
+
+def foreign_facts_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that exist only in another currency, converted at the implied rates."""
+    rates = implied_exchange_rates(spark, data_dir)
+    return currencies.converted_to_dollars(models.fact_rows(spark, data_dir), rates)
+
+
 def financials_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market totals and medians of annual dollar figures per concept and year, with subtotals."""
     return market.annual_rollup(models.fact_rows(spark, data_dir))
@@ -84,6 +102,11 @@ def filing_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.filing_lags(models.filings_deduplicated(spark, data_dir))
 
 
+def expected_reports(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """When each company's next report is expected, and whether it is worth a fetch by ``as_of``."""
+    return next_reports(models.stg_submissions(spark, data_dir), as_of)
+
+
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of companies that joint filings and shared tickers connect."""
     return related_companies(models.stg_submissions(spark, data_dir))
@@ -99,6 +122,11 @@ def usage_top20(spark: SparkSession, data_dir: str, as_of: datetime = USAGE_AS_O
     return usage.heaviest_users(QUERY_LOG.read(spark, data_dir), as_of, top=20)
 
 
+def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a user scanned more than in the whole week before."""
+    return usage.unusual_days(QUERY_LOG.read(spark, data_dir))
+
+
 def pruning_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a date filter and a company lookup read of the stored facts, against a full scan."""
     table = rebuilt_facts(models.stg_companyfacts(spark, data_dir))

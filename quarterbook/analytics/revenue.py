@@ -27,14 +27,18 @@ def is_revenue() -> Column:
     return F.col("concept").isin(*REVENUE_CONCEPTS)
 
 
+def last_four_rows() -> WindowSpec:
+    """The rows that :func:`trailing_rows_sum` adds up."""
+    return Window.partitionBy("cik").orderBy(*_row_order()).rowsBetween(-3, 0)
+
+
 def trailing_rows_sum(facts: DataFrame) -> DataFrame:
     """Quick trailing revenue: the sum over each revenue row and the company's three before it.
 
     Rows are added as they stand, be they whole years, other currencies or far apart. Use
     :func:`trailing_twelve_months` where the figure must be comparable.
     """
-    last_four = Window.partitionBy("cik").orderBy(*_row_order()).rowsBetween(-3, 0)
-    trailing = F.sum("value").over(last_four)
+    trailing = F.sum("value").over(last_four_rows())
     return facts.where(is_revenue()).select(*FACT_KEY, trailing.alias("ttm_revenue"))
 
 

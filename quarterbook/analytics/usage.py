@@ -35,18 +35,30 @@ def heaviest_users(query_log: DataFrame, as_of: datetime, top: int = 20) -> Data
     return recent_usage(query_log, as_of).limit(top).select(position.alias("position"), "*")
 
 
+def unusual_days(query_log: DataFrame, min_bytes: int = BYTES_PER_GB) -> DataFrame:
+    """The days on which a user scanned at least ``min_bytes``, and more than all the week before.
+
+    This catches a report that has lost its date filter. A user's first week is not judged.
+    """
+    by_day = Window.partitionBy("user_email").orderBy(F.unix_date("day"))
+    week_before = F.sum("bytes_scanned").over(by_day.rangeBetween(-WINDOW_DAYS, -1))
+    scanned = F.col("bytes_scanned")
+    return (
+        _daily_usage(query_log)
+        .withColumn("week_before_bytes", F.coalesce(week_before, F.lit(0)))
+        .withColumn("days_known", F.datediff("day", F.min("day").over(by_day)))
+        .where(F.col("days_known") >= WINDOW_DAYS)
+        .where((scanned >= min_bytes) & (scanned > F.col("week_before_bytes")))
+        .drop("days_known")
+    )
+
+
 def sliding_usage(query_log: DataFrame) -> DataFrame:
     """Queries and bytes per user in each seven-day window; one starts every midnight UTC."""
     # Days first, so that a user's day goes into seven windows rather than each of its jobs.
-    day = F.floor(F.unix_seconds("creation_time") / SECONDS_PER_DAY).cast("int")
-    first_days = F.sequence(F.col("day") - (WINDOW_DAYS - 1), "day")
-    return add_up_usage(
-        query_log.where(_is_query())
-        .groupBy(day.alias("day"), "user_email")
-        .agg(F.count("*").alias("queries"), F.sum("total_bytes_processed").alias("bytes_scanned"))
-        .withColumn("first_day", F.explode(first_days))
-        .withColumn("window_start", F.date_from_unix_date("first_day"))
-    )
+    days_back = F.explode(F.lit(list(range(WINDOW_DAYS))))
+    days = _daily_usage(query_log).withColumn("days_back", days_back)
+    return add_up_usage(days.withColumn("window_start", F.date_sub("day", "days_back")))
 
 
 def add_up_usage(parts: DataFrame) -> DataFrame:
@@ -56,6 +68,16 @@ def add_up_usage(parts: DataFrame) -> DataFrame:
     )
 
 
+def _daily_usage(query_log: DataFrame) -> DataFrame:
+    """Queries and bytes per user and UTC day, whatever the session's time zone."""
+    day_number = F.floor(F.unix_seconds("creation_time") / SECONDS_PER_DAY).cast("int")
+    return (
+        query_log.where(_is_query())
+        .groupBy("user_email", F.date_from_unix_date(day_number).alias("day"))
+        .agg(F.count("*").alias("queries"), F.sum("total_bytes_processed").alias("bytes_scanned"))
+    )
+
+
 def _is_query() -> Column:
     return F.col("statement_type") == "SELECT"
 

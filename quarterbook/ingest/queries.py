@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.ingest.facts import concept_selection, offered_concepts, reported_figures
-from quarterbook.ingest.reports import coverage_by_concept, faulty_documents
+from quarterbook.ingest.reports import coverage_by_concept, judged_documents, needed_fetches
 from quarterbook.ingest.schema_inference import infer_fields
 from quarterbook.ingest.submissions import FILING_ARRAYS, listed_filings
 from quarterbook.ingest.tickers import ticker_map, watched_companies
@@ -61,11 +61,20 @@ def concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable, empty or misshapen documents, whose companies need another fetch."""
-    return faulty_documents(
-        read_fact_documents(spark, data_dir), read_submission_documents(spark, data_dir)
-    )
+    return _judged(spark, data_dir).where(F.isnotnull("problem"))
+
+
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads to repeat: watched companies whose last document is missing or faulty."""
+    return needed_fetches(select_companies(spark, data_dir), _judged(spark, data_dir))
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in the landed files."""
     return infer_fields(spread(LANDED_LINES.read(spark, data_dir), "line_id"))
+
+
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return judged_documents(
+        read_fact_documents(spark, data_dir), read_submission_documents(spark, data_dir)
+    )

@@ -8,19 +8,35 @@ from pyspark.sql import functions as F
 from quarterbook.ingest.facts import NO_SELECTION, concept_selection, fact_problems
 from quarterbook.ingest.submissions import submission_problems
 from quarterbook.operators.execution import materialized
+from quarterbook.operators.joins import lookup
 from quarterbook.sources.landing import FACTS, SUBMISSIONS
 
 
-def faulty_documents(fact_documents: DataFrame, submission_documents: DataFrame) -> DataFrame:
-    """The documents that should be fetched again, each with its first problem."""
+def judged_documents(fact_documents: DataFrame, submission_documents: DataFrame) -> DataFrame:
+    """Every document of either ``kind`` with its first ``problem``, null if it is sound."""
+    facts = fact_problems(fact_documents).withColumn("kind", F.lit(FACTS))
+    submissions = submission_problems(submission_documents).withColumn("kind", F.lit(SUBMISSIONS))
+    return facts.unionByName(submissions).select("kind", "fetch_id", "cik", "run_date", "problem")
 
-    def faulty(kind: str, judged: DataFrame) -> DataFrame:
-        return judged.where(F.isnotnull("problem")).select(
-            F.lit(kind).alias("kind"), "fetch_id", "cik", "run_date", "problem"
-        )
 
-    return faulty(FACTS, fact_problems(fact_documents)).unionByName(
-        faulty(SUBMISSIONS, submission_problems(submission_documents))
+def needed_fetches(companies: DataFrame, judged: DataFrame) -> DataFrame:
+    """What to download again: each kind of document whose last fetch failed one of ``companies``.
+
+    The ``reason`` is that fetch's problem, or 'missing' if there was none. ``last_sound`` tells
+    how old the newest usable document is.
+    """
+    fetches = judged.groupBy("cik", "kind").agg(
+        F.max_by("problem", F.struct("run_date", "fetch_id")).alias("problem"),
+        F.max("run_date").alias("last_fetched"),
+        F.max(F.when(F.isnull("problem"), F.col("run_date"))).alias("last_sound"),
+    )
+    kinds = F.explode(F.lit([FACTS, SUBMISSIONS]))
+    wanted = companies.select("cik").distinct().withColumn("kind", kinds)
+    reason = F.when(F.isnull("last_fetched"), "missing").otherwise(F.col("problem"))
+    return (
+        lookup(wanted, fetches, ["cik", "kind"])
+        .select("cik", "kind", reason.alias("reason"), "last_fetched", "last_sound")
+        .where(F.isnotnull("reason"))
     )
 
 

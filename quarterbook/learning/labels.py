@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.concepts import CONCEPT_LABELS, TARGET_CONCEPTS
+from quarterbook.analytics.revenue import is_revenue, revenue_by_quarter
+from quarterbook.concepts import CONCEPT_LABELS, REVENUES, TARGET_CONCEPTS
 from quarterbook.models.dimensions import concept_label
+from quarterbook.models.facts import quarterly_facts
 from quarterbook.operators.execution import materialized
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import lookup, without_keys
 
 LABELS = tuple(dict.fromkeys(CONCEPT_LABELS.values()))
 
@@ -79,6 +81,26 @@ def suggest_labels(normalized: DataFrame) -> DataFrame:
     )
 
 
+def revenue_under_other_names(staged_facts: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Quarterly dollar revenue of the companies that use neither standard revenue concept.
+
+    Of a company's concepts that both name and figures mark as revenue, the one with the highest
+    confidence stands in, and is named in ``concept``.
+    """
+    is_sure = (F.col("suggested_label") == CONCEPT_LABELS[REVENUES]) & (F.col("evidence") == BOTH)
+    series = staged_facts.select("cik", "concept").distinct()
+    candidates = lookup(series, suggestions.where(is_sure), ["concept"], "inner")
+    stand_ins = materialized(
+        without_keys(candidates, series.where(is_revenue()), ["cik"])
+        .groupBy("cik")
+        .agg(F.max_by("concept", F.struct("confidence", "concept")).alias("concept")),
+        "revenue-stand-ins",
+    )
+    facts = quarterly_facts(lookup(staged_facts, stand_ins, ["cik", "concept"], "left_semi"))
+    quarters = revenue_by_quarter(facts.withColumn("concept", F.lit(REVENUES)))
+    return lookup(quarters, stand_ins, ["cik"])
+
+
 def _series_shapes(normalized: DataFrame) -> DataFrame:
     """Per company and concept, a coarse ``shape`` that does not depend on the company's size."""
     statement = ["cik", "period_end_date", "unit"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.analytics.queries import income_statement_wide, quarterly_revenue
 from quarterbook.learning.forecast import backtest
-from quarterbook.learning.labels import suggest_labels
+from quarterbook.learning.labels import revenue_under_other_names, suggest_labels
 from quarterbook.learning.peers import peer_groups
 from quarterbook.learning.restatements import score_year
 from quarterbook.models.queries import facts_normalized, stg_companyfacts
@@ -30,3 +30,9 @@ def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested standard label for each fallback or company-specific concept."""
     return suggest_labels(facts_normalized(spark, data_dir))
+
+
+def fallback_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly revenue of the companies that the standard revenue concepts leave out."""
+    suggestions = concept_label_suggestions(spark, data_dir)
+    return revenue_under_other_names(stg_companyfacts(spark, data_dir), suggestions)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.concepts import CONCEPT_LABELS
 from quarterbook.functions.ranking import latest, ranking, smallest
+from quarterbook.operators.joins import lookup
 from quarterbook.sources.table import Table
 
 _COMPANY_ATTRIBUTES = ("company_name", "ticker")
@@ -81,6 +82,30 @@ def name_history(submissions: DataFrame) -> DataFrame:
     )
 
 
+def ticker_spells(submissions: DataFrame) -> DataFrame:
+    """The runs between which each company was fetched under a ticker, and what became of it.
+
+    The ``status`` is 'passed_on' if another company has had the ticker since, 'replaced' if the
+    company has since come only under others, and otherwise 'current'. Joining by ticker is safe
+    only for the last kind.
+    """
+    spells = (
+        submissions.where(F.col("ticker") != "")
+        .groupBy("ticker", "cik")
+        .agg(F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"))
+    )
+    compared = spells
+    for key in ("ticker", "cik"):
+        last_uses = spells.groupBy(key).agg(F.max("last_seen").alias(f"{key}_last_seen"))
+        compared = lookup(compared, last_uses, [key])
+    status = (
+        F.when(F.col("last_seen") < F.col("ticker_last_seen"), "passed_on")
+        .when(F.col("last_seen") < F.col("cik_last_seen"), "replaced")
+        .otherwise("current")
+    )
+    return compared.select(*spells.columns, status.alias("status"))
+
+
 def _claim(column: str) -> Column:
     """A row's value for ``column`` with the dates that rank it; null if the row has no value."""
     rank = ranking(latest("filed"), latest("run_date"), smallest(column))

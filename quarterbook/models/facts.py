@@ -36,16 +36,19 @@ def in_dollars() -> Column:
     return F.col("unit").isin(*DOLLAR_UNITS)
 
 
+def standing() -> tuple[Term, Term]:
+    """Rank observations: dollars, then units built on dollars, then any; then the latest filing."""
+    unit_rank = F.when(in_dollars(), 1).when(F.col("unit").contains("USD"), 2).otherwise(3)
+    return lowest("unit_rank", unit_rank), latest("filed")
+
+
 def preference(*last_terms: Term) -> Column:
-    """Rank observations: dollars, then units built on dollars, then any; then the latest filing.
+    """Rank observations by :func:`standing`, with all other columns breaking ties.
 
-    All other columns break ties, so the winner depends neither on the order of rows nor on how
-    they were cut into batches. ``last_terms`` order observations that are equal in every column.
+    So the winner depends neither on the order of rows nor on how they were cut into batches.
+    ``last_terms`` order observations that are equal in every column.
     """
-    unit_rank = F.when(in_dollars(), 1).when(F.col("unit").contains("USD"), 2).otherwise(3)
-    return ranking(
-        lowest("unit_rank", unit_rank), latest("filed"), *map(smallest, _TIE_BREAKERS), *last_terms
-    )
+    return ranking(*standing(), *map(smallest, _TIE_BREAKERS), *last_terms)
 
 
 def is_quarterly(fp: str = "fp", form: str = "form") -> Column:

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from quarterbook.concepts import REVENUES
 from quarterbook.models import replay
 from quarterbook.models.compaction import compact
-from quarterbook.models.dimensions import company_dimension, concept_dimension, name_history
+from quarterbook.models.dimensions import (
+    company_dimension,
+    concept_dimension,
+    name_history,
+    ticker_spells,
+)
 from quarterbook.models.fact_history import changes_by_run, known_on, restatements
 from quarterbook.models.facts import FACT_COLUMNS, normalize, quarterly_facts
 from quarterbook.models.filings import distinct_filings, link_amendments
+from quarterbook.models.fiscal_calendar import with_fiscal_period, year_end_months
 from quarterbook.models.snapshot import history_from_loads, with_company_version
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS
@@ -72,6 +78,11 @@ def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_history(RAW_SUBMISSIONS.read(spark, data_dir))
 
 
+def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which company had which ticker when, and whether it still has it."""
+    return ticker_spells(stg_submissions(spark, data_dir))
+
+
 def company_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored company history after one snapshot per run."""
     return replay.snapshots(stg_submissions(spark, data_dir)).read()
@@ -83,6 +94,12 @@ def facts_with_company_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_company_version(fact_rows(spark, data_dir), history)
 
 
+def facts_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the fiscal year and quarter of its own period, not those of its filing."""
+    year_ends = year_end_months(stg_submissions(spark, data_dir))
+    return with_fiscal_period(fact_rows(spark, data_dir), year_ends)
+
+
 def facts_as_of(
     spark: SparkSession, data_dir: str, days: tuple[date, ...] = YEAR_ENDS
 ) -> DataFrame:

@@ -40,7 +40,7 @@ def value_at_rank(value: str, rank: Column) -> Column:
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of a non-null column per key; of two middle values, their mean.
+    """Per key, the exact ``median`` of a non-null column, and ``n_values``, their number.
 
     A sketch first finds a narrow band that holds the middle. Moving every value outside the band
     to its edge leaves the median as it is, and leaves a thousandth of the values to put in order.
@@ -57,4 +57,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counts = cumulative_counts(lookup(values, bands, keys).withColumn(value, in_band), keys, value)
     half = F.col("n_total") / 2
     lower, upper = value_at_rank(value, half), value_at_rank(value, half + 0.5)
-    return counts.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"))
+    return counts.groupBy(*keys).agg(
+        (lower / 2 + upper / 2).alias("median"), F.sum("n").alias("n_values")
+    )

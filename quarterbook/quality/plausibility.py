@@ -6,10 +6,19 @@ calendar bounds the windows here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.models.facts import FACT_KEY, in_dollars
+from quarterbook.analytics.revenue import (
+    QUARTERS_PER_YEAR,
+    THREE_QUARTERS,
+    is_revenue,
+    last_four_rows,
+)
+from quarterbook.concepts import FISCAL_YEAR
+from quarterbook.functions.ranking import ranking, smallest
+from quarterbook.models.facts import FACT_KEY, in_dollars, is_quarterly, preference, standing
+from quarterbook.operators.best_row import best_row
 
 
 def gross_profit_mismatches(statements: DataFrame, tolerance: float = 1.0) -> DataFrame:
@@ -52,3 +61,48 @@ def missing_quarters(facts: DataFrame, max_days: int = 135) -> DataFrame:
         .withColumn("gap_days", F.datediff("next_period", "last_period"))
         .where(F.col("gap_days") > max_days)
     )
+
+
+def close_calls(staged_facts: DataFrame) -> DataFrame:
+    """The facts that only a tie-break chose over an equally good observation with another value.
+
+    The usual cause is a filing that gives both the quarter and the year to date for one end date.
+    ``lowest_value`` and ``highest_value`` show how far the equally good observations spread.
+    """
+
+    def least_among_equals(column: str) -> Column:
+        return F.min(ranking(*standing(), smallest(column)))[column]
+
+    winners = best_row(
+        staged_facts.withColumn("negated", -F.col("value")),
+        FACT_KEY,
+        preference(),
+        least_among_equals("value").alias("lowest_value"),
+        (-least_among_equals("negated")).alias("highest_value"),
+    )
+    return winners.where(is_quarterly() & (F.col("lowest_value") < F.col("highest_value"))).select(
+        *FACT_KEY, "unit", "filed", "value", "lowest_value", "highest_value"
+    )
+
+
+def trailing_sum_faults(facts: DataFrame) -> DataFrame:
+    """Each simple trailing sum, with whatever keeps it from being twelve months of revenue.
+
+    It is ``sound`` if it adds four dated values in one unit, none of them a whole year, whose
+    ends lie three quarters apart.
+    """
+    rows, unit = last_four_rows(), F.coalesce(F.upper("unit"), F.lit(""))
+    is_usable = F.isnotnull("value") & F.isnotnull("period_end_date")
+    is_complete = F.count_if(is_usable).over(rows) == QUARTERS_PER_YEAR
+    span = F.datediff("period_end_date", F.min("period_end_date").over(rows))
+    faults = {
+        "incomplete": ~is_complete,
+        "has_whole_year": F.bool_or(F.col("fp").eqNullSafe(FISCAL_YEAR)).over(rows),
+        "mixed_units": F.min(unit).over(rows) != F.max(unit).over(rows),
+        "wrong_span": is_complete & ~span.between(*THREE_QUARTERS),
+    }
+    return (
+        facts.where(is_revenue())
+        .withColumns({"ttm_revenue": F.sum("value").over(rows), **faults})
+        .select(*FACT_KEY, "ttm_revenue", *faults, (~F.greatest(*faults)).alias("sound"))
+    )

@@ -1,10 +1,10 @@
-"""Cheap profiles of the raw tables, from sketches whose size does not grow with the data."""
+"""One-pass profiles of the raw tables, from summaries whose size does not grow with the data."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.models.facts import in_dollars
@@ -78,3 +78,27 @@ def heavy_filers(raw_facts: DataFrame, share: float = 0.01) -> DataFrame:
         .select(F.inline("top").alias("cik", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
+
+
+def missing_cells(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The null and empty cells of each raw column per run, to spot a feed that has lost a field.
+
+    ``change`` is how much the ``missing_share`` has risen since the run before.
+    """
+
+    def counts(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(F.isnull(name)).alias("null_cells"),
+            F.count_if(F.col(name) == "").alias("empty_cells"),
+        )
+
+    share = (F.col("null_cells") + F.col("empty_cells")) / F.col("n_rows")
+    share_before = F.lag(share).over(Window.partitionBy("column_name").orderBy("run_date"))
+    return (
+        raw.groupBy("run_date")
+        .agg(F.count("*").alias("n_rows"), F.array(*map(counts, fields)).alias("columns"))
+        .select("run_date", "n_rows", F.inline("columns"))
+        .select("column_name", "run_date", "n_rows", "null_cells", "empty_cells")
+        .withColumns({"missing_share": share, "change": share - share_before})
+    )

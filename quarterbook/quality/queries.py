@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +66,12 @@ def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each run's load was new to its raw table."""
-    facts, submissions = (
-        audits.reload_profile(source.read(spark, data_dir), fields).select(
-            F.lit(source.name).alias("source_table"), "*"
-        )
-        for source, fields in ((RAW_FACTS, FACT_FIELDS), (RAW_SUBMISSIONS, SUBMISSION_FIELDS))
-    )
-    return facts.union(submissions)
+    return _for_both_raw_tables(audits.reload_profile, spark, data_dir)
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells of each raw column are missing in each run, against the run before."""
+    return _for_both_raw_tables(profiles.missing_cells, spark, data_dir)
 
 
 def incremental_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,16 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.missing_quarters(models.fact_rows(spark, data_dir))
 
 
+def contested_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts for which an equally good observation has another value."""
+    return plausibility.close_calls(models.stg_companyfacts(spark, data_dir))
+
+
+def ttm_distortions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which simple trailing sums really are twelve months of revenue, and why others are not."""
+    return plausibility.trailing_sum_faults(models.fact_rows(spark, data_dir))
+
+
 def approx_filer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct companies and filings per year and overall, from stored run summaries."""
     counts = profiles.FilerCounts(spark, scratch_folder(spark, "filer-counts"))
@@ -116,3 +127,15 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that hold a hundredth or more of the raw facts."""
     return profiles.heavy_filers(RAW_FACTS.read(spark, data_dir))
+
+
+def _for_both_raw_tables(
+    profile: Callable[[DataFrame, tuple[str, ...]], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    facts, submissions = (
+        profile(source.read(spark, data_dir), fields).select(
+            F.lit(source.name).alias("source_table"), "*"
+        )
+        for source, fields in ((RAW_FACTS, FACT_FIELDS), (RAW_SUBMISSIONS, SUBMISSION_FIELDS))
+    )
+    return facts.union(submissions)
