@@ -7,7 +7,7 @@ import json
 import random
 from datetime import date, datetime, timedelta, timezone
 
-from quarterbook.concepts import EPS_DILUTED, TARGET_CONCEPTS
+from quarterbook.concepts import EPS_DILUTED, REVENUE_CONCEPTS, TARGET_CONCEPTS
 from quarterbook.sources import inputs
 from tests.support import as_line
 
@@ -15,7 +15,7 @@ CIKS = ["0009000001", "0000000002", "0000000003", "10000000004", "0000000005"]
 RUNS = [date(2023, 8, 15), date(2023, 11, 23), date(2024, 3, 3), date(2024, 11, 15)]
 TICKERS = ["AAA", "aaa", "BBB", "CCC", "D.D", "", None]
 QUARTER_ENDS = [
-    f"{year}-{end}" for year in range(2019, 2024) for end in ("03-31", "06-30", "09-30", "12-31")
+    f"{year}-{end}" for year in range(2020, 2025) for end in ("03-31", "06-30", "09-30", "12-31")
 ]
 ODD_DATES = ["2023-3-31", "2022-04-01", "2022-07-02", "1999-12-31", "2023", "2023-02-30", "", None]
 FILING_DAYS = ["2021-12-31", "2022-01-01", "2022-11-05", "2023-08-01", "2024-02-20", "2024-2-2"]
@@ -46,20 +46,24 @@ def _mostly(dice, usual, odd, odd_share=0.2):
 
 def _fact(dice):
     concept = _mostly(dice, TARGET_CONCEPTS, ["us-gaap:revenues", "own:Turnover", "", None], 0.1)
+    cik = dice.choice(CIKS)
+    if cik == CIKS[-1] and concept in REVENUE_CONCEPTS:
+        concept = "own:FeeRevenue"
     period = _mostly(dice, QUARTER_ENDS, ODD_DATES, 0.1)
     fiscal_period = {"03-31": "Q1", "06-30": "Q2", "09-30": "Q3"}.get(str(period)[5:], "FY")
     unit = "USD/shares" if concept == EPS_DILUTED else "USD"
+    is_revenue = concept in (*REVENUE_CONCEPTS, "own:FeeRevenue")
     # The last quarters come only with later runs, so that an append-only build has work to do.
-    first_run = {"2023-06-30": 1, "2023-09-30": 2, "2023-12-31": 3}.get(period, 0)
+    first_run = {"2024-06-30": 1, "2024-09-30": 2, "2024-12-31": 3}.get(period, 0)
     return {
-        "cik": dice.choice(CIKS),
+        "cik": cik,
         "ticker": dice.choice(TICKERS),
         "concept": concept,
         "unit": _mostly(dice, [unit], ["usd", "usd/shares", "USD ", "EUR", "EUR", None], 0.35),
         "period_end_date": period,
         "val": _mostly(
             dice,
-            ["100", "120", "95.5", "1e2", "130"],
+            ["100", "120", "95.5", "1e2"] if is_revenue else ["50", "49", "70", "45.5"],
             ["0", "-40", "250000", "+.5", "7.", "1e999", "NaN", "1,234", "1.5d", " 1", "", None],
         ),
         "accn": _mostly(dice, [f"a-{n}" for n in range(12)], ["", None], 0.1),
@@ -116,7 +120,7 @@ def _facts_body(dice):
     def observation():
         members = {
             "start": dice.choice(["2023-01-01", "2023-01-01", "2023-04-01", "2023-1-1"]),
-            "end": _mostly(dice, [*QUARTER_ENDS[-4:], "2023-07-01"], ["", "soon", None]),
+            "end": _mostly(dice, [*QUARTER_ENDS[-8:-4], "2023-07-01"], ["", "soon", None]),
             "val": _mostly(dice, [100, 250, 1.25, -3], ["77", "n/a", "", True, None]),
             "accn": dice.choice(["a-1", "a-2"]),
             "fy": _mostly(dice, [2023], [0, "0", "", "FY23", None], 0.4),

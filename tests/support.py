@@ -2,15 +2,19 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from quarterbook.models.staging import stage_facts, stage_submissions
-from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS
+from quarterbook.sources.documents import Documents
+from quarterbook.sources.files import Folder
+from quarterbook.sources.inputs import FACT_DOCUMENTS, RAW_FACTS, RAW_SUBMISSIONS, TICKER_DIRECTORY
 from quarterbook.sql_statements import statement
 
 REVENUES = "us-gaap:Revenues"
@@ -68,6 +72,29 @@ def as_line(row):
     return json.dumps({name: value for name, value in row.items() if name != "run_date"})
 
 
+def observation(end="2023-03-31", val=100, **changes):
+    """A sound observation of a facts document, but for ``changes``."""
+    members = {"accn": "a-1", "fy": 2023, "fp": "Q1", "form": "10-Q", "filed": "2024-01-10"}
+    return {"end": end, "val": val, **members, **changes}
+
+
+def facts_body(*observations):
+    """A facts document with these revenues in dollars."""
+    return json.dumps({"facts": {"us-gaap": {"Revenues": {"units": {"USD": observations}}}}})
+
+
+def submissions_body(*accession_numbers):
+    """A submissions document that lists these quarterly reports."""
+    size = len(accession_numbers)
+    recent = {
+        "accessionNumber": accession_numbers,
+        "form": ["10-Q"] * size,
+        "filingDate": ["2024-01-10"] * size,
+        "reportDate": ["2023-12-31"] * size,
+    }
+    return json.dumps({"companyName": "Alder Works", "filings": {"recent": recent}})
+
+
 def arrow_table(rows, schema):
     """``rows`` are dicts or tuples; ``schema`` lists plain columns, as in ``"a int, b date"``."""
     columns = [column.split() for column in schema.split(",")]
@@ -96,6 +123,19 @@ def staged_submissions(spark, *rows):
     return stage_submissions(raw_submissions(spark, *rows))
 
 
+def fetched(spark, facts=(), submissions=()):
+    """Documents from tuples of company number, run date and body, in the order of their fetch."""
+
+    def table(fetches):
+        rows = [(n, f"{cik:010}", run, body) for n, (cik, run, body) in enumerate(fetches)]
+        return frame(spark, rows, FACT_DOCUMENTS.schema)
+
+    companies = {"AAA": 1, "AAB": 1, "BBB": 2, "CCC": 3}
+    entries = {ticker: {"ticker": ticker, "cik_str": cik} for ticker, cik in companies.items()}
+    directory = frame(spark, [(0, json.dumps(entries))], TICKER_DIRECTORY.schema)
+    return Documents(directory, table(facts), table(submissions))
+
+
 def write_table(folder, table, rows, name=None):
     """Write an input table in several row groups, so that Spark can split it."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -109,6 +149,21 @@ def land_file(landing, path, *lines):
     file.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+@contextmanager
+def stopped_before_publishing(table_name):
+    """Expect the block to stop just when a table's files are written but not yet published."""
+    create_text = Folder.create_text
+
+    def stop_or_create(folder, relative, text):
+        if folder.location.endswith(f"/{table_name}"):
+            raise OSError("stopped on purpose")
+        create_text(folder, relative, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Folder, "create_text", stop_or_create)
+        yield
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame as tuples, in a fixed order with nulls first."""
     return _in_order(tuple(row) for row in result.select(*columns or "*").collect())

@@ -1,5 +1,6 @@
 """Each named query that has an SQL statement returns just what the statement does."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -40,3 +41,11 @@ def runs(spark, folders, request):
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(name, tables, folders, runs):
     assert_equals_statement(name, folders[tables], *runs[name, tables].result())
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_other_queries_get_through_odd_tables(name, tables, runs):
+    _, rows = runs[name, tables].result()
+    assert rows or tables == "empty"
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
