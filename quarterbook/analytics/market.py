@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.concepts import FISCAL_YEAR, PERIODIC_FORMS
 from quarterbook.functions.numbers import clip
 from quarterbook.models.facts import in_dollars
+from quarterbook.operators.execution import materialized
 from quarterbook.operators.joins import lookup
 from quarterbook.operators.quantiles import cumulative_counts, exact_median, value_at_rank
 
@@ -54,10 +55,11 @@ def annual_rollup(facts: DataFrame) -> DataFrame:
     """
     group = ["concept", "period_year"]
     own_year_and_all = F.array(F.year("period_end_date"), F.lit(None))
-    figures = (
+    figures = materialized(
         facts.where((F.col("fp") == FISCAL_YEAR) & in_dollars())
         .dropna(subset=["concept", "period_end_date", "value"])
-        .select("concept", F.explode(own_year_and_all).alias("period_year"), "cik", "value")
+        .select("concept", F.explode(own_year_and_all).alias("period_year"), "cik", "value"),
+        "annual-figures",
     )
     totals = figures.groupBy(*group).agg(
         F.count("*").alias("n_facts"),

@@ -15,7 +15,7 @@ TARGET_SAVING = 0.9
 
 _REPORT_SCHEMA = (
     "scan string, rows_returned bigint, rows_scanned bigint, files_read bigint, file_bytes bigint,"
-    " bytes_scanned bigint, saving double, meets_target boolean"
+    " estimated_bytes bigint, saving double, meets_target boolean"
 )
 
 
@@ -44,20 +44,27 @@ def savings(table: FactTable, cik: str, concept: str, first_period: date) -> Dat
     """Compare a full scan, a date filter and a company lookup that read the same columns.
 
     Partitions save whole files, which shows in ``files_read`` and ``file_bytes``. Clustering saves
-    pages within files, which shows in ``rows_scanned``. ``bytes_scanned`` puts both on one scale:
-    it is the table's size times the share of its rows that had to be decoded. ``saving`` is the
-    remaining share, and the target for it is 90%.
+    pages within files, which shows in ``rows_scanned``. A scan does not count the bytes of those
+    pages, so ``estimated_bytes`` is the size of the opened files times the share of their rows
+    that was decoded. ``saving`` compares it with the full scan, and its target is 90%.
+
+    The estimate leaves out the footers, dictionaries and read-ahead of each opened file. On a
+    table of a few megabytes these outweigh the pages, and the real saving is smaller.
     """
     columns = (*FACT_KEY, "value")
-    costs = {
-        "full_scan": measure(table.read().select(*columns)),
-        "date_filter": measure(table.read(first_period).select(*columns)),
-        "company_lookup": measure(table.lookup(cik, concept, first_period)),
-    }
-    full = costs["full_scan"]
-    report = []
-    for scan, cost in costs.items():
-        share = cost.rows_scanned / full.rows_scanned if full.rows_scanned else 1.0
-        saving = 1 - share
-        report.append((scan, *cost, int(share * full.file_bytes), saving, saving >= TARGET_SAVING))
+    full = measure(table.read().select(*columns))
+    recent = measure(table.read(first_period).select(*columns))
+    lookup = measure(table.lookup(cik, concept, first_period))
+    rows_in_recent_years = table.read(date(first_period.year, 1, 1)).count()
+
+    def compared(scan: str, cost: ScanCost, rows_in_files: int) -> tuple:
+        estimated_bytes = cost.file_bytes * cost.rows_scanned // max(rows_in_files, 1)
+        saving = 1 - estimated_bytes / full.file_bytes if full.file_bytes else 0.0
+        return scan, *cost, estimated_bytes, saving, saving >= TARGET_SAVING
+
+    report = [
+        compared("full_scan", full, full.rows_scanned),
+        compared("date_filter", recent, rows_in_recent_years),
+        compared("company_lookup", lookup, rows_in_recent_years),
+    ]
     return small_frame(table.storage.spark, report, _REPORT_SCHEMA)

@@ -31,6 +31,7 @@ def recent_usage(query_log: DataFrame, as_of: datetime) -> DataFrame:
 
 def heaviest_users(query_log: DataFrame, as_of: datetime, top: int = 20) -> DataFrame:
     """The first ``top`` users of :func:`recent_usage`, numbered from 1."""
+    # The limit comes first, so this window never holds more than the top rows.
     position = F.row_number().over(Window.orderBy(*_heaviest_first()))
     return recent_usage(query_log, as_of).limit(top).select(position.alias("position"), "*")
 

@@ -18,8 +18,10 @@ from quarterbook.plans.end_to_end import build_loaded, run_all, validate_stored
 from quarterbook.plans.ingest import ingest
 from quarterbook.plans.load import load
 from quarterbook.plans.refresh import refresh
+from quarterbook.plans.reports import FACT_REPORTS, report
 from quarterbook.plans.smoke import smoke
 from quarterbook.plans.warehouse import Warehouse
+from quarterbook.quality.validation import quick_sample, validate_rows
 from quarterbook.quality.verdict import Verdict
 from quarterbook.session import build_session
 from quarterbook.sources.documents import Documents
@@ -67,7 +69,10 @@ def _build(spark: SparkSession, args: Namespace) -> Outputs:
 
 def _validate(spark: SparkSession, args: Namespace) -> Outputs:
     """Validate the stored fact table."""
-    return [validate_stored(Warehouse(spark, args.warehouse))]
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.sample:
+        return [validate_rows(quick_sample(warehouse.facts.read()))]
+    return [validate_stored(warehouse)]
 
 
 def _run(spark: SparkSession, args: Namespace) -> Outputs:
@@ -82,6 +87,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outputs:
     return [f"{step.stage} {step.file.path}" for step in steps] or ["nothing new has landed"]
 
 
+def _append(spark: SparkSession, args: Namespace) -> Outputs:
+    """Append the loaded periods that lie beyond the fact table's high-water mark."""
+    warehouse, today = Warehouse(spark, args.warehouse), datetime.now(timezone.utc).date()
+    warehouse.facts.append_new_periods(stage_facts(warehouse.raw_rows(FACTS)), built_on=today)
+    return [f"the latest period is now {warehouse.facts.high_water_mark()}"]
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> Outputs:
     """Rebuild a range of periods in the fact table from the raw facts."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -94,11 +106,17 @@ def _compact(spark: SparkSession, args: Namespace) -> Outputs:
     return [compact(Warehouse(spark, args.warehouse).facts)]
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> Outputs:
+    """Rewrite a table that a stream has filled with many small files."""
+    Warehouse(spark, args.warehouse).table(args.table).consolidate()
+    return [f"rewrote {args.table}"]
+
+
 def _unused(spark: SparkSession, args: Namespace) -> Outputs:
-    """List the folders that no table needs any more."""
+    """List the paths that no table needs any more."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = map(warehouse.table, warehouse.table_names())
-    return [folder for table in tables for folder in table.unused_folders()]
+    return [path for table in tables for path in table.unused_paths()]
 
 
 def _smoke(spark: SparkSession, args: Namespace) -> Outputs:
@@ -118,6 +136,11 @@ def _sql(spark: SparkSession, args: Namespace) -> Outputs:
     return _shown_or_written(spark.sql(args.statement), args.output)
 
 
+def _report(spark: SparkSession, args: Namespace) -> Outputs:
+    """Run a report on the stored fact table."""
+    return _shown_or_written(report(Warehouse(spark, args.warehouse), args.report), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> Outputs:
     """Run a named query on a folder of input tables."""
     return _shown_or_written(named_queries()[args.query](spark, args.data), args.output)
@@ -148,10 +171,13 @@ _ARGUMENTS = {
     "--first": {"required": True, "type": date.fromisoformat, "help": "first period"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last period"},
     "--screen": {"action": "store_true", "help": "quarantine rows that fail a staging test"},
+    "--sample": {"action": "store_true", "help": "look at a thousand rows only"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
+    "table": {"help": "name of a stored table"},
     "statement": {"help": "one SQL statement"},
     "stream": {"choices": list(STREAM_JOBS)},
+    "report": {"choices": list(FACT_REPORTS), "metavar": "report", "help": "%(choices)s"},
     "query": {"choices": list(named_queries()), "metavar": "query", "help": "%(choices)s"},
 }
 
@@ -159,15 +185,18 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outputs], str]] =
     "ingest": (_ingest, "--documents --tickers --landing --day"),
     "load": (_load, "--landing --warehouse"),
     "build": (_build, "--warehouse --screen"),
-    "validate": (_validate, "--warehouse"),
+    "validate": (_validate, "--warehouse --sample"),
     "run": (_run, "--documents --tickers --landing --warehouse --day"),
     "refresh": (_refresh, "--landing --warehouse --screen"),
+    "append": (_append, "--warehouse"),
     "backfill": (_backfill, "--warehouse --first --last"),
     "compact": (_compact, "--warehouse"),
+    "consolidate": (_consolidate, "table --warehouse"),
     "unused": (_unused, "--warehouse"),
     "smoke": (_smoke, "--warehouse"),
     "stream": (_stream, "stream --inbox --warehouse --every"),
     "sql": (_sql, "statement --warehouse --output"),
+    "report": (_report, "report --warehouse --output"),
     "query": (_query, "query --data --output"),
     "usage": (_usage, "--event-logs"),
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _END_MARK = "quarterbook:end-of-text"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_HUGE_BYTES = 16 * 2**20
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SPELLING_DEPTH = 16
@@ -24,13 +25,20 @@ _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """``text`` as ``schema`` if it is exactly one valid JSON object, else null."""
+    """``text`` as ``schema`` if it is exactly one valid JSON object, else null.
+
+    An object beyond the size limit of VARIANT, 128 MiB, raises rather than passing for broken.
+    """
     # The parser stops after one value. A mark behind the text shows that nothing was left over.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
     def typed(parsed: Column) -> Column:
         whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(whole, F.try_variant_get(parsed, "$[0]", schema))
+        is_huge = parsed.isNull() & (F.octet_length(text) > _HUGE_BYTES)
+        return F.when(whole, F.try_variant_get(parsed, "$[0]", schema)).when(
+            is_huge & F.json_object_keys(text).isNotNull(),
+            F.raise_error("a JSON object is too large to be parsed"),
+        )
 
     return F.when(text.rlike(_OPENS_OBJECT), F.transform(F.array(marked), typed)[0])
 

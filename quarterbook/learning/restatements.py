@@ -30,7 +30,7 @@ _FEATURES = ("is_comparison", "log_delay", "is_annual", "log_track_record", "tim
 
 
 def score_year(staged_facts: DataFrame, year: int) -> DataFrame:
-    """The ``risk`` of each net income first filed in ``year``, beside whether it was ``restated``."""
+    """The ``risk`` of each net income first filed in ``year``, and whether it was ``restated``."""
     new_year = date(year, 1, 1)
     cases = materialized(_with_features(_cases(staged_facts)), "restatement-cases")
 

@@ -26,7 +26,7 @@ from quarterbook.models.facts import (
     preference,
     quarterly_facts,
 )
-from quarterbook.operators.execution import materialized
+from quarterbook.operators.execution import cached
 from quarterbook.operators.joins import lookup, without_keys
 from quarterbook.sources.table import Progress, Table
 
@@ -108,11 +108,11 @@ class FactTable:
             return
         stored = self.storage.read()
         rivals = stored.where(in_years(_years(staged)))
-        winners = materialized(_improvements(normalize_with_run(staged), rivals), "merge")
-        changed = _years(winners)
-        if changed or progress:
-            kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
-            self.storage.replace(kept.unionByName(winners), changed, progress)
+        with cached(_improvements(normalize_with_run(staged), rivals)) as winners:
+            changed = _years(winners)
+            if changed or progress:
+                kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
+                self.storage.replace(kept.unionByName(winners), changed, progress)
 
     def backfill(self, staged: DataFrame, first_period: date, last_period: date) -> None:
         """Replace the periods in a range, both ends included, with the facts of ``staged``."""

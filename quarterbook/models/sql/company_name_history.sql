@@ -7,7 +7,8 @@ WITH names AS (
 ),
 renames AS (
     SELECT * FROM names
-    QUALIFY company_name IS DISTINCT FROM lag(company_name) OVER (PARTITION BY cik ORDER BY run_date)
+    QUALIFY company_name
+        IS DISTINCT FROM lag(company_name) OVER (PARTITION BY cik ORDER BY run_date)
 )
 SELECT
     cik,

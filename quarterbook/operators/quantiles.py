@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.operators.execution import materialized
 from quarterbook.operators.joins import lookup
 
-SKETCH_ACCURACY = 10_000
-# Half the width of the band around the median, as a share of the group. Merged sketches can miss
-# a rank by twice their stated error; the band leaves more room than that.
-_BAND = 5 / SKETCH_ACCURACY
+MAX_SORTED_ROWS = 1_000_000
+_SLICES = 100
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -25,13 +24,7 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     ``n`` counts the rows with a value, ``n_up_to`` those with it or a smaller one, and ``n_total``
     all rows of the key. Each window holds one row per distinct value, so these must be few.
     """
-    group = Window.partitionBy(*keys)
-    return (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("n_up_to", F.sum("n").over(group.orderBy(value)))
-        .withColumn("n_total", F.sum("n").over(group))
-    )
+    return _accumulated(rows.groupBy(*keys, value).agg(F.count("*").alias("n")), keys, value)
 
 
 def value_at_rank(value: str, rank: Column) -> Column:
@@ -39,24 +32,60 @@ def value_at_rank(value: str, rank: Column) -> Column:
     return F.min(F.when(F.col("n_up_to") >= rank, F.col(value)))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, max_sorted: int = MAX_SORTED_ROWS
+) -> DataFrame:
     """Per key, the exact ``median`` of a non-null column, and ``n_values``, their number.
 
-    A sketch first finds a narrow band that holds the middle. Moving every value outside the band
-    to its edge leaves the median as it is, and leaves a thousandth of the values to put in order.
+    No task sorts more than ``max_sorted`` rows of a group: larger groups are first narrowed down
+    around their middle, as often as it takes. ``rows`` are read more than once.
     """
-    values = rows.select(*keys, value)
-    edges = F.percentile_approx(value, [0.5 - _BAND, 0.5 + _BAND], SKETCH_ACCURACY)
-    # In a small group one row outweighs the margin of the band. Such a group needs no band.
-    bands = (
-        values.groupBy(*keys)
-        .agg(edges.alias("band"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > SKETCH_ACCURACY)
+    if max_sorted < 2 * _SLICES:
+        raise ValueError(f"a group cannot be narrowed to fewer than {2 * _SLICES} rows")
+    weighted = rows.select(*keys, value, F.lit(1).alias("n"))
+    while not weighted.groupBy(*keys).count().where(F.col("count") > max_sorted).isEmpty():
+        weighted = materialized(_narrowed(weighted, keys, value), "median")
+
+    histogram = weighted.groupBy(*keys, value).agg(F.sum("n").alias("n"))
+    lower, upper = (value_at_rank(value, rank) for rank in _middle_ranks())
+    return (
+        _accumulated(histogram, keys, value)
+        .groupBy(*keys)
+        .agg((lower / 2 + upper / 2).alias("median"), F.sum("n").alias("n_values"))
     )
-    in_band = F.least(F.greatest(value, F.col("band")[0]), F.col("band")[1])
-    counts = cumulative_counts(lookup(values, bands, keys).withColumn(value, in_band), keys, value)
-    half = F.col("n_total") / 2
-    lower, upper = value_at_rank(value, half), value_at_rank(value, half + 0.5)
-    return counts.groupBy(*keys).agg(
-        (lower / 2 + upper / 2).alias("median"), F.sum("n").alias("n_values")
+
+
+def _narrowed(weighted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Cut each group into slices, and fold each slice that misses the middle into a single row.
+
+    The cuts are estimates, but the counts are exact, so the median stays what it was.
+    """
+    shares = [part / _SLICES for part in range(1, _SLICES)]
+    cuts = weighted.groupBy(*keys).agg(F.percentile_approx(value, shares).alias("cuts"))
+    # A value that is itself a cut has a slice of its own, where its copies become one row below.
+    below = F.array_size(F.filter("cuts", lambda cut: cut < F.col(value)))
+    number = 2 * below + F.array_contains("cuts", F.col(value)).cast("int")
+    sliced = lookup(weighted, cuts, keys).withColumn("slice", number)
+
+    slice_key = [*keys, "slice"]
+    slices = sliced.groupBy(*slice_key).agg(F.min(value).alias("least"), F.sum("n").alias("n"))
+    lower, upper = _middle_ranks()
+    misses_middle = (F.col("n_up_to") < lower) | (F.col("n_up_to") - F.col("n") >= upper)
+    folded = _accumulated(slices, keys, "slice").where(misses_middle).select(*slice_key, "least")
+    return (
+        lookup(sliced.drop("cuts"), folded, slice_key)
+        .groupBy(*keys, F.coalesce("least", value).alias(value))
+        .agg(F.sum("n").alias("n"))
     )
+
+
+def _accumulated(histogram: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    return histogram.withColumns(
+        {"n_up_to": F.sum("n").over(group.orderBy(order)), "n_total": F.sum("n").over(group)}
+    )
+
+
+def _middle_ranks() -> tuple[Column, Column]:
+    half = F.col("n_total") / 2
+    return half, half + 0.5

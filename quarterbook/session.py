@@ -18,27 +18,25 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply wherever the cluster and the caller have not chosen otherwise.
+# The others apply only where the cluster and the caller have not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+CLUSTER_SETTINGS = {
     # A raw row takes about ten bytes on disk, so a split of this size already holds millions.
     "spark.sql.files.maxPartitionBytes": "32m",
-    # Stream state lives on disk instead of the heap, and a join keeps it in one store, not four.
+    # Stream state grows with the data, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No stream holds output back for a watermark, so a batch without input has nothing to emit.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-
-# On one machine, files are cheap to open and folders are cheap to list.
+# On one machine, tables are small, files are cheap to open and folders are cheap to list.
 LOCAL_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "2m",
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
@@ -80,10 +78,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _fill_in_defaults(spark: SparkSession) -> list[str]:
-    defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
-        defaults.update(LOCAL_SETTINGS)
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = DEFAULT_SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+    else:
+        defaults = DEFAULT_SETTINGS | CLUSTER_SETTINGS
     left_open = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in left_open:
         spark.conf.set(key, defaults[key])

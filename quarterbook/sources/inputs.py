@@ -7,6 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream works off a larger backlog in several batches, so a stop costs it at most this much.
+MAX_BATCH_BYTES = 256 * 2**30
+
 FACT_FIELDS = (
     "cik",
     "ticker",
@@ -42,13 +45,10 @@ class InputTable:
         """Scan the table in ``data_dir``."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
-        """Follow the Parquet files of this shape that arrive in ``inbox``.
-
-        ``batch_bytes`` cuts a large backlog into batches of about that size.
-        """
-        options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        return spark.readStream.schema(self.schema).options(**options).parquet(inbox)
+    def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
+        """Follow the Parquet files of this shape that arrive in ``inbox``."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.parquet(inbox)
 
 
 def text_columns(fields: tuple[str, ...]) -> str:

@@ -19,7 +19,7 @@ from quarterbook.functions.casts import compact_date
 from quarterbook.functions.json_text import fields_as_written
 from quarterbook.operators.execution import evaluated_once
 from quarterbook.sources.files import Folder
-from quarterbook.sources.inputs import FACT_FIELDS, SUBMISSION_FIELDS, text_columns
+from quarterbook.sources.inputs import FACT_FIELDS, MAX_BATCH_BYTES, SUBMISSION_FIELDS, text_columns
 
 FACTS = "companyfacts"
 SUBMISSIONS = "submissions"
@@ -81,12 +81,9 @@ def read_lines(spark: SparkSession, landing: str, files: Sequence[LandedFile]) -
     return _with_path(spark.read.text([f"{landing}/{file.path}" for file in files], lineSep="\n"))
 
 
-def stream_lines(
-    spark: SparkSession, landing: str, dataset: str, batch_bytes: int | None = None
-) -> DataFrame:
+def stream_lines(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """Follow the files of one dataset as they land, as ``path`` and ``line``."""
-    options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    reader = spark.readStream.schema("value string").options(**options)
+    reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return _with_path(reader.text(f"{landing}/raw/{DAY_GLOB}/{dataset}.ndjson", lineSep="\n"))
 
 

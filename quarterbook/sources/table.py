@@ -86,12 +86,17 @@ class Table:
         version = self._current()
         return [_partition_of(folder) for folder in version.folders] if version else []
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, to be expired while no job is running."""
+    def unused_paths(self) -> list[str]:
+        """Replaced or unfinished writes and old records, to be expired while no job is running."""
         version = self._current()
         live = set(version.folders if version else ())
-        found = self._folders_of("data/write=*")
-        return [self._folder.uri(folder) for folder in found if folder not in live]
+        folders = [folder for folder in self._folders_of("data/write=*") if folder not in live]
+        old_records = self._folder.find("versions/*.json")[:-1]
+        return [self._folder.uri(path) for path in folders + old_records]
+
+    def consolidate(self) -> None:
+        """Write the rows anew in files of a good size, in place of those that many appends left."""
+        self.overwrite(self.read().hint("rebalance", *self.partition_by), self.progress())
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, and forget the progress that belonged to them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import ANNUAL_FORM
@@ -12,6 +12,7 @@ from quarterbook.models.filings import FILING_KEY
 from quarterbook.models.staging import stage_submissions
 from quarterbook.operators.best_row import best_row
 from quarterbook.operators.copies import without_nearby_copies
+from quarterbook.operators.execution import cached
 from quarterbook.operators.joins import without_keys
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.sources.table import Table
@@ -63,11 +64,16 @@ def profile_companies(
 def announce_filings(
     raw_submissions: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> None:
-    """Append one announcement per company and filing, from the run that first lists it."""
+    """Append one announcement per company and filing, from the run that first lists it.
+
+    The announcements are themselves the memory of what has been seen, so a repeated batch finds
+    nothing to add.
+    """
+    announced = warehouse.table(NEW_FILINGS)
 
     def store(batch: Batch) -> None:
         rank = ranking(smallest("first_seen"), smallest("form"), latest("filed"))
-        _append_unseen(warehouse.table(NEW_FILINGS), best_row(batch.rows, FILING_KEY, rank))
+        announced.append(_not_yet_in(announced, best_row(batch.rows, FILING_KEY, rank)))
 
     listings = (
         stage_submissions(raw_submissions)
@@ -82,48 +88,49 @@ def match_filings(
 ) -> None:
     """Report a filing as complete once its figures and its listing came within 100 days.
 
-    Both streams must come in order of ``run_date``. The join then forgets whatever the slower
-    stream has left more than 100 days behind, and the first batch that completes a filing also
-    holds its earliest match. Each side is reduced to one row per filing and run before the join.
+    Each stream must come in order of ``run_date``; either may be ahead. The first batch that
+    completes a filing then also holds its earliest match.
+
+    A stream-stream join would keep every sighting of 100 days, though nearly all are of filings
+    that are long complete. Here only the unmatched ones wait, in a table beside the checkpoint,
+    until the other stream has moved out of their reach.
     """
-    figures = _sightings(raw_facts.withColumnRenamed("accn", "accession_no")).alias("figures")
-    listings = _sightings(raw_submissions).alias("listings")
-    reach = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS")
-    figures_day, listing_day = F.col("figures.run_date"), F.col("listings.run_date")
-    matches = figures.join(
-        listings,
-        [
-            *[F.col(f"figures.{key}") == F.col(f"listings.{key}") for key in FILING_KEY],
-            F.abs(F.datediff(figures_day, listing_day)) <= MATCH_DAYS,
-            # The same bound on event time lets Spark drop state. A spare day covers clock changes.
-            F.col("figures.seen_at") >= F.col("listings.seen_at") - reach,
-            F.col("figures.seen_at") <= F.col("listings.seen_at") + reach,
-        ],
-    ).select(
-        *[f"figures.{key}" for key in FILING_KEY],
-        F.greatest(figures_day, listing_day).alias("matched_on"),
-    )
+    complete, state = warehouse.table(COMPLETE_FILINGS), warehouse.checkpoint(COMPLETE_FILINGS)
+    waiting = Table(warehouse.spark, f"{state}/waiting")
 
     def store(batch: Batch) -> None:
-        first = batch.rows.groupBy(*FILING_KEY).agg(F.min("matched_on").alias("matched_on"))
-        _append_unseen(warehouse.table(COMPLETE_FILINGS), first)
+        seen = batch.rows.union(waiting.read_or_empty(batch.rows.schema)).distinct()
+        with cached(_with_first_match(_not_yet_in(complete, seen))) as sightings:
+            matched = sightings.where(F.isnotnull("matched_on"))
+            complete.append(matched.select(*FILING_KEY, "matched_on").distinct())
+            still_open = sightings.where(F.isnull("matched_on") & _within_reach(batch.rows))
+            waiting.overwrite(still_open.select(*seen.columns))
 
-    checkpoint = warehouse.checkpoint(COMPLETE_FILINGS)
-    run_stream(matches, checkpoint, store, every=every, state_output="append")
+    def sightings_of(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*FILING_KEY, "run_date", F.lit(side).alias("side")).dropna()
 
+    figures = sightings_of(raw_facts.withColumnRenamed("accn", "accession_no"), "figures")
+    listings = sightings_of(raw_submissions, "listing")
+    run_stream(figures.union(listings), f"{state}/stream", store, every=every)
 
-def _sightings(rows: DataFrame) -> DataFrame:
-    """One row per filing and run. The day of delay lets a run arrive over several batches."""
-    return (
-        rows.select(*FILING_KEY, "run_date")
-        .dropna()
-        .transform(without_nearby_copies)
-        .withColumn("seen_at", F.col("run_date").cast("timestamp"))
-        .withWatermark("seen_at", "1 day")
-        .dropDuplicates()
-    )
+
+def _with_first_match(sightings: DataFrame) -> DataFrame:
+    """Add the first day on which both sides of the filing had been seen in the 100 days before."""
+    filing = Window.partitionBy(*FILING_KEY)
+    recent = filing.orderBy(F.unix_date("run_date")).rangeBetween(-MATCH_DAYS, 0)
+    first_match = F.min(F.when(F.col("has_both"), F.col("run_date"))).over(filing)
+    has_both = F.min("side").over(recent) != F.max("side").over(recent)
+    return sightings.withColumn("has_both", has_both).withColumn("matched_on", first_match)
+
+
+def _within_reach(arrived: DataFrame) -> Column:
+    """Whether the other stream, going by its latest run in ``arrived``, can still match a row."""
+    in_reach = F.lit(True)
+    for side, latest_run in arrived.groupBy("side").agg(F.max("run_date")).collect():
+        is_recent = F.datediff(F.lit(latest_run), "run_date") <= MATCH_DAYS
+        in_reach &= (F.col("side") == side) | is_recent
+    return in_reach
 
 
-def _append_unseen(table: Table, filings: DataFrame) -> None:
-    """Append the filings that the table lacks. A repeated batch finds that it lacks none."""
-    table.append(without_keys(filings, table.read_or_empty(filings.schema), FILING_KEY))
+def _not_yet_in(table: Table, filings: DataFrame) -> DataFrame:
+    return filings.join(table.read_or_empty(filings.schema), list(FILING_KEY), "left_anti")

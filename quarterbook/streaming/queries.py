@@ -33,7 +33,7 @@ def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct observation of the facts documents, passed on once as they are fetched."""
     warehouse = Warehouse.scratch(spark)
-    for documents in replay(FACT_DOCUMENTS, spark, data_dir, order="fetch_id"):
+    for documents in replay(FACT_DOCUMENTS.read(spark, data_dir), order="fetch_id"):
         intake.collect_observations(documents, warehouse)
     return warehouse.read(intake.OBSERVATIONS)
 
@@ -41,7 +41,7 @@ def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the staging tests on each run, kept while its facts arrive."""
     warehouse = Warehouse.scratch(spark)
-    for raw_facts in replay(RAW_FACTS, spark, data_dir):
+    for raw_facts in replay(RAW_FACTS.read(spark, data_dir)):
         intake.monitor_quality(raw_facts, warehouse)
     return warehouse.read(intake.RUN_VERDICTS)
 
@@ -49,7 +49,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, kept current from a stream of raw facts."""
     warehouse = Warehouse.scratch(spark)
-    for raw_facts in replay(RAW_FACTS, spark, data_dir):
+    for raw_facts in replay(RAW_FACTS.read(spark, data_dir)):
         facts.merge_facts(raw_facts, warehouse)
     return warehouse.facts.read().select(*FACT_COLUMNS)
 
@@ -57,7 +57,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ttm_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest trailing revenue, kept current from a stream of raw facts."""
     warehouse = Warehouse.scratch(spark)
-    for raw_facts in replay(RAW_FACTS, spark, data_dir):
+    for raw_facts in replay(RAW_FACTS.read(spark, data_dir)):
         facts.track_trailing_revenue(raw_facts, warehouse)
     return warehouse.read(facts.TRAILING_REVENUE)
 
@@ -65,7 +65,7 @@ def stream_ttm_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest name and filing activity, kept from a stream of submissions."""
     warehouse = Warehouse.scratch(spark)
-    for submissions in replay(RAW_SUBMISSIONS, spark, data_dir):
+    for submissions in replay(RAW_SUBMISSIONS.read(spark, data_dir)):
         filings.profile_companies(submissions, warehouse)
     return warehouse.read(filings.COMPANY_PROFILES)
 
@@ -73,7 +73,7 @@ def stream_company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing, announced once although every run lists it again."""
     warehouse = Warehouse.scratch(spark)
-    for submissions in replay(RAW_SUBMISSIONS, spark, data_dir):
+    for submissions in replay(RAW_SUBMISSIONS.read(spark, data_dir)):
         filings.announce_filings(submissions, warehouse)
     return warehouse.read(filings.NEW_FILINGS)
 
@@ -81,7 +81,9 @@ def stream_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_filing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose listing and figures have both arrived, each on a stream of its own."""
     warehouse = Warehouse.scratch(spark)
-    for streams in zip(replay(RAW_FACTS, spark, data_dir), replay(RAW_SUBMISSIONS, spark, data_dir)):
+    figures = RAW_FACTS.read(spark, data_dir).select("cik", "accn", "run_date")
+    listings = RAW_SUBMISSIONS.read(spark, data_dir).select("cik", "accession_no", "run_date")
+    for streams in zip(replay(figures), replay(listings), strict=True):
         filings.match_filings(*streams, warehouse)
     return warehouse.read(filings.COMPLETE_FILINGS)
 
@@ -89,6 +91,6 @@ def stream_fact_filing_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per user in moving seven-day windows, from a query log that comes out of order."""
     warehouse = Warehouse.scratch(spark)
-    for jobs in replay(QUERY_LOG, spark, data_dir, order="job_id"):
+    for jobs in replay(QUERY_LOG.read(spark, data_dir), order="job_id"):
         usage.track_usage(jobs, warehouse)
     return warehouse.read(USAGE_WINDOWS).drop("window_month")

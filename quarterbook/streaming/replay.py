@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.session import scratch_folder
 from quarterbook.sources.files import Folder
-from quarterbook.sources.inputs import LANDED_LINES, InputTable
+from quarterbook.sources.inputs import LANDED_LINES
 from quarterbook.sources.landing import dataset_of, landed_files, restore_files, stream_lines
 
 DELIVERIES = 3
@@ -18,16 +18,14 @@ DELIVERIES = 3
 _ROWS_PER_GROUP = 25_000
 
 
-def replay(
-    table: InputTable, spark: SparkSession, data_dir: str, order: str = "run_date"
-) -> Iterator[DataFrame]:
-    """Deliver a table to a new inbox part by part, yielding the inbox's stream after each part.
+def replay(rows: DataFrame, order: str = "run_date") -> Iterator[DataFrame]:
+    """Deliver all ``rows`` to a new inbox part by part, yielding the inbox's stream after each.
 
     Parts follow ``order``, a number or date. Rows with the same value stay together, so a part
     can be empty.
     """
-    folder = Folder(spark, scratch_folder(spark, f"{table.name}-replay"))
-    rows = table.read(spark, data_dir)
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "replay"))
     writer = _with_delivery(rows, order).write.partitionBy("delivery")
     writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder.uri("waiting"))
     for number in range(DELIVERIES):
@@ -36,7 +34,7 @@ def replay(
             folder.move(part, delivered)
         else:
             rows.where(F.lit(False)).write.parquet(folder.uri(delivered))
-        yield table.stream(spark, folder.uri("inbox/*"))
+        yield spark.readStream.schema(rows.schema).parquet(folder.uri("inbox/*"))
 
 
 def replay_landing(spark: SparkSession, data_dir: str, dataset: str) -> Iterator[DataFrame]:

@@ -3,7 +3,15 @@ import json
 import pytest
 
 from quarterbook.cli import main
-from tests.support import facts_body, land_file, observation, rows_of, submissions_body
+from tests.support import (
+    as_line,
+    fact,
+    facts_body,
+    land_file,
+    observation,
+    rows_of,
+    submissions_body,
+)
 
 
 @pytest.fixture
@@ -45,9 +53,26 @@ def test_from_downloaded_files_to_a_refreshed_warehouse(spark, command, tmp_path
 
     status, output = command("validate --warehouse @house")
     assert status == 1 and "failed: period_end_date_not_null" in output
+    assert "2023-03-31" in command("report ttm_revenue --warehouse @house")[1]
     assert "fact_full_build/data/" in command("unused --warehouse @house")[1]
 
 
+def test_an_append_only_table_and_its_upkeep(command, tmp_path):
+    for run_day, period in (("20240215", "2023-06-30"), ("20240515", "2023-09-30")):
+        lines = [as_line(fact(period)), as_line(fact("2023-03-31", cik=run_day))]
+        land_file(tmp_path / "landing", f"raw/{run_day}/companyfacts.ndjson", *lines)
+        command("load --landing @landing --warehouse @house")
+        assert period in command("append --warehouse @house")[1]
+
+    count = "SELECT concat(count(*), ' facts') FROM fact_full_build"
+    assert "files_after" in command("compact --warehouse @house")[1]
+    assert "3 facts" in command("sql --warehouse @house", count)[1]
+    command("consolidate raw_companyfacts --warehouse @house")
+    command("backfill --warehouse @house --first 2023-01-01 --last 2023-03-31")
+    assert "4 facts" in command("sql --warehouse @house", count)[1]
+    assert command("validate --warehouse @house --sample")[0] == 0
+
+
 def test_a_named_query_prints_its_first_rows(command, generated_tables):
     status, output = command("--rows 3 query usage_top20 --data", generated_tables)
     assert status == 0 and "gb_scanned" in output and "top 3 rows" in output

@@ -90,8 +90,8 @@ def test_misshapen_parts_spoil_nothing_else(spark):
 def test_concepts_are_numbered_in_the_order_of_the_text(spark):
     units = {"units": {"USD": [{}, {}], "EUR": [{}]}}
     facts = {"z": {"B": units, "A": {}}, "skipped": None, "a": {"C": {"units": {}}}}
-    offered = offered_concepts(documents(spark, {"facts": facts}))
-    assert rows_of(offered.drop("fetch_id")) == [(0, "z:B", 2, 3), (1, "z:A", 0, 0), (2, "a:C", 0, 0)]
+    offered = offered_concepts(documents(spark, {"facts": facts})).drop("fetch_id")
+    assert rows_of(offered) == [(0, "z:B", 2, 3), (1, "z:A", 0, 0), (2, "a:C", 0, 0)]
 
 
 def test_each_rule_of_concept_selection(spark):

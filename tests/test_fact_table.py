@@ -32,7 +32,7 @@ def files_of(table, year=""):
 
 
 def figures(table):
-    return {str(period): value for period, value in rows_of(table.read(), "period_end_date", "value")}
+    return {str(row.period_end_date): row.value for row in table.read().collect()}
 
 
 def test_a_rebuild_replaces_everything_with_sorted_files_per_year(spark, table):

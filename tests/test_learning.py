@@ -34,7 +34,7 @@ def test_forecasts_beat_the_last_quarter_and_never_see_the_future(spark, generat
 
 
 def test_a_forecast_needs_five_quarters_but_no_training_rows(spark):
-    rows = [("1", day(f"{year}-03-31"), 1e300 if year % 2 else 1e-300) for year in range(2019, 2025)]
+    rows = [("1", day(f"{year}-03-31"), 1e300 ** (-1) ** year) for year in range(2019, 2025)]
     rows += [("short", period, value) for _, period, value in rows[1:]]
     quarters = frame(spark, rows, "cik string, period_end_date date, revenue double")
     ((cik, forecast),) = rows_of(backtest(quarters, 2024), "cik", "forecast")

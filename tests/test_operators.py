@@ -53,17 +53,20 @@ def test_as_of_join_takes_the_latest_version_so_far(spark):
     ]
 
 
-def test_exact_median_of_groups_larger_than_the_sketch(spark):
+@pytest.mark.parametrize("max_sorted", [200, 1_000_000])
+def test_the_median_is_exact_however_far_groups_are_narrowed(spark, max_sorted):
     dice = random.Random(1)
     groups = {
         "even": [dice.lognormvariate(0, 3) for _ in range(60_000)],
         "odd": [float(n) for n in range(10_001)],
         "two values": [0.0] * 15_000 + [1.0] * 15_000,
+        "mostly one value": [5.0] * 9000 + [dice.uniform(0, 10) for _ in range(3000)],
         None: [4.0, -1.0],
         "huge": [1.5e308, 1.5e308, 1.5e308],
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = exact_median(frame(spark, rows, "key string, x double").repartition(7), ["key"], "x")
+    stored = materialized(frame(spark, rows, "key string, x double"), "values")
+    medians = exact_median(stored, ["key"], "x", max_sorted)
     assert {key: (median, size) for key, median, size in medians.collect()} == {
         key: (statistics.median(values), len(values)) for key, values in groups.items()
     }

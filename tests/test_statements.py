@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quarterbook.catalog import named_queries
+from quarterbook.plans.reports import FACT_REPORTS, report
 from quarterbook.sql_statements import statement_names
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_equals_statement, write_table
@@ -31,7 +32,8 @@ def runs(spark, folders, request):
         result = QUERIES[name](spark, folders[tables])
         return result.dtypes, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [item for item in request.session.items if item.path == request.path]
+    cases = [item.callspec.params for item in selected if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -49,3 +51,10 @@ def test_other_queries_get_through_odd_tables(name, tables, runs):
     _, rows = runs[name, tables].result()
     assert rows or tables == "empty"
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
+def test_reports_on_the_stored_facts_equal_the_same_statements(spark, folders, warehouse):
+    warehouse.facts.rebuild(QUERIES["stg_companyfacts"](spark, folders["awkward"]))
+    for name in FACT_REPORTS.keys() & set(STATED):
+        result = report(warehouse, name)
+        assert_equals_statement(name, folders["awkward"], result.dtypes, result.collect())

@@ -1,3 +1,6 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +29,20 @@ def test_replace_drops_only_the_named_partitions(spark, table):
     table.replace(frame(spark, [("new", 4)], SCHEMA), ["a/b=c%", None], {"second": 2})
     assert rows_of(table.read()) == [("007", 2), ("new", 4)]
     assert table.progress() == {"first": 1, "second": 2}
-    assert len(table.unused_folders()) == 2
+
+
+def test_consolidation_keeps_rows_and_progress_and_frees_the_old_files(spark, table):
+    table.append(frame(spark, [("007", 4)], SCHEMA))
+    rows, old_files = rows_of(table.read()), table.read().inputFiles()
+    table.consolidate()
+
+    unused = [Path(path) for path in table.unused_paths()]
+    assert len([file for path in unused for file in path.glob("part-*")]) == len(old_files)
+    for path in unused:
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert rows_of(table.read()) == rows
+    assert len(table.read().inputFiles()) == len(old_files) - 1
+    assert table.progress() == {"first": 1}
 
 
 def test_overwrite_forgets_rows_and_progress_but_spares_readers(spark, table):
