@@ -6,17 +6,23 @@ currencies in one filing. Their ratios are the rates that filers actually used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.models.facts import FACT_KEY
 from quarterbook.operators.execution import materialized
-from quarterbook.operators.joins import as_of_join
+from quarterbook.operators.joins import as_of_join, lookup
 from quarterbook.operators.quantiles import exact_median
 
 DOLLAR = "USD"
 
 
+def of_foreign_filers(staged_facts: DataFrame) -> DataFrame:
+    """All rows of the companies that ever use another currency; no others matter here."""
+    companies = staged_facts.where(_is_foreign()).select("cik").distinct()
+    return lookup(staged_facts, materialized(companies, "foreign-filers"), ["cik"], "left_semi")
+
+
 def implied_rates(staged_facts: DataFrame) -> DataFrame:
     """The median dollars per unit of each currency and period year, from ``n_figures`` pairs.
 
@@ -47,12 +53,20 @@ def converted_to_dollars(facts: DataFrame, rates: DataFrame) -> DataFrame:
     A year without a rate takes that of the latest earlier year, named in ``rate_year``. Without
     any, the fact is kept and has no dollar value.
     """
-    currency = F.regexp_extract(F.upper("unit"), r"\A([A-Z]{3})(?:/SHARES)?\z", 1)
-    foreign = facts.where(~currency.isin("", DOLLAR)).withColumns(
-        {"currency": currency, "period_year": F.year("period_end_date")}
+    foreign = facts.where(_is_foreign()).withColumns(
+        {"currency": _currency(), "period_year": F.year("period_end_date")}
     )
     rates = rates.select("currency", F.col("period_year").alias("rate_year"), "dollars_per_unit")
     dollar_value = F.col("value") * F.col("dollars_per_unit")
     return as_of_join(foreign, rates, ["currency"], day="period_year", since="rate_year").select(
         *FACT_KEY, "unit", "value", "rate_year", dollar_value.alias("dollar_value")
     )
+
+
+def _currency() -> Column:
+    """The currency of an amount or an amount per share; empty for any other unit."""
+    return F.regexp_extract(F.upper("unit"), r"\A([A-Z]{3})(?:/SHARES)?\z", 1)
+
+
+def _is_foreign() -> Column:
+    return ~_currency().isin("", DOLLAR)

@@ -13,10 +13,12 @@ from quarterbook.analytics.scan_cost import savings
 from quarterbook.analytics.schedule import next_reports
 from quarterbook.concepts import REVENUES
 from quarterbook.models import queries as models
+from quarterbook.models.facts import quarterly_facts
 from quarterbook.models.replay import rebuilt_facts
 from quarterbook.session import scratch_folder
 from quarterbook.sources.documents import read_fact_documents
 from quarterbook.sources.inputs import QUERY_LOG
+from quarterbook.sources.table import Table
 
 REPORT_DAY = date(2025, 3, 1)
 USAGE_AS_OF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -64,11 +66,10 @@ def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financials_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with company names and concept labels, stored as one table for reporting tools."""
-    return statements.publish_star_report(
-        models.fact_rows(spark, data_dir),
-        models.dim_company(spark, data_dir),
-        scratch_folder(spark, "star-report"),
-    )
+    facts, companies = models.fact_rows(spark, data_dir), models.dim_company(spark, data_dir)
+    table = Table(spark, scratch_folder(spark, "star-report"))
+    table.overwrite(statements.star_report(facts, companies))
+    return table.read()
 
 
 def revenue_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +84,15 @@ def margin_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollar rate of each currency and year, from figures reported in both."""
-    return currencies.implied_rates(models.stg_companyfacts(spark, data_dir))
+    staged = currencies.of_foreign_filers(models.stg_companyfacts(spark, data_dir))
+    return currencies.implied_rates(staged)
 
 
 def foreign_facts_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that exist only in another currency, converted at the implied rates."""
-    rates = implied_exchange_rates(spark, data_dir)
-    return currencies.converted_to_dollars(models.fact_rows(spark, data_dir), rates)
+    staged = currencies.of_foreign_filers(models.stg_companyfacts(spark, data_dir))
+    rates = currencies.implied_rates(staged)
+    return currencies.converted_to_dollars(quarterly_facts(staged), rates)
 
 
 def financials_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from quarterbook import concepts
 from quarterbook.models.dimensions import concept_label
 from quarterbook.models.facts import FACT_KEY
 from quarterbook.operators.joins import lookup
-from quarterbook.sources.table import Table
 
 
 def income_statements(facts: DataFrame) -> DataFrame:
@@ -76,10 +75,3 @@ def star_report(facts: DataFrame, companies: DataFrame) -> DataFrame:
         "fp",
         "form",
     )
-
-
-def publish_star_report(facts: DataFrame, companies: DataFrame, location: str) -> DataFrame:
-    """Store :func:`star_report` at ``location``, in place of the last one, and return it."""
-    table = Table(facts.sparkSession, location)
-    table.overwrite(star_report(facts, companies))
-    return table.read()

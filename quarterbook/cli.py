@@ -13,14 +13,16 @@ from quarterbook.analytics.usage import heaviest_users
 from quarterbook.catalog import named_queries
 from quarterbook.ingest.tickers import watchlist
 from quarterbook.models.compaction import compact
+from quarterbook.models.names import STAGED_FACTS
 from quarterbook.models.staging import stage_facts
 from quarterbook.plans.end_to_end import build_loaded, run_all, validate_stored
 from quarterbook.plans.ingest import ingest
 from quarterbook.plans.load import load
 from quarterbook.plans.refresh import refresh
-from quarterbook.plans.reports import FACT_REPORTS, report
+from quarterbook.plans.reports import FACT_REPORTS, publish, report
 from quarterbook.plans.smoke import smoke
 from quarterbook.plans.warehouse import Warehouse
+from quarterbook.quality.quarantine import passing_rows
 from quarterbook.quality.validation import quick_sample, validate_rows
 from quarterbook.quality.verdict import Verdict
 from quarterbook.session import build_session
@@ -90,14 +92,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outputs:
 def _append(spark: SparkSession, args: Namespace) -> Outputs:
     """Append the loaded periods that lie beyond the fact table's high-water mark."""
     warehouse, today = Warehouse(spark, args.warehouse), datetime.now(timezone.utc).date()
-    warehouse.facts.append_new_periods(stage_facts(warehouse.raw_rows(FACTS)), built_on=today)
+    warehouse.facts.append_new_periods(_loaded_facts(warehouse, args.screen), built_on=today)
     return [f"the latest period is now {warehouse.facts.high_water_mark()}"]
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> Outputs:
     """Rebuild a range of periods in the fact table from the raw facts."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.facts.backfill(stage_facts(warehouse.raw_rows(FACTS)), args.first, args.last)
+    warehouse.facts.backfill(_loaded_facts(warehouse, args.screen), args.first, args.last)
     return [f"rebuilt {args.first} to {args.last}"]
 
 
@@ -141,6 +143,12 @@ def _report(spark: SparkSession, args: Namespace) -> Outputs:
     return _shown_or_written(report(Warehouse(spark, args.warehouse), args.report), args.output)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> Outputs:
+    """Store the facts with both dimensions as one table, for reporting tools to read as a view."""
+    publish(Warehouse(spark, args.warehouse), args.view)
+    return [f"published as {args.view}"]
+
+
 def _query(spark: SparkSession, args: Namespace) -> Outputs:
     """Run a named query on a folder of input tables."""
     return _shown_or_written(named_queries()[args.query](spark, args.data), args.output)
@@ -152,6 +160,11 @@ def _usage(spark: SparkSession, args: Namespace) -> Outputs:
     return [heaviest_users(query_log, datetime.now(timezone.utc), top=args.rows)]
 
 
+def _loaded_facts(warehouse: Warehouse, screen: bool) -> DataFrame:
+    staged = stage_facts(warehouse.raw_rows(FACTS))
+    return passing_rows(staged, STAGED_FACTS) if screen else staged
+
+
 def _shown_or_written(result: DataFrame, output: str | None) -> Outputs:
     if output is None:
         return [result]
@@ -170,8 +183,9 @@ _ARGUMENTS = {
     "--day": {"type": date.fromisoformat, "action": "append", "help": "run date; default: all"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first period"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last period"},
-    "--screen": {"action": "store_true", "help": "quarantine rows that fail a staging test"},
+    "--screen": {"action": "store_true", "help": "keep out rows that fail a staging test"},
     "--sample": {"action": "store_true", "help": "look at a thousand rows only"},
+    "--view": {"required": True, "help": "name of the view in the session's catalog"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "table": {"help": "name of a stored table"},
@@ -188,8 +202,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outputs], str]] =
     "validate": (_validate, "--warehouse --sample"),
     "run": (_run, "--documents --tickers --landing --warehouse --day"),
     "refresh": (_refresh, "--landing --warehouse --screen"),
-    "append": (_append, "--warehouse"),
-    "backfill": (_backfill, "--warehouse --first --last"),
+    "append": (_append, "--warehouse --screen"),
+    "backfill": (_backfill, "--warehouse --first --last --screen"),
     "compact": (_compact, "--warehouse"),
     "consolidate": (_consolidate, "table --warehouse"),
     "unused": (_unused, "--warehouse"),
@@ -197,6 +211,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outputs], str]] =
     "stream": (_stream, "stream --inbox --warehouse --every"),
     "sql": (_sql, "statement --warehouse --output"),
     "report": (_report, "report --warehouse --output"),
+    "publish": (_publish, "--warehouse --view"),
     "query": (_query, "query --data --output"),
     "usage": (_usage, "--event-logs"),
 }

@@ -15,8 +15,8 @@ from quarterbook.models.facts import normalize_with_run
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.operators.execution import concurrently, materialized, small_frame
 from quarterbook.plans.warehouse import Warehouse
-from quarterbook.quality.model_checks import MODEL_CHECKS, required_columns, run_checks
-from quarterbook.quality.quarantine import failing_rows, lacks_any
+from quarterbook.quality.model_checks import MODEL_CHECKS, run_checks
+from quarterbook.quality.quarantine import failing_rows, passing_rows
 from quarterbook.quality.verdict import Verdict
 from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS
 from quarterbook.sources.table import Progress
@@ -86,9 +86,8 @@ def _layers(warehouse: Warehouse, screen: bool, progress: Progress | None) -> li
     def screened(model: str, staged: DataFrame) -> DataFrame:
         if not screen:
             return staged
-        required = required_columns(model)
-        warehouse.quarantine(model).overwrite(failing_rows(staged, required), progress)
-        return staged.where(~lacks_any(required))
+        warehouse.quarantine(model).overwrite(failing_rows(staged, model), progress)
+        return passing_rows(staged, model)
 
     def staged_facts(raw: DataFrame) -> DataFrame:
         return screened(names.STAGED_FACTS, stage_facts(raw))

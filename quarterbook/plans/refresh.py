@@ -17,8 +17,7 @@ from quarterbook.models.dimensions import concept_dimension
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.plans.load import load_files
 from quarterbook.plans.warehouse import LOAD_LOG, Warehouse
-from quarterbook.quality.model_checks import required_columns
-from quarterbook.quality.quarantine import failing_rows, lacks_any
+from quarterbook.quality.quarantine import failing_rows, passing_rows
 from quarterbook.sources.landing import FACTS, SUBMISSIONS, LandedFile, landed_files
 from quarterbook.sources.table import Progress
 
@@ -37,6 +36,8 @@ def refresh(warehouse: Warehouse, landing: str, screen: bool = False) -> list[St
     """Load and merge whatever has landed and is not in yet. Returns the steps that were run.
 
     With ``screen``, rows that would fail a staging test are quarantined, as in a screened build.
+    A file that has landed anew is taken in again. Merging never withdraws a figure, though, so one
+    that only the earlier file had stays until the next build.
     """
     steps = pending_steps(warehouse, landing)
     for step in steps:
@@ -71,10 +72,10 @@ def run_step(warehouse: Warehouse, landing: str, step: Step, screen: bool = Fals
     def screened(model: str, staged: DataFrame) -> DataFrame:
         if not screen:
             return staged
-        required, quarantine = required_columns(model), warehouse.quarantine(model)
+        quarantine = warehouse.quarantine(model)
         if not file.is_recorded_in(quarantine.progress()):
-            quarantine.append(failing_rows(staged, required), progress)
-        return staged.where(~lacks_any(required))
+            quarantine.append(failing_rows(staged, model), progress)
+        return passing_rows(staged, model)
 
     if file.dataset == FACTS:
         _merge_facts(warehouse, screened(names.STAGED_FACTS, stage_facts(raw)), progress)

@@ -15,6 +15,8 @@ from quarterbook.learning.peers import peer_groups
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.quality import plausibility
 
+STAR_REPORT = "financials_star_report"
+
 # The steps that lead from the fact table to each report.
 FACT_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], ...]] = {
     "ttm_revenue": (revenue.trailing_rows_sum,),
@@ -41,3 +43,14 @@ def report(warehouse: Warehouse, name: str) -> DataFrame:
     for step in FACT_REPORTS[name]:
         rows = step(rows)
     return rows
+
+
+def publish(warehouse: Warehouse, view: str) -> None:
+    """Store the star report, and point a ``view`` in the session's catalog at its files.
+
+    Reporting tools then need only the catalog, and see the old report or the new but never a mix.
+    """
+    table = warehouse.table(STAR_REPORT)
+    table.overwrite(statements.star_report(warehouse.facts.read(), warehouse.companies.read()))
+    (folder,) = table.folders()
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,10 +40,10 @@ def smoke(warehouse: Warehouse) -> Verdict:
 
 
 def _row_count(warehouse: Warehouse, name: str) -> int | None:
-    """The rows of a table, or None if it was never written or its folders are gone."""
+    """The rows of a table, or None if it was never written or its files cannot be read."""
     try:
         return warehouse.read(name).count()
-    except (FileNotFoundError, AnalysisException):
+    except (FileNotFoundError, PySparkException, Py4JJavaError):
         return None
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.models.staging import Casts
 from quarterbook.operators.execution import evaluated_once
+from quarterbook.quality.model_checks import required_columns
 
 
 def malformed_rows(raw: DataFrame, casts: Casts) -> DataFrame:
@@ -50,12 +52,17 @@ def malformed_values(quarantines: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def lacks_any(required: Sequence[str]) -> Column:
-    """Whether one of the ``required`` columns is null."""
-    return reduce(lambda found, name: found | F.isnull(name), required, F.lit(False))
+def fails_tests(model: str) -> Column:
+    """Whether a row of a staging ``model`` lacks a column that the model's tests require."""
+    return reduce(operator.or_, map(F.isnull, required_columns(model)))
 
 
-def failing_rows(staged: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The staged rows that lack a ``required`` column, with the ``reason`` in words."""
-    reasons = [F.when(F.isnull(name), f"{name} is null") for name in required]
-    return staged.where(lacks_any(required)).withColumn("reason", F.concat_ws(", ", *reasons))
+def passing_rows(staged: DataFrame, model: str) -> DataFrame:
+    """The rows of a staging ``model`` that pass its tests."""
+    return staged.where(~fails_tests(model))
+
+
+def failing_rows(staged: DataFrame, model: str) -> DataFrame:
+    """The rows of a staging ``model`` that fail its tests, with the ``reason`` in words."""
+    reasons = [F.when(F.isnull(name), f"{name} is null") for name in required_columns(model)]
+    return staged.where(fails_tests(model)).withColumn("reason", F.concat_ws(", ", *reasons))

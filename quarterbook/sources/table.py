@@ -86,13 +86,15 @@ class Table:
         version = self._current()
         return [_partition_of(folder) for folder in version.folders] if version else []
 
+    def folders(self) -> list[str]:
+        """The folders whose Parquet files make up the table now."""
+        version = self._current()
+        return [self._folder.uri(folder) for folder in version.folders] if version else []
+
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished writes and old records, to be expired while no job is running."""
-        version = self._current()
-        live = set(version.folders if version else ())
-        folders = [folder for folder in self._folders_of("data/write=*") if folder not in live]
-        old_records = self._folder.find("versions/*.json")[:-1]
-        return [self._folder.uri(path) for path in folders + old_records]
+        found = self._folders_of("data/write=*") + self._folder.find("versions/*.json")[:-1]
+        return sorted(set(map(self._folder.uri, found)) - set(self.folders()))
 
     def consolidate(self) -> None:
         """Write the rows anew in files of a good size, in place of those that many appends left."""

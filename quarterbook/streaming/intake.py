@@ -15,8 +15,7 @@ from quarterbook.models.staging import stage_facts
 from quarterbook.operators.copies import without_nearby_copies
 from quarterbook.operators.execution import cached
 from quarterbook.plans.warehouse import REJECTED_LINES, Warehouse
-from quarterbook.quality.model_checks import required_columns
-from quarterbook.quality.quarantine import failing_rows, lacks_any
+from quarterbook.quality.quarantine import failing_rows, fails_tests
 from quarterbook.sources.inputs import FACT_FIELDS
 from quarterbook.sources.landing import loaded_rows, parse_lines, rejected_lines
 from quarterbook.streaming.runner import Batch, run_stream
@@ -66,18 +65,17 @@ def monitor_quality(raw_facts: DataFrame, warehouse: Warehouse, every: str | Non
 
     Counts are added to the stored ones, so a late row still counts for its own run.
     """
-    required = required_columns(names.STAGED_FACTS)
-    verdicts = warehouse.table(RUN_VERDICTS)
+    verdicts, quarantine = warehouse.table(RUN_VERDICTS), warehouse.table(STREAM_QUARANTINE)
     counters = {
         "n_rows": F.count("*"),
         "null_periods": F.count_if(F.isnull("period_end_date")),
         "null_concepts": F.count_if(F.isnull("concept")),
         "null_values": F.count_if(F.isnull("value")),
-        "failing_rows": F.count_if(lacks_any(required)),
+        "failing_rows": F.count_if(fails_tests(names.STAGED_FACTS)),
     }
 
     def store(batch: Batch) -> None:
-        batch.append_once(warehouse.table(STREAM_QUARANTINE), failing_rows(batch.rows, required))
+        batch.append_once(quarantine, failing_rows(batch.rows, names.STAGED_FACTS))
         if not batch.is_new_to(verdicts):
             return
         counts = batch.rows.groupBy("run_date").agg(*[c.alias(n) for n, c in counters.items()])

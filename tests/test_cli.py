@@ -51,6 +51,10 @@ def test_from_downloaded_files_to_a_refreshed_warehouse(spark, command, tmp_path
     command("sql --warehouse @house --output @result", statement)
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("Alder Works", 2.0)]
 
+    command("publish --warehouse @house --view published_financials")
+    published = rows_of(spark.table("published_financials"), "concept_label", "value")
+    assert published == [("Revenue", 2.0), ("Revenue", 100.0)]
+
     status, output = command("validate --warehouse @house")
     assert status == 1 and "failed: period_end_date_not_null" in output
     assert "2023-03-31" in command("report ttm_revenue --warehouse @house")[1]

@@ -1,4 +1,4 @@
-"""Each named query that has an SQL statement returns just what the statement does."""
+"""Each named query returns just what its SQL statement does."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +12,15 @@ from tests.awkward_tables import awkward_tables
 from tests.support import assert_equals_statement, write_table
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if name in statement_names()]
+
+# For each query its statement, and the columns that are estimated, learned or left open.
+STATED = {name: (name, ()) for name in QUERIES if name in statement_names()} | {
+    "approx_value_quantiles": ("dollar_values_per_run", ("p10", "p50", "p90", "p99")),
+    "fact_compaction": ("appended_facts_per_year", ("files_before", "files_after")),
+    "peer_clusters": ("peer_features", ("cluster",)),
+    "restatement_risk": ("restatement_cases", ("risk",)),
+    "revenue_forecast": ("forecast_cases", ("forecast",)),
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +47,18 @@ def runs(spark, folders, request):
     pool.shutdown(cancel_futures=True)
 
 
+def assert_as_stated(name, folder, types, rows):
+    statement, open_columns = STATED[name]
+    stated_types = [(column, kind) for column, kind in types if column not in open_columns]
+    stated_rows = [[row[column] for column, _ in stated_types] for row in rows]
+    assert_equals_statement(statement, folder, stated_types, stated_rows)
+    assert all(math.isfinite(row[column]) for row in rows for column in open_columns)
+
+
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(name, tables, folders, runs):
-    assert_equals_statement(name, folders[tables], *runs[name, tables].result())
+    assert_as_stated(name, folders[tables], *runs[name, tables].result())
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
@@ -55,6 +71,6 @@ def test_other_queries_get_through_odd_tables(name, tables, runs):
 
 def test_reports_on_the_stored_facts_equal_the_same_statements(spark, folders, warehouse):
     warehouse.facts.rebuild(QUERIES["stg_companyfacts"](spark, folders["awkward"]))
-    for name in FACT_REPORTS.keys() & set(STATED):
+    for name in FACT_REPORTS.keys() & STATED.keys():
         result = report(warehouse, name)
-        assert_equals_statement(name, folders["awkward"], result.dtypes, result.collect())
+        assert_as_stated(name, folders["awkward"], result.dtypes, result.collect())

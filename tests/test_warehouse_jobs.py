@@ -136,6 +136,14 @@ def test_the_smoke_check_fails_everything_in_an_empty_folder(warehouse):
     assert len(verdict.failures) == 6
 
 
+def test_the_smoke_check_reports_a_table_that_cannot_be_read(spark, warehouse, tmp_path):
+    warehouse.table(names.CONCEPTS).overwrite(spark.range(1))
+    assert f"{names.CONCEPTS} exists" not in smoke(warehouse).failures
+    for file in tmp_path.rglob("part-*"):
+        file.write_text("ruined for this test")
+    assert f"{names.CONCEPTS} exists" in smoke(warehouse).failures
+
+
 def test_the_smoke_check_reads_the_layout_from_the_files(spark, warehouse):
     def complaints():
         verdict = smoke(warehouse)
