@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from quarterbook.models.facts import FACT_KEY
 from quarterbook.operators.execution import materialized
-from quarterbook.operators.joins import as_of_join, lookup
+from quarterbook.operators.joins import as_of_join, prefiltered
 from quarterbook.operators.quantiles import exact_median
 
 DOLLAR = "USD"
 
 
 def of_foreign_filers(staged_facts: DataFrame) -> DataFrame:
-    """All rows of the companies that ever use another currency; no others matter here."""
+    """At least the rows of the companies that ever use another currency; no others matter here."""
     companies = staged_facts.where(_is_foreign()).select("cik").distinct()
-    return lookup(staged_facts, materialized(companies, "foreign-filers"), ["cik"], "left_semi")
+    return prefiltered(staged_facts, materialized(companies, "foreign-filers"))
 
 
 def implied_rates(staged_facts: DataFrame) -> DataFrame:

@@ -1,20 +1,18 @@
--- Each company with all that it reaches through shared filings and tickers.
+-- Each company with the smallest company number that reaches it through filings and tickers.
 WITH RECURSIVE uses AS (
     SELECT cik, 'filing' AS kind, accession_no AS name FROM raw_submissions
     UNION
     SELECT cik, 'ticker', upper(ticker) FROM raw_submissions
 ),
-links AS (
-    SELECT DISTINCT one.cik AS member, other.cik AS partner
-    FROM uses AS one
-    JOIN uses AS other USING (kind, name)
-    WHERE name <> ''
+spokes AS (
+    SELECT cik, min(cik) OVER (PARTITION BY kind, name) AS partner FROM uses WHERE name <> ''
 ),
-reach(cik, member) AS (
+links AS (SELECT cik, partner FROM spokes UNION SELECT partner, cik FROM spokes),
+labels(cik, label) AS (
     SELECT DISTINCT cik, cik FROM raw_submissions
     UNION
-    SELECT cik, partner FROM reach JOIN links USING (member)
+    SELECT partner, label FROM labels JOIN links USING (cik) WHERE label < partner
 )
-SELECT cik, min(member) AS group_id, count(*) AS group_size
-FROM reach
+SELECT cik, min(label) AS group_id, count(*) OVER (PARTITION BY min(label)) AS group_size
+FROM labels
 GROUP BY cik

@@ -16,7 +16,7 @@ from quarterbook.concepts import CONCEPT_LABELS, REVENUES, TARGET_CONCEPTS
 from quarterbook.models.dimensions import concept_label
 from quarterbook.models.facts import quarterly_facts
 from quarterbook.operators.execution import materialized
-from quarterbook.operators.joins import lookup, without_keys
+from quarterbook.operators.joins import lookup, prefiltered, without_keys
 
 LABELS = tuple(dict.fromkeys(CONCEPT_LABELS.values()))
 
@@ -96,7 +96,8 @@ def revenue_under_other_names(staged_facts: DataFrame, suggestions: DataFrame) -
         .agg(F.max_by("concept", F.struct("confidence", "concept")).alias("concept")),
         "revenue-stand-ins",
     )
-    facts = quarterly_facts(lookup(staged_facts, stand_ins, ["cik", "concept"], "left_semi"))
+    candidate_facts = quarterly_facts(prefiltered(staged_facts, stand_ins))
+    facts = lookup(candidate_facts, stand_ins, ["cik", "concept"], "inner")
     quarters = revenue_by_quarter(facts.withColumn("concept", F.lit(REVENUES)))
     return lookup(quarters, stand_ins, ["cik"])
 

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_HASHED_ROW = 64
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one row per key. Null matches null.
 
-    Dimensions grow with the data, so nothing here forces a broadcast: Spark picks one only below
-    its size threshold. Otherwise the null-safe keys give each side a shuffle of its own, even if
-    it was just grouped by the same columns, and that is what lets adaptive execution cut a hot
+    Dimensions grow with the data, so this does not force a broadcast: Spark picks one only
+    below its size threshold. Otherwise the null-safe keys give each side a shuffle of its own, even
+    if it was just grouped by the same columns, and that is what lets adaptive execution cut a hot
     key into several tasks.
     """
     renamed = {key: f"_dimension_{key}" for key in keys}
@@ -28,6 +31,20 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys), keys, "left_anti")
 
 
+def prefiltered(
+    rows: DataFrame, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Drop rows whose key is not ``wanted``, but only if that can be done without a shuffle.
+
+    ``wanted`` consists of text key columns and is read twice. If it is too large to broadcast, all
+    ``rows`` come back: a caller that needs exactly the wanted ones joins after it has reduced them.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_HASHED_ROW
+    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) > max_bytes:
+        return rows
+    return lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, since: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from quarterbook.concepts import PERIODIC_FORMS
 from quarterbook.models.facts import FACT_KEY, quarterly_facts
 from quarterbook.models.filings import FILING_KEY
 from quarterbook.operators.execution import materialized
-from quarterbook.operators.joins import lookup, without_keys
+from quarterbook.operators.joins import lookup, prefiltered, without_keys
 
 
 def repeated_accessions(submissions: DataFrame) -> DataFrame:
@@ -69,11 +69,11 @@ def reload_profile(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 def facts_without_company(staged_facts: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows of the fact table whose company is not in the company dimension.
 
-    The unknown companies are found from one column first, and only their rows are normalized.
+    The unknown companies are found from one column first, so that few rows need normalizing.
     """
     reporting = staged_facts.select("cik").dropna().distinct()
     unknown = materialized(without_keys(reporting, companies, ["cik"]), "unknown-companies")
-    orphans = quarterly_facts(lookup(staged_facts, unknown, ["cik"], "left_semi"))
+    orphans = lookup(quarterly_facts(prefiltered(staged_facts, unknown)), unknown, ["cik"], "inner")
     return orphans.select(*FACT_KEY, "ticker", "value", "accn")
 
 

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
 CLUSTER_SETTINGS = {
     # A raw row takes about ten bytes on disk, so a split of this size already holds millions.
     "spark.sql.files.maxPartitionBytes": "32m",
+    # A document can take megabytes, and a whole batch of them has to fit one buffer.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Stream state grows with the data, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

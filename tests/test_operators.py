@@ -11,7 +11,7 @@ from quarterbook.operators.components import connected_components
 from quarterbook.operators.copies import without_nearby_copies
 from quarterbook.operators.execution import concurrently, materialized
 from quarterbook.operators.fixed_effects import period_effects
-from quarterbook.operators.joins import as_of_join, lookup, without_keys
+from quarterbook.operators.joins import as_of_join, lookup, prefiltered, without_keys
 from quarterbook.operators.quantiles import exact_median
 from tests.support import day, frame, rows_of
 
@@ -34,6 +34,13 @@ def test_null_keys_match_each_other_but_not_empty_text(spark):
     assert rows_of(without_keys(rows, dimension, ["key"])) == [("",)]
 
 
+def test_keys_that_are_too_large_to_broadcast_filter_nothing(spark):
+    rows = frame(spark, [("a",), ("b" * 1000,), (None,)], "key string")
+    wanted = rows.where("key is distinct from 'a'")
+    assert rows_of(prefiltered(rows, wanted)) == rows_of(wanted)
+    assert prefiltered(rows, wanted, max_bytes=1000) is rows
+
+
 def test_as_of_join_takes_the_latest_version_so_far(spark):
     versions = [("a", 10, "old"), ("a", 20, None), ("a", None, "undated"), (None, 1, "keyless")]
     rows = [("a", 9), ("a", 10), ("a", 19), ("a", 19), ("a", 20), ("a", None), (None, 5), ("b", 5)]
