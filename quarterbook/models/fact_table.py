@@ -107,8 +107,10 @@ class FactTable:
             self.rebuild(staged, progress)
             return
         stored = self.storage.read()
-        rivals = stored.where(in_years(_years(staged)))
-        with cached(_improvements(normalize_with_run(staged), rivals)) as winners:
+        with (
+            cached(normalize_with_run(staged)) as offers,
+            cached(_improvements(offers, stored)) as winners,
+        ):
             changed = _years(winners)
             if changed or progress:
                 kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
@@ -135,7 +137,9 @@ def in_years(years: Collection[int | None]) -> Column:
 def _improvements(offers: DataFrame, stored: DataFrame) -> DataFrame:
     """The normalized ``offers`` that have a new key or beat the stored row of their key."""
     rank = preference(smallest("loaded_on"))
-    compared = lookup(offers, stored.select(*FACT_KEY, rank.alias("to_beat")), FACT_KEY)
+    # If Spark finds the offers small enough to broadcast, the stored rows need no shuffle.
+    rivals = lookup(stored.where(in_years(_years(offers))), offers, FACT_KEY, "left_semi")
+    compared = lookup(offers, rivals.select(*FACT_KEY, rank.alias("to_beat")), FACT_KEY)
     return _stored_form(compared.where(F.isnull("to_beat") | (rank < F.col("to_beat"))))
 
 

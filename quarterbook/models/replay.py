@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from quarterbook.models.fact_table import FactTable
 from quarterbook.models.snapshot import CompanySnapshot
-from quarterbook.session import scratch_folder
+from quarterbook.session import default_settings, scratch_folder
 from quarterbook.sources.inputs import run_dates
 
 
 def rebuilt_facts(staged: DataFrame) -> FactTable:
     """The fact table after one full build."""
     table = _new_fact_table(staged)
-    table.rebuild(staged)
+    with default_settings(staged.sparkSession):
+        table.rebuild(staged)
     return table
 
 
@@ -33,16 +34,18 @@ def first_run_facts(staged: DataFrame) -> FactTable:
 def appended_facts(staged: DataFrame) -> FactTable:
     """The fact table after one append-only build per run, each seeing all rows so far."""
     table = _new_fact_table(staged)
-    for day in _runs(staged):
-        table.append_new_periods(staged.where(F.col("run_date") <= day), built_on=day)
+    with default_settings(staged.sparkSession):
+        for day in _runs(staged):
+            table.append_new_periods(staged.where(F.col("run_date") <= day), built_on=day)
     return table
 
 
 def merged_facts(staged: DataFrame) -> FactTable:
     """The fact table after one merge per run, each seeing only that run's rows."""
     table = _new_fact_table(staged)
-    for day in _runs(staged):
-        table.merge(staged.where(F.col("run_date") == day))
+    with default_settings(staged.sparkSession):
+        for day in _runs(staged):
+            table.merge(staged.where(F.col("run_date") == day))
     return table
 
 
@@ -50,8 +53,9 @@ def snapshots(submissions: DataFrame) -> CompanySnapshot:
     """The company history after one snapshot per run."""
     spark = submissions.sparkSession
     snapshot = CompanySnapshot(spark, scratch_folder(spark, "snapshot"))
-    for day in _runs(submissions):
-        snapshot.take(submissions.where(F.col("run_date") == day))
+    with default_settings(spark):
+        for day in _runs(submissions):
+            snapshot.take(submissions.where(F.col("run_date") == day))
     return snapshot
 
 
