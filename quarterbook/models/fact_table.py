@@ -27,7 +27,7 @@ from quarterbook.models.facts import (
     quarterly_facts,
 )
 from quarterbook.operators.execution import cached
-from quarterbook.operators.joins import lookup, without_keys
+from quarterbook.operators.joins import with_keys, without_keys
 from quarterbook.sources.table import Progress, Table
 
 EMPTY_TABLE_MARK = date(2000, 1, 1)
@@ -135,12 +135,12 @@ def in_years(years: Collection[int | None]) -> Column:
 
 
 def _improvements(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The normalized ``offers`` that have a new key or beat the stored row of their key."""
+    """The normalized ``offers`` that have a new key or beat all that is stored for their key."""
     rank = preference(smallest("loaded_on"))
     # If Spark finds the offers small enough to broadcast, the stored rows need no shuffle.
-    rivals = lookup(stored.where(in_years(_years(offers))), offers, FACT_KEY, "left_semi")
-    compared = lookup(offers, rivals.select(*FACT_KEY, rank.alias("to_beat")), FACT_KEY)
-    return _stored_form(compared.where(F.isnull("to_beat") | (rank < F.col("to_beat"))))
+    rivals = with_keys(stored.where(in_years(_years(offers))), offers, FACT_KEY)
+    to_beat = rivals.select(*FACT_KEY, rank.alias("stored_rank"))
+    return _stored_form(without_keys(offers, to_beat, FACT_KEY, F.col("stored_rank") <= rank))
 
 
 def _stored_form(winners: DataFrame) -> DataFrame:

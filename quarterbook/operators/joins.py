@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -16,19 +16,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one row per key. Null matches null.
 
-    Dimensions grow with the data, so this does not force a broadcast: Spark picks one only
-    below its size threshold. Otherwise the null-safe keys give each side a shuffle of its own, even
-    if it was just grouped by the same columns, and that is what lets adaptive execution cut a hot
+    Dimensions grow with the data, so this does not force a broadcast: Spark picks one only below
+    its size threshold. Otherwise the null-safe keys give each side a shuffle of its own, even if
+    it was just grouped by the same columns, and that is what lets adaptive execution cut a hot
     key into several tasks.
     """
-    renamed = {key: f"_dimension_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return _null_safe_join(rows, dimension, keys, how)
+
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Null matches null."""
+    return _null_safe_join(rows, others, keys, "left_semi")
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``others``. Null matches null."""
-    return lookup(rows, others.select(*keys), keys, "left_anti")
+
+def without_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], *conditions: Column
+) -> DataFrame:
+    """The ``rows`` for which none of ``others`` has the same key and meets all ``conditions``."""
+    return _null_safe_join(rows, others, keys, "left_anti", *conditions)
 
 
 def prefiltered(
@@ -42,7 +47,7 @@ def prefiltered(
     row_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_HASHED_ROW
     if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) > max_bytes:
         return rows
-    return lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    return with_keys(rows, F.broadcast(wanted), wanted.columns)
 
 
 def as_of_join(
@@ -74,3 +79,12 @@ def as_of_join(
         .select(*keys, day, "_valid.*")
     )
     return lookup(rows, answers, [*keys, day])
+
+
+def _null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), [*same_key, *conditions], how)
+    return joined.drop(*renamed.values())

@@ -7,8 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A stream works off a larger backlog in several batches, so a stop costs it at most this much.
-MAX_BATCH_BYTES = 256 * 2**30
+FILE_STREAM_OPTIONS = {
+    # A larger backlog is worked off in several batches, so a stop costs at most this much.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 FACT_FIELDS = (
     "cik",
@@ -47,8 +51,7 @@ class InputTable:
 
     def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """Follow the Parquet files of this shape that arrive in ``inbox``."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        return reader.parquet(inbox)
+        return spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS).parquet(inbox)
 
 
 def text_columns(fields: tuple[str, ...]) -> str:

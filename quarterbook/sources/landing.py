@@ -19,7 +19,12 @@ from quarterbook.functions.casts import compact_date
 from quarterbook.functions.json_text import fields_as_written
 from quarterbook.operators.execution import evaluated_once
 from quarterbook.sources.files import Folder
-from quarterbook.sources.inputs import FACT_FIELDS, MAX_BATCH_BYTES, SUBMISSION_FIELDS, text_columns
+from quarterbook.sources.inputs import (
+    FACT_FIELDS,
+    FILE_STREAM_OPTIONS,
+    SUBMISSION_FIELDS,
+    text_columns,
+)
 
 FACTS = "companyfacts"
 SUBMISSIONS = "submissions"
@@ -83,7 +88,7 @@ def read_lines(spark: SparkSession, landing: str, files: Sequence[LandedFile]) -
 
 def stream_lines(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """Follow the files of one dataset as they land, as ``path`` and ``line``."""
-    reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.schema("value string").options(**FILE_STREAM_OPTIONS)
     return _with_path(reader.text(f"{landing}/raw/{DAY_GLOB}/{dataset}.ndjson", lineSep="\n"))
 
 

@@ -12,7 +12,7 @@ from quarterbook.analytics.revenue import is_revenue, latest_trailing_sum
 from quarterbook.models import names
 from quarterbook.models.fact_table import FactTable
 from quarterbook.models.staging import stage_facts
-from quarterbook.operators.joins import lookup, without_keys
+from quarterbook.operators.joins import with_keys, without_keys
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.streaming.runner import Batch, run_stream
 
@@ -43,7 +43,7 @@ def track_trailing_revenue(
     def store(batch: Batch) -> None:
         revenue.merge(batch.rows)
         affected = batch.rows.select("cik").distinct()
-        fresh = latest_trailing_sum(lookup(revenue.read(), affected, ["cik"], "left_semi"))
+        fresh = latest_trailing_sum(with_keys(revenue.read(), affected, ["cik"]))
         unaffected = without_keys(figures.read_or_empty(fresh.schema), affected, ["cik"])
         figures.overwrite(unaffected.unionByName(fresh))
 

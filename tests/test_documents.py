@@ -1,3 +1,5 @@
+"""Reading fetched documents. All, the broken ones included, are made up for these tests."""
+
 import json
 
 from quarterbook.ingest.facts import (

@@ -121,6 +121,16 @@ def test_a_removed_key_returns_only_with_a_still_better_observation(spark, table
         assert values_of(table.read(), "value") == expected
 
 
+def test_a_merge_after_an_append_must_beat_the_appended_fact(spark, table):
+    early_release, report = fact(val=1, fp=None, form="8-K"), fact(val=3, filed="2024-03-01")
+    table.rebuild(staged_facts(spark, early_release))
+    table.append_new_periods(staged_facts(spark, early_release, report), SECOND_RUN)
+    table.merge(staged_facts(spark, fact(val=2, filed="2024-02-01")))
+    assert values_of(table.read(), "value") == [3]
+    table.merge(staged_facts(spark, fact(val=4, filed="2024-04-01")))
+    assert values_of(table.read(), "value") == [4]
+
+
 def test_a_backfill_replaces_its_range_and_nothing_else(spark, table):
     periods = ["2020-12-31", "2021-03-31", "2021-04-01", "2022-06-30", "2023-09-30", "2023-10-01"]
     table.rebuild(staged_facts(spark, *[fact(period, 1) for period in [*periods, None]]))

@@ -1,6 +1,9 @@
 """Streams are fed file by file, stopped in the middle of a batch, and started again."""
 
 import itertools
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -62,6 +65,37 @@ def test_each_landed_line_is_loaded_once(warehouse, landing, run):
     assert values_of(warehouse.read(REJECTED_LINES), "line") == ["cut off"]
 
 
+def test_a_file_with_an_old_time_stamp_is_still_loaded(warehouse, landing, run):
+    land_file(landing, "raw/20240515/companyfacts.ndjson", as_line(fact(val=2)))
+    run("load-facts")
+    land_file(landing, "raw/20240215/companyfacts.ndjson", as_line(fact(val=1)))
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(f"{landing}/raw/20240215/companyfacts.ndjson", (a_year_ago, a_year_ago))
+    run("load-facts")
+    assert values_of(warehouse.raw_rows(FACTS), "val") == ["1", "2"]
+
+
+def test_a_job_with_an_interval_keeps_following_its_inbox(spark, warehouse, landing):
+    def land_and_wait(run_day, expected_rows):
+        path = f"raw/{run_day}/companyfacts.ndjson"
+        land_file(landing, f"{path}.tmp", as_line(fact()))
+        os.rename(f"{landing}/{path}.tmp", f"{landing}/{path}")
+        deadline = time.monotonic() + 60
+        while warehouse.raw_rows(FACTS).count() < expected_rows:
+            assert time.monotonic() < deadline and not job.done()
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(STREAM_JOBS["load-facts"], warehouse, landing, "200 milliseconds")
+        try:
+            land_and_wait("20240215", 1)
+            land_and_wait("20240515", 2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    job.result()
+
+
 def test_each_observation_is_passed_on_once(warehouse, deliver, run):
     def fetch(*values):
         body = facts_body(*[observation(val=value) for value in values])
