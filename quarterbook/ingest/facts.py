@@ -40,7 +40,7 @@ def offered_concepts(documents: DataFrame) -> DataFrame:
         F.sort_array(places).alias("place"), F.sort_array(_concept_sizes()).alias("size")
     )
     return (
-        _parsed(documents, _UNREAD_OBSERVATION)
+        _parsed(documents)
         .select(*_own_columns(documents), F.inline(lined_up))
         .select(*_own_columns(documents), "place.position", "size.*")
     )
@@ -52,16 +52,17 @@ def concept_selection(documents: DataFrame) -> DataFrame:
     ``mode`` tells how they were chosen: 'target' for the standard concepts, 'keyword' for
     look-alikes, 'first' for the first few of any kind, 'none' for a document without concepts.
     """
-    return _with_selection(_parsed(documents, _UNREAD_OBSERVATION)).select(
+    return _with_selection(_parsed(documents)).select(
         *_own_columns(documents), "mode", "selected", _concept_sizes().alias("offers")
     )
 
 
 def selected_figures(documents: DataFrame) -> DataFrame:
     """One row per document, with its ``mode`` and the nested ``figures`` of selected concepts."""
-    figures = F.filter("concepts", lambda entry: F.array_contains("selected", entry["concept"]))
-    return _with_selection(_parsed(documents, _OBSERVATION)).select(
-        *_own_columns(documents), "mode", figures.alias("figures")
+    # A document can have hundreds of concepts. Only the few selected are unpacked.
+    chosen = F.filter("concepts", lambda entry: F.array_contains("selected", entry["concept"]))
+    return _with_selection(_parsed(documents)).select(
+        *_own_columns(documents), "mode", _unpacked(chosen, _OBSERVATION).alias("figures")
     )
 
 
@@ -113,17 +114,16 @@ def _own_columns(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "body"]
 
 
-def _parsed(documents: DataFrame, observation: str) -> DataFrame:
+def _parsed(documents: DataFrame) -> DataFrame:
     """Add the tree of ``facts``, and ``concepts``, which lists its leaves by full name."""
-    tree = f"map<string,map<string,struct<units:map<string,array<{observation}>>>>>"
-    facts = parse_object(F.col("body"), f"struct<facts:{tree}>")["facts"]
+    facts = parse_object(F.col("body"), "struct<facts:map<string,map<string,variant>>>")["facts"]
 
     def members(namespace: Column) -> Column:
         return F.transform(
             F.map_entries(namespace["value"]),
             lambda fact: F.struct(
                 _full_name(namespace["key"], fact["key"]).alias("concept"),
-                fact["value"]["units"].alias("units"),
+                fact["value"].alias("content"),
             ),
         )
 
@@ -131,6 +131,16 @@ def _parsed(documents: DataFrame, observation: str) -> DataFrame:
     return documents.withColumn("facts", evaluated_once(facts)).withColumn("concepts", concepts)
 
 
+def _unpacked(concepts: Column, observation: str) -> Column:
+    """Give each of ``concepts`` its ``units``: arrays of the type ``observation``, by unit."""
+
+    def with_units(entry: Column) -> Column:
+        units = F.try_variant_get(entry["content"], "$.units", f"map<string,array<{observation}>>")
+        return F.struct(entry["concept"].alias("concept"), units.alias("units"))
+
+    return F.transform(concepts, with_units)
+
+
 def _full_name(namespace: Column, fact: Column) -> Column:
     return F.concat(namespace, F.lit(":"), fact)
 
@@ -156,7 +166,7 @@ def _concept_sizes() -> Column:
             F.coalesce(n_observations, F.lit(0)).alias("n_observations"),
         )
 
-    return F.transform("concepts", size)
+    return F.transform(_unpacked(F.col("concepts"), _UNREAD_OBSERVATION), size)
 
 
 def _with_selection(parsed: DataFrame) -> DataFrame:
