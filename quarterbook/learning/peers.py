@@ -51,9 +51,8 @@ def _best_start(points: DataFrame, groups: int, varying: int) -> KMeansModel:
     """Try starts until one uses all groups and is tight enough, or else keep the best."""
     attempts = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=groups, seed=seed, maxIter=200, tol=2e-3, predictionCol="cluster").fit(
-            points
-        )
+        k_means = KMeans(k=groups, seed=seed, maxIter=200, tol=2e-3, predictionCol="cluster")
+        model = k_means.fit(points)
         sizes, spread = model.summary.clusterSizes, model.summary.trainingCost
         unused = groups - sum(size > 0 for size in sizes)
         total_spread = varying * (sum(sizes) - 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.session import scratch_folder
+from quarterbook.session import default_settings, scratch_folder
 
 Result = TypeVar("Result")
 
@@ -26,7 +26,8 @@ def evaluated_once(expression: Column) -> Column:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lost blocks are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:

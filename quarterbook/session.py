@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge small shuffle partitions of a cached result too, or each becomes a task and a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 CLUSTER_SETTINGS = {
     # A raw row takes about ten bytes on disk, so a split of this size already holds millions.

@@ -9,7 +9,7 @@ from quarterbook.functions.ranking import latest, ranking, smallest
 from quarterbook.operators.best_row import best_row
 from quarterbook.operators.components import connected_components
 from quarterbook.operators.copies import without_nearby_copies
-from quarterbook.operators.execution import concurrently, materialized
+from quarterbook.operators.execution import cached, concurrently, materialized
 from quarterbook.operators.fixed_effects import period_effects
 from quarterbook.operators.joins import as_of_join, lookup, prefiltered, without_keys
 from quarterbook.operators.quantiles import exact_median
@@ -122,6 +122,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in copy.inputFiles())
 
 
+def test_a_small_cached_result_does_not_become_many_files(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "500")
+    with cached(wide.range(5000).selectExpr("id % 1000 AS key").distinct()) as keys:
+        assert len(materialized(keys, "keys").inputFiles()) <= 2
+    assert not keys.is_cached
+
+
 def test_concurrent_steps_all_end_before_an_error_is_raised(spark):
     ended = []
 
