@@ -92,7 +92,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outputs:
 def _append(spark: SparkSession, args: Namespace) -> Outputs:
     """Append the loaded periods that lie beyond the fact table's high-water mark."""
     warehouse, today = Warehouse(spark, args.warehouse), datetime.now(timezone.utc).date()
-    warehouse.facts.append_new_periods(_loaded_facts(warehouse, args.screen), built_on=today)
+    staged = _loaded_facts(warehouse, args.screen)
+    if args.day:
+        staged = staged.where(staged["run_date"].isin(args.day))
+    warehouse.facts.append_new_periods(staged, built_on=today)
     return [f"the latest period is now {warehouse.facts.high_water_mark()}"]
 
 
@@ -202,7 +205,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outputs], str]] =
     "validate": (_validate, "--warehouse --sample"),
     "run": (_run, "--documents --tickers --landing --warehouse --day"),
     "refresh": (_refresh, "--landing --warehouse --screen"),
-    "append": (_append, "--warehouse --screen"),
+    "append": (_append, "--warehouse --day --screen"),
     "backfill": (_backfill, "--warehouse --first --last --screen"),
     "compact": (_compact, "--warehouse"),
     "consolidate": (_consolidate, "table --warehouse"),

@@ -6,7 +6,7 @@ tasks as it needs.
 
 A key whose best observation is not quarterly has no fact. That observation is kept all the same,
 in folders of its own (``quarterly=false``) that readers never open, because it has to beat any
-worse observation that a later merge brings.
+worse observation that a later run brings.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from quarterbook.models.facts import (
     is_quarterly,
     normalize_with_run,
     preference,
-    quarterly_facts,
 )
 from quarterbook.operators.execution import cached
 from quarterbook.operators.joins import with_keys, without_keys
@@ -88,14 +87,21 @@ class FactTable:
     def append_new_periods(self, staged: DataFrame, built_on: date) -> None:
         """Add the facts that lie beyond the high-water mark; the first build adds them all.
 
+        ``staged`` may be all rows so far or, with the same result, only those since the last build.
         This never rewrites a file, but it misses restatements and the past of a new company, and
         one mistyped future period stalls it. :meth:`merge` has none of these gaps.
         """
-        if self.storage.exists():
-            # The period is part of the key, so older rows can be dropped before the shuffle.
-            staged = staged.where(F.col("period_end_date") > self.high_water_mark())
-        facts = quarterly_facts(staged).withColumn("loaded_on", F.lit(built_on))
-        self.storage.append(_stored_form(facts))
+        staged = staged.withColumn("run_date", F.lit(built_on))
+        if not self.storage.exists():
+            self.rebuild(staged)
+            return
+        mark = self.high_water_mark()
+        # The period is part of the key, so older rows can be dropped before the shuffle.
+        beyond_mark = F.col("period_end_date") > mark
+        blockers = self.storage.read().where(
+            ~F.col("quarterly") & (F.col("period_year") >= mark.year) & beyond_mark
+        )
+        self.storage.append(_unbeaten(normalize_with_run(staged.where(beyond_mark)), blockers))
 
     def merge(self, staged: DataFrame, progress: Progress | None = None) -> None:
         """Take in new rows, so that the table equals a rebuild from all rows it was ever given.
@@ -107,14 +113,14 @@ class FactTable:
             self.rebuild(staged, progress)
             return
         stored = self.storage.read()
-        with (
-            cached(normalize_with_run(staged)) as offers,
-            cached(_improvements(offers, stored)) as winners,
-        ):
-            changed = _years(winners)
-            if changed or progress:
-                kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
-                self.storage.replace(kept.unionByName(winners), changed, progress)
+        with cached(normalize_with_run(staged)) as offers:
+            # If Spark finds the offers small enough to broadcast, the stored rows need no shuffle.
+            rivals = with_keys(stored.where(in_years(_years(offers))), offers, FACT_KEY)
+            with cached(_unbeaten(offers, rivals)) as winners:
+                changed = _years(winners)
+                if changed or progress:
+                    kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
+                    self.storage.replace(kept.unionByName(winners), changed, progress)
 
     def backfill(self, staged: DataFrame, first_period: date, last_period: date) -> None:
         """Replace the periods in a range, both ends included, with the facts of ``staged``."""
@@ -134,11 +140,9 @@ def in_years(years: Collection[int | None]) -> Column:
     return dated | F.isnull("period_year") if None in years else dated
 
 
-def _improvements(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The normalized ``offers`` that have a new key or beat all that is stored for their key."""
+def _unbeaten(offers: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The normalized ``offers`` that are better than all stored ``rivals`` with their key."""
     rank = preference(smallest("loaded_on"))
-    # If Spark finds the offers small enough to broadcast, the stored rows need no shuffle.
-    rivals = with_keys(stored.where(in_years(_years(offers))), offers, FACT_KEY)
     to_beat = rivals.select(*FACT_KEY, rank.alias("stored_rank"))
     return _stored_form(without_keys(offers, to_beat, FACT_KEY, F.col("stored_rank") <= rank))
 

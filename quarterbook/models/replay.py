@@ -32,16 +32,16 @@ def first_run_facts(staged: DataFrame) -> FactTable:
 
 
 def appended_facts(staged: DataFrame) -> FactTable:
-    """The fact table after one append-only build per run, each seeing all rows so far."""
+    """The fact table after one append-only build per run."""
     table = _new_fact_table(staged)
     with default_settings(staged.sparkSession):
         for day in _runs(staged):
-            table.append_new_periods(staged.where(F.col("run_date") <= day), built_on=day)
+            table.append_new_periods(staged.where(F.col("run_date") == day), built_on=day)
     return table
 
 
 def merged_facts(staged: DataFrame) -> FactTable:
-    """The fact table after one merge per run, each seeing only that run's rows."""
+    """The fact table after one merge per run."""
     table = _new_fact_table(staged)
     with default_settings(staged.sparkSession):
         for day in _runs(staged):

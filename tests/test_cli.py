@@ -4,6 +4,8 @@ import pytest
 
 from quarterbook.cli import main
 from tests.support import (
+    FIRST_RUN,
+    SECOND_RUN,
     as_line,
     fact,
     facts_body,
@@ -62,11 +64,11 @@ def test_from_downloaded_files_to_a_refreshed_warehouse(spark, command, tmp_path
 
 
 def test_an_append_only_table_and_its_upkeep(command, tmp_path):
-    for run_day, period in (("20240215", "2023-06-30"), ("20240515", "2023-09-30")):
-        lines = [as_line(fact(period)), as_line(fact("2023-03-31", cik=run_day))]
-        land_file(tmp_path / "landing", f"raw/{run_day}/companyfacts.ndjson", *lines)
+    for run_day, period in ((FIRST_RUN, "2023-06-30"), (SECOND_RUN, "2023-09-30")):
+        lines = [as_line(fact(period)), as_line(fact("2023-03-31", cik=str(run_day)))]
+        land_file(tmp_path / "landing", f"raw/{run_day:%Y%m%d}/companyfacts.ndjson", *lines)
         command("load --landing @landing --warehouse @house")
-        assert period in command("append --warehouse @house")[1]
+        assert period in command(f"append --warehouse @house --day {run_day}")[1]
 
     count = "SELECT concat(count(*), ' facts') FROM fact_full_build"
     assert "files_after" in command("compact --warehouse @house")[1]

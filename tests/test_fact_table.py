@@ -79,6 +79,22 @@ def test_appends_take_only_periods_beyond_the_mark(spark, table):
     assert first_files < files_of(table)
 
 
+def test_a_better_observation_from_an_earlier_run_blocks_an_append(spark, table):
+    release = {"fp": None, "form": "8-K", "filed": "2024-02-01"}
+    runs = {
+        FIRST_RUN: [fact("2023-03-31", 1), fact("2023-06-30", 2, **release)],
+        SECOND_RUN: [fact("2023-09-30", 3, **release), fact("2023-12-31", 4, **release)],
+        THIRD_RUN: [
+            fact("2023-06-30", 5),
+            fact("2023-09-30", 6),
+            fact("2023-12-31", 7, filed="2024-03-01"),
+        ],
+    }
+    for built_on, rows in runs.items():
+        table.append_new_periods(staged_facts(spark, *rows), built_on)
+    assert rows_of(table.read(), "value", "loaded_on") == [(1, FIRST_RUN), (7, THIRD_RUN)]
+
+
 def test_the_mark_of_an_empty_table_is_the_first_day_of_2000(spark, table):
     table.append_new_periods(staged_facts(spark), FIRST_RUN)
     table.append_new_periods(staged_facts(spark, fact("2000-01-01"), fact("2000-01-02")), THIRD_RUN)
