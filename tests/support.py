@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.sources.documents import Documents
@@ -173,6 +174,14 @@ def values_of(result, column):
     return [value for (value,) in rows_of(result, column)]
 
 
+def types_and_rows(result):
+    """A whole result, fetched in a way that is safe beside other threads.
+
+    ``collect`` is not: it silently ends early when another thread first uses Spark ML.
+    """
+    return result.dtypes, [Row(**record) for record in result.toArrow().to_pylist()]
+
+
 def assert_equals_statement(name, data_dir, types, rows):
     """Hold a query's column ``types`` and ``rows`` to the SQL statement of the same name."""
     with duckdb.connect() as database:

@@ -9,7 +9,7 @@ from quarterbook.catalog import named_queries
 from quarterbook.plans.reports import FACT_REPORTS, report
 from quarterbook.sql_statements import statement_names
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_equals_statement, write_table
+from tests.support import assert_equals_statement, types_and_rows, write_table
 
 QUERIES = named_queries()
 
@@ -37,8 +37,7 @@ def runs(spark, folders, request):
     """Start all selected cases at once: on small tables one query leaves most cores idle."""
 
     def run(name, tables):
-        result = QUERIES[name](spark, folders[tables])
-        return result.dtypes, result.collect()
+        return types_and_rows(QUERIES[name](spark, folders[tables]))
 
     selected = [item for item in request.session.items if item.path == request.path]
     cases = [item.callspec.params for item in selected if "runs" in item.fixturenames]
@@ -72,5 +71,4 @@ def test_other_queries_get_through_odd_tables(name, tables, runs):
 def test_reports_on_the_stored_facts_equal_the_same_statements(spark, folders, warehouse):
     warehouse.facts.rebuild(QUERIES["stg_companyfacts"](spark, folders["awkward"]))
     for name in FACT_REPORTS.keys() & STATED.keys():
-        result = report(warehouse, name)
-        assert_as_stated(name, folders["awkward"], result.dtypes, result.collect())
+        assert_as_stated(name, folders["awkward"], *types_and_rows(report(warehouse, name)))
