@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +32,13 @@ def ingest(
     """
     spark = watchlists.sparkSession
     days = documents.run_dates() if days is None else sorted(set(days))
-    watched = watched_companies(watchlists, documents.directory).select("cik", "ticker")
-    companies = materialized(watched, "watched-companies")
-    fact_fetches = _last_fetches(documents.facts, companies, days)
-    submission_fetches = _last_fetches(documents.submissions, companies, days)
+    fetches = _last_fetches(documents, watched_companies(watchlists, documents.directory), days)
 
     report = Table(spark, f"{landing}/report", partition_by=("run_date",))
     # The lines and the report come from one parse of each document.
     with (
-        cached(selected_figures(fact_fetches)) as figures,
-        cached(listed_filings(submission_fetches, keep_empty=True)) as listings,
+        cached(selected_figures(fetches[FACTS])) as figures,
+        cached(listed_filings(fetches[SUBMISSIONS], keep_empty=True)) as listings,
     ):
         facts, filings = dated_observations(figures), listings.where(F.isnotnull("position"))
         concurrently(
@@ -52,11 +50,30 @@ def ingest(
     return report.read().where(F.col("run_date").isin(days))
 
 
-def _last_fetches(documents: DataFrame, companies: DataFrame, days: list[date]) -> DataFrame:
-    """Each day's last document of each company, once per ticker. Only ids are compared."""
-    wanted = documents.where(F.col("run_date").isin(days))
-    last = wanted.groupBy("cik", "run_date").agg(F.max("fetch_id").alias("fetch_id"))
-    return wanted.join(last.join(companies, "cik").select("fetch_id", "ticker"), "fetch_id")
+def _last_fetches(
+    documents: Documents, companies: DataFrame, days: list[date]
+) -> dict[str, DataFrame]:
+    """For either dataset, each day's last document of each company, once per ticker.
+
+    The choice is made on ids alone and stored, which tells Spark its true size: unless there are
+    very many ids, they travel to the documents and the documents stay put.
+    """
+    of_the_days = {
+        dataset: rows.where(F.col("run_date").isin(days)).withColumn("dataset", F.lit(dataset))
+        for dataset, rows in ((FACTS, documents.facts), (SUBMISSIONS, documents.submissions))
+    }
+    chosen = materialized(
+        reduce(DataFrame.unionByName, of_the_days.values())
+        .groupBy("dataset", "cik", "run_date")
+        .agg(F.max("fetch_id").alias("fetch_id"))
+        .join(companies, "cik")
+        .select("dataset", "fetch_id", "ticker"),
+        "chosen-fetches",
+    )
+    return {
+        dataset: rows.join(chosen, ["dataset", "fetch_id"]).drop("dataset")
+        for dataset, rows in of_the_days.items()
+    }
 
 
 def _report(figures: DataFrame, facts: DataFrame, listings: DataFrame) -> DataFrame:
