@@ -1,4 +1,5 @@
 import json
+import time
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import (
     land_file,
     observation,
     rows_of,
+    submission,
     submissions_body,
 )
 
@@ -79,6 +81,27 @@ def test_an_append_only_table_and_its_upkeep(command, tmp_path):
     assert command("validate --warehouse @house --sample")[0] == 0
 
 
+def test_a_stream_works_off_what_has_landed(command, tmp_path):
+    land_file(tmp_path / "landing", "raw/20240215/submissions.ndjson", as_line(submission()))
+    assert command("stream load-submissions --inbox @landing --warehouse @house")[0] == 0
+    assert "Alder Works" in command("sql --warehouse @house", "TABLE stg_submissions")[1]
+
+
+def test_usage_lists_the_users_of_the_last_week(command, tmp_path):
+    # Shortened event logs, made up for this test.
+    for user, days_ago in (("ann", 6), ("bo", 8)):
+        execution = {
+            "Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+            "executionId": 0,
+            "rootExecutionId": 0,
+            "time": int(1000 * (time.time() - days_ago * 86_400)),
+        }
+        start = {"Event": "SparkListenerApplicationStart", "User": user}
+        land_file(tmp_path / "logs", f"app-{user}", json.dumps(start), json.dumps(execution))
+    _, output = command("usage --event-logs @logs")
+    assert "|ann " in output and "|bo " not in output
+
+
 def test_a_named_query_prints_its_first_rows(command, generated_tables):
     status, output = command("--rows 3 query usage_top20 --data", generated_tables)
     assert status == 0 and "gb_scanned" in output and "top 3 rows" in output
