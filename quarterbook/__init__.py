@@ -1,3 +1,10 @@
 """A Spark warehouse for the financial figures that companies report in their filings."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library code that they run, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

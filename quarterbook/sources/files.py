@@ -21,6 +21,10 @@ class Folder:
         """The full name of a path, for Spark's readers and writers."""
         return f"{self.location}/{relative}"
 
+    def qualified_uri(self, relative: str) -> str:
+        """The name of a path as an absolute URI with its scheme, for readers other than Spark."""
+        return self._fs.makeQualified(self._path(relative)).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in alphabetical order."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]
