@@ -4,35 +4,61 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 step every node merges into the neighbour, or itself, that a fresh hash ranks first. That removes
 a constant share of the nodes, so even a long chain takes only logarithmically many steps, each on
 a smaller graph than the last. A hub costs a partial aggregate and a join that Spark can split.
+Once the graph has shrunk to a fixed size, one task finishes it, which saves the last steps' jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.execution import materialized
 from quarterbook.operators.joins import lookup
 
+EDGES_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` that is linked to another with one member of its ``component``.
 
     ``links`` has the non-null columns ``a`` and ``b``. Direction and repeats do not matter.
     """
     edges = _simple_edges(links)
     steps = []
-    while not edges.isEmpty():
+    while edges.count() > edges_per_task:
         leaders = _leaders(edges, seed=len(steps))
         steps.append(leaders)
         edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
 
-    labels = steps.pop() if steps else _leaders(edges, seed=0)
+    labels = edges.coalesce(1).mapInArrow(_finish, edges.toDF("node", "leader").schema)
     for leaders in reversed(steps):
         labels = _follow(leaders, "leader", labels)
     return materialized(labels.withColumnRenamed("leader", "component"), "components")
 
 
+def joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add links to a graph in memory, given as the smallest node that each node can reach."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+    return roots
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = joined_roots(np.arange(len(nodes)), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(roots)})
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
