@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,23 @@ def map_chunks(
     return rows.mapInArrow(apply, returns)
 
 
+def summed(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of an array-valued ``function`` over all batches. Only the sum reaches the driver."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(function, batches), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total[cells]})
+
+    parts = rows.mapInArrow(add_up, "cell bigint, value double")
+    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return total
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}
