@@ -5,17 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import bpe, token_files
+from quarterbook.llm import bpe, token_files, toxicity
 from quarterbook.llm.decontamination import with_benchmark_matches
+from quarterbook.llm.embedding_dedup import near_duplicate_vectors
 from quarterbook.llm.html_text import with_main_text
 from quarterbook.llm.language import fit_languages, with_language
 from quarterbook.llm.licenses import with_licenses
-from quarterbook.llm.tables import BENCHMARK, DOCUMENTS, PAGES, default_tokenizer
+from quarterbook.llm.pii import TERM_KIND, with_personal_data
+from quarterbook.llm.pii_kinds import STANDARD_KINDS
+from quarterbook.llm.simhash import near_duplicate_groups
+from quarterbook.llm.tables import (
+    BENCHMARK,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELS,
+    PAGES,
+    default_tokenizer,
+)
 from quarterbook.session import scratch_folder
 
 END_OF_DOCUMENT_ID = 2
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links to near duplicates of its label, its group, and whether it is kept."""
+    groups = near_duplicate_vectors(EMBEDDINGS.read(spark, sf_dir))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data by kind, a digest of those spans, and all spans to mask."""
+    spans = F.col("pii_spans")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(spans, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    entities = F.filter(spans, lambda span: span.kind != TERM_KIND)
+    return with_personal_data(DOCUMENTS.read(spark, sf_dir)).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in STANDARD_KINDS),
+        _sha256(_listed(entities, "kind")).alias("base_sha256"),
+        _listed(spans, "kind").alias("spans"),
+        count_of(TERM_KIND),
+    )
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document declares, the best coverage, and where they stand."""
     return with_licenses(DOCUMENTS.read(spark, sf_dir)).select(
@@ -27,6 +61,12 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = near_duplicate_groups(DOCUMENTS.read(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of each document. A quarter of them is held out from learning."""
     docs = DOCUMENTS.read(spark, sf_dir).withColumn("held_out", _in_fold(2, of=4))
@@ -60,6 +100,19 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of each document. A fifth of them is held out from learning."""
+    docs, held_out = DOCUMENTS.read(spark, sf_dir), _in_fold(0, of=5)
+    labels = LABELS.read(spark, sf_dir).where(~held_out)
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels)
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "tokens")
