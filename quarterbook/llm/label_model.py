@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 25
+_MAX_STEPS, _SETTLED = 200, 1e-4
 _IMAGINED_ROWS = 2.0
 
 
@@ -63,12 +63,16 @@ def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, sides: np.ndarray
 ) -> LabelModel:
     """Fit to rows of votes that occur ``counts`` times. ``labels`` is 0, 1, or NaN if unknown."""
-    guesses = logistic(2.0 * (votes @ (2 * sides - 1)) - 3)
-    for _ in range(_ROUNDS):
+    # A firm first guess would take a group of echoing voters for the label itself.
+    for_one, for_zero = votes @ sides, votes @ (1 - sides)
+    guesses = for_one / (for_one + for_zero + len(sides) / 2)
+    for _ in range(_MAX_STEPS):
         chances = np.where(np.isnan(labels), guesses, labels)
         joint = _pair_chances(votes, counts * np.stack((1 - chances, chances)))
         model = LabelModel(sides, _strongest_tree(joint), joint)
-        guesses = model.posterior(votes)
+        earlier, guesses = guesses, model.posterior(votes)
+        if np.allclose(guesses, earlier, atol=_SETTLED):
+            break
     return model
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +98,10 @@ def _votes(marked: DataFrame, voters: Voters) -> DataFrame:
         votes, features = voters.read(chunk["text"])
         patterns = votes @ 2 ** np.arange(votes.shape[1])
         listed = list_parts(features.ravel(), np.arange(len(chunk) + 1) * features.shape[1])
-        return pa.record_batch({"toxic": chunk["toxic"], "pattern": patterns, "features": listed})
+        # Texts that no voter accuses tell the label model which of its classes is the clean one.
+        is_accused = votes @ voters.sides > 0
+        toxic = pc.coalesce(chunk["toxic"], pa.array(np.zeros(len(chunk), "i4"), mask=is_accused))
+        return pa.record_batch({"toxic": toxic, "pattern": patterns, "features": listed})
 
     rows = map_chunks(marked, read, "toxic int, pattern bigint, features array<float>")
     # Most documents have no hit at all, and so become the same row.
