@@ -119,16 +119,16 @@ def _buckets(nodes: DataFrame, family: CrossPolytope, probes: int) -> DataFrame:
 
 
 def _ball_members(nodes: DataFrame, family: CrossPolytope, min_cosine: float) -> DataFrame:
-    """The ``id`` and ``ball`` of nodes close to the centre of their most crowded home bucket."""
-    homes = _buckets(nodes, family, probes=1).select("id", "bucket")
-    crowds = homes.groupBy("bucket").count().where(F.col("count") > CROWD)
+    """The ``id`` and ``ball`` of nodes close to the centre of the largest crowd they probe."""
+    homes = _buckets(nodes, family, probes=1).groupBy("bucket").count()
+    crowds = materialized(homes.where(F.col("count") > CROWD), "crowds")
     crowded = (
-        lookup(homes, crowds, ["bucket"], "inner")
+        lookup(_buckets(nodes, family, family.probes), crowds, ["bucket"], "inner")
         .groupBy("id")
         .agg(F.max(F.struct("count", "bucket"))["bucket"].alias("ball"))
         .join(nodes.select("id", F.col("vector").cast("array<double>")), "id")
     )
-    crowded = materialized(crowded.withColumn("norm", F.sqrt(_dot("vector", "vector"))), "crowds")
+    crowded = materialized(crowded.withColumn("norm", F.sqrt(_dot("vector", "vector"))), "crowded")
     centres = (
         crowded.select("ball", "norm", F.posexplode("vector").alias("axis", "value"))
         .groupBy("ball", "axis")
