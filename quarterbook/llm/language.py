@@ -49,6 +49,9 @@ class ContextTree:
         one_up = _value_at(self._grams, self._counts, _suffix(self._grams, lengths - 1))
         self._ruled_out = np.bincount(context_of, one_up)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each full-length gram costs after its context."""
         chance, ruled_out = np.ones(len(grams)), np.zeros(len(grams))
