@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quarterbook.analytics.revenue import ONE_QUARTER
 from quarterbook.concepts import EPS_DILUTED, TARGET_CONCEPTS
 from quarterbook.functions.casts import padded_date, strict_number
-from quarterbook.functions.json_text import is_json_string
 from quarterbook.functions.ranking import latest, lowest, ranking, smallest
 from quarterbook.ingest.facts import observations, selected_figures
 from quarterbook.models.facts import FACT_KEY
@@ -49,11 +48,9 @@ def single_quarters(fact_documents: DataFrame) -> DataFrame:
 
 def _dollar_spans(fact_documents: DataFrame) -> DataFrame:
     """The last reported amount per company, concept, start and end."""
-    val = F.col("val")
     reports = (
         observations(selected_figures(fact_documents))
         .where(F.col("concept").isin(*ADDITIVE_CONCEPTS) & (F.col("unit") == "USD"))
-        .where(~is_json_string(val))
         .select(
             "cik",
             "concept",
@@ -61,7 +58,7 @@ def _dollar_spans(fact_documents: DataFrame) -> DataFrame:
             padded_date(F.col("start")).alias("start"),
             padded_date(F.col("end")).alias("period_end_date"),
             padded_date(F.col("filed")).alias("filed"),
-            strict_number(val.try_cast("string")).alias("val"),
+            strict_number(F.col("val_json")).alias("val"),
         )
         .dropna()
     )

@@ -1,93 +1,186 @@
-"""Strict reading of JSON text with Spark's built-in functions.
+"""Strict reading of JSON text with Spark's built-in functions, at any size and depth.
 
-``from_json`` accepts single quotes, ignores whatever follows the first value and hands back the
-readable start of a cut-off text. Documents and landed lines must count wholly or not at all, so
-they are parsed as VARIANT. Casting a VARIANT also nulls just the parts that have the wrong shape.
+Spark's JSON readers accept cut-off text, respell numbers, and refuse valid text that is very large
+or deep. So a text is first checked as a whole, and then taken apart level by level *as text*. A
+value stays spelled as it was written, and what nobody asks for is never parsed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "quarterbook:end-of-text"
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
-_HUGE_BYTES = 16 * 2**20
+from quarterbook.functions.arrays import folds_before, let
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SPELLING_DEPTH = 16
+# Patterns can follow brackets only to a fixed depth. Deeper ones are written as control characters,
+# which valid JSON cannot hold, until their value is read.
+_PATTERN_DEPTH = 10
+_BRACKETS, _DEEP_BRACKETS = "[]{}", "\x01\x02\x03\x04"
 
-# The usual landed line: a flat object without escapes, whose numbers print as they were written.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NO_BRACKET = rf'[^"\[\]{{}}]++|{_STRING}'
+
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_VALID_SCALAR = rf"{_VALID_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
+_VALID_ELEMENT = rf"{_SPACE}(?:{_VALID_SCALAR}){_SPACE}"
+_VALID_MEMBER = rf"{_SPACE}{_VALID_STRING}{_SPACE}:{_VALID_ELEMENT}"
+_LEVELLED = "struct<depth int, place int, text string>"
+_FLAT_CONTAINERS = (
+    rf"\A 0 (?:\[(?:{_VALID_ELEMENT}(?:,{_VALID_ELEMENT})*+|{_SPACE})\]"
+    rf"|\{{(?:{_VALID_MEMBER}(?:,{_VALID_MEMBER})*+|{_SPACE})\}})++\z"
+)
+
+# The usual record: a flat object without escapes, whose numbers print as they were written.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]{0,9999}+"'
 _PLAIN_NUMBER = r"-?(?:[1-9]\d{0,6}+\.|0\.(?!000))\d{0,5}[1-9]|-?[1-9]\d{0,17}+|0"
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|null|true|false)"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """``text`` as ``schema`` if it is exactly one valid JSON object, else null.
+def checked_object(text: Column) -> Column:
+    """``text`` as a value for the functions below if it is exactly one valid object, else null."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    is_usual = trimmed.rlike(rf"\A{_container(_PATTERN_DEPTH)}\z") & _parser_accepts(text)
+    checked = F.when(is_usual, trimmed).otherwise(_checked_by_levels(trimmed))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), checked)
 
-    An object beyond the size limit of VARIANT, 128 MiB, raises rather than passing for broken.
-    """
-    # The parser stops after one value. A mark behind the text shows that nothing was left over.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def typed(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        is_huge = parsed.isNull() & (F.octet_length(text) > _HUGE_BYTES)
-        return F.when(whole, F.try_variant_get(parsed, "$[0]", schema)).when(
-            is_huge & F.json_object_keys(text).isNotNull(),
-            F.raise_error("a JSON object is too large to be parsed"),
+
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON object."""
+    return checked_object(text).isNotNull()
+
+
+def elements(value: Column) -> Column:
+    """The values in an array; null for any other value."""
+    return let(value, lambda whole: F.when(whole.startswith("["), _parts(whole)))
+
+
+def members(value: Column) -> Column:
+    """The ``name`` and ``value`` of each member of an object, in order; null for other values."""
+
+    def paired(parts: Column) -> Column:
+        return F.transform(
+            F.filter(parts, lambda _, place: place % 2 == 0),
+            lambda name, n: F.struct(_content(name).alias("name"), parts[2 * n + 1].alias("value")),
         )
 
-    return F.when(text.rlike(_OPENS_OBJECT), F.transform(F.array(marked), typed)[0])
+    return let(value, lambda whole: F.when(whole.startswith("{"), let(_parts(whole), paired)))
 
 
-def is_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON object."""
-    return parse_object(text, "struct<>").isNotNull()
+def member(value: Column, name: str) -> Column:
+    """The value of an object's member; null if it is missing or ``value`` is no object."""
+    spellings = "".join(rf"(?:\x{ord(char):02x}|\\u(?i:{ord(char):04x}))" for char in name)
+    other = rf'(?!"{spellings}"){_STRING}{_SPACE}:{_SPACE}(?:{_value()}){_SPACE},{_SPACE}'
+    wanted = rf'\A\{{{_SPACE}(?:{other})*+"{spellings}"{_SPACE}:{_SPACE}({_value()})'
+    return F.get(F.regexp_extract_all(value, F.lit(wanted)), 0)
+
+
+def as_written(value: Column) -> Column:
+    """The JSON text of a value."""
+    is_container = value.startswith("[") | value.startswith("{")
+    return F.when(is_container, F.translate(value, _DEEP_BRACKETS, _BRACKETS)).otherwise(value)
+
+
+def unquoted(value: Column) -> Column:
+    """A value as plain text: a string's content, null for null, and anything else as written."""
+    return F.when(is_string(value), _content(value)).when(value != "null", as_written(value))
+
 
+def is_string(value: Column) -> Column:
+    """Whether a value was written in quotes."""
+    return value.startswith('"')
 
-def is_json_string(value: Column) -> Column:
-    """Whether a VARIANT value was written in quotes."""
-    return F.schema_of_variant(value) == "STRING"
 
+def text_fields(value: Column, names: Sequence[str]) -> Column:
+    """A struct with the :func:`unquoted` members of an object; null for any other value."""
+    return _record(value, value, names)
 
-def fields_as_written(text: Column, schema: str) -> Column:
-    """Like :func:`parse_object` for a ``schema`` of strings, keeping spellings such as ``1.50``."""
-    all_quoted = F.to_json(F.transform_values(member_texts(text), lambda _, value: unquoted(value)))
-    checked = F.when(text.rlike(_PLAIN_OBJECT), text).when(is_object(text), all_quoted)
-    return F.from_json(checked, schema)
 
+def fields_as_written(text: Column, names: Sequence[str]) -> Column:
+    """The :func:`text_fields` of a text if it is exactly one valid object, else null."""
+    return _record(text, checked_object(text), names)
 
-def member_texts(text: Column) -> Column:
-    """Map each member of a valid JSON object to the text of its value, quotes included.
 
-    Values are spelled as in ``text``. Only an object that nests more than sixteen containers
-    deep gets the parser's spelling, which means the same.
+def _record(text: Column, value: Column, names: Sequence[str]) -> Column:
+    """Read a plain ``text`` with Spark's parser, and only for any other compute its ``value``."""
+
+    def one_by_one(whole: Column) -> Column:
+        texts = F.transform(F.array(*(member(whole, name) for name in names)), unquoted)
+        record = let(texts, lambda own: F.struct(*(own[n].alias(x) for n, x in enumerate(names))))
+        return F.when(whole.startswith("{"), record)
+
+    plain = F.from_json(text, ", ".join(f"`{name}` string" for name in names))
+    return F.when(text.rlike(_PLAIN_OBJECT), plain).otherwise(let(value, one_by_one))
+
+
+def _content(string: Column) -> Column:
+    def unescaped(piece: Column) -> Column:
+        return F.get_json_object(F.format_string('"%s"', piece), "$")
+
+    # In pieces, because the parser refuses very long strings. A surrogate pair stays together.
+    piece = r'(?:\\u[dD][89abAB]..\\u....|\\u....|\\.|[^"\\]){1,9999}+'
+    pieces = F.transform(F.regexp_extract_all(string, F.lit(piece), 0), unescaped)
+    with_escapes = F.when(string.contains("\\"), F.concat_ws("", pieces))
+    return with_escapes.otherwise(F.btrim(string, F.lit('"')))
+
+
+def _parser_accepts(text: Column) -> Column:
+    """Whether Spark's parser reads on past the text. It is quick, but has limits of its own."""
+    mark = f"end_{uuid.uuid4().hex}"
+    marked = F.concat(F.lit('{"text":'), text, F.lit(f',"{mark}":true}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(marked, f"{mark} boolean", strict)[mark].isNotNull()
+
+
+def _checked_by_levels(text: Column) -> Column:
+    """:func:`checked_object` by counting brackets.
+
+    The text is cut before each opening and after each closing bracket. Sorted by depth, the pieces
+    of each container meet again, with a 0 for every container inside it, and a pattern can check
+    these flat containers. The one 0 before them stands for the whole text.
     """
-    value = rf"{_STRING}|{_container(_SPELLING_DEPTH)}|[\w.+-]++"
-    values = F.regexp_extract_all(text, F.lit(rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({value})"))
-    found = F.struct(F.json_object_keys(text).alias("names"), values.alias("texts"))
-
-    def paired(members: Column) -> Column:
-        names, texts = members["names"], members["texts"]
-        parsed = F.from_json(text, "map<string,variant>")
-        return F.when(F.size(names) == F.size(texts), F.map_from_arrays(names, texts)).otherwise(
-            F.transform_values(parsed, lambda _, member: F.to_json(member))
-        )
 
-    return F.transform(F.array(found), paired)[0]
+    def opens(piece: Column) -> Column:
+        return piece.rlike(r"\A[\[{]").cast("int")
 
+    def closes(piece: Column) -> Column:
+        return piece.endswith("]") | piece.endswith("}")
 
-def unquoted(value: Column) -> Column:
-    """One of the :func:`member_texts` as plain text: a string's content, and null for null."""
-    has_escapes = value.startswith('"') & value.contains("\\")
-    return F.when(has_escapes, F.get_json_object(value, "$")).when(
-        value != "null", F.btrim(value, F.lit('"'))
-    )
+    def check(pieces: Column, depths_before: Column) -> Column:
+        def flat(piece: Column, place: Column) -> Column:
+            stand_in = F.struct(depths_before[place], place, F.repeat(F.lit(" 0 "), opens(piece)))
+            itself = F.struct(depths_before[place] + opens(piece), place, piece)
+            return F.array(*(entry.cast(_LEVELLED) for entry in (stand_in, itself)))
+
+        def shallow(piece: Column, depth_before: Column) -> Column:
+            is_deep = depth_before + opens(piece) > _PATTERN_DEPTH
+            return F.when(is_deep, F.translate(piece, _BRACKETS, _DEEP_BRACKETS)).otherwise(piece)
+
+        by_level = F.concat_ws("", F.sort_array(F.flatten(F.transform(pieces, flat)))["text"])
+        is_valid = (F.concat_ws("", pieces) == text) & by_level.rlike(_FLAT_CONTAINERS)
+        return F.when(is_valid, F.concat_ws("", F.zip_with(pieces, depths_before, shallow)))
+
+    def with_depths(pieces: Column) -> Column:
+        steps = F.transform(pieces, lambda piece: opens(piece) - closes(piece).cast("int"))
+        return let(folds_before(steps, lambda a, b: a + b), lambda depths: check(pieces, depths))
+
+    piece = rf"\G(?!\z)[\[{{]?+(?:{_NO_BRACKET})*+[\]}}]?+"
+    return let(F.regexp_extract_all(text, F.lit(piece), 0), with_depths)
+
+
+def _parts(container: Column) -> Column:
+    """The elements of an array, or the names and values of an object in turn."""
+    return F.regexp_extract_all(container, F.lit(rf"\G{_SPACE}[\[{{,:]{_SPACE}({_value()})"))
+
+
+def _value() -> str:
+    return rf"{_STRING}|[\w.+-]++|{_container(_PATTERN_DEPTH)}"
 
 
 def _container(depth: int) -> str:
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
+    return rf"[\[{{](?:{_NO_BRACKET}{inner})*+[\]}}]"

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from quarterbook.concepts import TARGET_CONCEPTS
 from quarterbook.functions.casts import strict_number
-from quarterbook.functions.json_text import is_json_string, parse_object
+from quarterbook.functions.json_text import (
+    as_written,
+    checked_object,
+    elements,
+    is_string,
+    member,
+    members,
+    text_fields,
+)
 from quarterbook.operators.execution import evaluated_once
 
 # For a company without a target concept: the words that mark a revenue-like and an income-like
@@ -22,27 +30,16 @@ CONCEPTS_WITHOUT_KEYWORD = 5
 
 NO_SELECTION = "none"
 
-_OBSERVATION = (
-    "struct<start:string,end:string,val:variant,accn:string,fy:variant,fp:string,form:string,"
-    "filed:string>"
-)
-_UNREAD_OBSERVATION = "struct<>"
+_OBSERVATION_FIELDS = ("start", "end", "val", "accn", "fy", "fp", "form", "filed")
 
 
 def offered_concepts(documents: DataFrame) -> DataFrame:
     """One row per concept of each document, in the order of its text, with the data it holds."""
-    # Parsing loses the order of members. Sorting both lists by name lines them up again.
-    places = F.transform(
-        _names_in_text_order(),
-        lambda name, place: F.struct(name.alias("name"), place.alias("position")),
-    )
-    lined_up = F.arrays_zip(
-        F.sort_array(places).alias("place"), F.sort_array(_concept_sizes()).alias("size")
-    )
+    own = _own_columns(documents)
     return (
         _parsed(documents)
-        .select(*_own_columns(documents), F.inline(lined_up))
-        .select(*_own_columns(documents), "place.position", "size.*")
+        .select(*own, F.posexplode(_concept_sizes()).alias("position", "size"))
+        .select(*own, "position", "size.*")
     )
 
 
@@ -62,29 +59,32 @@ def selected_figures(documents: DataFrame) -> DataFrame:
     # A document can have hundreds of concepts. Only the few selected are unpacked.
     chosen = F.filter("concepts", lambda entry: F.array_contains("selected", entry["concept"]))
     return _with_selection(_parsed(documents)).select(
-        *_own_columns(documents), "mode", _unpacked(chosen, _OBSERVATION).alias("figures")
+        *_own_columns(documents), "mode", _unpacked(chosen).alias("figures")
     )
 
 
 def observations(selected: DataFrame) -> DataFrame:
-    """One row per observation in :func:`selected_figures`, with its members as they stand."""
+    """One row per observation in :func:`selected_figures`, with its members as written.
+
+    ``val_json`` and ``fy_json`` keep their quotes, if any, and so tell a number from a string.
+    """
     own = [name for name in selected.columns if name != "figures"]
+    place, whole = (*own, "concept", "unit", "position"), F.col("observation")
+    one_by_one = F.posexplode(elements(F.col("series")))
+    as_json = [as_written(member(whole, name)).alias(f"{name}_json") for name in ("val", "fy")]
     return (
         selected.select(*own, F.inline_outer("figures"))
-        .select(*own, "concept", F.explode("units").alias("unit", "series"))
-        .select(*own, "concept", "unit", F.posexplode("series").alias("position", "observation"))
-        .select(*own, "concept", "unit", "position", "observation.*")
+        .select(*own, "concept", F.inline("units").alias("unit", "series"))
+        .select(*own, "concept", "unit", one_by_one.alias("position", "observation"))
+        .withColumn("fields", evaluated_once(text_fields(whole, _OBSERVATION_FIELDS)))
+        .select(*place, "fields.*", *as_json)
     )
 
 
 def dated_observations(selected: DataFrame) -> DataFrame:
-    """The observations that name a period; ``val`` and ``fy`` keep their JSON types.
-
-    The period is the observation's end or, failing that, its fiscal year.
-    """
-    fy = F.col("fy")
-    is_zero = (strict_number(fy.try_cast("string")) == 0) & ~is_json_string(fy)
-    fiscal_year = F.when(is_zero, None).otherwise(F.nullif(fy.try_cast("string"), F.lit("")))
+    """The observations that name a period: their end or, failing that, their fiscal year."""
+    is_zero = (strict_number(F.col("fy")) == 0) & ~is_string(F.col("fy_json"))
+    fiscal_year = F.when(is_zero, None).otherwise(F.nullif("fy", F.lit("")))
     period = F.when(F.col("end") != "", F.col("end")).otherwise(fiscal_year)
     dated = observations(selected).withColumn("period_end_date", period)
     return dated.where(F.isnotnull("period_end_date")).drop("start", "end")
@@ -92,90 +92,74 @@ def dated_observations(selected: DataFrame) -> DataFrame:
 
 def reported_figures(documents: DataFrame) -> DataFrame:
     """The dated observations of each document's selected concepts, with ``val`` as a number."""
-    as_text = {name: F.col(name).try_cast("string") for name in ("val", "fy")}
-    figures = dated_observations(selected_figures(documents)).withColumns(as_text)
+    figures = dated_observations(selected_figures(documents)).drop("val_json", "fy_json")
     return figures.withColumn("val", strict_number(F.col("val")))
 
 
 def fact_problems(documents: DataFrame) -> DataFrame:
     """Add ``problem``: 'unreadable', 'empty', 'bad_namespace', or null for a sound document."""
-    outline = parse_object(F.col("body"), "struct<facts:map<string,struct<>>>")
-    namespaces = F.map_values("outline.facts")
     problem = (
-        F.when(F.isnull("outline"), "unreadable")
-        .when(F.coalesce(F.array_size(namespaces), F.lit(0)) == 0, "empty")
-        .when(F.exists(namespaces, F.isnull), "bad_namespace")
+        F.when(F.isnull("document"), "unreadable")
+        .when(F.coalesce(F.array_size("namespaces"), F.lit(0)) == 0, "empty")
+        .when(F.exists("namespaces.value", lambda value: ~value.startswith("{")), "bad_namespace")
     )
-    outlined = documents.withColumn("outline", evaluated_once(outline))
-    return outlined.withColumn("problem", problem).drop("outline")
+    return _outlined(documents).withColumn("problem", problem).drop("document", "namespaces")
 
 
 def _own_columns(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "body"]
 
 
+def _outlined(documents: DataFrame) -> DataFrame:
+    namespaces = members(member(F.col("document"), "facts"))
+    checked = documents.withColumn("document", evaluated_once(checked_object(F.col("body"))))
+    return checked.withColumn("namespaces", evaluated_once(namespaces))
+
+
 def _parsed(documents: DataFrame) -> DataFrame:
-    """Add the tree of ``facts``, and ``concepts``, which lists its leaves by full name."""
-    facts = parse_object(F.col("body"), "struct<facts:map<string,map<string,variant>>>")["facts"]
+    """Add ``concepts``: the full name and unread content of each fact, in the order of the text."""
 
-    def members(namespace: Column) -> Column:
+    def facts_of(namespace: Column) -> Column:
         return F.transform(
-            F.map_entries(namespace["value"]),
+            members(namespace["value"]),
             lambda fact: F.struct(
-                _full_name(namespace["key"], fact["key"]).alias("concept"),
+                F.concat(namespace["name"], F.lit(":"), fact["name"]).alias("concept"),
                 fact["value"].alias("content"),
             ),
         )
 
-    concepts = F.flatten(F.array_compact(F.transform(F.map_entries("facts"), members)))
-    return documents.withColumn("facts", evaluated_once(facts)).withColumn("concepts", concepts)
+    concepts = F.flatten(F.array_compact(F.transform("namespaces", facts_of)))
+    return _outlined(documents).withColumn("concepts", evaluated_once(concepts))
 
 
-def _unpacked(concepts: Column, observation: str) -> Column:
-    """Give each of ``concepts`` its ``units``: arrays of the type ``observation``, by unit."""
+def _unpacked(concepts: Column) -> Column:
+    """Give each of ``concepts`` its ``units``, each with its unread series of observations."""
 
     def with_units(entry: Column) -> Column:
-        units = F.try_variant_get(entry["content"], "$.units", f"map<string,array<{observation}>>")
+        units = members(member(entry["content"], "units"))
         return F.struct(entry["concept"].alias("concept"), units.alias("units"))
 
     return F.transform(concepts, with_units)
 
 
-def _full_name(namespace: Column, fact: Column) -> Column:
-    return F.concat(namespace, F.lit(":"), fact)
-
-
-def _names_in_text_order() -> Column:
-    namespaces = F.map_entries(F.from_json("body", "facts map<string,string>")["facts"])
-    objects = F.filter(namespaces, lambda namespace: F.col("facts")[namespace["key"]].isNotNull())
-
-    def names(namespace: Column) -> Column:
-        facts = F.json_object_keys(namespace["value"])
-        return F.transform(facts, lambda fact: _full_name(namespace["key"], fact))
-
-    return F.flatten(F.transform(objects, names))
-
-
 def _concept_sizes() -> Column:
     def size(entry: Column) -> Column:
-        series = F.map_values(entry["units"])
+        series = F.transform(entry["units"], lambda unit: elements(unit["value"]))
         n_observations = F.array_size(F.flatten(F.array_compact(series))).cast("bigint")
         return F.struct(
             entry["concept"].alias("concept"),
-            F.coalesce(F.array_size(series), F.lit(0)).alias("n_units"),
+            F.coalesce(F.array_size(entry["units"]), F.lit(0)).alias("n_units"),
             F.coalesce(n_observations, F.lit(0)).alias("n_observations"),
         )
 
-    return F.transform(_unpacked(F.col("concepts"), _UNREAD_OBSERVATION), size)
+    return F.transform(_unpacked(F.col("concepts")), size)
 
 
 def _with_selection(parsed: DataFrame) -> DataFrame:
-    targets = F.array_intersect(F.lit(list(TARGET_CONCEPTS)), F.col("concepts.concept"))
-    # Only the fallbacks depend on the order of the text, so only they pay for reading it again.
-    ordered = F.when(F.array_size("target") == 0, _names_in_text_order())
+    offered = F.col("concepts.concept")
 
     def look_alikes(words: str) -> Column:
-        matches = F.filter("ordered", lambda name: F.lower(name).rlike(words))
+        matches = F.filter(offered, lambda name: F.lower(name).rlike(words))
         return F.slice(matches, 1, CONCEPTS_PER_KEYWORD_GROUP)
 
     def choice(mode: str) -> Column:
@@ -183,10 +167,9 @@ def _with_selection(parsed: DataFrame) -> DataFrame:
         return F.when(F.array_size(mode) > 0, chosen)
 
     return (
-        parsed.withColumn("target", targets)
-        .withColumn("ordered", evaluated_once(ordered))
+        parsed.withColumn("target", F.array_intersect(F.lit(list(TARGET_CONCEPTS)), offered))
         .withColumn("keyword", F.concat(*map(look_alikes, FALLBACK_KEYWORDS)))
-        .withColumn("first", F.slice("ordered", 1, CONCEPTS_WITHOUT_KEYWORD))
+        .withColumn("first", F.slice(offered, 1, CONCEPTS_WITHOUT_KEYWORD))
         .withColumn("choice", F.coalesce(choice("target"), choice("keyword"), choice("first")))
         .withColumn("mode", F.coalesce("choice.mode", F.lit(NO_SELECTION)))
         .withColumn("selected", F.col("choice.selected"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import padded_date
-from quarterbook.functions.json_text import is_object, member_texts, unquoted
+from quarterbook.functions.json_text import checked_object, members, unquoted
 from quarterbook.sources.landing import dataset_of, is_landing_path, run_day_of
 
 
@@ -17,9 +17,9 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     values show how mixed a field is, and ``first_day`` when it appeared.
     """
     kind = F.col("kind")
-    members = (
-        lines.where(is_landing_path("path") & is_object(F.col("line")))
-        .select("path", F.explode(member_texts(F.col("line"))).alias("field", "text"))
+    counted = (
+        lines.where(is_landing_path("path"))
+        .select("path", F.inline(members(checked_object(F.col("line")))).alias("field", "text"))
         .groupBy("path", "field", _kind(F.col("text")).alias("kind"))
         .count()
     )
@@ -36,7 +36,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .when(lines_of("date") == values, "date")
         .otherwise("string")
     )
-    return members.groupBy(dataset_of("path").alias("dataset"), "field").agg(
+    return counted.groupBy(dataset_of("path").alias("dataset"), "field").agg(
         inferred_type.alias("inferred_type"),
         F.sum("count").alias("present_lines"),
         lines_of("null").alias("null_lines"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.json_text import parse_object
+from quarterbook.functions.json_text import checked_object, elements, member, unquoted
 from quarterbook.operators.execution import evaluated_once
 
 # The parallel arrays of a document, and the columns that their elements become.
@@ -16,9 +16,6 @@ FILING_ARRAYS = {
     "reportDate": "report_period",
 }
 
-_RECENT = ",".join(f"{name}:array<string>" for name in FILING_ARRAYS)
-_DOCUMENT = f"struct<companyName:variant,filings:struct<recent:struct<{_RECENT}>>>"
-
 
 def listed_filings(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per accession number of each document, beside the document's own columns.
@@ -32,11 +29,12 @@ def listed_filings(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.coalesce(_array(name), F.array()).alias(column) for name, column in FILING_ARRAYS.items()
     ]
     filings = F.slice(F.arrays_zip(*arrays), 1, F.array_size(_array("accessionNumber")))
-    name = F.col("document.companyName")
+    name = F.col("company_name")
     one_by_one = F.posexplode_outer if keep_empty else F.posexplode
     return (
         _parsed(documents)
-        .withColumn("company_name", F.when(name.isNull(), "").otherwise(name.try_cast("string")))
+        .withColumn("company_name", evaluated_once(member(F.col("document"), "companyName")))
+        .withColumn("company_name", F.when(name.isNull(), "").otherwise(unquoted(name)))
         .select(*own, "company_name", one_by_one(filings).alias("position", "filing"))
         .select(*own, "position", "company_name", "filing.*")
     )
@@ -50,12 +48,21 @@ def submission_problems(documents: DataFrame) -> DataFrame:
         .when(F.coalesce(filings, F.lit(0)) == 0, "empty")
         .when(F.exists(F.array(*siblings), lambda length: ~length.eqNullSafe(filings)), "ragged")
     )
-    return _parsed(documents).withColumn("problem", problem).drop("document")
+    return _parsed(documents).withColumn("problem", problem).drop("document", "recent", "arrays")
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("document", evaluated_once(parse_object(F.col("body"), _DOCUMENT)))
+    recent = member(member(F.col("document"), "filings"), "recent")
+    arrays = F.transform(
+        F.array(*(member(F.col("recent"), name) for name in FILING_ARRAYS)),
+        lambda array: F.transform(elements(array), unquoted),
+    )
+    return (
+        documents.withColumn("document", evaluated_once(checked_object(F.col("body"))))
+        .withColumn("recent", evaluated_once(recent))
+        .withColumn("arrays", evaluated_once(arrays))
+    )
 
 
 def _array(name: str) -> Column:
-    return F.col(f"document.filings.recent.{name}")
+    return F.col("arrays")[list(FILING_ARRAYS).index(name)]

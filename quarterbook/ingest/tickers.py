@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import zero_fill
-from quarterbook.functions.json_text import is_object
+from quarterbook.functions.json_text import checked_object, members, text_fields
+from quarterbook.operators.execution import evaluated_once
 
 CIK_WIDTH = 10
 
@@ -17,12 +18,11 @@ def ticker_map(directory: DataFrame) -> DataFrame:
     Tickers pass from one company to another, so the last entry wins: the one on the latest page,
     and there the one furthest down. Broken pages and incomplete entries say nothing.
     """
-    entries = F.map_values(F.from_json("body", "map<string,variant>"))
-    ticker = F.try_variant_get("entry", "$.ticker", "string")
-    cik = F.try_variant_get("entry", "$.cik_str", "string")
+    entries = members(checked_object(F.col("body")))["value"]
+    ticker, cik = F.col("entry.ticker"), F.col("entry.cik_str")
     return (
-        directory.where(is_object(F.col("body")))
-        .select("fetch_id", F.posexplode(entries).alias("place", "entry"))
+        directory.select("fetch_id", F.posexplode(entries).alias("place", "entry"))
+        .withColumn("entry", evaluated_once(text_fields(F.col("entry"), ("ticker", "cik_str"))))
         .where(ticker.isNotNull() & cik.isNotNull())
         .groupBy(F.upper(ticker).alias("ticker"))
         .agg(F.max_by(zero_fill(cik, CIK_WIDTH), F.struct("fetch_id", "place")).alias("cik"))

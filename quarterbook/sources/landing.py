@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +19,7 @@ from quarterbook.functions.casts import compact_date
 from quarterbook.functions.json_text import fields_as_written
 from quarterbook.operators.execution import evaluated_once
 from quarterbook.sources.files import Folder
-from quarterbook.sources.inputs import (
-    FACT_FIELDS,
-    FILE_STREAM_OPTIONS,
-    SUBMISSION_FIELDS,
-    text_columns,
-)
+from quarterbook.sources.inputs import FACT_FIELDS, FILE_STREAM_OPTIONS, SUBMISSION_FIELDS
 
 FACTS = "companyfacts"
 SUBMISSIONS = "submissions"
@@ -46,6 +41,24 @@ class LandedFile:
     dataset: str
     stamp: str
 
+    @property
+    def run_day(self) -> str:
+        """The eight digits in the path."""
+        return self.path.split("/")[1]
+
+    @property
+    def run_date(self) -> date | None:
+        """The day in the path; None if its digits name none."""
+        try:
+            return datetime.strptime(self.run_day, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    @property
+    def progress(self) -> dict[str, str]:
+        """The entry with which a table records that it has taken in the file."""
+        return {self.path: self.stamp}
+
     def is_recorded_in(self, progress: Mapping[str, object]) -> bool:
         """Whether a table's progress says that it has taken in the file as it is now."""
         return progress.get(self.path) == self.stamp
@@ -55,13 +68,17 @@ def land(rows: DataFrame, landing: str, dataset: str, days: Sequence[date]) -> N
     """Land the rows of ``days``, null fields included, in place of what those days had landed.
 
     All days are written to a draft in one pass and then moved into place, so no reader sees half
-    a file. What a day had landed before is kept under ``superseded``.
+    a file. What a day had landed before is kept under ``superseded``. A field is landed as a
+    string, unless a column such as ``val_json`` gives its JSON text.
     """
     folder, attempt = Folder(rows.sparkSession, landing), uuid.uuid4().hex
-    writer = rows.select(*DATASET_FIELDS[dataset], "run_date").write.partitionBy("run_date")
-    writer.json(folder.uri(f"drafts/{attempt}"), ignoreNullFields=False)
+    lines = rows.select(_as_line(rows, DATASET_FIELDS[dataset]), "run_date")
+    lines.write.partitionBy("run_date").text(folder.uri(f"drafts/{attempt}"))
     for day in days:
         draft, path = f"drafts/{attempt}/run_date={day}", f"raw/{day:%Y%m%d}/{dataset}.ndjson"
+        if folder.find(path) and not folder.find(draft):
+            # One blank line, so that a stream notices that the day no longer has rows.
+            folder.create_text(f"{draft}/part-00000-{uuid.uuid4()}.txt", "\n")
         # The marker also gives a day without rows its file.
         folder.create_text(f"{draft}/_SUCCESS", "")
         if folder.find(path):
@@ -87,9 +104,17 @@ def read_lines(spark: SparkSession, landing: str, files: Sequence[LandedFile]) -
 
 
 def stream_lines(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
-    """Follow the files of one dataset as they land, as ``path`` and ``line``."""
-    reader = spark.readStream.schema("value string").options(**FILE_STREAM_OPTIONS)
-    return _with_path(reader.text(f"{landing}/raw/{DAY_GLOB}/{dataset}.ndjson", lineSep="\n"))
+    """Follow the files of one dataset as they land, as ``path``, ``line`` and ``landing``.
+
+    Spark knows a file by its name, so it does not notice a plain file that is written anew. The
+    part files of each write have an id of their own, though. ``landing`` holds it, after the time.
+    """
+    # The parts of a superseded landing are gone when its batch is repeated after a stop.
+    options = FILE_STREAM_OPTIONS | {"ignoreMissingFiles": True, "lineSep": "\n"}
+    reader = spark.readStream.schema("value string").options(**options)
+    write_id = F.regexp_extract("_metadata.file_name", r"\Apart-\d+-([-0-9a-f]{36})", 1)
+    origin = F.struct("_metadata.file_modification_time", write_id.alias("id")).alias("landing")
+    return _with_path(reader.text(f"{landing}/raw/{DAY_GLOB}/{dataset}.ndjson"), origin)
 
 
 def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
@@ -99,16 +124,15 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     (blank) or is anything else (rejected). A loaded line has its fields as text, spelled as in
     the file; a rejected one keeps its ``line``.
     """
-    fields = DATASET_FIELDS[dataset]
     line, record = F.col("line"), F.col("record")
     status = (
         F.when(record.isNotNull(), LOADED)
         .when(line.rlike(r"\A[ \t]*\z"), BLANK)
         .otherwise(REJECTED)
     )
-    parsed = fields_as_written(line, text_columns(fields))
+    parsed = fields_as_written(line, DATASET_FIELDS[dataset])
     return lines.withColumn("record", evaluated_once(parsed)).select(
-        "path",
+        *(name for name in lines.columns if name != "line"),
         compact_date(run_day_of("path")).alias("run_date"),
         status.alias("status"),
         F.when(record.isNull(), line).alias("line"),
@@ -155,6 +179,16 @@ def restore_files(archive: DataFrame, landing: str) -> None:
         folder.move(written, unquote(written.partition("=")[2]))
 
 
-def _with_path(text: DataFrame) -> DataFrame:
+def _as_line(rows: DataFrame, fields: Sequence[str]) -> Column:
+    spelled = [name for name in fields if f"{name}_json" in rows.columns]
+    strings = F.struct(*(name for name in fields if name not in spelled))
+    parts = [F.lit("{")]
+    for name in spelled:
+        on_one_line = F.regexp_replace(f"{name}_json", r"[\r\n]", " ")
+        parts += [F.lit(f'"{name}":'), F.coalesce(on_one_line, F.lit("null")), F.lit(",")]
+    return F.concat(*parts, F.substr(F.to_json(strings, {"ignoreNullFields": "false"}), F.lit(2)))
+
+
+def _with_path(text: DataFrame, *others: Column) -> DataFrame:
     path = F.regexp_extract("_metadata.file_path", rf"/({_PATH})(?:/[^/]++)?\z", 1)
-    return text.select(path.alias("path"), F.col("value").alias("line"))
+    return text.select(path.alias("path"), F.col("value").alias("line"), *others)

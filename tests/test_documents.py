@@ -165,3 +165,22 @@ def test_types_are_inferred_from_the_spelling_of_all_values(spark):
         ("on", "date", 2, 0, 0, "20240101"),
         ("x", "float", 2, 0, 2, "20240101"),
     ]
+
+
+def test_numbers_keep_their_spelling(spark):
+    body = facts_body(observation(fy=1, accn=2, val=3), observation(end=None, fy=4))
+    for old, new in ((": 1,", ": 2023.0,"), (": 2,", ": 1.50,"), (": 4,", ": 2.023e3,")):
+        body = body.replace(old, new)
+    assert rows_of(reported_figures(documents(spark, body)), "period_end_date", "fy", "accn") == [
+        ("2.023e3", "2.023e3", "a-1"),
+        ("2023-03-31", "2023.0", "1.50"),
+    ]
+
+
+def test_no_size_or_depth_spoils_a_valid_document(spark):
+    extras = [f'"{"x" * 21_000_000}"', "[" * 1001 + "]" * 1001, "9" * 1001]
+    sound = facts_body(observation())
+    bodies = [sound.replace('"units"', f'"description": {extra}, "units"') for extra in extras]
+    assert rows_of(reported_figures(documents(spark, *bodies)), "fetch_id", "val") == [
+        (number, 100) for number in range(len(extras))
+    ]

@@ -48,9 +48,14 @@ def test_only_one_whole_object_is_an_object(spark):
     # Deliberately broken JSON, made up for this test.
     broken = ['{"a": 1', '{"a": 1} x', "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
     broken += ['{"a": 1,}', '{"a": 01}', '{"a": "\t"}', "[{}]", "null", '"{}"', "", None]
+    broken += ['{"a": 1}, "b": {}', '{"a": [1}]}', '{"a": 1[2]}', '{"a": "\\x"}', '{"a": "}', "{}}"]
+    # The same again where neither a pattern nor Spark's parser can follow.
+    deep = f'{{{{"deep": {"[" * 1001}{"]" * 1001}, "last": {{}}}}}}'
+    sound += [deep.format(text) for text in sound]
+    broken += [deep.format(text) for text in broken[:10]]
     expected = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
     assert evaluate(spark, is_object, expected) == expected
-    has_fields = evaluate(spark, lambda t: fields_as_written(t, "a string").isNotNull(), expected)
+    has_fields = evaluate(spark, lambda t: fields_as_written(t, ["a"]).isNotNull(), expected)
     assert has_fields == expected
 
 
@@ -63,7 +68,7 @@ def test_fields_keep_their_spelling(spark):
         expected[json.dumps({"a": text})] = text
         expected[json.dumps({"n": 1e30, "a": text}, ensure_ascii=False)] = text
     expected |= {'{"a": null, "n": 1e3}': None, '{"A": 1}': None}
-    assert evaluate(spark, lambda t: fields_as_written(t, "a string")["a"], expected) == expected
+    assert evaluate(spark, lambda t: fields_as_written(t, ["a"])["a"], expected) == expected
 
 
 def test_long_and_deep_lines_are_read_whole(spark):
@@ -74,7 +79,30 @@ def test_long_and_deep_lines_are_read_whole(spark):
         json.dumps({**many, "a": 1}): "1",
         f'{{"a": {deep}}}': deep,
     }
-    assert evaluate(spark, lambda t: fields_as_written(t, "a string")["a"], expected) == expected
+    assert evaluate(spark, lambda t: fields_as_written(t, ["a"])["a"], expected) == expected
+
+
+@pytest.mark.parametrize("depth", [9, 10, 11, 17, 1001])
+def test_a_deep_member_changes_no_spelling(spark, depth):
+    deep = '[{"x ]": ' * depth + "2.0e3" + "}]" * depth
+    expected = {f'{{"deep": {deep}, "\\u0061": 1.50}}': "1.50", f'{{"a": {deep}}}': deep}
+    assert evaluate(spark, lambda t: fields_as_written(t, ["a"])["a"], expected) == expected
+
+
+def test_damaged_objects_are_judged_as_by_a_strict_parser(spark):
+    dice, expected = random.Random(5), {}
+    for _ in range(3000):
+        # Deliberately damaged JSON, made up for this test.
+        depth = dice.choice([1, 12])
+        text = '{"a": ' + "[" * depth + '{"b": [-1.5e3, "x\\n]", {}], "c": null}' + "]" * depth + "}"
+        for _ in range(dice.randrange(3)):
+            at = dice.randrange(len(text))
+            text = text[:at] + dice.choice(["", *'[]{}",: 0.\\']) + text[at + dice.randrange(2) :]
+        try:
+            expected[text] = isinstance(json.loads(text), dict)
+        except ValueError:
+            expected[text] = False
+    assert evaluate(spark, is_object, expected) == expected
 
 
 def test_row_median_skips_nulls(spark):

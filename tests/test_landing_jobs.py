@@ -60,6 +60,13 @@ def test_ingest_lands_the_last_fetch_once_per_ticker_with_its_own_values(spark,
     assert len(landed(landing, "raw/20240515/submissions.ndjson")) == 2
 
 
+def test_ingest_lands_numbers_as_they_were_written(spark, landing, warehouse):
+    body = facts_body(observation(val=1, fy=2.0)).replace(": 1,", ": 1e999,")
+    ingest(fetched(spark, facts=[(1, FIRST_RUN, body)]), watchlist(spark, "AAA"), landing)
+    load(warehouse, landing)
+    assert rows_of(warehouse.raw_rows(FACTS), "val", "fy") == [("1e999", "2.0")]
+
+
 def test_a_day_that_is_ingested_again_replaces_only_itself(spark, landing, warehouse):
     fetches = [
         (company, run, facts_body(observation(val=company)))
