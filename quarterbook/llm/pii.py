@@ -23,9 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.arrays import let
 from quarterbook.llm.columns import text_digest, unused_name, whole_text
 from quarterbook.llm.pii_kinds import STANDARD_KINDS, Kind
-from quarterbook.llm.spans import covered_before, let, located_matches, replaced, with_excerpts
+from quarterbook.llm.spans import covered_before, located_matches, replaced, with_excerpts
 from quarterbook.operators.execution import evaluated_once, materialized
 from quarterbook.operators.joins import lookup, prefiltered
 

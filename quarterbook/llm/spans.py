@@ -12,13 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 64
-_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
-
+from quarterbook.functions.arrays import folds_before, let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 def located_matches(text: Column, pattern: str) -> Column:
@@ -26,7 +22,7 @@ def located_matches(text: Column, pattern: str) -> Column:
 
     def locate(values: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern), values, lambda a, b: F.length(F.concat(a, b)))
-        ends = F.slice(_folds_before(steps, lambda a, b: a + b), 2, F.size(values))
+        ends = F.slice(folds_before(steps, lambda a, b: a + b), 2, F.size(values))
         return F.zip_with(
             values,
             ends,
@@ -56,7 +52,7 @@ def with_excerpts(
 
 def covered_before(spans: Column) -> Column:
     """For each of the spans, which are in order of their starts, how far the earlier ones reach."""
-    return _folds_before(spans["end"], lambda a, b: F.greatest(a, b))
+    return folds_before(spans["end"], lambda a, b: F.greatest(a, b))
 
 
 def replaced(text: Column, spans: Column) -> Column:
@@ -71,27 +67,3 @@ def replaced(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.zip_with(spans, covered_before(spans), piece), rest)
 
     return with_excerpts(text, rebuild)
-
-
-def _folds_before(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """For each number, zero combined with all earlier ones.
-
-    Appending to an array copies it, so only the result at the start of each block is appended.
-    """
-
-    def folds(values: Column) -> Column:
-        def in_block(block: Column, length: Column | int, initial: Column) -> Column:
-            return F.aggregate(F.slice(values, block * _BLOCK + 1, length), initial, combine)
-
-        def before(place: Column, at_blocks: Column) -> Column:
-            block = (place / _BLOCK).cast("int")
-            return in_block(block, place % _BLOCK, at_blocks[block])
-
-        at_blocks = F.aggregate(
-            F.sequence(F.lit(0), (F.size(values) / _BLOCK).cast("int")),
-            F.array(F.lit(0)),
-            lambda so_far, block: F.concat(so_far, F.array(in_block(block, _BLOCK, so_far[block]))),
-        )
-        return let(at_blocks, lambda known: F.transform(values, lambda _, at: before(at, known)))
-
-    return let(numbers, folds)
