@@ -1,4 +1,4 @@
-"""Compaction: undo the small, overlapping files that appends leave in the fact table."""
+"""Compaction: undo the small, overlapping files and replaced rows that the fact table gathers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quarterbook.models.fact_table import FactTable, in_years
+from quarterbook.models.fact_table import BLOCKER, FACT, TOMBSTONE, FactTable, in_years
 from quarterbook.models.facts import FACT_KEY
 from quarterbook.operators.joins import lookup
 from quarterbook.sources.table import MAX_ROWS_PER_FILE
@@ -22,23 +22,24 @@ class CompactionError(RuntimeError):
 def compact(table: FactTable, rows_per_file: int = MAX_ROWS_PER_FILE // 2) -> DataFrame:
     """Sort each year that several writes have filled as a whole again, in no more files than now.
 
-    A year from a single write is in order already and is not touched. The new files replace the
-    old ones only after their row count and checksum have been found equal. Returns the rows,
-    companies and files before and after for every year.
+    Replaced rows and their tombstones are left out. A year from a single write is in order already
+    and is not touched. The new files replace the old ones only after their row count and checksum
+    have been found equal. Returns the rows, companies and files before and after for every year.
     """
     before = table.storage.read()
-    writes = Counter(table.storage.partitions())
-    fragmented = {year and int(year) for (year, _), count in writes.items() if count > 1}
+    writes = Counter(table.storage.partitions()).items()
+    fragmented = {year and int(year) for (year, role), n in writes if n > 1 or role == TOMBSTONE}
     if fragmented:
         _rewrite(table, before, fragmented, rows_per_file)
 
     def files(name: str) -> Column:
         return F.count_distinct("_metadata.file_path").alias(name)
 
-    files_before = before.where("quarterly").groupBy("period_year").agg(files("files_before"))
+    is_fact = F.col("role") == FACT
+    files_before = before.where(is_fact).groupBy("period_year").agg(files("files_before"))
     after = (
         table.storage.read()
-        .where("quarterly")
+        .where(is_fact)
         .groupBy("period_year")
         .agg(
             F.count("*").alias("n_rows"),
@@ -54,36 +55,27 @@ def compact(table: FactTable, rows_per_file: int = MAX_ROWS_PER_FILE // 2) -> Da
 def _rewrite(
     table: FactTable, stored: DataFrame, years: set[int | None], rows_per_file: int
 ) -> None:
-    old = _summaries(stored.where(in_years(years)))
+    stored = stored.where(in_years(years))
+    old = _summaries(table.live(stored, FACT, BLOCKER))
+    fact_file = F.when(F.col("role") == FACT, F.col("_metadata.file_path"))
+    old_files = dict(stored.groupBy("period_year").agg(F.count_distinct(fact_file)).collect())
 
     def sorted_year(summary: Row) -> DataFrame:
-        files = min(summary.files, math.ceil(summary.rows / rows_per_file))
+        files = min(old_files[summary.period_year], math.ceil(summary.rows / rows_per_file))
         rows = stored.where(F.col("period_year").eqNullSafe(summary.period_year))
-        return rows.repartitionByRange(max(files, 1), *FACT_KEY)
+        return table.live(rows, FACT, BLOCKER).repartitionByRange(max(files, 1), *FACT_KEY)
 
     def require_same_rows(written: DataFrame) -> None:
-        if _contents(_summaries(written)) != _contents(old):
+        if set(_summaries(written)) != set(old):
             raise CompactionError(f"compacting {table.storage.location} would change its rows")
 
-    rewritten = reduce(DataFrame.union, map(sorted_year, old))
+    rewritten = reduce(DataFrame.union, map(sorted_year, old), stored.limit(0))
     table.storage.replace(rewritten, years, keep_tasks=True, audit=require_same_rows)
 
 
 def _summaries(stored: DataFrame) -> list[Row]:
-    """Per year: the rows, an order-free checksum over them, and the files that hold facts."""
+    """Per year: the number of rows, and an order-free checksum over them."""
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
-    fact_file = F.when(F.col("quarterly"), F.col("_metadata.file_path"))
-    return (
-        stored.groupBy("period_year")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(row_hash.cast("decimal(38,0)")).alias("checksum"),
-            F.count_distinct(fact_file).alias("files"),
-        )
-        .collect()
-    )
-
-
-def _contents(summaries: list[Row]) -> set[tuple]:
-    return {(summary.period_year, summary.rows, summary.checksum) for summary in summaries}
+    checksum = F.sum(row_hash.cast("decimal(38,0)")).alias("checksum")
+    return stored.groupBy("period_year").agg(F.count("*").alias("rows"), checksum).collect()

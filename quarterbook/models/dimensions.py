@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.concepts import CONCEPT_LABELS
 from quarterbook.functions.ranking import latest, ranking, smallest
 from quarterbook.operators.joins import lookup
-from quarterbook.sources.table import Table
+from quarterbook.sources.table import Progress, Table
 
 _COMPANY_ATTRIBUTES = ("company_name", "ticker")
 
@@ -27,15 +27,15 @@ class CompanyTable:
         """The rows of :func:`company_dimension` over all submissions taken in."""
         return _without_dates(self.storage.read())
 
-    def rebuild(self, submissions: DataFrame) -> None:
+    def rebuild(self, submissions: DataFrame, progress: Progress | None = None) -> None:
         """Replace the table with the companies in the staged ``submissions``."""
-        self.storage.overwrite(_best_claims(_claims(submissions)))
+        self.storage.overwrite(_best_claims(_claims(submissions)), progress)
 
-    def merge(self, submissions: DataFrame) -> None:
+    def merge(self, submissions: DataFrame, progress: Progress | None = None) -> None:
         """Take in more staged submissions. Taking the same ones in again changes nothing."""
         claims = _claims(submissions)
         stored = self.storage.read_or_empty(claims.schema)
-        self.storage.overwrite(_best_claims(claims.union(stored)))
+        self.storage.overwrite(_best_claims(claims.union(stored)), progress)
 
 
 def company_dimension(submissions: DataFrame) -> DataFrame:

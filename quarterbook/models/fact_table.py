@@ -4,14 +4,18 @@ The table is partitioned by the year of the period, and sorted by company, conce
 within each year. Years rather than days keep files large; a year is still written by as many
 tasks as it needs.
 
-A key whose best observation is not quarterly has no fact. That observation is kept all the same,
-in folders of its own (``quarterly=false``) that readers never open, because it has to beat any
-worse observation that a later run brings.
+Each year has a folder for each ``role`` that a stored row can have:
+
+- A *fact*.
+- A *blocker* is a key's best observation if that is not quarterly. Readers never open these, but
+  they have to beat any worse observation that a later run brings.
+- A *tombstone* says that its key's rows from earlier versions of the table no longer count. So a
+  merge writes only what changed. Readers leave such rows out, until compaction drops them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +29,15 @@ from quarterbook.models.facts import (
     normalize_with_run,
     preference,
 )
+from quarterbook.operators.best_row import best_row
 from quarterbook.operators.execution import cached
-from quarterbook.operators.joins import with_keys, without_keys
+from quarterbook.operators.joins import prefiltered, with_keys, without_keys
 from quarterbook.sources.table import Progress, Table
 
 EMPTY_TABLE_MARK = date(2000, 1, 1)
 
+FACT, BLOCKER, TOMBSTONE = "fact", "blocker", "tombstone"
+
 
 class FactTable:
     """The fact table at ``location``. Every change is published whole and is safe to repeat.
@@ -39,22 +46,40 @@ class FactTable:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.storage = Table(spark, location, ("period_year", "quarterly"), FACT_KEY)
+        self.storage = Table(spark, location, ("period_year", "role"), FACT_KEY)
 
-    def read(self, first_period: date | None = None) -> DataFrame:
-        """The facts; with ``first_period``, those from that day on, opening no earlier year."""
-        facts = self.storage.read().where("quarterly")
+    def read(self, first_period: date | None = None, where: Column | None = None) -> DataFrame:
+        """The facts; with ``first_period``, those from that day on, opening no earlier year.
+
+        ``where`` is a condition on the key, which then narrows down the tombstones as well.
+        """
+        stored = self.storage.read()
         if first_period:
-            facts = facts.where(
+            stored = stored.where(
                 (F.col("period_year") >= first_period.year)
                 & (F.col("period_end_date") >= first_period)
             )
-        return facts.select(*FACT_COLUMNS, "loaded_on")
+        stored = stored if where is None else stored.where(where)
+        return self.live(stored, FACT).select(*FACT_COLUMNS, "loaded_on")
+
+    def of_companies(self, companies: DataFrame) -> DataFrame:
+        """The facts of the companies (``cik``). If they are few, no other fact is shuffled."""
+        theirs = self.live(prefiltered(self.storage.read(), companies), FACT)
+        return with_keys(theirs, companies, ["cik"]).select(*FACT_COLUMNS, "loaded_on")
+
+    def live(self, stored: DataFrame, *roles: str) -> DataFrame:
+        """The ``stored`` rows in ``roles`` that no tombstone among them has replaced."""
+        rows = stored.where(F.col("role").isin(*roles))
+        if not self._years_with(TOMBSTONE):
+            return rows
+        tombstones = stored.where(F.col("role") == TOMBSTONE)
+        replaced = tombstones.select(*FACT_KEY, F.col("version").alias("replaced_in"))
+        return without_keys(rows, replaced, FACT_KEY, F.col("version") < F.col("replaced_in"))
 
     def lookup(self, cik: str, concept: str, first_period: date) -> DataFrame:
         """One company's recent figures for one concept. Sorting lets Parquet skip the others."""
         wanted = (F.col("cik") == cik) & (F.col("concept") == concept)
-        return self.read(first_period).where(wanted).select(*FACT_KEY, "value")
+        return self.read(first_period, wanted).select(*FACT_KEY, "value")
 
     def row_counts(self, first_period: date) -> DataFrame:
         """One row: how many facts there are, and how many from ``first_period`` on."""
@@ -67,14 +92,10 @@ class FactTable:
 
     def high_water_mark(self) -> date:
         """The latest stored period. Only the latest year is read for it."""
-        years = [
-            int(year)
-            for year, quarterly in self.storage.partitions()
-            if year is not None and quarterly == "true"
-        ]
-        if not years:
-            return EMPTY_TABLE_MARK
-        return self.read(date(max(years), 1, 1)).agg(F.max("period_end_date")).first()[0]
+        for year in sorted(filter(None, self._years_with(FACT)), reverse=True):
+            if mark := self.read(date(year, 1, 1)).agg(F.max("period_end_date")).first()[0]:
+                return mark
+        return EMPTY_TABLE_MARK
 
     def rebuild(self, staged: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with the facts of ``staged``."""
@@ -82,7 +103,7 @@ class FactTable:
 
     def store(self, normalized: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with rows that are normalized already."""
-        self.storage.overwrite(_stored_form(normalized), progress)
+        self.storage.overwrite(self._stored_form(normalized), progress)
 
     def append_new_periods(self, staged: DataFrame, built_on: date) -> None:
         """Add the facts that lie beyond the high-water mark; the first build adds them all.
@@ -98,29 +119,36 @@ class FactTable:
         mark = self.high_water_mark()
         # The period is part of the key, so older rows can be dropped before the shuffle.
         beyond_mark = F.col("period_end_date") > mark
-        blockers = self.storage.read().where(
-            ~F.col("quarterly") & (F.col("period_year") >= mark.year) & beyond_mark
-        )
-        self.storage.append(_unbeaten(normalize_with_run(staged.where(beyond_mark)), blockers))
+        recent = self.storage.read().where((F.col("period_year") >= mark.year) & beyond_mark)
+        to_beat = self.live(recent, BLOCKER).select(*FACT_KEY, _rank().alias("stored_rank"))
+        offers = normalize_with_run(staged.where(beyond_mark))
+        unbeaten = without_keys(offers, to_beat, FACT_KEY, F.col("stored_rank") <= _rank())
+        self.storage.append(self._stored_form(unbeaten))
 
     def merge(self, staged: DataFrame, progress: Progress | None = None) -> None:
         """Take in new rows, so that the table equals a rebuild from all rows it was ever given.
 
-        Only the years that ``staged`` mentions are read, and only those in which a row is
-        inserted, replaced or deleted are written.
+        Only the years that ``staged`` mentions are read. No stored file is rewritten: each key
+        that changes costs one new row, and a tombstone if it had a row before.
         """
         if not self.storage.exists():
             self.rebuild(staged, progress)
             return
-        stored = self.storage.read()
         with cached(normalize_with_run(staged)) as offers:
-            # If Spark finds the offers small enough to broadcast, the stored rows need no shuffle.
-            rivals = with_keys(stored.where(in_years(_years(offers))), offers, FACT_KEY)
-            with cached(_unbeaten(offers, rivals)) as winners:
-                changed = _years(winners)
-                if changed or progress:
-                    kept = without_keys(stored.where(in_years(changed)), winners, FACT_KEY)
-                    self.storage.replace(kept.unionByName(winners), changed, progress)
+            self._settle(offers, offers, lambda new, old: old.isNull() | (new < old), progress)
+
+    def recompute_run(self, run_date: date | None, staged: DataFrame) -> None:
+        """Decide anew, from all ``staged`` rows, each key whose row came from that run.
+
+        This mends the table after rows of a run were withdrawn. No other key can be affected,
+        since its winner was first delivered by another run.
+        """
+        of_the_run = (F.col("role") != TOMBSTONE) & F.col("loaded_on").eqNullSafe(run_date)
+        with cached(self.storage.read().where(of_the_run).select(*FACT_KEY)) as keys:
+            if not keys.isEmpty():
+                theirs = prefiltered(staged, keys.select("cik").distinct())
+                offers = with_keys(normalize_with_run(theirs), keys, FACT_KEY)
+                self._settle(keys, offers, lambda new, old: ~new.eqNullSafe(old))
 
     def backfill(self, staged: DataFrame, first_period: date, last_period: date) -> None:
         """Replace the periods in a range, both ends included, with the facts of ``staged``."""
@@ -129,10 +157,49 @@ class FactTable:
         in_range = F.col("period_end_date").between(first_period, last_period)
         edge_years = in_years([first_period.year, last_period.year])
         neighbours = self.storage.read().where(edge_years & ~in_range)
-        rebuilt = _stored_form(normalize_with_run(staged.where(in_range)))
+        rebuilt = self._stored_form(normalize_with_run(staged.where(in_range)))
         years = range(first_period.year, last_period.year + 1)
         self.storage.replace(neighbours.unionByName(rebuilt), years)
 
+    def _settle(
+        self,
+        keys: DataFrame,
+        offers: DataFrame,
+        replaces: Callable[[Column, Column], Column],
+        progress: Progress | None = None,
+    ) -> None:
+        """Store each key's offer, or its lack of one, if its rank ``replaces`` the stored rank."""
+        # If Spark finds the keys few enough to broadcast, only their own stored rows are shuffled.
+        rivals = with_keys(self.storage.read().where(in_years(_years(keys))), keys, FACT_KEY)
+        is_offer, is_row = F.isnull("role"), F.col("role") != TOMBSTONE
+        offered = F.when(is_offer, F.col("rank"))
+        stored = F.max_by(F.when(is_row, F.col("rank")), F.struct("version", is_row))
+        contests = best_row(
+            offers.unionByName(rivals, allowMissingColumns=True).withColumn("rank", _rank()),
+            FACT_KEY,
+            offered,
+            F.bool_or(is_offer).alias("is_offered"),
+            stored.isNotNull().alias("is_stored"),
+            replaces(F.min(offered), stored).alias("changes"),
+        )
+        roles = F.array(F.when(F.col("is_offered"), _role()), F.when(F.col("is_stored"), TOMBSTONE))
+        changes = self._stored_form(contests.where("changes"), F.explode(F.array_compact(roles)))
+        # Unlike ranges, this needs no trial run, and makes one file of a year with few changes.
+        by_folder = changes.hint("rebalance", *self.storage.partition_by)
+        self.storage.replace(by_folder, (), progress, keep_tasks=True)
+
+    def _stored_form(self, winners: DataFrame, role: Column | None = None) -> DataFrame:
+        return winners.select(
+            *FACT_COLUMNS,
+            "loaded_on",
+            F.lit(self.storage.next_version()).alias("version"),
+            F.year("period_end_date").alias("period_year"),
+            (_role() if role is None else role).alias("role"),
+        )
+
+    def _years_with(self, role: str) -> set[int | None]:
+        return {year and int(year) for year, own in self.storage.partitions() if own == role}
+
 
 def in_years(years: Collection[int | None]) -> Column:
     """A filter that opens only the partitions of ``years``; None is that of undated rows."""
@@ -140,20 +207,12 @@ def in_years(years: Collection[int | None]) -> Column:
     return dated | F.isnull("period_year") if None in years else dated
 
 
-def _unbeaten(offers: DataFrame, rivals: DataFrame) -> DataFrame:
-    """The normalized ``offers`` that are better than all stored ``rivals`` with their key."""
-    rank = preference(smallest("loaded_on"))
-    to_beat = rivals.select(*FACT_KEY, rank.alias("stored_rank"))
-    return _stored_form(without_keys(offers, to_beat, FACT_KEY, F.col("stored_rank") <= rank))
+def _rank() -> Column:
+    return preference(smallest("loaded_on"))
 
 
-def _stored_form(winners: DataFrame) -> DataFrame:
-    return winners.select(
-        *FACT_COLUMNS,
-        "loaded_on",
-        F.year("period_end_date").alias("period_year"),
-        is_quarterly().alias("quarterly"),
-    )
+def _role() -> Column:
+    return F.when(is_quarterly(), FACT).otherwise(BLOCKER)
 
 
 def _years(rows: DataFrame) -> list[int | None]:

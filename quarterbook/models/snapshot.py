@@ -46,6 +46,11 @@ class CompanySnapshot:
         versions = versions.withColumn("is_open", F.isnull("valid_to"))
         self.storage.replace(versions, partitions=[True], progress=progress)
 
+    def rebuild(self, submissions: DataFrame, progress: Progress | None = None) -> None:
+        """Replace the history with what one snapshot after each run of ``submissions`` gives."""
+        versions = history_from_loads(submissions).withColumn("is_open", F.isnull("valid_to"))
+        self.storage.replace(versions, partitions=[True, False], progress=progress)
+
 
 def history_from_loads(submissions: DataFrame) -> DataFrame:
     """The versions that one snapshot after each run would have left, computed in one pass."""

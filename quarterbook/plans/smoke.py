@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.analytics.revenue import trailing_rows_sum
 from quarterbook.models import names
+from quarterbook.models.fact_table import FACT
 from quarterbook.operators.execution import small_frame
 from quarterbook.plans.warehouse import Warehouse
+from quarterbook.quality.validation import validate_rows
 from quarterbook.quality.verdict import Verdict
 from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS
 
@@ -26,7 +34,7 @@ def smoke(warehouse: Warehouse) -> Verdict:
     findings += [("exists", name, rows, rows is not None) for name, rows in curated.items()]
 
     has_facts = curated[names.FACTS] is not None
-    partitioned, clustered = _layout(warehouse.facts.read()) if has_facts else (False, False)
+    partitioned, clustered = layout(warehouse).first() if has_facts else (False, False)
     findings.append(("partitioned", names.FACTS, None, partitioned))
     findings.append((CLUSTERED, names.FACTS, None, clustered))
 
@@ -39,6 +47,41 @@ def smoke(warehouse: Warehouse) -> Verdict:
     )
 
 
+def trial_reads(facts: DataFrame) -> tuple[Verdict, DataFrame]:
+    """Use a deployed fact table as its readers do: validate it, and compute trailing revenue."""
+    revenue = trailing_rows_sum(facts).agg(
+        F.count("ttm_revenue").alias("trailing_sums"), F.count_distinct("cik").alias("companies")
+    )
+    return validate_rows(facts), revenue
+
+
+def layout(warehouse: Warehouse) -> DataFrame:
+    """Whether each fact lies in the folder of its year, and after its predecessor in the file.
+
+    Neighbours are compared where they are read, so only the ends of sorted runs are shuffled.
+    """
+    folder_year = F.regexp_extract("_metadata.file_path", r"/period_year=([^/]+)/", 1)
+    in_its_year = folder_year.try_cast("int").eqNullSafe(F.year("period_end_date"))
+    facts = warehouse.facts.storage.read().where(F.col("role") == FACT)
+    rows = facts.select(
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.row_index",
+        "cik",
+        "concept",
+        ((folder_year == "") | ~in_its_year).alias("is_misplaced"),
+    )
+    place = F.struct("cik", "concept")
+    place_before = F.lag(place).over(Window.partitionBy("file").orderBy("row_index"))
+    return (
+        rows.mapInArrow(_ends_of_sorted_runs, rows.schema.toDDL())
+        .withColumn("out_of_order", place_before > place)
+        .agg(
+            (F.count_if("is_misplaced") == 0).alias("partitioned"),
+            (F.count_if("out_of_order") == 0).alias(CLUSTERED),
+        )
+    )
+
+
 def _row_count(warehouse: Warehouse, name: str) -> int | None:
     """The rows of a table, or None if it was never written or its files cannot be read."""
     try:
@@ -47,19 +90,12 @@ def _row_count(warehouse: Warehouse, name: str) -> int | None:
         return None
 
 
-def _layout(facts: DataFrame) -> tuple[bool, bool]:
-    """Whether each row lies in the folder of its year, and after its predecessor in the file.
-
-    Each window is one file, whose size the writer limits.
-    """
-    folder_year = F.regexp_extract("file", r"/period_year=([^/]+)/", 1)
-    in_its_year = (folder_year != "") & folder_year.try_cast("int").eqNullSafe(F.col("year"))
-    place_before = F.lag("place").over(Window.partitionBy("file").orderBy("row_index"))
-    rows = facts.select(
-        F.col("_metadata.file_path").alias("file"),
-        "_metadata.row_index",
-        F.year("period_end_date").alias("year"),
-        F.struct("cik", "concept").alias("place"),
-    ).withColumn("out_of_order", place_before > F.col("place"))
-    misplaced, unordered = rows.agg(F.count_if(~in_its_year), F.count_if("out_of_order")).first()
-    return misplaced == 0, unordered == 0
+def _ends_of_sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of consecutive rows of a file that are in order and well placed, keep the first and last."""
+    for batch in batches:
+        order = [(name, "ascending") for name in ("cik", "concept")]
+        places = np.argsort(pc.sort_indices(batch, order, null_placement="at_start"))
+        files = batch["file"].dictionary_encode().indices
+        follows = (np.diff(files) == 0) & (np.diff(batch["row_index"]) == 1) & (np.diff(places) > 0)
+        is_inner = np.append(False, follows) & np.append(follows, False)
+        yield batch.filter(~is_inner | np.asarray(batch["is_misplaced"]))

@@ -26,6 +26,7 @@ from quarterbook.sources.files import Folder
 
 Progress = Mapping[str, str | int]
 
+ALL_PARTITIONS = None
 MAX_ROWS_PER_FILE = 20_000_000
 # Parquet skips pages by their value range, so short pages make lookups on sorted columns cheap.
 CLUSTERED_ROWS_PER_PAGE = 1_000
@@ -81,6 +82,11 @@ class Table:
         version = self._current()
         return version.progress if version else {}
 
+    def next_version(self) -> int:
+        """The number that the next write will get. Numbers rise with every write."""
+        version = self._current()
+        return version.number + 1 if version else 1
+
     def partitions(self) -> list[tuple[str | None, ...]]:
         """The partition values as text, once for every write that has rows in the partition."""
         version = self._current()
@@ -112,7 +118,7 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Collection[object],
+        partitions: Collection[object] | None,
         progress: Progress | None = None,
         *,
         keep_tasks: bool = False,
@@ -120,9 +126,9 @@ class Table:
     ) -> None:
         """Add ``rows`` and drop the stored rows of ``partitions``, in one step.
 
-        ``partitions`` are values of the first partition column. With ``keep_tasks``, each task of
-        ``rows`` becomes one file per partition. ``audit`` is shown the written files first and
-        can raise to leave the table as it was.
+        ``partitions`` are values of the first partition column, or ``ALL_PARTITIONS``. With
+        ``keep_tasks``, each task of ``rows`` becomes one file per partition. ``audit`` is shown
+        the written files first and can raise to leave the table as it was.
         """
         base = self._current()
         if base:
@@ -130,11 +136,19 @@ class Table:
         written = self._write(rows, keep_tasks)
         if audit:
             audit(self._scan(rows.schema, written))
-        dropped = {(_partition_text(value),) for value in partitions}
-        stored, done = (base.folders, base.progress) if base else ([], {})
+        dropped = {(_partition_text(value),) for value in partitions or ()}
+        stored = base.folders if base and partitions is not ALL_PARTITIONS else []
         kept = [folder for folder in stored if _partition_of(folder)[:1] not in dropped]
+        done = base.progress if base else {}
         self._publish(base, rows.schema, kept + written, {**done, **(progress or {})})
 
+    def drop(self, column: str, value: object) -> None:
+        """Remove the rows with this value of a partition column, without writing any."""
+        if base := self._current():
+            level, text = self.partition_by.index(column), _partition_text(value)
+            kept = [folder for folder in base.folders if _partition_of(folder)[level] != text]
+            self._publish(base, StructType.fromJson(base.schema), kept, base.progress)
+
     def _write(self, rows: DataFrame, keep_tasks: bool = False) -> list[str]:
         options = {} if keep_tasks else {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
         if self.cluster_by:

@@ -125,6 +125,28 @@ def test_a_merge_rewrites_only_the_years_that_change(spark, table):
     assert files_of(table) == merged
 
 
+def test_a_merge_writes_only_what_changed_until_compaction_folds_it_in(spark, table):
+    table.merge(staged_facts(spark, *[fact(cik=str(n), val=n) for n in range(1000)]))
+    files, newer = files_of(table), {"filed": "2024-05-01"}
+    changes = [fact(cik="1", **newer), fact(cik="2", fp=None, form="8-K", **newer), fact(cik="new")]
+    table.merge(staged_facts(spark, *changes, fact(cik="3", val=3)))
+
+    assert files < files_of(table)
+    assert table.storage.read().count() <= 1000 + 2 * len(changes)
+    merged = rows_of(table.read())
+    assert len(merged) == 1000
+    assert values_of(table.lookup("1", REVENUES, day("2023-01-01")), "value") == [100]
+    compact(table)
+    assert rows_of(table.read()) == merged
+    assert table.storage.read().count() == 1001
+
+
+def test_the_mark_falls_back_when_the_latest_fact_is_removed(spark, table):
+    table.merge(staged_facts(spark, fact("2021-03-31"), fact()))
+    table.merge(staged_facts(spark, fact(fp=None, form="8-K", filed="2024-05-01")))
+    assert table.high_water_mark() == day("2021-03-31")
+
+
 def test_a_removed_key_returns_only_with_a_still_better_observation(spark, table):
     steps = [
         (fact(val=1, filed="2024-01-01"), [1]),

@@ -154,8 +154,8 @@ def test_the_smoke_check_reads_the_layout_from_the_files(spark, warehouse):
     stored, location = warehouse.facts.storage.read(), warehouse.facts.storage.location
     assert complaints() == ([], [])
 
-    unsorted = stored.coalesce(1).sortWithinPartitions("period_year", "quarterly", F.desc("cik"))
-    Table(spark, location, partition_by=("period_year", "quarterly")).overwrite(unsorted)
+    unsorted = stored.coalesce(1).sortWithinPartitions("period_year", "role", F.desc("cik"))
+    Table(spark, location, partition_by=("period_year", "role")).overwrite(unsorted)
     assert complaints() == ([], [f"{names.FACTS} clustered"])
 
     Table(spark, location, cluster_by=("cik",)).overwrite(stored)
