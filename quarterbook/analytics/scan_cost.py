@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 from quarterbook.models.fact_table import FactTable
 from quarterbook.models.facts import FACT_KEY
 from quarterbook.operators.execution import small_frame
+from quarterbook.session import another_session
+from quarterbook.sources.event_log import bytes_read_by_rdd, recorded_events
 
 TARGET_SAVING = 0.9
 
 _REPORT_SCHEMA = (
     "scan string, rows_returned bigint, rows_scanned bigint, files_read bigint, file_bytes bigint,"
-    " estimated_bytes bigint, saving double, meets_target boolean"
+    " bytes_read bigint, saving double, meets_target boolean"
 )
 
 
 class ScanCost(NamedTuple):
     """What Spark reports of a scan. ``file_bytes`` is the whole size of the files it opened."""
 
+    rdd: int
     rows_returned: int
     rows_scanned: int
     files_read: int
@@ -37,34 +40,37 @@ def measure(query: DataFrame) -> ScanCost:
     def counter(name: str) -> int:
         return counters.apply(name).value()
 
-    return ScanCost(rows_returned, *map(counter, ("numOutputRows", "numFiles", "filesSize")))
+    counted = map(counter, ("numOutputRows", "numFiles", "filesSize"))
+    return ScanCost(execution.toRdd().id(), rows_returned, *counted)
 
 
 def savings(table: FactTable, cik: str, concept: str, first_period: date) -> DataFrame:
     """Compare a full scan, a date filter and a company lookup that read the same columns.
 
     Partitions save whole files, which shows in ``files_read`` and ``file_bytes``. Clustering saves
-    pages within files, which shows in ``rows_scanned``. A scan does not count the bytes of those
-    pages, so ``estimated_bytes`` is the size of the opened files times the share of their rows
-    that was decoded. ``saving`` compares it with the full scan, and its target is 90%.
+    pages within files, which shows in ``rows_scanned``. ``bytes_read`` is what the tasks really
+    read, by Spark's event log. ``saving`` compares it with the full scan, and its target is 90%.
 
-    The estimate leaves out the footers, dictionaries and read-ahead of each opened file. On a
-    table of a few megabytes these outweigh the pages, and the real saving is smaller.
+    Each opened file costs its footer, its dictionaries and some read-ahead. On a table of a few
+    megabytes these outweigh the pages, and the target is missed.
     """
-    columns = (*FACT_KEY, "value")
-    full = measure(table.read().select(*columns))
-    recent = measure(table.read(first_period).select(*columns))
-    lookup = measure(table.lookup(cik, concept, first_period))
-    rows_in_recent_years = table.read(date(first_period.year, 1, 1)).count()
-
-    def compared(scan: str, cost: ScanCost, rows_in_files: int) -> tuple:
-        estimated_bytes = cost.file_bytes * cost.rows_scanned // max(rows_in_files, 1)
-        saving = 1 - estimated_bytes / full.file_bytes if full.file_bytes else 0.0
-        return scan, *cost, estimated_bytes, saving, saving >= TARGET_SAVING
-
-    report = [
-        compared("full_scan", full, full.rows_scanned),
-        compared("date_filter", recent, rows_in_recent_years),
-        compared("company_lookup", lookup, rows_in_recent_years),
-    ]
-    return small_frame(table.storage.spark, report, _REPORT_SCHEMA)
+    caller, spark = table.storage.spark, another_session(table.storage.spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    # Vectored reads run outside the task's thread, and would be missing from its count.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    table = FactTable(spark, table.storage.location)
+    with recorded_events(spark) as log:
+        costs = {
+            "full_scan": measure(table.read().select(*FACT_KEY, "value")),
+            "date_filter": measure(table.read(first_period).select(*FACT_KEY, "value")),
+            "company_lookup": measure(table.lookup(cik, concept, first_period)),
+        }
+    by_rdd = bytes_read_by_rdd(spark, log)
+    read = dict(by_rdd.where(by_rdd["rdd"].isin([cost.rdd for cost in costs.values()])).collect())
+
+    def compared(scan: str, cost: ScanCost) -> tuple:
+        own, full = read.get(cost.rdd, 0), read.get(costs["full_scan"].rdd)
+        saving = 1 - own / full if full else 0.0
+        return scan, *cost[1:], own, saving, saving >= TARGET_SAVING
+
+    return small_frame(caller, [compared(*entry) for entry in costs.items()], _REPORT_SCHEMA)

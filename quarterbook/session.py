@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -44,6 +45,10 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# For each session, how many blocks have borrowed defaults, and which settings those are.
+_LOANS: dict[SparkSession, tuple[int, list[str]]] = {}
+_LOAN_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,15 +62,29 @@ def build_session(
     return spark
 
 
+def another_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and the library's defaults, but views and settings apart."""
+    session = spark.newSession()
+    _fill_in_defaults(session)
+    return session
+
+
 @contextmanager
 def default_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the defaults to a session from elsewhere, and take them back after the block."""
-    filled = _fill_in_defaults(spark)
+    """Lend the defaults to a session from elsewhere, until the last thread leaves its block."""
+    with _LOAN_LOCK:
+        blocks, lent = _LOANS.get(spark, (0, []))
+        _LOANS[spark] = blocks + 1, lent + _fill_in_defaults(spark)
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        with _LOAN_LOCK:
+            blocks, lent = _LOANS.pop(spark)
+            if blocks > 1:
+                _LOANS[spark] = blocks - 1, lent
+            else:
+                for key in lent:
+                    spark.conf.unset(key)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup
+from quarterbook.session import scratch_folder
+from quarterbook.sources.files import Folder
 
 _EVENTS = """
     Event string,
@@ -15,12 +20,13 @@ _EVENTS = """
     time bigint,
     physicalPlanDescription string,
     Properties struct<`spark.sql.execution.root.id`: string>,
-    `Stage Info` struct<`Stage ID`: bigint>,
+    `Stage Info` struct<`Stage ID`: bigint, `RDD Info`: array<struct<`RDD ID`: bigint>>>,
     `Stage ID` bigint,
     `Task Metrics` struct<`Input Metrics`: struct<`Bytes Read`: bigint>>
 """
 _WRITING_NODES = r"\(\d+\) (?:Execute InsertInto|AppendData|Overwrite)"
 _COMMAND_NODES = r"\(\d+\) Execute "
+_MILLISECONDS_FOR_LAST_EVENTS = 60_000
 
 
 def read_query_log(spark: SparkSession, location: str) -> DataFrame:
@@ -73,3 +79,37 @@ def read_query_log(spark: SparkSession, location: str) -> DataFrame:
         "statement_type",
         F.coalesce("bytes", F.lit(0)).alias("total_bytes_processed"),
     )
+
+
+@contextmanager
+def recorded_events(spark: SparkSession) -> Iterator[str]:
+    """Have Spark write an event log of the block, and name the new folder in which it will lie."""
+    folder = Folder(spark, scratch_folder(spark, "events"))
+    folder.create_text("_STARTED", "")
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "recording",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.qualified_uri("")),
+        context.getConf().set("spark.eventLog.compress", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield folder.location
+        context.listenerBus().waitUntilEmpty(_MILLISECONDS_FOR_LAST_EVENTS)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+
+def bytes_read_by_rdd(spark: SparkSession, location: str) -> DataFrame:
+    """The ``bytes`` that tasks read in the stages that computed each ``rdd`` of one event log."""
+    events = spark.read.json(location, _EVENTS, recursiveFileLookup=True)
+    stages = events.select("Stage Info.Stage ID", F.inline("Stage Info.RDD Info").alias("rdd"))
+    return (
+        events.join(stages.distinct(), "Stage ID")
+        .groupBy("rdd")
+        .agg(F.sum("Task Metrics.Input Metrics.Bytes Read").alias("bytes"))
+    )

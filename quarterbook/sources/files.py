@@ -1,4 +1,9 @@
-"""Folder operations on any file system that Spark can reach (local, HDFS, object stores)."""
+"""Folder operations on the file systems that Spark can reach.
+
+Publishing relies on a rename that happens in one step, as on HDFS, POSIX file systems and object
+stores with real folders. Where a rename is a copy, a small file still appears whole, but a folder
+does not, and nothing keeps out a second writer.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +26,10 @@ class Folder:
         """The full name of a path, for Spark's readers and writers."""
         return f"{self.location}/{relative}"
 
+    def absolute(self) -> str:
+        """The location with its scheme and from the root, so that it means the same anywhere."""
+        return self._fs.makeQualified(self._new_path(self.location)).toString()
+
     def qualified_uri(self, relative: str) -> str:
         """The name of a path as an absolute URI with its scheme, for readers other than Spark."""
         return self._fs.makeQualified(self._path(relative)).toUri().toASCIIString()

@@ -14,6 +14,7 @@ from pyspark.sql import Row
 
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.sources.documents import Documents
+from quarterbook.sources.event_log import recorded_events
 from quarterbook.sources.files import Folder
 from quarterbook.sources.inputs import FACT_DOCUMENTS, RAW_FACTS, RAW_SUBMISSIONS, TICKER_DIRECTORY
 from quarterbook.sql_statements import statement
@@ -165,6 +166,21 @@ def stopped_before_publishing(table_name):
         yield
 
 
+def events_of(spark, work):
+    """Spark's events while ``work`` runs."""
+    with recorded_events(spark) as log:
+        work()
+    lines = spark.read.text(log, recursiveFileLookup=True)
+    return [json.loads(line) for (line,) in lines.collect()]
+
+
+def rows_moved(spark, work):
+    """How many rows ``work`` writes, to files or to shuffles."""
+    tasks = [event["Task Metrics"] for event in events_of(spark, work) if "Task Metrics" in event]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return shuffled + sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame as tuples, in a fixed order with nulls first."""
     return _in_order(tuple(row) for row in result.select(*columns or "*").collect())

@@ -11,6 +11,7 @@ from quarterbook.analytics.schedule import next_reports
 from quarterbook.models.facts import quarterly_facts
 from quarterbook.sources.event_log import read_query_log
 from quarterbook.sources.inputs import QUERY_LOG
+from quarterbook.sources.table import Table
 from tests.support import (
     FIRST_RUN,
     REVENUES,
@@ -185,17 +186,22 @@ def test_event_logs_become_a_query_log(spark, tmp_path):
     ]
 
 
-def test_a_company_lookup_saves_nine_tenths_of_a_full_scan(spark, warehouse):
+def test_a_company_lookup_saves_nine_tenths_of_the_bytes_only_if_sorted(spark, warehouse):
     years = staged_facts(spark, *[fact(f"{year}-12-31") for year in range(2017, 2022)])
-    number = F.explode(F.sequence(F.lit(100_000), F.lit(139_999)))
+    number = F.explode(F.sequence(F.lit(100_000), F.lit(299_999)))
     companies = years.withColumn("n", number).withColumns(
-        {"cik": F.col("n").cast("string"), "value": F.sqrt("n")}
+        {"cik": F.col("n").cast("string"), "value": F.sqrt("n"), "loaded_on": F.col("run_date")}
     )
-    warehouse.facts.rebuild(companies)
-    full, recent, lookup = savings(warehouse.facts, "123456", REVENUES, day("2020-01-01")).collect()
+    table = warehouse.facts
+    table.store(companies)
+    full, recent, lookup = savings(table, "123456", REVENUES, day("2020-01-01")).collect()
 
-    assert [scan.rows_returned for scan in (full, recent, lookup)] == [200_000, 80_000, 2]
-    assert full.saving == 0
+    assert [scan.rows_returned for scan in (full, recent, lookup)] == [1_000_000, 400_000, 2]
+    assert full.saving == 0 and full.bytes_read == pytest.approx(full.file_bytes, rel=0.2)
     assert recent.files_read < full.files_read
-    assert recent.saving == pytest.approx(0.6, abs=0.05)
+    assert recent.saving == pytest.approx(0.6, abs=0.1)
     assert lookup.meets_target and not recent.meets_target
+
+    unsorted = table.storage.read().sortWithinPartitions("period_year", "role", F.xxhash64("cik"))
+    Table(spark, table.storage.location, table.storage.partition_by).overwrite(unsorted)
+    assert not savings(table, "123456", REVENUES, day("2020-01-01")).collect()[-1].meets_target

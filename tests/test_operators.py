@@ -79,12 +79,14 @@ def test_the_median_is_exact_however_far_groups_are_narrowed(spark, max_sorted):
     }
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 50, 1000])
+def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
     chain = random.Random(2).sample(range(300), 300)
     hub = [(1000, spoke) for spoke in range(1001, 1200)]
     links = [*zip(chain, chain[1:]), *hub, (2000, 2001), (2001, 2000), (3000, 3000)]
     members = {}
-    for node, component in connected_components(frame(spark, links, "a int, b int")).collect():
+    labels = connected_components(frame(spark, links, "a int, b int"), edges_per_task)
+    for node, component in labels.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [
         list(range(300)),

@@ -32,3 +32,13 @@ def test_defaults_yield_to_the_caller_and_are_taken_back(spark):
         assert other.conf.get(left_open, None) is not None
     assert other.conf.get(chosen) == "1g"
     assert other.conf.get(left_open, None) is None
+
+
+def test_defaults_stay_until_the_last_block_has_ended(spark):
+    session, key = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    first, second = default_settings(session), default_settings(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(key) == "true"
+    assert session.conf.get(key) == "false"
