@@ -14,6 +14,7 @@ from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.session import scratch_folder
 from quarterbook.sources.files import Folder
 from quarterbook.sources.inputs import RAW_FACTS, RAW_SUBMISSIONS
+from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.landing import FACTS, SUBMISSIONS
 from quarterbook.sources.table import Table
 
@@ -21,6 +22,9 @@ RAW_TABLES = {FACTS: RAW_FACTS, SUBMISSIONS: RAW_SUBMISSIONS}
 REJECTED_LINES = "rejected_lines"
 LOAD_LOG = "load_log"
 USAGE_WINDOWS = "usage_windows"
+COMPANY_PROFILES = "company_profiles"
+TRAILING_REVENUE = "trailing_revenue"
+BY_DAY_AND_YEAR = ("run_day", "partition_year")
 
 # What came from a landed file is partitioned by its path, so that it can be loaded anew.
 _PARTITIONS = {
@@ -37,14 +41,19 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
+        self.location = Folder(spark, location).absolute()
         self._folder = Folder(spark, location)
         self.facts = FactTable(spark, self._folder.uri(names.FACTS))
         self.companies = CompanyTable(spark, self._folder.uri(names.COMPANIES))
         self.snapshot = CompanySnapshot(spark, self._folder.uri(names.SNAPSHOT))
+        self.profiles = KeyedTable(spark, self._folder.uri(COMPANY_PROFILES), ["cik"])
+        self.trailing_revenue = KeyedTable(spark, self._folder.uri(TRAILING_REVENUE), ["cik"])
         self._managed = {
             names.FACTS: self.facts,
             names.COMPANIES: self.companies,
             names.SNAPSHOT: self.snapshot,
+            COMPANY_PROFILES: self.profiles,
+            TRAILING_REVENUE: self.trailing_revenue,
         }
 
     @classmethod
@@ -56,12 +65,19 @@ class Warehouse:
         """The table of that name, whether or not it has been written yet."""
         if name in self._managed:
             return self._managed[name].storage
-        return Table(self.spark, self._folder.uri(name), _PARTITIONS.get(name, ()))
+        is_by_field = name.startswith(tuple(f"{raw.name}_by_" for raw in RAW_TABLES.values()))
+        partitions = BY_DAY_AND_YEAR if is_by_field else _PARTITIONS.get(name, ())
+        return Table(self.spark, self._folder.uri(name), partitions)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a stored table, as its readers are meant to see them."""
         return (self._managed.get(name) or self.table(name)).read()
 
+    def consolidate(self, name: str) -> None:
+        """Write a table anew in files of a good size."""
+        managed = self._managed.get(name)
+        (managed if isinstance(managed, KeyedTable) else self.table(name)).consolidate()
+
     def table_names(self) -> list[str]:
         """The tables that have been written."""
         found = (path.partition("/")[0] for path in self._folder.find("*/versions"))

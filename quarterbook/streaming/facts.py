@@ -12,12 +12,10 @@ from quarterbook.analytics.revenue import is_revenue, latest_trailing_sum
 from quarterbook.models import names
 from quarterbook.models.fact_table import FactTable
 from quarterbook.models.staging import stage_facts
-from quarterbook.operators.joins import with_keys, without_keys
-from quarterbook.plans.warehouse import Warehouse
+from quarterbook.operators.execution import cached
+from quarterbook.plans.warehouse import TRAILING_REVENUE, Warehouse
 from quarterbook.streaming.runner import Batch, run_stream
 
-TRAILING_REVENUE = "trailing_revenue"
-
 
 def merge_facts(raw_facts: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep the warehouse's fact table equal to a rebuild from all facts that have arrived."""
@@ -38,13 +36,11 @@ def track_trailing_revenue(
     """
     state = warehouse.checkpoint(TRAILING_REVENUE)
     revenue = FactTable(warehouse.spark, f"{state}/facts")
-    figures = warehouse.table(TRAILING_REVENUE)
 
     def store(batch: Batch) -> None:
         revenue.merge(batch.rows)
-        affected = batch.rows.select("cik").distinct()
-        fresh = latest_trailing_sum(with_keys(revenue.read(), affected, ["cik"]))
-        unaffected = without_keys(figures.read_or_empty(fresh.schema), affected, ["cik"])
-        figures.overwrite(unaffected.unionByName(fresh))
+        with cached(batch.rows.select("cik").distinct()) as affected:
+            fresh = latest_trailing_sum(revenue.of_companies(affected))
+            warehouse.trailing_revenue.upsert(fresh, in_place_of=affected)
 
     run_stream(stage_facts(raw_facts).where(is_revenue()), f"{state}/stream", store, every=every)

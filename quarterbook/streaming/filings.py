@@ -13,12 +13,11 @@ from quarterbook.models.staging import stage_submissions
 from quarterbook.operators.best_row import best_row
 from quarterbook.operators.copies import without_nearby_copies
 from quarterbook.operators.execution import cached
-from quarterbook.operators.joins import without_keys
-from quarterbook.plans.warehouse import Warehouse
+from quarterbook.operators.joins import prefiltered
+from quarterbook.plans.warehouse import COMPANY_PROFILES, Warehouse
 from quarterbook.sources.table import Table
 from quarterbook.streaming.runner import Batch, run_stream
 
-COMPANY_PROFILES = "company_profiles"
 NEW_FILINGS = "new_filings"
 COMPLETE_FILINGS = "complete_filings"
 
@@ -51,11 +50,9 @@ def profile_companies(
             F.max(F.when(F.col("form") == ANNUAL_FORM, F.col("filed"))).alias("last_annual_filed"),
         )
     )
-    table = warehouse.table(COMPANY_PROFILES)
 
     def store(batch: Batch) -> None:
-        unchanged = without_keys(table.read_or_empty(batch.rows.schema), batch.rows, ["cik"])
-        table.overwrite(batch.rows.unionByName(unchanged))
+        warehouse.profiles.upsert(batch.rows)
 
     checkpoint = warehouse.checkpoint(COMPANY_PROFILES)
     run_stream(profiles, checkpoint, store, every=every, state_output="update")
@@ -73,7 +70,8 @@ def announce_filings(
 
     def store(batch: Batch) -> None:
         rank = ranking(smallest("first_seen"), smallest("form"), latest("filed"))
-        announced.append(_not_yet_in(announced, best_row(batch.rows, FILING_KEY, rank)))
+        with cached(best_row(batch.rows, FILING_KEY, rank)) as listed:
+            announced.append(_not_yet_in(announced, listed))
 
     listings = (
         stage_submissions(raw_submissions)
@@ -99,8 +97,10 @@ def match_filings(
     waiting = Table(warehouse.spark, f"{state}/waiting")
 
     def store(batch: Batch) -> None:
-        seen = batch.rows.union(waiting.read_or_empty(batch.rows.schema)).distinct()
-        with cached(_with_first_match(_not_yet_in(complete, seen))) as sightings:
+        with (
+            cached(batch.rows.union(waiting.read_or_empty(batch.rows.schema)).distinct()) as seen,
+            cached(_with_first_match(_not_yet_in(complete, seen))) as sightings,
+        ):
             matched = sightings.where(F.isnotnull("matched_on"))
             complete.append(matched.select(*FILING_KEY, "matched_on").distinct())
             still_open = sightings.where(F.isnull("matched_on") & _within_reach(batch.rows))
@@ -133,4 +133,8 @@ def _within_reach(arrived: DataFrame) -> Column:
 
 
 def _not_yet_in(table: Table, filings: DataFrame) -> DataFrame:
-    return filings.join(table.read_or_empty(filings.schema), list(FILING_KEY), "left_anti")
+    """Unless the cached ``filings`` are very many, the table is only scanned, not shuffled."""
+    if not table.exists():
+        return filings
+    known = prefiltered(table.read(), filings.select(*FILING_KEY))
+    return filings.join(known, list(FILING_KEY), "left_anti")

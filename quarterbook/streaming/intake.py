@@ -28,12 +28,26 @@ STREAM_QUARANTINE = "quarantine_streamed_facts"
 def load_lines(
     lines: DataFrame, dataset: str, warehouse: Warehouse, every: str | None = None
 ) -> None:
-    """Append landed lines to their raw table as they arrive, and set the broken ones aside."""
+    """Append landed lines to their raw table as they arrive, and set the broken ones aside.
+
+    The tables note which landing of a file they hold. The first lines of another one take the
+    place of its rows, and any further batches of that landing add to them.
+    """
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as parsed:
-            batch.append_once(warehouse.raw(dataset), loaded_rows(parsed, dataset))
-            batch.append_once(warehouse.table(REJECTED_LINES), rejected_lines(parsed))
+        with cached(batch.rows) as arrived:
+            # One entry per run day.
+            landings = dict(arrived.groupBy("path").agg(F.max("landing")["id"]).collect())
+            latest = [path + landing for path, landing in landings.items()]
+            parsed = arrived.where(F.concat("path", "landing.id").isin(latest))
+            for table, rows in (
+                (warehouse.raw(dataset), loaded_rows(parsed, dataset)),
+                (warehouse.table(REJECTED_LINES), rejected_lines(parsed)),
+            ):
+                if batch.is_new_to(table):
+                    held = table.progress()
+                    anew = [path for path, own in landings.items() if held.get(path) != own]
+                    table.replace(rows, anew, {**batch.progress, **landings})
 
     checkpoint = warehouse.checkpoint(f"load_{dataset}")
     run_stream(parse_lines(lines, dataset), checkpoint, store, every=every)

@@ -9,7 +9,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from quarterbook.models import names
-from quarterbook.plans.warehouse import REJECTED_LINES, USAGE_WINDOWS
+from quarterbook.plans.warehouse import REJECTED_LINES, USAGE_WINDOWS, Warehouse
+from quarterbook.session import CLUSTER_SETTINGS
 from quarterbook.sources.inputs import FACT_DOCUMENTS, QUERY_LOG, RAW_FACTS, RAW_SUBMISSIONS
 from quarterbook.sources.landing import FACTS
 from quarterbook.streaming import facts, filings, intake
@@ -198,3 +199,32 @@ def test_usage_counts_late_jobs_and_a_repeated_batch_once(warehouse, deliver, ru
     windows = rows_of(warehouse.read(USAGE_WINDOWS), "window_start", "bytes_scanned")
     assert windows[0][0] == day("2025-02-23")
     assert [scanned for _, scanned in windows] == [10] * 6 + [20] + [10] * 6
+
+
+@pytest.mark.parametrize(
+    "job", ["facts", "trailing-revenue", "company-profiles", "new-filings", "complete-filings"]
+)
+def test_a_small_batch_neither_rewrites_nor_shuffles_the_history(spark, deliver, run, job):
+    def deliver_companies(ciks, **changes):
+        deliver(RAW_FACTS, *[fact(cik=cik, **changes) for cik in ciks])
+        deliver(RAW_SUBMISSIONS, *[submission(cik=cik, **changes) for cik in ciks])
+
+    deliver_companies(list(map(str, range(2000))))
+    run(job)
+    deliver_companies(["7", "new"], filed="2024-05-01", run_date=SECOND_RUN)
+    assert 0 < rows_moved(spark, lambda: run(job)) < 200
+
+
+def test_state_survives_a_restart_with_the_cluster_settings(spark, deliver, landing, tmp_path):
+    session = spark.newSession()
+    for key, value in (CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": "2"}).items():
+        session.conf.set(key, value)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    for numbers in (["a-1"], ["a-1", "a-2"]):
+        deliver(RAW_SUBMISSIONS, *map(submission, numbers))
+        body = facts_body(*[observation(accn=number) for number in numbers])
+        deliver(FACT_DOCUMENTS, (1, "1", FIRST_RUN, body))
+        for job in ("company-profiles", "observations"):
+            STREAM_JOBS[job](warehouse, landing, None)
+    assert values_of(warehouse.read(filings.COMPANY_PROFILES), "n_filings") == [2]
+    assert values_of(warehouse.read(intake.OBSERVATIONS), "accn") == ["a-1", "a-2"]
