@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import strict_date
 from quarterbook.operators.execution import cached, concurrently
-from quarterbook.plans.warehouse import LOAD_LOG, RAW_TABLES, REJECTED_LINES, Warehouse
+from quarterbook.plans.warehouse import (
+    BY_DAY_AND_YEAR,
+    LOAD_LOG,
+    RAW_TABLES,
+    REJECTED_LINES,
+    Warehouse,
+)
 from quarterbook.sources.landing import (
     BLANK,
     DATASET_FIELDS,
@@ -74,9 +80,9 @@ def load_partitioned(
     """Append the new run days of a dataset to a table split by the year of one of its date fields.
 
     That field is stored as a date. Rows in which it is missing or malformed are loaded too, into
-    a partition of their own. A day is appended once, even if it lands anew. Returns the table.
+    a partition of their own. A day that has landed anew replaces its rows. Returns the table.
     """
-    table = Table(spark, location, partition_by=("partition_year",))
+    table = Table(spark, location, partition_by=BY_DAY_AND_YEAR)
 
     def rows_of(*files: LandedFile) -> DataFrame:
         rows = loaded_rows(parse_lines(read_lines(spark, landing, files), dataset), dataset)
@@ -89,8 +95,8 @@ def load_partitioned(
 
     loaded = table.progress()
     for file in landed_files(spark, landing, [dataset]):
-        if file.path not in loaded:
-            table.append(rows_of(file), {file.path: file.stamp})
+        if not file.is_recorded_in(loaded):
+            table.replace(rows_of(file), [file.run_day], file.progress)
     return (table.read() if table.exists() else rows_of()).drop("partition_year")
 
 

@@ -2,7 +2,7 @@
 
 Each landed file goes through two stages, load and merge. A stage records the file in the same
 step in which it publishes its last table, so after a stop the stored tables themselves say where
-to go on. No stage reads the raw rows of another file.
+to go on. Only a file that has landed anew makes a stage read the raw rows of other files.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from quarterbook.plans.load import load_files
 from quarterbook.plans.warehouse import LOAD_LOG, Warehouse
 from quarterbook.quality.quarantine import failing_rows, passing_rows
 from quarterbook.sources.landing import FACTS, SUBMISSIONS, LandedFile, landed_files
-from quarterbook.sources.table import Progress
+from quarterbook.sources.table import ALL_PARTITIONS, Table
 
 LOAD = "load"
 MERGE = "merge"
@@ -36,8 +36,7 @@ def refresh(warehouse: Warehouse, landing: str, screen: bool = False) -> list[St
     """Load and merge whatever has landed and is not in yet. Returns the steps that were run.
 
     With ``screen``, rows that would fail a staging test are quarantined, as in a screened build.
-    A file that has landed anew is taken in again. Merging never withdraws a figure, though, so one
-    that only the earlier file had stays until the next build.
+    A file that has landed anew replaces what it had brought, so withdrawn figures go.
     """
     steps = pending_steps(warehouse, landing)
     for step in steps:
@@ -66,28 +65,46 @@ def run_step(warehouse: Warehouse, landing: str, step: Step, screen: bool = Fals
     if step.stage == LOAD:
         load_files(warehouse, landing, [file])
         return
-    raw = warehouse.raw_rows(file.dataset).where(F.col("path") == file.path)
-    progress = {file.path: file.stamp}
-
-    def screened(model: str, staged: DataFrame) -> DataFrame:
-        if not screen:
-            return staged
+    model, stage, merge = {
+        FACTS: (names.STAGED_FACTS, stage_facts, _merge_facts),
+        SUBMISSIONS: (names.STAGED_SUBMISSIONS, stage_submissions, _merge_submissions),
+    }[file.dataset]
+    raw = warehouse.raw_rows(file.dataset)
+    new, everything = stage(raw.where(F.col("path") == file.path)), stage(raw)
+    if screen:
         quarantine = warehouse.quarantine(model)
-        if not file.is_recorded_in(quarantine.progress()):
-            quarantine.append(failing_rows(staged, model), progress)
-        return passing_rows(staged, model)
-
-    if file.dataset == FACTS:
-        _merge_facts(warehouse, screened(names.STAGED_FACTS, stage_facts(raw)), progress)
+        if file.path in quarantine.progress():
+            quarantine.replace(failing_rows(everything, model), ALL_PARTITIONS, file.progress)
+        else:
+            quarantine.append(failing_rows(new, model), file.progress)
+        new, everything = passing_rows(new, model), passing_rows(everything, model)
+    merge(warehouse, file, new, everything)
+
+
+def _merge_facts(
+    warehouse: Warehouse, file: LandedFile, new: DataFrame, everything: DataFrame
+) -> None:
+    facts, concepts = warehouse.facts, warehouse.table(names.CONCEPTS)
+    if concepts.exists():
+        seen = concepts.read().select("concept").union(new.select("concept"))
+        seen = everything if _has_met(file, facts.storage, concepts) else seen
+        concepts.replace(concept_dimension(seen), ALL_PARTITIONS, file.progress)
+    if facts.storage.exists():
+        facts.recompute_run(file.run_date, everything)
+    facts.merge(new, file.progress)
+
+
+def _merge_submissions(
+    warehouse: Warehouse, file: LandedFile, new: DataFrame, everything: DataFrame
+) -> None:
+    if _has_met(file, warehouse.companies.storage, warehouse.snapshot.storage):
+        warehouse.companies.rebuild(everything, file.progress)
+        warehouse.snapshot.rebuild(everything, file.progress)
     else:
-        submissions = screened(names.STAGED_SUBMISSIONS, stage_submissions(raw))
-        warehouse.companies.merge(submissions)
-        warehouse.snapshot.take(submissions, progress)
+        warehouse.companies.merge(new, file.progress)
+        warehouse.snapshot.take(new, file.progress)
 
 
-def _merge_facts(warehouse: Warehouse, staged: DataFrame, progress: Progress) -> None:
-    concepts = warehouse.table(names.CONCEPTS)
-    if concepts.exists():
-        seen = concepts.read().select("concept").union(staged.select("concept"))
-        concepts.overwrite(concept_dimension(seen))
-    warehouse.facts.merge(staged, progress)
+def _has_met(file: LandedFile, *tables: Table) -> bool:
+    """Whether one of the tables has taken in this or an earlier landing of the file."""
+    return any(file.path in table.progress() for table in tables)
