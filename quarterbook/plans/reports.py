@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from quarterbook.analytics import market, revenue, statements
 from quarterbook.learning.peers import peer_groups
+from quarterbook.plans.publication import point_view
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.quality import plausibility
 
@@ -53,4 +54,4 @@ def publish(warehouse: Warehouse, view: str) -> None:
     table = warehouse.table(STAR_REPORT)
     table.overwrite(statements.star_report(warehouse.facts.read(), warehouse.companies.read()))
     (folder,) = table.folders()
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+    point_view(warehouse.spark, view, f"TABLE parquet.`{folder}`")
