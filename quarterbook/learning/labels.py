@@ -4,6 +4,9 @@ Two kinds of evidence are combined. The figures: series under the standard conce
 label looks like (per share or not, ever negative or not, how large beside the company's largest
 figure), and a new series gets the labels of those that look like it. And the name: a word such as
 "turnover" multiplies the odds of its label.
+
+Most concepts deserve none of the standard labels. So there is no suggestion if the name speaks of
+something else, if the figures are not money, or if neither kind of evidence says anything.
 """
 
 from __future__ import annotations
@@ -20,32 +23,42 @@ from quarterbook.operators.joins import lookup, prefiltered, without_keys
 
 LABELS = tuple(dict.fromkeys(CONCEPT_LABELS.values()))
 
-# Words in a lower-cased concept name that speak for a label. The first three are qualifiers and
-# overrule the last two: a cost of revenue is no revenue.
+# Words of a concept's name that speak for a label. The first three are qualifiers and overrule the
+# last two: a cost of revenue is no revenue.
 QUALIFIER_WORDS = {
-    "EPS (Diluted)": "per(diluted)?share",
-    "Cost of Revenue": "cost",
-    "Gross Profit": "gross(profit|margin)",
+    "EPS (Diluted)": "per (diluted )?share|eps",
+    "Cost of Revenue": "costs?",
+    "Gross Profit": "gross (profit|margin)",
 }
 GENERAL_WORDS = {
-    "Revenue": "revenue|sales|turnover",
+    "Revenue": "revenues?|sales|turnover",
     "Net Income": "income|earnings|profit|surplus|loss",
 }
+# Words that mark an item of the balance sheet or of the cash flow statement.
+OTHER_STATEMENT_WORDS = (
+    "accrued|accumulated|allowance|assets?|cash|debt|deferred|equity|goodwill|inventor(y|ies)"
+    "|liabilit(y|ies)|outstanding|payables?|proceeds|receivables?|retained|securities|unearned"
+)
 NAME_ODDS = 20.0
 
 BOTH = "name and figures"
 
+_CURRENCY_UNIT = r"\A([A-Z]{3}|usd)(/|\s*\z)"
+
 
 def suggest_labels(normalized: DataFrame) -> DataFrame:
     """The likeliest standard label of every other concept in the normalized facts.
 
     ``confidence`` is that label's share of the odds among the standard labels. ``evidence`` says
     what supports it: 'name and figures', 'name' or 'figures'. The last calls for a human look,
-    since a balance-sheet total can look much like a revenue.
+    since a balance-sheet total can look much like a revenue. All three are null if no label fits.
     """
     series = materialized(_series_shapes(normalized), "series-shapes")
     is_standard = F.col("concept").isin(*TARGET_CONCEPTS)
-    others = lookup(series.where(~is_standard), _label_shares(series.where(is_standard)), ["shape"])
+    # A series that stands alone is its company's largest whatever it is, so its size says nothing.
+    is_telling = F.col("shape.per_share") | F.isnotnull("shape.tenths_of_largest")
+    shares = _label_shares(series.where(is_standard & is_telling))
+    others = lookup(series.where(~is_standard), shares, ["shape"])
 
     def option(place: int, label: str) -> Column:
         by_figures = F.avg(F.coalesce(F.col("shares")[place], F.lit(1 / len(LABELS))))
@@ -62,19 +75,22 @@ def suggest_labels(normalized: DataFrame) -> DataFrame:
         F.col("best.by_figures") > F.array_min("options.by_figures")
     )
     evidence = F.when(~F.col("best.named"), "figures").when(figures_agree, BOTH).otherwise("name")
+    has_evidence = F.col("best.named") | figures_agree
+    fits = has_evidence & F.col("is_money") & ~_name_has(OTHER_STATEMENT_WORDS)
     return (
         others.groupBy("concept")
         .agg(
             F.array(*[option(*entry) for entry in enumerate(LABELS)]).alias("options"),
+            (F.avg("share_in_money") > 0.5).alias("is_money"),
             F.count("*").alias("n_companies"),
             F.sum("n_facts").alias("n_facts"),
         )
         .withColumn("best", F.array_max("options"))
         .select(
             "concept",
-            F.col("best.label").alias("suggested_label"),
-            (F.col("best.odds") / all_odds).alias("confidence"),
-            evidence.alias("evidence"),
+            F.when(fits, F.col("best.label")).alias("suggested_label"),
+            F.when(fits, F.col("best.odds") / all_odds).alias("confidence"),
+            F.when(fits, evidence).alias("evidence"),
             "n_companies",
             "n_facts",
         )
@@ -106,7 +122,10 @@ def _series_shapes(normalized: DataFrame) -> DataFrame:
     """Per company and concept, a coarse ``shape`` that does not depend on the company's size."""
     statement = ["cik", "period_end_date", "unit"]
     figures = normalized.where(F.isnotnull("concept")).select(*statement, "concept", "value")
-    largest = figures.groupBy(*statement).agg(F.max(F.abs("value")).alias("largest"))
+    largest = figures.groupBy(*statement).agg(
+        F.when(F.count("*") > 1, F.max(F.abs("value"))).alias("largest")
+    )
+    in_money = F.avg(F.col("unit").rlike(_CURRENCY_UNIT).cast("int"))
     shape = F.struct(
         (F.avg(F.col("unit").contains("/").cast("int")) > 0.5).alias("per_share"),
         (F.avg((F.col("value") < 0).cast("int")) > 0.1).alias("has_losses"),
@@ -115,7 +134,7 @@ def _series_shapes(normalized: DataFrame) -> DataFrame:
     return (
         lookup(figures, largest, statement)
         .groupBy("cik", "concept")
-        .agg(shape.alias("shape"), F.count("*").alias("n_facts"))
+        .agg(shape.alias("shape"), in_money.alias("share_in_money"), F.count("*").alias("n_facts"))
     )
 
 
@@ -128,7 +147,12 @@ def _label_shares(standard: DataFrame) -> DataFrame:
 
 
 def _name_speaks_for(label: str) -> Column:
-    name = F.lower(F.substring_index("concept", ":", -1))
     if label in QUALIFIER_WORDS:
-        return name.rlike(QUALIFIER_WORDS[label])
-    return name.rlike(GENERAL_WORDS[label]) & ~name.rlike("|".join(QUALIFIER_WORDS.values()))
+        return _name_has(QUALIFIER_WORDS[label])
+    return _name_has(GENERAL_WORDS[label]) & ~_name_has("|".join(QUALIFIER_WORDS.values()))
+
+
+def _name_has(words: str) -> Column:
+    word_break = "[^A-Za-z]+|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
+    spaced = F.regexp_replace(F.substring_index("concept", ":", -1), word_break, " ")
+    return spaced.rlike(rf"(?i)\b({words})\b")

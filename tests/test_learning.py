@@ -115,3 +115,23 @@ def test_a_suggested_revenue_brings_its_company_into_the_reports(spark):
     ]
     revenue = revenue_under_other_names(staged, suggestions)
     assert rows_of(revenue, "cik", "revenue", "concept") == [("2", 70, "own:Turnover")]
+
+
+def test_concepts_that_are_no_revenue_get_no_label(spark, generated_tables):
+    alone = {
+        "us-gaap:Assets": "USD",
+        "dei:EntityCommonStockSharesOutstanding": "shares",
+        "us-gaap:DeferredRevenue": "USD",
+        "us-gaap:AvailableForSaleSecurities": "USD",
+        "own:UnitSales": "units",
+        "own:Something": "USD",
+    }
+    rows = [fact(cik=concept, concept=concept, unit=unit) for concept, unit in alone.items()]
+    rows += [fact(cik="pair", concept="us-gaap:DeferredRevenue"), fact(cik="pair", concept="x")]
+    staged = staged_facts(spark, *rows)
+    facts = facts_normalized(spark, generated_tables).unionByName(staged.drop("run_date"))
+
+    suggestions = suggest_labels(facts)
+    labels = dict(rows_of(suggestions, "concept", "suggested_label"))
+    assert [labels[concept] for concept in alone] == [None] * len(alone)
+    assert revenue_under_other_names(staged, suggestions).count() == 0
