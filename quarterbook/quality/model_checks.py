@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.models import names
+from quarterbook.models.dimensions import company_dimension
+from quarterbook.models.facts import FACT_KEY, is_quarterly, preference
+from quarterbook.operators.best_row import best_row
+from quarterbook.operators.execution import concurrently, materialized
 from quarterbook.operators.joins import lookup
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
 
+# A model that has this column is given in short: each row stands for that many.
+COPIES = "copies"
+
 
 @dataclass(frozen=True)
 class ModelCheck:
@@ -55,14 +62,39 @@ def run_checks(
     for name, rows in models.items():
         own = [check for check in checks if check.model == name and check.test == NOT_NULL]
         if own:
-            nulls = {check: F.count_if(F.isnull(check.column)) for check in own}
-            results.append(_results(rows, F.count("*"), nulls))
+            nulls = {check: _total(F.when(F.isnull(check.column), _copies(rows))) for check in own}
+            results.append(_results(rows, _total(_copies(rows)), nulls))
     return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
 
 
+def check_all(staged_facts: DataFrame, staged_submissions: DataFrame) -> DataFrame:
+    """:func:`run_checks` on all models, with a single scan of either input."""
+    copies = F.count("*").alias(COPIES)
+    by_key = best_row(staged_facts, FACT_KEY, preference(), copies)
+    by_name = staged_submissions.groupBy(
+        "cik", "company_name", "ticker", "run_date", F.isnull("accession_no").alias("is_unnumbered")
+    ).agg(F.max("filed").alias("filed"), copies)
+    keys, listings = concurrently(
+        staged_facts.sparkSession,
+        lambda: materialized(by_key.select(*FACT_KEY, "fp", "form", COPIES), "fact-keys"),
+        lambda: materialized(by_name, "listings"),
+    )
+    some_number = F.when(~F.col("is_unnumbered"), "")
+    return run_checks(
+        {
+            names.STAGED_FACTS: keys,
+            names.STAGED_SUBMISSIONS: listings.withColumn("accession_no", some_number),
+            names.NORMALIZED_FACTS: keys.drop(COPIES),
+            names.COMPANIES: company_dimension(listings),
+            names.FACTS: keys.drop(COPIES).where(is_quarterly()),
+        }
+    )
+
+
 def _key_check(models: Mapping[str, DataFrame], check: ModelCheck) -> DataFrame:
     """Judge each distinct value once, so that a value with very many rows costs no more."""
-    values = models[check.model].groupBy(check.column).count()
+    rows = models[check.model]
+    values = rows.groupBy(check.column).agg(F.sum(_copies(rows)).alias("count"))
     if check.test == UNIQUE:
         failures = F.when(F.col("count") > 1, 1)
     elif check.test == RELATIONSHIPS:
@@ -91,5 +123,9 @@ def _results(
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def _copies(rows: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def _total(count: Column) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.queries import income_statement_wide
-from quarterbook.models import names, replay
+from quarterbook.models import replay
 from quarterbook.models import queries as models
 from quarterbook.models.staging import FACT_CASTS, SUBMISSION_CASTS
 from quarterbook.quality import audits, plausibility, profiles
-from quarterbook.quality.model_checks import run_checks
+from quarterbook.quality.model_checks import check_all
 from quarterbook.quality.quarantine import malformed_rows, malformed_values
 from quarterbook.quality.validation import quick_sample, validate
 from quarterbook.session import scratch_folder
@@ -22,14 +22,8 @@ from quarterbook.sources.table import Table
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model tests over the unscreened models, with no failure stopping another test."""
-    built = {
-        names.STAGED_FACTS: models.stg_companyfacts(spark, data_dir),
-        names.STAGED_SUBMISSIONS: models.stg_submissions(spark, data_dir),
-        names.NORMALIZED_FACTS: models.facts_normalized(spark, data_dir),
-        names.COMPANIES: models.dim_company(spark, data_dir),
-        names.FACTS: models.fact_rows(spark, data_dir),
-    }
-    return run_checks(built).drop("model_rows")
+    staged = models.stg_companyfacts(spark, data_dir), models.stg_submissions(spark, data_dir)
+    return check_all(*staged).drop("model_rows")
 
 
 def fact_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.catalog import named_queries
 from quarterbook.operators.joins import lookup
+from quarterbook.plans.smoke import layout
 from quarterbook.session import default_settings
+from tests.support import events_of, rows_moved
 
 
 @pytest.fixture
@@ -83,3 +85,17 @@ def test_a_lookup_in_a_large_dimension_splits_a_hot_key(spark, capsys):
         assert len(joined.collect()) == 90_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_layout_check_shuffles_no_facts(spark, warehouse, generated_tables):
+    warehouse.facts.rebuild(named_queries()["stg_companyfacts"](spark, generated_tables))
+    shuffled = rows_moved(spark, layout(warehouse).collect)
+    assert 0 < shuffled < warehouse.facts.read().count() / 50
+
+
+def test_the_model_tests_scan_each_raw_table_once(spark, generated_tables):
+    query = named_queries()["model_tests"]
+    events = events_of(spark, lambda: query(spark, generated_tables).collect())
+    plans = [e["physicalPlanDescription"] for e in events if e["Event"].endswith("ExecutionStart")]
+    scanned = re.findall(r"/raw_(\w+)\.parquet", "".join(plans))
+    assert sorted(scanned) == ["companyfacts", "submissions"]
