@@ -15,20 +15,21 @@ from quarterbook.ingest.tickers import watchlist
 from quarterbook.models.compaction import compact
 from quarterbook.models.names import STAGED_FACTS
 from quarterbook.models.staging import stage_facts
-from quarterbook.plans.end_to_end import build_loaded, run_all, validate_stored
-from quarterbook.plans.ingest import ingest
-from quarterbook.plans.load import load
+from quarterbook.plans.end_to_end import build_loaded, load_and_build, validate_stored
+from quarterbook.plans.ingest import ingest_files
+from quarterbook.plans.load import load, load_partitioned
+from quarterbook.plans.publication import publish_models, publish_run
 from quarterbook.plans.refresh import refresh
 from quarterbook.plans.reports import FACT_REPORTS, publish, report
-from quarterbook.plans.smoke import smoke
-from quarterbook.plans.warehouse import Warehouse
+from quarterbook.plans.smoke import smoke, trial_reads
+from quarterbook.plans.upkeep import drop_needless_copies, roll_back
+from quarterbook.plans.warehouse import RAW_TABLES, Warehouse
 from quarterbook.quality.quarantine import passing_rows
 from quarterbook.quality.validation import quick_sample, validate_rows
 from quarterbook.quality.verdict import Verdict
 from quarterbook.session import build_session
-from quarterbook.sources.documents import Documents
 from quarterbook.sources.event_log import read_query_log
-from quarterbook.sources.landing import FACTS
+from quarterbook.sources.landing import DATASET_FIELDS, FACTS
 from quarterbook.streaming.jobs import STREAM_JOBS
 
 Outputs = Sequence[DataFrame | Verdict | str]
@@ -55,13 +56,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: Namespace) -> Outputs:
     """Turn the watched companies' fetched documents into dated landing files."""
-    documents = Documents.from_files(spark, args.documents)
-    return [ingest(documents, watchlist(spark, args.tickers), args.landing, args.day)]
+    return [ingest_files(args.documents, watchlist(spark, args.tickers), args.landing, args.day)]
 
 
 def _load(spark: SparkSession, args: Namespace) -> Outputs:
     """Load new landing files into the raw tables."""
-    return [load(Warehouse(spark, args.warehouse), args.landing)]
+    warehouse, field = Warehouse(spark, args.warehouse), args.partition_field
+    outputs = [load(warehouse, args.landing)]
+    for dataset in (dataset for dataset, fields in DATASET_FIELDS.items() if field in fields):
+        name = f"{RAW_TABLES[dataset].name}_by_{field}"
+        load_partitioned(spark, args.landing, dataset, field, warehouse.table(name).location)
+        outputs.append(f"also loaded into {name}")
+    return outputs
 
 
 def _build(spark: SparkSession, args: Namespace) -> Outputs:
@@ -79,8 +85,7 @@ def _validate(spark: SparkSession, args: Namespace) -> Outputs:
 
 def _run(spark: SparkSession, args: Namespace) -> Outputs:
     """Ingest, load, build with screening, and validate."""
-    documents, tickers = Documents.from_files(spark, args.documents), watchlist(spark, args.tickers)
-    return run_all(Warehouse(spark, args.warehouse), documents, tickers, args.landing, args.day)
+    return [*_ingest(spark, args), *load_and_build(Warehouse(spark, args.warehouse), args.landing)]
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> Outputs:
@@ -113,7 +118,7 @@ def _compact(spark: SparkSession, args: Namespace) -> Outputs:
 
 def _consolidate(spark: SparkSession, args: Namespace) -> Outputs:
     """Rewrite a table that a stream has filled with many small files."""
-    Warehouse(spark, args.warehouse).table(args.table).consolidate()
+    Warehouse(spark, args.warehouse).consolidate(args.table)
     return [f"rewrote {args.table}"]
 
 
@@ -125,8 +130,29 @@ def _unused(spark: SparkSession, args: Namespace) -> Outputs:
 
 
 def _smoke(spark: SparkSession, args: Namespace) -> Outputs:
-    """Check that a deployed warehouse is filled and laid out as declared."""
-    return [smoke(Warehouse(spark, args.warehouse))]
+    """Check that a deployed warehouse is filled, laid out as declared, valid and usable."""
+    warehouse = Warehouse(spark, args.warehouse)
+    verdict = smoke(warehouse)
+    return [verdict, *trial_reads(warehouse.facts.read())] if verdict.passed else [verdict]
+
+
+def _rollback(spark: SparkSession, args: Namespace) -> Outputs:
+    """Take one faulty run out of the raw tables, and repair the models built from it."""
+    roll_back(Warehouse(spark, args.warehouse), args.run, args.screen)
+    return [f"withdrew the run of {args.run}"]
+
+
+def _retain(spark: SparkSession, args: Namespace) -> Outputs:
+    """Shrink the raw tables to the first and last copy of each record."""
+    return [drop_needless_copies(Warehouse(spark, args.warehouse))]
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> Outputs:
+    """Publish the fact table and both dimensions by name, after merging in any given runs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not args.day:
+        return publish_models(warehouse, args.database)
+    return [found for day in args.day for found in publish_run(warehouse, args.database, day)]
 
 
 def _stream(spark: SparkSession, args: Namespace) -> Outputs:
@@ -183,14 +209,20 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--event-logs": {"required": True, "help": "the cluster's spark.eventLog.dir"},
     "--tickers": {"required": True, "help": "comma-separated tickers"},
-    "--day": {"type": date.fromisoformat, "action": "append", "help": "run date; default: all"},
+    "--day": {"type": date.fromisoformat, "action": "append", "help": "only this run date"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first period"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last period"},
     "--screen": {"action": "store_true", "help": "keep out rows that fail a staging test"},
     "--sample": {"action": "store_true", "help": "look at a thousand rows only"},
     "--view": {"required": True, "help": "name of the view in the session's catalog"},
+    "--database": {"required": True, "help": "name of the database in the session's catalog"},
+    "--partition-field": {
+        "choices": ["filed", "period_end_date", "report_period"],
+        "help": "also keep the raw tables that have this date partitioned by its year",
+    },
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
+    "run": {"type": date.fromisoformat, "help": "run date"},
     "table": {"help": "name of a stored table"},
     "statement": {"help": "one SQL statement"},
     "stream": {"choices": list(STREAM_JOBS)},
@@ -200,13 +232,15 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outputs], str]] = {
     "ingest": (_ingest, "--documents --tickers --landing --day"),
-    "load": (_load, "--landing --warehouse"),
+    "load": (_load, "--landing --warehouse --partition-field"),
     "build": (_build, "--warehouse --screen"),
     "validate": (_validate, "--warehouse --sample"),
     "run": (_run, "--documents --tickers --landing --warehouse --day"),
     "refresh": (_refresh, "--landing --warehouse --screen"),
     "append": (_append, "--warehouse --day --screen"),
     "backfill": (_backfill, "--warehouse --first --last --screen"),
+    "rollback": (_rollback, "run --warehouse --screen"),
+    "retain": (_retain, "--warehouse"),
     "compact": (_compact, "--warehouse"),
     "consolidate": (_consolidate, "table --warehouse"),
     "unused": (_unused, "--warehouse"),
@@ -215,6 +249,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outputs], str]] =
     "sql": (_sql, "statement --warehouse --output"),
     "report": (_report, "report --warehouse --output"),
     "publish": (_publish, "--warehouse --view"),
+    "catalog": (_catalog, "--warehouse --database --day"),
     "query": (_query, "query --data --output"),
     "usage": (_usage, "--event-logs"),
 }

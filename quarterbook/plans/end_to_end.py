@@ -40,6 +40,11 @@ def run_all(
     ones. Every stage replaces its own output, so the cure for any stop is to run the job again.
     """
     ingest(documents, watchlists, landing, days)
+    return load_and_build(warehouse, landing)
+
+
+def load_and_build(warehouse: Warehouse, landing: str) -> RunVerdicts:
+    """The stages of :func:`run_all` that follow ingest."""
     load(warehouse, landing)
     return RunVerdicts(build_loaded(warehouse, screen=True), validate_stored(warehouse))
 

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.ingest.facts import NO_SELECTION, dated_observations, selected_figures
 from quarterbook.ingest.submissions import listed_filings
 from quarterbook.ingest.tickers import watched_companies
 from quarterbook.operators.execution import cached, concurrently, materialized
-from quarterbook.sources.documents import Documents
+from quarterbook.sources.documents import Documents, day_stamps
 from quarterbook.sources.landing import FACTS, SUBMISSIONS, land
 from quarterbook.sources.table import Table
 
@@ -34,7 +34,7 @@ def ingest(
     days = documents.run_dates() if days is None else sorted(set(days))
     fetches = _last_fetches(documents, watched_companies(watchlists, documents.directory), days)
 
-    report = Table(spark, f"{landing}/report", partition_by=("run_date",))
+    report = _report_table(spark, landing)
     # The lines and the report come from one parse of each document.
     with (
         cached(selected_figures(fetches[FACTS])) as figures,
@@ -50,6 +50,24 @@ def ingest(
     return report.read().where(F.col("run_date").isin(days))
 
 
+def ingest_files(
+    location: str, watchlists: DataFrame, landing: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """:func:`ingest` a downloader's folder; by default the days that are new or have changed."""
+    spark = watchlists.sparkSession
+    report, stamps = _report_table(spark, landing), day_stamps(spark, location)
+    if days is None:
+        landed = report.progress()
+        days = [day for day, stamp in stamps.items() if landed.get(str(day)) != stamp]
+    rows = ingest(Documents.from_files(spark, location, days), watchlists, landing, days)
+    report.append(rows.limit(0), {str(day): stamps[day] for day in days if day in stamps})
+    return rows
+
+
+def _report_table(spark: SparkSession, landing: str) -> Table:
+    return Table(spark, f"{landing}/report", partition_by=("run_date",))
+
+
 def _last_fetches(
     documents: Documents, companies: DataFrame, days: list[date]
 ) -> dict[str, DataFrame]:

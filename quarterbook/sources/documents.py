@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from quarterbook.sources.inputs import (
 )
 from quarterbook.sources.landing import DAY_GLOB, FACTS, SUBMISSIONS
 
+_DAY_IN_PATH = r"/(\d{8})/(?:[a-z]+/)?[^/]+\z"
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -41,8 +44,10 @@ class Documents:
         )
 
     @classmethod
-    def from_files(cls, spark: SparkSession, location: str) -> Documents:
-        """Documents as a downloader leaves them::
+    def from_files(
+        cls, spark: SparkSession, location: str, days: Sequence[date] | None = None
+    ) -> Documents:
+        """The whole directory and the companies' documents of ``days``, from files named::
 
         YYYYMMDD/tickers.json
         YYYYMMDD/companyfacts/CIK<number>.json
@@ -50,21 +55,23 @@ class Documents:
         """
         folder = Folder(spark, location)
         path = F.col("_metadata.file_path")
-        day = F.regexp_extract(path, r"/(\d{8})/(?:[a-z]+/)?[^/]+\z", 1)
+        day = F.regexp_extract(path, _DAY_IN_PATH, 1)
+
+        wanted_days = [DAY_GLOB] if days is None else [f"{each:%Y%m%d}" for each in set(days)]
 
-        def files(entry: str, names: str) -> DataFrame:
-            found = [folder.uri(match) for match in folder.find(f"{DAY_GLOB}/{entry}")]
+        def files(patterns: list[str], names: str) -> DataFrame:
+            found = [folder.uri(match) for pattern in patterns for match in folder.find(pattern)]
             return spark.read.text(found, wholetext=True, pathGlobFilter=names)
 
         def by_company(kind: str) -> DataFrame:
-            return files(kind, "CIK*.json").select(
+            return files([f"{each}/{kind}" for each in wanted_days], "CIK*.json").select(
                 F.xxhash64(path).alias("fetch_id"),
                 F.regexp_extract(path, r"CIK([^/]*)\.json\z", 1).alias("cik"),
                 compact_date(day).alias("run_date"),
                 F.col("value").alias("body"),
             )
 
-        directory = files("tickers.json", "*").select(
+        directory = files([f"{DAY_GLOB}/tickers.json"], "*").select(
             day.cast("bigint").alias("fetch_id"), F.col("value").alias("body")
         )
         return cls(directory, by_company(FACTS), by_company(SUBMISSIONS))
@@ -73,6 +80,25 @@ class Documents:
         """The days on which a company's document of either kind was fetched, oldest first."""
         return run_dates(self.facts.select("run_date").union(self.submissions.select("run_date")))
 
+    def as_first_fetched(self) -> Documents:
+        """The documents before any company was fetched a second time on the same day."""
+
+        def first_of(rows: DataFrame) -> DataFrame:
+            firsts = rows.groupBy("cik", "run_date").agg(F.min("fetch_id").alias("fetch_id"))
+            return rows.join(firsts, "fetch_id", "left_semi")
+
+        return replace(self, facts=first_of(self.facts), submissions=first_of(self.submissions))
+
+
+def day_stamps(spark: SparkSession, location: str) -> dict[date, str]:
+    """For each day's folder of documents, a text that changes with any of its files."""
+    folder = Folder(spark, location)
+    days = [folder.uri(day) for day in folder.find(DAY_GLOB)]
+    files = spark.read.load(days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    stamp = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    day = compact_date(F.regexp_extract("path", _DAY_IN_PATH, 1))
+    return dict(files.groupBy(day.alias("day")).agg(stamp.alias("stamp")).dropna().collect())
+
 
 def read_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of facts documents, spread over all cores: parsing costs more than reading."""

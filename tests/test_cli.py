@@ -40,13 +40,16 @@ def test_from_downloaded_files_to_a_refreshed_warehouse(spark, command, tmp_path
     ingest = "--documents @documents --tickers aaa --landing @landing"
     download(tmp_path / "documents", "20240215", observation(val=1))
     assert command(f"run {ingest} --warehouse @house")[0] == 0
-    assert command("smoke --warehouse @house")[0] == 0
+    status, output = command("smoke --warehouse @house")
+    assert status == 0 and "value_is_double" in output and "trailing_sums" in output
 
     restated = observation(val=2, filed="2024-05-01")
     download(tmp_path / "documents", "20240515", restated, observation("2023-02-30"))
-    assert command(f"ingest {ingest} --day 2024-05-15")[0] == 0
+    assert command(f"ingest {ingest}")[0] == 0
     _, steps = command("refresh --landing @landing --warehouse @house")
-    assert "merge raw/20240515/companyfacts.ndjson" in steps
+    assert "merge raw/20240515/companyfacts.ndjson" in steps and "20240215" not in steps
+    assert "AAA" not in command(f"ingest {ingest}")[1]
+    assert "2024-02-15" in command(f"ingest {ingest} --day 2024-02-15")[1]
 
     statement = """
         SELECT company_name, value FROM fact_full_build JOIN dim_company USING (cik)
@@ -64,14 +67,21 @@ def test_from_downloaded_files_to_a_refreshed_warehouse(spark, command, tmp_path
     assert "2023-03-31" in command("report ttm_revenue --warehouse @house")[1]
     assert "fact_full_build/data/" in command("unused --warehouse @house")[1]
 
+    command("rollback 2024-05-15 --warehouse @house")
+    assert command("catalog --warehouse @house --database by_command")[0] == 0
+    assert rows_of(spark.table("by_command.fact_full_build"), "value") == [(1.0,)]
+    assert "rows_after" in command("retain --warehouse @house")[1]
+
 
 def test_an_append_only_table_and_its_upkeep(command, tmp_path):
     for run_day, period in ((FIRST_RUN, "2023-06-30"), (SECOND_RUN, "2023-09-30")):
         lines = [as_line(fact(period)), as_line(fact("2023-03-31", cik=str(run_day)))]
         land_file(tmp_path / "landing", f"raw/{run_day:%Y%m%d}/companyfacts.ndjson", *lines)
-        command("load --landing @landing --warehouse @house")
+        command("load --landing @landing --warehouse @house --partition-field period_end_date")
         assert period in command(f"append --warehouse @house --day {run_day}")[1]
 
+    by_year = "SELECT count(*) || ' of 2023' FROM raw_companyfacts_by_period_end_date"
+    assert "4 of" in command("sql --warehouse @house", f"{by_year} WHERE partition_year = 2023")[1]
     count = "SELECT concat(count(*), ' facts') FROM fact_full_build"
     assert "files_after" in command("compact --warehouse @house")[1]
     assert "3 facts" in command("sql --warehouse @house", count)[1]
