@@ -17,6 +17,9 @@ from quarterbook.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Building blocks of other queries, whose rows a named query already returns.
+_HELPERS = (models.fact_rows,)
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of a ``queries`` module. Each takes a session and a data folder."""
@@ -25,4 +28,5 @@ def named_queries() -> dict[str, Query]:
         for module in (ingest, plans, models, quality, analytics, streaming, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
+        if function not in _HELPERS
     }

@@ -5,28 +5,66 @@ Each works in a new warehouse and landing folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.concepts import REVENUE_CONCEPTS
 from quarterbook.models import names
-from quarterbook.models.facts import FACT_COLUMNS
-from quarterbook.models.queries import dim_concept, stg_companyfacts, stg_submissions
+from quarterbook.models.facts import FACT_COLUMNS, FACT_KEY
+from quarterbook.models.queries import RECENT_SINCE, dim_concept, stg_companyfacts, stg_submissions
+from quarterbook.models.staging import stage_facts
 from quarterbook.operators.execution import concurrently
 from quarterbook.operators.joins import lookup
 from quarterbook.plans.build import build
 from quarterbook.plans.end_to_end import run_all
 from quarterbook.plans.ingest import ingest
 from quarterbook.plans.load import load, load_partitioned
+from quarterbook.plans.publication import publish_run
 from quarterbook.plans.refresh import pending_steps, refresh, run_step
 from quarterbook.plans.smoke import smoke
+from quarterbook.plans.upkeep import drop_needless_copies, roll_back
 from quarterbook.plans.warehouse import Warehouse
-from quarterbook.session import scratch_folder
+from quarterbook.session import another_session, default_settings, scratch_folder
 from quarterbook.sources.documents import Documents
-from quarterbook.sources.inputs import LANDED_LINES, RAW_FACTS, RAW_SUBMISSIONS, WATCHLISTS
+from quarterbook.sources.inputs import (
+    LANDED_LINES,
+    RAW_FACTS,
+    RAW_SUBMISSIONS,
+    WATCHLISTS,
+    run_dates,
+)
 from quarterbook.sources.landing import FACTS, SUBMISSIONS, dataset_of, restore_files
 
+# What a reader of the published tables asks about each company, in Spark SQL.
+_COMPANY_ANSWERS = """
+    SELECT
+        :run_date AS run_date, fact.cik, company_name,
+        count(*) AS total_rows,
+        count_if(period_end_date >= :recent_since) AS recent_rows,
+        count_if(period_end_date IS NULL OR concept IS NULL) AS invalid_rows,
+        count(DISTINCT concept_label) AS n_labels,
+        max(ttm_revenue) AS ttm_revenue
+    FROM {database}.fact_full_build AS fact
+    LEFT JOIN {database}.dim_concept USING (concept)
+    LEFT JOIN {database}.dim_company AS company ON fact.cik <=> company.cik
+    LEFT JOIN (
+        SELECT cik, sum(value) AS ttm_revenue
+        FROM (
+            SELECT cik, value, row_number() OVER latest_first AS place
+            FROM {database}.fact_full_build
+            WHERE concept IN {revenue_concepts}
+            WINDOW latest_first AS (PARTITION BY cik ORDER BY period_end_date DESC, concept DESC)
+        )
+        WHERE place <= 4
+        GROUP BY cik
+    ) AS revenue ON fact.cik <=> revenue.cik
+    GROUP BY fact.cik, company_name
+"""
+
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the watched companies' documents day by day; the lines landed per day and ticker."""
@@ -97,16 +135,113 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the raw tables, dimensions and facts; the findings of the smoke check on them."""
+    return smoke(_deployed(spark, data_dir)).report
+
+
+def same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each fact when every day is run again after companies were fetched anew."""
+    warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
+    documents, watchlists = Documents.from_tables(spark, data_dir), WATCHLISTS.read(spark, data_dir)
+    days = documents.run_dates() or [date.today()]
+
+    def facts_after(fetched: Documents, name: str) -> DataFrame:
+        with default_settings(spark):
+            for day in days:
+                ingest(fetched, watchlists, landing, [day])
+                refresh(warehouse, landing)
+        figure = F.struct("value", "unit", "accn")
+        return warehouse.facts.read().select(*FACT_KEY, figure.alias(name))
+
+    old, new = F.max("old"), F.max("new")
+    status = (
+        F.when(new.isNull(), "withdrawn")
+        .when(old.isNull(), "added")
+        .when(old != new, "changed")
+        .otherwise("kept")
+    )
+    first, second = facts_after(documents.as_first_fetched(), "old"), facts_after(documents, "new")
+    raw = stage_facts(warehouse.raw_rows(FACTS)).select(*FACT_KEY, F.lit(True).alias("is_raw"))
+    return (
+        first.unionByName(second, allowMissingColumns=True)
+        .unionByName(raw, allowMissingColumns=True)
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.when(F.coalesce(old, new).isNotNull(), status).alias("status"),
+            old["value"].alias("old_value"),
+            new["value"].alias("new_value"),
+            F.count("is_raw").alias("raw_rows"),
+        )
+        .where(F.isnotnull("status"))
+    )
+
+
+def run_rollback(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 5, 15)
+) -> DataFrame:
+    """The fact table after one run was withdrawn, marking the rows that had to be repaired."""
+    warehouse = _deployed(spark, data_dir)
+    before = warehouse.facts.read().select(*FACT_COLUMNS, F.lit(True).alias("as_before"))
+    with default_settings(spark):
+        warehouse.snapshot.rebuild(stg_submissions(spark, data_dir))
+        roll_back(warehouse, run_date)
+    compared = lookup(warehouse.facts.read(), before, FACT_COLUMNS)
+    return lookup(compared, warehouse.companies.read().drop("ticker"), ["cik"]).select(
+        *FACT_COLUMNS, F.isnull("as_before").alias("repaired"), "company_name"
+    )
+
+
+def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw rows per run and company, before and after needless copies are dropped."""
+    return drop_needless_copies(_imported(spark, data_dir))
+
+
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models after each run; what another session's SQL then says of each company."""
+    warehouse, reader = _imported(spark, data_dir), another_session(spark)
+    database, answers = f"quarterbook_{uuid.uuid4().hex}", warehouse.table("answers")
+    question = _COMPANY_ANSWERS.format(database=database, revenue_concepts=REVENUE_CONCEPTS)
+    raw = warehouse.raw_rows(FACTS).unionByName(warehouse.raw_rows(SUBMISSIONS), True)
+    with default_settings(spark):
+        for day in run_dates(raw) or [date.today()]:
+            validation, revenue_trial = publish_run(warehouse, database, day)
+            found = {"validations": validation.report, "revenue_trials": revenue_trial}
+            asked = reader.sql(question, {"run_date": day, "recent_since": RECENT_SINCE})
+            concurrently(
+                spark,
+                partial(answers.append, asked),
+                *(
+                    partial(warehouse.table(name).append, rows.withColumn("run_date", F.lit(day)))
+                    for name, rows in found.items()
+                ),
+            )
+    return answers.read()
+
+
+def _imported(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with both raw tables."""
+    warehouse = Warehouse.scratch(spark)
+    concurrently(spark, *_imports(warehouse, data_dir))
+    return warehouse
+
+
+def _deployed(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with both raw tables, the facts and both dimensions."""
     warehouse = Warehouse.scratch(spark)
     concurrently(
         spark,
-        partial(warehouse.import_raw, FACTS, RAW_FACTS.read(spark, data_dir)),
-        partial(warehouse.import_raw, SUBMISSIONS, RAW_SUBMISSIONS.read(spark, data_dir)),
+        *_imports(warehouse, data_dir),
         partial(warehouse.facts.rebuild, stg_companyfacts(spark, data_dir)),
         partial(warehouse.companies.rebuild, stg_submissions(spark, data_dir)),
         partial(warehouse.table(names.CONCEPTS).overwrite, dim_concept(spark, data_dir)),
     )
-    return smoke(warehouse).report
+    return warehouse
+
+
+def _imports(warehouse: Warehouse, data_dir: str) -> list[partial]:
+    return [
+        partial(warehouse.import_raw, dataset, table.read(warehouse.spark, data_dir))
+        for dataset, table in ((FACTS, RAW_FACTS), (SUBMISSIONS, RAW_SUBMISSIONS))
+    ]
 
 
 def _restored_landing(spark: SparkSession, data_dir: str, *datasets: str) -> str:
