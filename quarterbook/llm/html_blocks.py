@@ -5,35 +5,32 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-ARTICLE_TAGS = frozenset(("article", "main"))
-# Tags that only group other blocks, and say nothing about what they hold.
-LAYOUT_TAGS = frozenset("center div section table tbody td tfoot th thead tr".split())
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """
     ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer header
+    comments complementary consent contentinfo cookie cookies copyright dialog foot footer header
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget
+    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget
     """.split()
 )
-_TEXT_TAGS = frozenset(
+_BLOCK_TAGS = (HEADINGS | FURNITURE_TAGS).union(
     """
-    address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol
-    p pre summary ul
+    address article blockquote caption center dd details div dl dt fieldset figcaption figure hgroup
+    hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul
     """.split()
 )
-_BLOCK_TAGS = HEADINGS | ARTICLE_TAGS | LAYOUT_TAGS | FURNITURE_TAGS | _TEXT_TAGS
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 # Tags whose content is not text for reading.
-_UNREAD_TAGS = frozenset(
-    """
-    audio button canvas iframe noscript script select style svg template textarea title video
-    """.split()
-)
+_UNREAD_TAGS = frozenset("audio button canvas iframe noscript select svg template video".split())
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?i)</{tag}\b[^>]*>?|\Z") for tag in ("script", "style", "textarea", "title")
+}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open tags that a start tag ends, because HTML lets their end tags be left out.
 _ENDS = {
@@ -44,8 +41,16 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Markup that is never closed runs to the end of the page, so no pattern ever has to backtrack.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"|<!--(?s:.*?)(?:-->|\Z)|<[!?/][^>]*>?"
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Python refuses to read very long numbers; eight digits are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAMING_ATTRIBUTES = ("class", "id", "role")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 # Class names such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -55,16 +60,26 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class TagPath:
     """A chain of block tags, with their class names, from the root of a page.
 
-    Elements with the same chain share one path. ``furniture`` is why it is not article text: a
-    "tag" such as ``nav``, or only a "hint", which an enclosed ``main`` element overrules.
+    The ``elements`` with the same chain share one path, except that boxes without a name are told
+    apart by their places. ``furniture`` is why the path is not article text: a "tag" such as
+    ``nav``, or only a "hint", which an enclosed ``main`` element overrules.
     """
 
     tag: str
     parent: TagPath | None = None
     furniture: str | None = None
     in_article: bool = False
+    is_unnamed_box: bool = False
+    elements: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
+    @property
+    def is_box(self) -> bool:
+        """Whether the element sets a part of the page apart, rather than shaping a text."""
+        if self.tag in ("section", "td"):
+            return bool(self.children) and not self.in_article
+        return self.tag in ("article", "center", "div", "main")
+
 
 @dataclass(frozen=True)
 class Block:
@@ -80,32 +95,45 @@ _UNREAD = TagPath("")
 
 def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """All paths of a page, each after its parent, and its non-empty blocks in page order."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.paths, parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    reader, place = _BlockReader(), 0
+    while markup := _MARKUP.search(html, place):
+        reader.add_text(html[place : markup.start()])
+        is_end, tag, attributes = markup.groups("")
+        place, tag = markup.end(), tag.lower()
+        if is_end:
+            reader.end_tag(tag)
+        elif tag in _RAW_TEXT_ENDS:
+            place = _RAW_TEXT_ENDS[tag].search(html, place).end()
+        elif tag and not (tag in _UNREAD_TAGS and attributes.endswith("/")):
+            named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            reader.start_tag(tag, named)
+    reader.add_text(html[place:])
+    reader.end_block()
+    return reader.paths, reader.blocks
+
+
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
-        self.paths, self.blocks = [TagPath("body")], []
+        self.paths, self.blocks = [TagPath("body", elements=1)], []
         self._open, self._open_tags = [("body", self.paths[0])], Counter()
-        self._parts, self._link_chars, self._in_link = [], 0, False
+        self._path, self._parts, self._link_chars = self.paths[0], [], 0
+        self._in_link = self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS:
+    def start_tag(self, tag: str, named: dict[str, str]) -> None:
+        if tag in _BLOCK_TAGS and self._open[-1][1] is not _UNREAD:
             self.end_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in _ENDS.get(tag, ()):
-                self.handle_endtag(inner)
+                self.end_tag(inner)
         elif tag == "br":
+            # Two line breaks in a row end a paragraph.
+            if self._after_break:
+                self.end_block()
             self._parts.append(" ")
+            self._after_break = True
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
 
-        path, named = self._open[-1][1], dict(attrs)
-        words = _name_words(named)
+        path, words = self._open[-1][1], _name_words(named)
         if tag in _UNREAD_TAGS or _is_hidden(named):
             path = _UNREAD
         elif tag in _BLOCK_TAGS and path is not _UNREAD:
@@ -116,56 +144,69 @@ class _BlockParser(HTMLParser):
         self._open.append((tag, path))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+    def end_tag(self, tag: str) -> None:
+        if tag in _BLOCK_TAGS and self._open[-1][1] is not _UNREAD:
             self.end_block()
         self._in_link &= tag != "a"
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > still_open >= 0:
             ended, path = self._open[-1]
             # An inline tag that is closed too late must not end the blocks opened since.
-            if ended in _BLOCK_TAGS and tag not in _BLOCK_TAGS and path is not _UNREAD:
-                return
+            if ended in _BLOCK_TAGS and path is not _UNREAD:
+                if tag not in _BLOCK_TAGS:
+                    return
+                self.end_block()
             self._open.pop()
             self._open_tags[ended] -= 1
             self._in_link &= ended != "a"
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1][1] is not _UNREAD:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+    def add_text(self, text: str) -> None:
+        if text and self._open[-1][1] is not _UNREAD:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            self._path = self._open[-1][1]
+            self._parts.append(text)
+            self._after_break &= text.isspace()
+            self._link_chars += len(text.strip()) if self._in_link else 0
 
     def end_block(self) -> None:
-        if self._parts and (path := self._open[-1][1]) is not _UNREAD:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(path, text, min(self._link_chars, len(text))))
-            self._parts, self._link_chars = [], 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        # Browsers read "<![" as a comment, where the base class can raise an error.
-        return self.parse_bogus_comment(start, report)
+        if text := " ".join("".join(self._parts).split()):
+            path = self._path
+            if path.is_unnamed_box and not path.children:
+                # Such boxes serve as paragraphs, and share a path with their like.
+                path = self._child(path.parent, path.tag, frozenset(["#text"]))
+            self.blocks.append(Block(path, text, min(self._link_chars, len(text))))
+        self._parts, self._link_chars = [], 0
 
     def _child(self, parent: TagPath, tag: str, words: frozenset[str]) -> TagPath:
-        if (tag, words) not in parent.children:
-            # The header of an article holds its title.
-            marks = FURNITURE_WORDS & words | FURNITURE_TAGS & {tag}
-            marks -= {"header"} if parent.in_article else set()
-            if tag in marks - {"form"} or parent.furniture == "tag":
-                furniture = "tag"
-            else:
-                furniture = "hint" if (marks or parent.furniture) and tag != "main" else None
-            in_article = parent.in_article or tag in ARTICLE_TAGS
-            parent.children[tag, words] = TagPath(tag, parent, furniture, in_article)
-            self.paths.append(parent.children[tag, words])
-        return parent.children[tag, words]
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or bool(style and _INVISIBLE.search(style))
-
-
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = [value for name, value in attributes.items() if value and name in _NAMING_ATTRIBUTES]
+        path = parent.children.get((tag, words))
+        if path is None or path.is_unnamed_box:
+            path = parent.children[tag, words] = TagPath(
+                tag,
+                parent,
+                _furniture(parent, tag, words),
+                in_article=parent.in_article or tag == "article",
+                is_unnamed_box=tag in ("div", "td") and not words,
+            )
+            self.paths.append(path)
+        path.elements += 1
+        return path
+
+
+def _furniture(parent: TagPath, tag: str, words: frozenset[str]) -> str | None:
+    marks = FURNITURE_WORDS & words | FURNITURE_TAGS & {tag}
+    if parent.in_article or _ARTICLE_WORDS & words:
+        # The header of an article holds its title.
+        marks -= {"header"}
+    if tag in marks - {"form"} or parent.furniture == "tag":
+        return "tag"
+    return "hint" if (marks or parent.furniture) and tag != "main" else None
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
+def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+    names = [value for name, value in attributes.items() if name in _NAMING_ATTRIBUTES]
     words = names and _NAME_WORDS.findall(_DESCRIPTION.sub("", " ".join(names)))
     return frozenset(map(str.lower, words))

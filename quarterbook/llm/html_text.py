@@ -3,12 +3,12 @@
 See Wu, Li, Hu and Wu, "Web news extraction via path ratios" (CIKM 2013). The paragraphs of an
 article share a path of tags, and have more text and punctuation than menus and teasers. So:
 
-1. *Aggregate.* For each path, add up the text outside links and the punctuation, in total and per
-   block. Paths that the markup declares to be page furniture count for nothing.
+1. *Aggregate.* For each path, take the text outside links and the punctuation, per enclosing
+   element and per block. Paths count the less the further they are from the headline, and not at
+   all if the markup declares them to be page furniture.
 2. *Smooth.* A path takes on the figures of its relatives, the less the further away they are.
    That saves the short lists, quotes and headings between an article's paragraphs.
-3. *Fuse.* The score of a path is the geometric mean of its four figures, each as a share of the
-   page's largest.
+3. *Fuse.* The score of a path is the geometric mean of its four figures.
 4. *Threshold.* The blocks of the paths that reach a share of the best score are the content.
 
 Each page is handled on its own, in time linear in its length, and nothing is shuffled.
@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarterbook.llm.columns import chunkwise, whole_text
-from quarterbook.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, TagPath, parse_blocks
+from quarterbook.llm.html_blocks import HEADINGS, Block, TagPath, parse_blocks
 
-MIN_SHARE = 0.3
+MIN_SHARE = 0.35
 
 # What is left of a path's figures after leaving, or entering, a box of the page's layout.
-_LEAVING_A_BOX, _ENTERING_A_BOX = 0.4, 0.25
+_LEAVING_A_BOX, _ENTERING_A_BOX = 0.3, 0.25
+_LEAVING_THE_ARTICLE = 0.001
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
 
@@ -54,13 +55,14 @@ def main_text(html: str, min_share: float = MIN_SHARE) -> str:
     for block in blocks:
         by_path[block.path].append(block)
 
-    figures = {path: _figures(own) for path, own in by_path.items() if not _is_link_list(own)}
-    largest = [max(column) for column in zip(*figures.values())]
-    smoothed = _smoothed(paths, figures)
-    scores = {
-        path: math.prod(own / top for own, top in zip(smoothed[path], largest)) ** (1 / 4)
-        for path in figures
+    weights = _nearness(paths, next((path for path in by_path if path.tag == "h1"), paths[0]))
+    figures = {
+        path: [weights[path] * figure for figure in _figures(own)]
+        for path, own in by_path.items()
+        if not _is_link_list(own)
     }
+    smoothed = _smoothed(paths, figures)
+    scores = {path: math.prod(smoothed[path]) ** (1 / 4) for path in figures}
     threshold = min_share * max(scores.values(), default=0)
 
     content, before_content = [], False
@@ -81,28 +83,39 @@ def _is_link_list(blocks: list[Block]) -> bool:
 
 
 def _figures(blocks: list[Block]) -> tuple[float, ...]:
-    """Text and punctuation, in total and per block. One is added so that neither can be zero."""
+    """Text and punctuation, per enclosing element and per block; one more, to avoid zeros."""
     chars = 1 + sum(len(block.text) - block.link_chars for block in blocks)
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    return chars, chars / len(blocks), marks, marks / len(blocks)
+    enclosing = (blocks[0].path.parent or blocks[0].path).elements
+    return chars / enclosing, chars / len(blocks), marks / enclosing, marks / len(blocks)
+
+
+def _nearness(paths: list[TagPath], headline: TagPath) -> dict[TagPath, float]:
+    """A weight for each path that falls with every box one must leave to get there."""
+    weights = {headline: 1.0}
+    while headline.parent:
+        weights[headline.parent] = weights[headline] * _leaving(headline)
+        headline = headline.parent
+    for path in paths[1:]:
+        weights.setdefault(path, weights[path.parent])
+    return weights
 
 
-def _smoothed(paths: list[TagPath], figures: dict[TagPath, tuple]) -> dict[TagPath, tuple]:
+def _smoothed(paths: list[TagPath], figures: dict[TagPath, list]) -> dict[TagPath, list]:
     """Spread the largest figures up the tree of paths and down again."""
-    spread = defaultdict(lambda: (0, 0, 0, 0), figures)
+    spread = defaultdict(lambda: [0, 0, 0, 0], figures)
 
     def pass_on(source: TagPath, target: TagPath, share: float) -> None:
-        spread[target] = tuple(map(max, spread[target], [share * own for own in spread[source]]))
+        spread[target] = list(map(max, spread[target], [share * own for own in spread[source]]))
 
     for path in reversed(paths[1:]):
-        pass_on(path, path.parent, _crossing(path, _LEAVING_A_BOX))
+        pass_on(path, path.parent, _leaving(path))
     for path in paths[1:]:
-        pass_on(path.parent, path, _crossing(path, _ENTERING_A_BOX))
+        pass_on(path.parent, path, _ENTERING_A_BOX if path.is_box else 1.0)
     return spread
 
 
-def _crossing(path: TagPath, for_a_box: float) -> float:
-    """The share that passes between a path and its parent; none through an article's border."""
+def _leaving(path: TagPath) -> float:
     if path.in_article:
-        return float(path.parent.in_article)
-    return for_a_box if path.tag in LAYOUT_TAGS else 1.0
+        return 1.0 if path.parent.in_article else _LEAVING_THE_ARTICLE
+    return _LEAVING_A_BOX if path.is_box else 1.0

@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from quarterbook.llm import queries
 from quarterbook.llm.html_text import main_text, with_main_text
-from tests.llm.support import assert_only_adds, by_id, odd_documents, plan_of, table
+from tests.llm.support import assert_only_adds, by_id, odd_documents, plan_of, prose, table
 from tests.support import frame
 
 PROSE = [
@@ -34,6 +35,37 @@ def test_ratios_alone_find_the_article_in_unnamed_boxes():
     assert blocks_of(page) == ["Title", *PROSE, "one", "two", "End"]
 
 
+@pytest.mark.parametrize("naming", ["", " class=c{}"], ids=["unnamed", "meaningless names"])
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div>{}</div>", "{}<br> <br>"])
+def test_articles_are_told_from_comments_and_teasers_without_any_hint(naming, paragraph):
+    dice = random.Random(0)
+
+    def sentences(count):
+        return " ".join(f"{prose(dice.randint(3, 14), dice.random())}." for _ in range(count))
+
+    def box(number, *content):
+        return f"<div{naming.format(number)}>{''.join(content)}</div>"
+
+    def is_exact():
+        article = [sentences(dice.randint(1, 6)) for _ in range(dice.randint(3, 12))]
+        comments = [box(1, "<h4>Reader</h4><p>", sentences(dice.randint(1, 4))) for _ in range(9)]
+        columns = box(
+            2,
+            box(3, "<h1>Title</h1>", *map(paragraph.format, article)),
+            box(4, "<h3>Replies</h3>", *comments),
+            box(5, "<h3>Also</h3>", *(f"<p>{sentences(2)}" for _ in range(3))),
+        )
+        page = box(6, f"<p>{sentences(2)}") + box(7, "<a href=/>Home</a>") + columns
+        return blocks_of(page + box(8, sentences(2))) == ["Title", *article]
+
+    assert sum(is_exact() for _ in range(200)) >= 196
+
+
+def test_a_body_in_another_box_than_its_headline():
+    page = f"<div><h1>Title</h1><p>{PROSE[0]}</div><div>{PARAGRAPHS}</div>"
+    assert blocks_of(page) == ["Title", PROSE[0], *PROSE]
+
+
 def test_a_table_layout():
     page = f"<table><tr><td class=l><p>Weather<p>Sport<td class=r>{PARAGRAPHS}</table>"
     assert blocks_of(page) == PROSE
@@ -82,6 +114,11 @@ def test_long_and_deep_pages_are_read_whole():
     assert blocks_of("<div><span>" * 10_000 + PARAGRAPHS + "</i>" * 10_000) == PROSE
 
 
+@pytest.mark.parametrize("rest", ["<a ", "<!--", '<p x="', "<script>", "<button>"])
+def test_markup_that_is_never_closed_takes_linear_time(rest):
+    assert main_text(f"<p>&#{'9' * 5000};&#xD800;<svg/>!{rest * 100_000}") == "\ufffd\ufffd!"
+
+
 @given(
     st.lists(
         st.sampled_from(
