@@ -17,6 +17,8 @@ from quarterbook.session import default_settings, scratch_folder
 
 Result = TypeVar("Result")
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def evaluated_once(expression: Column) -> Column:
     """Select a costly expression so that the optimizer cannot copy it into later filters."""
@@ -40,7 +42,8 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     The copy outlives any executor, and its file sizes tell Spark whether it may be broadcast.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    with default_settings(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -55,9 +58,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Give all cores a share of a file scan that has too few splits; leave larger scans alone."""
+    """Give all cores a share of a file scan that is too small to split; leave larger ones alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores:
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > cores * _SMALLEST_SPLIT_BYTES:
         return scan
     return scan.repartition(cores, unique_key)
 
