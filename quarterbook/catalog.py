@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,15 @@ _HELPERS = (models.fact_rows,)
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of a ``queries`` module. Each takes a session and a data folder."""
+    """The warehouse's queries. Each takes a session and a data folder."""
+    return queries_of(ingest, plans, models, quality, analytics, streaming, learning)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """Every public function that the ``modules`` define, by name."""
     return {
         name: function
-        for module in (ingest, plans, models, quality, analytics, streaming, learning)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
         if function not in _HELPERS
