@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrame, SparkSession
+
+from quarterbook.operators.execution import spread
 from quarterbook.sources.inputs import InputTable
 
 DOCUMENTS = InputTable(
@@ -15,6 +18,16 @@ PAGES = InputTable("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, spread over all cores: working on a text costs more than reading it."""
+    return spread(DOCUMENTS.read(spark, data_dir), "doc_id")
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web pages, spread over all cores likewise."""
+    return spread(PAGES.read(spark, data_dir), "page_id")
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that the variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -63,7 +63,7 @@ def write_token_files(
     ``tokens_per_shard`` ids, never inside a document. Fails if ``folder`` has a manifest already.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shards = Folder(docs.sparkSession, folder).qualified_uri("shards")
+    shards = shards_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     ``start`` is the number of ids before the document in the whole folder. The ids are an array,
     or if ``packed``, one binary value of little-endian unsigned 32-bit integers.
     """
-    shards = Folder(spark, folder).qualified_uri("shards")
+    shards = shards_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -126,8 +126,14 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     )
 
 
+def shards_uri(spark: SparkSession, folder: str) -> str:
+    """Where the shards of a folder lie, as PyArrow names it."""
+    uri = Folder(spark, folder).qualified_uri("shards")
+    return uri.replace("s3a:", "s3:", 1) if uri.startswith("s3a:") else uri
+
+
 class Shard:
-    """Random access to the documents of one shard; ``shards`` is the URI of its folder."""
+    """Random access to the documents of one shard; ``shards`` comes from ``shards_uri``."""
 
     def __init__(self, shards: str, name: str) -> None:
         self._files, path = FileSystem.from_uri(shards)

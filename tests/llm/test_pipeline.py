@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from quarterbook.llm.cli import main
 from quarterbook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, rows_of, write_table
@@ -33,10 +34,11 @@ def folder(tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, tokenizer):
+def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, tokenizer, tmp_path):
     masked = PLANTED[104].replace("Zyxon z@example.com", "[REMOVED] [EMAIL]")
     expected = {None: "no id"} | CLEAN | {104: masked, 105: ""}
-    result = corpus_pipeline.run(spark, folder)
+    main({"run": corpus_pipeline.run}, ["run", "--data", folder, "--output", f"{tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result")
     assert rows_of(result, *corpus_pipeline.DOCUMENT_COLUMNS) == rows(expected)
     for row in result.collect():
         assert row.token_ids == tokenizer.encode(row.text).ids

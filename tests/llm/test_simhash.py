@@ -13,7 +13,6 @@ from quarterbook.llm.simhash import fingerprints, near_duplicate_groups, without
 from quarterbook.llm.tiles import tiled
 from tests.llm.support import (
     ODD_TEXTS,
-    documents,
     least_reachable,
     odd_documents,
     prose,
@@ -98,13 +97,13 @@ def test_odd_rows_get_their_groups(spark):
 
 
 def test_one_of_many_identical_rows_stays(spark):
-    docs = documents(spark, ["the same row"]).crossJoin(spark.range(5000)).drop("id")
+    docs = spark.range(5000).selectExpr("0L AS doc_id", "'the same row' AS text")
     assert rows_of(without_near_duplicates(docs)) == [(0, "the same row")]
 
 
 def test_no_documents_give_no_rows(spark):
     nothing = odd_documents(spark).limit(0)
-    assert near_duplicate_groups(nothing).collect() == without_near_duplicates(nothing).collect() == []
+    assert near_duplicate_groups(nothing).isEmpty() and without_near_duplicates(nothing).isEmpty()
 
 
 def test_query_equals_comparing_all_pairs(spark, generated_tables):
