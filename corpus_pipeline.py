@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm.bpe import Vocabulary, with_round_trip
+from quarterbook.llm.cli import main
 from quarterbook.llm.decontamination import without_benchmark_passages
 from quarterbook.llm.pii import with_personal_data
 from quarterbook.llm.simhash import without_near_duplicates
-from quarterbook.llm.tables import BENCHMARK, DOCUMENTS, LABELS, default_tokenizer
+from quarterbook.llm.tables import BENCHMARK, LABELS, default_tokenizer, read_documents
 from quarterbook.llm.toxicity import fit_toxicity, without_toxic
 from quarterbook.operators.execution import materialized
 
@@ -27,7 +28,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's documents and labels rejects."""
-    model = fit_toxicity(DOCUMENTS.read(spark, sf_dir), LABELS.read(spark, sf_dir))
+    model = fit_toxicity(read_documents(spark, sf_dir), LABELS.read(spark, sf_dir))
     return without_toxic(docs.select(*DOCUMENT_COLUMNS), model)
 
 
@@ -67,7 +68,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main({"run": run})
