@@ -52,8 +52,8 @@ def test_broken_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, toke
 
 
 def test_odd_rows(spark, vocabulary):
-    docs = odd_documents(spark)
-    assert_only_adds(lambda rows: bpe.with_round_trip(rows, vocabulary), docs, "token_ids", "decoded")
+    docs, added = odd_documents(spark), ("token_ids", "decoded")
+    assert_only_adds(lambda rows: bpe.with_round_trip(rows, vocabulary), docs, *added)
     encoded = bpe.with_token_ids(documents(spark, [None, "", "a"]), vocabulary)
     assert by_id(encoded, "token_ids") == [[], [], [64]]
     assert "Exchange" not in plan_of(encoded)

@@ -21,8 +21,8 @@ from tests.support import frame
 ITEMS = [prose(40, seed) for seed in range(100, 106)]
 
 
-def benchmark(spark, rows=None):
-    return frame(spark, list(enumerate(ITEMS)) if rows is None else rows, "item_id int, text string")
+def benchmark(spark, rows=tuple(enumerate(ITEMS))):
+    return frame(spark, rows, "item_id int, text string")
 
 
 def folded(text):
@@ -34,8 +34,8 @@ def fewest_edits(passage, text):
     costs = [0] * (len(text) + 1)
     for row, wanted in enumerate(passage, 1):
         above, costs = costs, [row]
-        for column, char in enumerate(text):
-            costs.append(min(above[column] + (char != wanted), above[column + 1] + 1, costs[-1] + 1))
+        for at, char in enumerate(text):
+            costs.append(min(above[at] + (char != wanted), above[at + 1] + 1, costs[-1] + 1))
     return min(costs)
 
 
@@ -70,7 +70,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(hits_at_once, monkey
     texts = [damaged(dice.choice(items)) for _ in range(120)] + [items[2][:12], items[2][12:]]
     found = ItemIndex(pa.array(range(len(items))), pa.array(items), rule).search(pa.array(texts))
     for text, matches in zip(texts, found.to_pylist()):
-        expected = {n: match for n, item in enumerate(items) if (match := plain_match(item, text, rule))}
+        aligned = [plain_match(item, text, rule) for item in items]
+        expected = {number: match for number, match in enumerate(aligned) if match}
         assert {m["item_id"]: (m["coverage"], m["edits"]) for m in matches} == expected
 
 

@@ -19,7 +19,7 @@ def embeddings(rows):
 
 
 def cloud(dice, size, spread, dimension=48):
-    """Vectors of any length around one direction. With spread 0.14, about half of the pairs link."""
+    """Vectors of any length around one direction. With spread 0.14, half of the pairs link."""
     around = dice.normal(size=dimension) + spread * dice.normal(size=(size, dimension))
     return list((around * dice.uniform(0.1, 9, (size, 1))).astype(np.float32))
 
@@ -43,7 +43,8 @@ def test_pairs_at_the_limit_meet_at_any_size_and_probes_help(n_vectors, dimensio
 
 def test_links_and_groups_equal_comparing_all_pairs(spark):
     dice = np.random.default_rng(0)
-    vectors = [v for shape in ((150, 0.1), (150, 0.15), (9, 0.17), (99, 9)) for v in cloud(dice, *shape)]
+    shapes = (150, 0.1), (150, 0.15), (9, 0.17), (99, 9)
+    vectors = [vector for shape in shapes for vector in cloud(dice, *shape)]
     vectors += vectors[::7]
     labels = np.arange(len(vectors)) % 5 // 4
     units = np.array(vectors, np.float64)

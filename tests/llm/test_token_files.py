@@ -46,7 +46,7 @@ def test_falling_values_and_ranges_outside_are_refused():
 
 
 def test_odd_rows_are_all_stored_in_id_order(spark, tmp_path, tokenizer):
-    extremes = frame(spark, [(-(2**63), "least"), (2**63 - 1, "most")], "doc_id bigint, text string")
+    extremes = frame(spark, [(-(2**63), "low"), (2**63 - 1, "high")], "doc_id bigint, text string")
     docs = odd_documents(spark, prose(150_000), "a <|endoftext|> b").unionByName(extremes, True)
     rows = stored(docs, tmp_path / "odd name%20")
 

@@ -38,11 +38,11 @@ def test_accuracies_and_echoing_voters_are_found_without_labels():
 
 
 def test_mining_is_not_misled_by_a_much_copied_text(spark):
-    rows = [(f"{prose(40, n)} {'grumblesnark' * (n % 8 == 0)}", int(n % 8 == 0)) for n in range(160)]
-    rows += [(f"{prose(99, 999)} bystander grumblesnark {n}", 1) for n in range(80)]
+    rows = [(f"{prose(40, n)} {'grumsnark' * (n % 8 == 0)}", int(n % 8 == 0)) for n in range(160)]
+    rows += [(f"{prose(99, 999)} bystander grumsnark {n}", 1) for n in range(80)]
     labelled = [(n, *row) for n, row in enumerate(rows)]
     terms = mine_terms(frame(spark, labelled, "doc_id bigint, text string, toxic int"))
-    assert "grumblesnark" in terms and not any(term.startswith("bys") for term in terms)
+    assert "grumsnark" in terms and not any(term.startswith("bys") for term in terms)
 
 
 def test_words_that_no_lexicon_has_are_learned_from_a_bounded_sample(spark):
