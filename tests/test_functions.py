@@ -90,11 +90,11 @@ def test_a_deep_member_changes_no_spelling(spark, depth):
 
 
 def test_damaged_objects_are_judged_as_by_a_strict_parser(spark):
-    dice, expected = random.Random(5), {}
+    dice, inner, expected = random.Random(5), '{"b": [-1.5e3, "x\\n]", {}], "c": null}', {}
     for _ in range(3000):
         # Deliberately damaged JSON, made up for this test.
         depth = dice.choice([1, 12])
-        text = '{"a": ' + "[" * depth + '{"b": [-1.5e3, "x\\n]", {}], "c": null}' + "]" * depth + "}"
+        text = '{"a": ' + "[" * depth + inner + "]" * depth + "}"
         for _ in range(dice.randrange(3)):
             at = dice.randrange(len(text))
             text = text[:at] + dice.choice(["", *'[]{}",: 0.\\']) + text[at + dice.randrange(2) :]
