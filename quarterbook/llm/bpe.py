@@ -37,6 +37,8 @@ _NO_TOKEN = -1
 _NO_RANK = 2**30
 _POSITION_BITS = 32
 _LEAVES_AT_ONCE = 2**16
+# For fewer trees than this, a step on arrays takes longer than plain steps on each tree.
+_FEWEST_TOGETHER = 16
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,6 +85,7 @@ class Vocabulary:
         merges = pieces.merge_pairs(tokenizer)
         parts = np.array([(ids[left], ids[right]) for left, right in merges]).reshape(-1, 2)
         self._pairs_by_rank = pd.Index(self._pair_keys(parts[:, 0], parts[:, 1]))
+        self._rank_of_pair = {key: rank for rank, key in enumerate(self._pairs_by_rank)}
         self._ids_by_rank = np.array([ids[left + right] for left, right in merges], np.int32)
 
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
@@ -123,7 +126,10 @@ class Vocabulary:
                 filled = np.arange(width) < lengths[chosen, None]
                 rows = np.full(filled.shape, _NO_TOKEN, np.int64)
                 rows[filled] = tokens[places]
-                tokens[places] = self._merged(rows)[filled]
+                if len(rows) < _FEWEST_TOGETHER:
+                    tokens[places] = np.array(list(map(self._merged_alone, rows.tolist())))[filled]
+                else:
+                    tokens[places] = self._merged(rows)[filled]
 
         kept = np.flatnonzero(tokens != _NO_TOKEN)
         return list_parts(tokens[kept], np.searchsorted(kept, bounds))
@@ -156,6 +162,31 @@ class Vocabulary:
             changed = np.concatenate((before[left], left, right))
             trees.update(changed, pair_at(changed))
 
+    def _merged_alone(self, tokens: list[int]) -> list[int]:
+        """``_merged`` for one row. Node n of its tree has the children 2n and 2n + 1."""
+        width = len(tokens)
+        before, after = ([(place + step) % width for place in range(width)] for step in (-1, 1))
+
+        def pair_at(place: int) -> int:
+            key = self._pair_keys(tokens[place], tokens[after[place]])
+            return self._rank_of_pair.get(key, _NO_RANK) << _POSITION_BITS | place
+
+        tree = [0] * width + list(map(pair_at, range(width)))
+        for node in reversed(range(1, width)):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while (rank := tree[1] >> _POSITION_BITS) < _NO_RANK:
+            left = tree[1] % 2**_POSITION_BITS
+            right = after[left]
+            tokens[left], tokens[right] = self._ids_by_rank.item(rank), _NO_TOKEN
+            after[left] = after[right]
+            before[after[left]] = left
+            for place in (before[left], left, right):
+                node, value = width + place, pair_at(place)
+                while node and tree[node] != value:
+                    tree[node] = value
+                    node, value = node >> 1, min(value, tree[node ^ 1])
+        return tokens
+
     def _pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (left + 1) * (self._size + 1) + (right + 1)
 

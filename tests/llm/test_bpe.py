@@ -11,7 +11,7 @@ from quarterbook.llm.tables import default_tokenizer
 from tests.llm.support import assert_only_adds, by_id, documents, odd_documents, plan_of, table
 
 TRICKY = [
-    *"'stred m1²!中é😀\n\t\x00\x1c\x85\xa0 ՘",
+    *"'stred m1²!中é😀\n\t\x00\x1c\x85\xa0 \u0558",
     *("  ", "ll", "ve", " the", "aaa", "<|", "<|endoftext|>"),
 ]
 
@@ -36,7 +36,8 @@ def test_every_character_is_cut_as_the_library_cuts_it(vocabulary, tokenizer):
 
 
 def test_equal_ranks_merge_from_the_left_in_long_pieces(vocabulary, tokenizer):
-    texts = ["a" * 20_001, "=" * 777, "abab" * 999, "1" * 64, " " * 255 + "x"]
+    texts = ["a" * 200_001, "=" * 777, "abab" * 999, "1" * 64, " " * 255 + "x"]
+    texts += [sign * length for sign in "a=0" for length in range(1, 130)]
     expected = [tokenizer.encode(text).ids for text in texts]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
