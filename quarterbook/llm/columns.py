@@ -63,7 +63,7 @@ def map_chunks(
 def summed(
     rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of an array-valued ``function`` over all batches. Only the sum reaches the driver."""
+    """The sum of an array-valued ``function`` over all batches. Only the sum is collected."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(function, batches), np.zeros(shape)).ravel()

@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiple probes.
 
 See Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and optimal LSH for angular
-distance" (NIPS 2015). A vector is turned by three rounds of random signs and fast Hadamard
+distance" (NIPS 2015). A vector is turned by three passes of random signs and fast Hadamard
 transforms, and its hash is the nearest signed axis. A table's bucket joins several such hashes.
 Besides its home bucket, a vector probes those whose axes came closest to winning.
 """
@@ -16,7 +16,7 @@ import numpy as np
 PROBES = 6
 MISS_RATE = 1e-6
 
-_ROUNDS = 3
+_PASSES = 3
 _MIN_WIDTH = 16
 _BUCKETS_PER_VECTOR = 16
 _VALUES_AT_ONCE = 2**17
@@ -53,15 +53,15 @@ class CrossPolytope:
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, table and probe, the 32-bit code of a bucket. The first is its home."""
         width = _padded_width(vectors.shape[1])
-        shape = (_ROUNDS, width, 1, self.tables, self.hashes)
+        shape = (_PASSES, width, 1, self.tables, self.hashes)
         signs = np.random.default_rng([self.seed, width]).choice(np.float32([-1, 1]), shape)
         step = max(_VALUES_AT_ONCE // signs[0].size, 1)
         codes = []
         for some in np.split(_unit(vectors.astype(np.float64)), range(step, len(vectors), step)):
             turned = np.zeros((width, len(some), 1, 1), np.float32)
             turned[: some.shape[1], :, 0, 0] = some.T
-            for round_signs in signs:
-                turned = hadamard(turned * round_signs)
+            for flips in signs:
+                turned = hadamard(turned * flips)
             codes.append(self._nearest_buckets(np.ascontiguousarray(np.moveaxis(turned, 0, -1))))
         return np.concatenate(codes).view(np.int32)
 

@@ -67,7 +67,7 @@ def without_benchmark_passages(
 
 
 def _indexes(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[ItemIndex]:
-    """One index per block, at least one. The driver holds a single block at a time."""
+    """One index per block, at least one. A single block is collected at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     n_blocks = -(-chars // block_chars)

@@ -9,7 +9,7 @@ is exact and does not depend on other texts. The language with the shortest code
 
 A node of a tree is stored as a *gram*: the context and the byte after it as the digits of a number
 in base 256, behind a leading 1. Tasks count grams, Spark adds the counts up, and only trees of a
-bounded size reach the driver. Scoring shuffles nothing.
+bounded size are collected. Scoring shuffles nothing.
 """
 
 from __future__ import annotations

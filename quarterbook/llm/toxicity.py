@@ -7,7 +7,7 @@
 4. A logistic regression on graded features is fitted to the posterior labels of all documents.
 
 No text is shuffled: the sampled labels are broadcast, and later steps read a narrow table of votes
-and features. Only counts of patterns and sums of fixed size reach the driver.
+and features. Only counts of patterns and sums of fixed size are collected.
 """
 
 from __future__ import annotations

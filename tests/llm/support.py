@@ -15,7 +15,7 @@ ODD_TEXTS = [
     " \t\r\n ",
     "x",
     "...!?",
-    "Ünïcödé İstanbul ΣΊΣΥΦΟΣ 中文 😀 ﻿\x00 end",
+    "Ünïcödé İstanbul ΣΊΣΥΦΟΣ 中文 😀 \ufeff\x00 end",
     "same text twice",
     "same text twice",
 ]

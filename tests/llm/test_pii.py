@@ -63,7 +63,7 @@ def test_entities_equal_the_plain_patterns(spark):
 def test_masking_copes_with_overlaps_long_runs_and_many_matches(spark):
     runs = f"{'a' * 500_000} {'1' * 200_000} {'1 ' * 50_000}."
     expected = {
-        "﻿😀 1.2.3.4﻿, +1 555 010 9999!": "﻿😀 [IP]﻿, [PHONE]!",
+        "\ufeff😀 1.2.3.4\ufeff, +1 555 010 9999!": "\ufeff😀 [IP]\ufeff, [PHONE]!",
         "10.0.0.1@example.com and 4111-1111-1111-1111": "[EMAIL] and [CARD]",
         "4111-1111-1111-1112, 1.2.3.456": "4111-1111-1111-1112, 1.2.3.456",
         f"{runs} a@{'b.' * 50_000}c": f"{runs} [EMAIL]",
