@@ -49,11 +49,6 @@ def checked_object(text: Column) -> Column:
     return F.when(trimmed.startswith("{") & trimmed.endswith("}"), checked)
 
 
-def is_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON object."""
-    return checked_object(text).isNotNull()
-
-
 def elements(value: Column) -> Column:
     """The values in an array; null for any other value."""
     return let(value, lambda whole: F.when(whole.startswith("["), _parts(whole)))

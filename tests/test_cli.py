@@ -65,6 +65,8 @@ def test_from_downloaded_files_to_a_refreshed_warehouse(spark, command, tmp_path
     status, output = command("validate --warehouse @house")
     assert status == 1 and "failed: period_end_date_not_null" in output
     assert "2023-03-31" in command("report ttm_revenue --warehouse @house")[1]
+    assert "fact_full_build/data/" not in command("unused --warehouse @house")[1]
+    command("compact --warehouse @house")
     assert "fact_full_build/data/" in command("unused --warehouse @house")[1]
 
     command("rollback 2024-05-15 --warehouse @house")

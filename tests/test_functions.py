@@ -5,11 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.functions import casts
-from quarterbook.functions.json_text import fields_as_written, is_object
+from quarterbook.functions.json_text import checked_object, fields_as_written
 from quarterbook.functions.numbers import row_median
 from tests.support import day, frame
 
 
+def is_object(text):
+    return checked_object(text).isNotNull()
+
+
 def evaluate(spark, function, texts):
     rows = frame(spark, [(text,) for text in texts], "text string")
     return dict(rows.select("text", function(F.col("text"))).collect())

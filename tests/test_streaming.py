@@ -25,6 +25,7 @@ from tests.support import (
     facts_body,
     land_file,
     observation,
+    rows_moved,
     rows_of,
     stopped_before_publishing,
     submission,
