@@ -48,18 +48,10 @@ class FactTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.storage = Table(spark, location, ("period_year", "role"), FACT_KEY)
 
-    def read(self, first_period: date | None = None, where: Column | None = None) -> DataFrame:
-        """The facts; with ``first_period``, those from that day on, opening no earlier year.
-
-        ``where`` is a condition on the key, which then narrows down the tombstones as well.
-        """
+    def read(self, first_period: date | None = None) -> DataFrame:
+        """The facts; with ``first_period``, those from that day on, opening no earlier year."""
         stored = self.storage.read()
-        if first_period:
-            stored = stored.where(
-                (F.col("period_year") >= first_period.year)
-                & (F.col("period_end_date") >= first_period)
-            )
-        stored = stored if where is None else stored.where(where)
+        stored = stored.where(_since(first_period)) if first_period else stored
         return self.live(stored, FACT).select(*FACT_COLUMNS, "loaded_on")
 
     def of_companies(self, companies: DataFrame) -> DataFrame:
@@ -79,7 +71,8 @@ class FactTable:
     def lookup(self, cik: str, concept: str, first_period: date) -> DataFrame:
         """One company's recent figures for one concept. Sorting lets Parquet skip the others."""
         wanted = (F.col("cik") == cik) & (F.col("concept") == concept)
-        return self.read(first_period, wanted).select(*FACT_KEY, "value")
+        stored = self.storage.read(few_rows=True).where(wanted & _since(first_period))
+        return self.live(stored, FACT).select(*FACT_KEY, "value")
 
     def row_counts(self, first_period: date) -> DataFrame:
         """One row: how many facts there are, and how many from ``first_period`` on."""
@@ -209,6 +202,10 @@ def in_years(years: Collection[int | None]) -> Column:
     return dated | F.isnull("period_year") if None in years else dated
 
 
+def _since(first_period: date) -> Column:
+    return (F.col("period_year") >= first_period.year) & (F.col("period_end_date") >= first_period)
+
+
 def _rank() -> Column:
     return preference(smallest("loaded_on"))
 

@@ -57,11 +57,15 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [step.result() for step in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size, from that of its files. It is huge where unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give all cores a share of a file scan that is too small to split; leave larger ones alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > cores * _SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(scan) > cores * _SMALLEST_SPLIT_BYTES:
         return scan
     return scan.repartition(cores, unique_key)
 

@@ -22,6 +22,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quarterbook.operators.execution import estimated_bytes
 from quarterbook.sources.files import Folder
 
 Progress = Mapping[str, str | int]
@@ -31,7 +32,11 @@ MAX_ROWS_PER_FILE = 20_000_000
 # Parquet skips pages by their value range, so short pages make lookups on sorted columns cheap.
 CLUSTERED_ROWS_PER_PAGE = 1_000
 
+# Up to this size, a write makes one file per partition.
+_SMALL_WRITE_BYTES = 32 * 2**20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A mounted file system refills 64 KB after every seek, and only a fresh client takes another size.
+_WITHOUT_READ_AHEAD = {"io.file.buffer.size": 1024, "fs.file.impl.disable.cache": True}
 
 
 @dataclass(frozen=True)
@@ -66,12 +71,16 @@ class Table:
         """Whether a write has ever been published."""
         return self._current() is not None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def read(self, few_rows: bool = False) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame.
+
+        ``few_rows`` says that a filter will skip most pages, so that reading ahead would be wasted.
+        """
         version = self._current()
         if version is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self._scan(StructType.fromJson(version.schema), version.folders)
+        options = _WITHOUT_READ_AHEAD if few_rows else {}
+        return self._scan(StructType.fromJson(version.schema), version.folders, **options)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Like :meth:`read`, but no rows of ``schema`` for a table that was never written."""
@@ -152,21 +161,28 @@ class Table:
     def _write(self, rows: DataFrame, keep_tasks: bool = False) -> list[str]:
         options = {} if keep_tasks else {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
         if self.cluster_by:
-            # Ranges spread a large partition over many tasks and keep its files from overlapping.
             order = (*self.partition_by, *self.cluster_by)
-            rows = rows if keep_tasks else rows.repartitionByRange(*order)
+            rows = rows if keep_tasks else self._dealt_to_files(rows)
             rows = rows.sortWithinPartitions(*order)
             options["parquet.page.row.count.limit"] = CLUSTERED_ROWS_PER_PAGE
+            # Sorted, the first column compresses as well without a dictionary for lookups to read.
+            options[f"parquet.enable.dictionary#{self.cluster_by[0]}"] = False
         target = f"data/write={uuid.uuid4()}"
         writer = rows.write.options(**options).partitionBy(*self.partition_by)
         writer.parquet(self._folder.uri(target))
         return self._folders_of(target)
 
+    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by and estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+            return rows.repartition(*self.partition_by)
+        # Ranges spread a large partition over many tasks and keep its files from overlapping.
+        return rows.repartitionByRange(*self.partition_by, *self.cluster_by)
+
     def _folders_of(self, write: str) -> list[str]:
         return self._folder.find("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema)
+    def _scan(self, schema: StructType, folders: Sequence[str], **options: object) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**options)
         if folders:
             reader = reader.option("basePath", self._folder.uri("data"))
         return reader.parquet(*map(self._folder.uri, folders)).select(*schema.names)
