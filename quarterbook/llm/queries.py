@@ -28,13 +28,13 @@ from quarterbook.session import scratch_folder
 END_OF_DOCUMENT_ID = 2
 
 
-def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links to near duplicates of its label, its group, and whether it is kept."""
-    groups = near_duplicate_vectors(EMBEDDINGS.read(spark, sf_dir))
+    groups = near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data by kind, a digest of those spans, and all spans to mask."""
     spans = F.col("pii_spans")
 
@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return _count(F.filter(spans, lambda span: span.kind == kind)).alias(f"n_{kind}")
 
     entities = F.filter(spans, lambda span: span.kind != TERM_KIND)
-    return with_personal_data(read_documents(spark, sf_dir)).select(
+    return with_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(count_of(kind.name) for kind in STANDARD_KINDS),
         _sha256(_listed(entities, "kind")).alias("base_sha256"),
@@ -51,9 +51,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares, the best coverage, and where they stand."""
-    return with_licenses(read_documents(spark, sf_dir)).select(
+    return with_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         _count("licenses").alias("n_matches"),
         F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("licenses"),
@@ -62,24 +62,24 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = near_duplicate_groups(read_documents(spark, sf_dir))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. A quarter of them is held out from learning."""
-    docs = read_documents(spark, sf_dir).withColumn("held_out", _in_fold(2, of=4))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
     model = fit_languages(docs.where(~F.col("held_out")))
     return with_language(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", "bits_per_byte"
     )
 
 
-def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they spell."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_documents(spark, data_dir)
     return bpe.with_round_trip(docs, bpe.Vocabulary(default_tokenizer())).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
@@ -88,9 +88,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds passages of benchmark items, of which ones, and where."""
-    docs, benchmark = read_documents(spark, sf_dir), BENCHMARK.read(spark, sf_dir)
+    docs, benchmark = read_documents(spark, data_dir), BENCHMARK.read(spark, data_dir)
     matches = F.col("benchmark_matches")
     return with_benchmark_matches(docs, benchmark).select(
         "doc_id",
@@ -101,10 +101,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document. A fifth of them is held out from learning."""
-    docs, held_out = read_documents(spark, sf_dir), _in_fold(0, of=5)
-    labels = LABELS.read(spark, sf_dir).where(~held_out)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    labels = LABELS.read(spark, data_dir).where(~held_out)
     model = toxicity.fit_toxicity(docs.where(~held_out), labels)
     return toxicity.with_toxicity(docs, model).select(
         "doc_id",
@@ -114,18 +114,18 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
-    docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "tokens")
+    docs, folder = DOCUMENTS.read(spark, data_dir), scratch_folder(spark, "tokens")
     token_files.write_token_files(docs, folder, default_tokenizer(), END_OF_DOCUMENT_ID)
     return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
 
 
-def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
-    return with_main_text(read_pages(spark, sf_dir)).select(
+    return with_main_text(read_pages(spark, data_dir)).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
 
