@@ -193,7 +193,8 @@ class FactTable:
         )
 
     def _years_with(self, role: str) -> set[int | None]:
-        return {year and int(year) for year, own in self.storage.partitions() if own == role}
+        years = (folder[0] for folder in self.storage.partitions() if folder[1:] == (role,))
+        return {year and int(year) for year in years}
 
 
 def in_years(years: Collection[int | None]) -> Column:
