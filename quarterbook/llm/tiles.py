@@ -23,11 +23,18 @@ BLOCK_ROWS = 1024
 
 
 def tiled(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Repeat rows with a ``bucket``, ``is_probe`` and ``id`` for each ``tile`` they are in."""
+    """Repeat rows with a ``bucket``, ``is_probe`` and ``id`` for each ``tile`` they are in.
+
+    A side gets smaller blocks if the other one is small, since repeating that costs little.
+    """
     is_probe = F.col("is_probe")
+
+    def n_blocks(is_own: Column) -> Column:
+        size = F.least(F.greatest(F.count_if(~is_own), F.lit(block_rows / 8)), F.lit(block_rows))
+        return F.ceil(F.count_if(is_own) / size)
+
     blocks = rows.groupBy("bucket").agg(
-        F.ceil(F.count_if(is_probe) / block_rows).alias("probe_blocks"),
-        F.ceil(F.count_if(~is_probe) / block_rows).alias("stored_blocks"),
+        n_blocks(is_probe).alias("probe_blocks"), n_blocks(~is_probe).alias("stored_blocks")
     )
     crowded = materialized(blocks.where(F.greatest("probe_blocks", "stored_blocks") > 1), "crowded")
 
