@@ -54,7 +54,9 @@ def near_duplicate_vectors(
     null vec_id links as usual but never names a group. Other columns are ignored.
     """
     vector = F.when(_is_usable(), F.col("embedding"))
-    rows = vectors.select("vec_id", "label", vector.alias("vector"))
+    # Two hashes stand in for the vector when the results are joined back.
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in (1, 2)))
+    rows = vectors.select("vec_id", "label", vector.alias("vector")).withColumn("digest", digest)
     usable = rows.where(F.col("vector").isNotNull())
     n_vectors, dimension = usable.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     family = CrossPolytope.sized_for(n_vectors, dimension or 1, min_cosine, miss_rate)
@@ -71,14 +73,11 @@ def near_duplicate_vectors(
     found = materialized(verified.unionByName(_links_within_balls(nodes)), "vector-links")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     grouped = with_group_first(nodes, found.select("id", "root").toDF("a", "b"))
-    results = lookup(grouped, links, ["id"]).select(
-        "label",
-        "vector",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        "group_first",
-    )
-    return lookup(rows, results, ["label", "vector"]).select(
+    counted = lookup(grouped, links, ["id"])
+    results = counted.select("digest", "group_first", n_links.alias("n_links"))
+    return lookup(rows, results, ["digest"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("group_first", "vec_id").alias("component_id"),
@@ -99,7 +98,7 @@ def _hashed_nodes(usable: DataFrame, family: CrossPolytope) -> DataFrame:
             codes[rows] = family.codes(matrix).reshape(len(rows), -1)
         return list_parts(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
 
-    nodes = usable.groupBy("label", "vector").agg(
+    nodes = usable.groupBy("digest", "label", "vector").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first")
     )
     codes = chunkwise(codes_of, F.col("vector"), "array<int>")
