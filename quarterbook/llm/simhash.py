@@ -41,7 +41,8 @@ def near_duplicate_groups(
     component_id. Repeated rows each get a result row, and other columns are ignored.
     """
     prints = _fingerprints(docs.select("doc_id", "text"), shingle_words)
-    groups = _groups(prints, max_distance).select("id", "group_first")
+    # Stored, so that the join gets a shuffle of its own in which Spark can split a hot fingerprint.
+    groups = materialized(_groups(prints, max_distance).select("id", "group_first"), "groups")
     return lookup(prints, groups, ["id"]).select(
         "row.doc_id",
         F.col("id").alias("fingerprint"),
