@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ _PATTERN_DEPTH = 10
 _BRACKETS, _DEEP_BRACKETS = "[]{}", "\x01\x02\x03\x04"
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NO_BRACKET = rf'[^"\[\]{{}}]++|{_STRING}'
+# Java runs a greedy class much faster than a possessive one. Giving characters back fails at once.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_FILLER = r'[^"\[\]{}]*'
 
 _VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _VALID_SCALAR = rf"{_VALID_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
@@ -37,25 +39,27 @@ _FLAT_CONTAINERS = (
 # The usual record: a flat object without escapes, whose numbers print as they were written.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]{0,9999}+"'
 _PLAIN_NUMBER = r"-?(?:[1-9]\d{0,6}+\.|0\.(?!000))\d{0,5}[1-9]|-?[1-9]\d{0,17}+|0"
-_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|null|true|false)"
-_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
+_PLAIN_MEMBER = rf"{_SPACE}{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|null|true|false)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+{_SPACE}\}}\z"
 
 
-def checked_object(text: Column) -> Column:
-    """``text`` as a value for the functions below if it is exactly one valid object, else null."""
+@cache
+def checked_object(column: str) -> Column:
+    """A text column as a value for the functions below if it is one valid object, else null."""
+    text = F.col(column)
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
     is_usual = trimmed.rlike(rf"\A{_container(_PATTERN_DEPTH)}\z") & _parser_accepts(text)
     checked = F.when(is_usual, trimmed).otherwise(_checked_by_levels(trimmed))
     return F.when(trimmed.startswith("{") & trimmed.endswith("}"), checked)
 
 
-def elements(value: Column) -> Column:
-    """The values in an array; null for any other value."""
-    return let(value, lambda whole: F.when(whole.startswith("["), _parts(whole)))
+def elements(value: Column, *path: str) -> Column:
+    """The values in an array, to which a ``path`` of member names may lead; else null."""
+    return let(_onwards(value, path), lambda rest: F.when(rest.startswith("["), _parts(rest)))
 
 
-def members(value: Column) -> Column:
-    """The ``name`` and ``value`` of each member of an object, in order; null for other values."""
+def members(value: Column, *path: str) -> Column:
+    """The ``name`` and ``value`` of each member of an object in order, like :func:`elements`."""
 
     def paired(parts: Column) -> Column:
         return F.transform(
@@ -63,15 +67,15 @@ def members(value: Column) -> Column:
             lambda name, n: F.struct(_content(name).alias("name"), parts[2 * n + 1].alias("value")),
         )
 
-    return let(value, lambda whole: F.when(whole.startswith("{"), let(_parts(whole), paired)))
+    def of_object(rest: Column) -> Column:
+        return F.when(rest.startswith("{"), let(_parts(rest), paired))
+
+    return let(_onwards(value, path), of_object)
 
 
 def member(value: Column, name: str) -> Column:
     """The value of an object's member; null if it is missing or ``value`` is no object."""
-    spellings = "".join(rf"(?:\x{ord(char):02x}|\\u(?i:{ord(char):04x}))" for char in name)
-    other = rf'(?!"{spellings}"){_STRING}{_SPACE}:{_SPACE}(?:{_value()}){_SPACE},{_SPACE}'
-    wanted = rf'\A\{{{_SPACE}(?:{other})*+"{spellings}"{_SPACE}:{_SPACE}({_value()})'
-    return F.get(F.regexp_extract_all(value, F.lit(wanted)), 0)
+    return F.get(F.regexp_extract_all(value, F.lit(rf"\A{_up_to(name)}({_value()})")), 0)
 
 
 def as_written(value: Column) -> Column:
@@ -95,9 +99,9 @@ def text_fields(value: Column, names: Sequence[str]) -> Column:
     return _record(value, value, names)
 
 
-def fields_as_written(text: Column, names: Sequence[str]) -> Column:
-    """The :func:`text_fields` of a text if it is exactly one valid object, else null."""
-    return _record(text, checked_object(text), names)
+def fields_as_written(column: str, names: Sequence[str]) -> Column:
+    """The :func:`text_fields` of a text column if it is exactly one valid object, else null."""
+    return _record(F.col(column), checked_object(column), names)
 
 
 def _record(text: Column, value: Column, names: Sequence[str]) -> Column:
@@ -163,10 +167,23 @@ def _checked_by_levels(text: Column) -> Column:
         steps = F.transform(pieces, lambda piece: opens(piece) - closes(piece).cast("int"))
         return let(folds_before(steps, lambda a, b: a + b), lambda depths: check(pieces, depths))
 
-    piece = rf"\G(?!\z)[\[{{]?+(?:{_NO_BRACKET})*+[\]}}]?+"
+    piece = rf"\G(?!\z)[\[{{]?+{_FILLER}(?:{_STRING}{_FILLER})*+[\]}}]?+"
     return let(F.regexp_extract_all(text, F.lit(piece), 0), with_depths)
 
 
+def _onwards(value: Column, path: Sequence[str]) -> Column:
+    """The text from the value at ``path`` on. That spares a pass to find where the value ends."""
+    rest = F.lit(rf"\A{''.join(map(_up_to, path))}((?s:.*))")
+    return F.get(F.regexp_extract_all(value, rest), 0) if path else value
+
+
+def _up_to(name: str) -> str:
+    """A pattern for an object up to the value of a member, however its name is escaped."""
+    spellings = "".join(rf"(?:\x{ord(char):02x}|\\u(?i:{ord(char):04x}))" for char in name)
+    other = rf'(?!"{spellings}"){_STRING}{_SPACE}:{_SPACE}(?:{_value()}){_SPACE},{_SPACE}'
+    return rf'\{{{_SPACE}(?:{other})*+"{spellings}"{_SPACE}:{_SPACE}'
+
+
 def _parts(container: Column) -> Column:
     """The elements of an array, or the names and values of an object in turn."""
     return F.regexp_extract_all(container, F.lit(rf"\G{_SPACE}[\[{{,:]{_SPACE}({_value()})"))
@@ -178,4 +195,4 @@ def _value() -> str:
 
 def _container(depth: int) -> str:
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{](?:{_NO_BRACKET}{inner})*+[\]}}]"
+    return rf"[\[{{]{_FILLER}(?:(?:{_STRING}{inner}){_FILLER})*+[\]}}]"

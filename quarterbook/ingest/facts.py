@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import TARGET_CONCEPTS
+from quarterbook.functions.arrays import let
 from quarterbook.functions.casts import strict_number
 from quarterbook.functions.json_text import (
     as_written,
@@ -71,7 +72,7 @@ def observations(selected: DataFrame) -> DataFrame:
     own = [name for name in selected.columns if name != "figures"]
     place, whole = (*own, "concept", "unit", "position"), F.col("observation")
     one_by_one = F.posexplode(elements(F.col("series")))
-    as_json = [as_written(member(whole, name)).alias(f"{name}_json") for name in ("val", "fy")]
+    as_json = [let(member(whole, name), as_written).alias(f"{name}_json") for name in ("val", "fy")]
     return (
         selected.select(*own, F.inline_outer("figures"))
         .select(*own, "concept", F.inline("units").alias("unit", "series"))
@@ -111,8 +112,8 @@ def _own_columns(documents: DataFrame) -> list[str]:
 
 
 def _outlined(documents: DataFrame) -> DataFrame:
-    namespaces = members(member(F.col("document"), "facts"))
-    checked = documents.withColumn("document", evaluated_once(checked_object(F.col("body"))))
+    namespaces = members(F.col("document"), "facts")
+    checked = documents.withColumn("document", evaluated_once(checked_object("body")))
     return checked.withColumn("namespaces", evaluated_once(namespaces))
 
 
@@ -136,7 +137,7 @@ def _unpacked(concepts: Column) -> Column:
     """Give each of ``concepts`` its ``units``, each with its unread series of observations."""
 
     def with_units(entry: Column) -> Column:
-        units = members(member(entry["content"], "units"))
+        units = members(entry["content"], "units")
         return F.struct(entry["concept"].alias("concept"), units.alias("units"))
 
     return F.transform(concepts, with_units)

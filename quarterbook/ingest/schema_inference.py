@@ -19,7 +19,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     counted = (
         lines.where(is_landing_path("path"))
-        .select("path", F.inline(members(checked_object(F.col("line")))).alias("field", "text"))
+        .select("path", F.inline(members(checked_object("line"))).alias("field", "text"))
         .groupBy("path", "field", _kind(F.col("text")).alias("kind"))
         .count()
     )

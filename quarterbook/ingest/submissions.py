@@ -48,20 +48,14 @@ def submission_problems(documents: DataFrame) -> DataFrame:
         .when(F.coalesce(filings, F.lit(0)) == 0, "empty")
         .when(F.exists(F.array(*siblings), lambda length: ~length.eqNullSafe(filings)), "ragged")
     )
-    return _parsed(documents).withColumn("problem", problem).drop("document", "recent", "arrays")
+    return _parsed(documents).withColumn("problem", problem).drop("document", "arrays")
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    recent = member(member(F.col("document"), "filings"), "recent")
-    arrays = F.transform(
-        F.array(*(member(F.col("recent"), name) for name in FILING_ARRAYS)),
-        lambda array: F.transform(elements(array), unquoted),
-    )
-    return (
-        documents.withColumn("document", evaluated_once(checked_object(F.col("body"))))
-        .withColumn("recent", evaluated_once(recent))
-        .withColumn("arrays", evaluated_once(arrays))
-    )
+    listed = [elements(F.col("document"), "filings", "recent", name) for name in FILING_ARRAYS]
+    arrays = F.transform(F.array(*listed), lambda values: F.transform(values, unquoted))
+    checked = documents.withColumn("document", evaluated_once(checked_object("body")))
+    return checked.withColumn("arrays", evaluated_once(arrays))
 
 
 def _array(name: str) -> Column:

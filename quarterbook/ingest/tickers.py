@@ -18,7 +18,7 @@ def ticker_map(directory: DataFrame) -> DataFrame:
     Tickers pass from one company to another, so the last entry wins: the one on the latest page,
     and there the one furthest down. Broken pages and incomplete entries say nothing.
     """
-    entries = members(checked_object(F.col("body")))["value"]
+    entries = members(checked_object("body"))["value"]
     ticker, cik = F.col("entry.ticker"), F.col("entry.cik_str")
     return (
         directory.select("fetch_id", F.posexplode(entries).alias("place", "entry"))

@@ -130,7 +130,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
         .when(line.rlike(r"\A[ \t]*\z"), BLANK)
         .otherwise(REJECTED)
     )
-    parsed = fields_as_written(line, DATASET_FIELDS[dataset])
+    parsed = fields_as_written("line", DATASET_FIELDS[dataset])
     return lines.withColumn("record", evaluated_once(parsed)).select(
         *(name for name in lines.columns if name != "line"),
         compact_date(run_day_of("path")).alias("run_date"),

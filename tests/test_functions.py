@@ -10,8 +10,12 @@ from quarterbook.functions.numbers import row_median
 from tests.support import day, frame
 
 
-def is_object(text):
-    return checked_object(text).isNotNull()
+def is_object(_):
+    return checked_object("text").isNotNull()
+
+
+def field_a(_):
+    return fields_as_written("text", ["a"])["a"]
 
 
 def evaluate(spark, function, texts):
@@ -59,7 +63,7 @@ def test_only_one_whole_object_is_an_object(spark):
     broken += [deep.format(text) for text in broken[:10]]
     expected = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
     assert evaluate(spark, is_object, expected) == expected
-    has_fields = evaluate(spark, lambda t: fields_as_written(t, ["a"]).isNotNull(), expected)
+    has_fields = evaluate(spark, lambda _: fields_as_written("text", ["a"]).isNotNull(), expected)
     assert has_fields == expected
 
 
@@ -72,7 +76,7 @@ def test_fields_keep_their_spelling(spark):
         expected[json.dumps({"a": text})] = text
         expected[json.dumps({"n": 1e30, "a": text}, ensure_ascii=False)] = text
     expected |= {'{"a": null, "n": 1e3}': None, '{"A": 1}': None}
-    assert evaluate(spark, lambda t: fields_as_written(t, ["a"])["a"], expected) == expected
+    assert evaluate(spark, field_a, expected) == expected
 
 
 def test_long_and_deep_lines_are_read_whole(spark):
@@ -83,14 +87,14 @@ def test_long_and_deep_lines_are_read_whole(spark):
         json.dumps({**many, "a": 1}): "1",
         f'{{"a": {deep}}}': deep,
     }
-    assert evaluate(spark, lambda t: fields_as_written(t, ["a"])["a"], expected) == expected
+    assert evaluate(spark, field_a, expected) == expected
 
 
 @pytest.mark.parametrize("depth", [9, 10, 11, 17, 1001])
 def test_a_deep_member_changes_no_spelling(spark, depth):
     deep = '[{"x ]": ' * depth + "2.0e3" + "}]" * depth
     expected = {f'{{"deep": {deep}, "\\u0061": 1.50}}': "1.50", f'{{"a": {deep}}}': deep}
-    assert evaluate(spark, lambda t: fields_as_written(t, ["a"])["a"], expected) == expected
+    assert evaluate(spark, field_a, expected) == expected
 
 
 def test_damaged_objects_are_judged_as_by_a_strict_parser(spark):
