@@ -60,10 +60,11 @@ def without_near_duplicates(
     """
     key = unused_name(docs, "row")
     groups = _groups(_fingerprints(docs, shingle_words), max_distance)
-    kept = groups.where(F.col("first") == F.col("group_first")).select(F.col("first").alias(key))
-    # The join uses the shuffle that drops the repeated rows, so the texts move only once.
-    distinct = docs.withColumn(key, _row_key()).dropDuplicates([key])
-    return distinct.join(materialized(kept, "kept"), key, "left_semi").drop(key)
+    firsts = groups.where(F.col("first") == F.col("group_first"))
+    kept = materialized(firsts.select(F.col("first").cast("string").alias(key)), "kept")
+    # With a plain key, the join reuses the shuffle that drops repeated rows, so texts move once.
+    distinct = docs.withColumn(key, _row_key().cast("string")).dropDuplicates([key])
+    return distinct.join(kept, key, "left_semi").drop(key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:

@@ -15,6 +15,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     least_reachable,
     odd_documents,
+    plan_of,
     prose,
     table,
     with_clashing_columns,
@@ -96,9 +97,13 @@ def test_odd_rows_get_their_groups(spark):
     assert rows_of(kept, "doc_id", "text") == [rows[4], rows[2], rows[7], rows[6]]
 
 
-def test_one_of_many_identical_rows_stays(spark):
-    docs = spark.range(5000).selectExpr("0L AS doc_id", "'the same row' AS text")
-    assert rows_of(without_near_duplicates(docs)) == [(0, "the same row")]
+def test_one_of_many_identical_rows_stays_and_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(5000).selectExpr("id % 2 AS doc_id", "'the same row' AS text")
+    kept = without_near_duplicates(docs)
+    assert plan_of(kept).count("Exchange") == 2
+    assert rows_of(kept) == [(0, "the same row")]
 
 
 def test_no_documents_give_no_rows(spark):
