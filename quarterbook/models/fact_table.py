@@ -179,9 +179,8 @@ class FactTable:
         changes = self._stored_form(contests.where("changes"), F.explode(F.array_compact(roles)))
         details = [name for name in (*FACT_COLUMNS, "loaded_on") if name not in FACT_KEY]
         changes = changes.withColumns({name: F.when(is_row, F.col(name)) for name in details})
-        # Unlike ranges, this needs no trial run, and makes one file of a year with few changes.
-        by_folder = changes.hint("rebalance", *self.storage.partition_by)
-        self.storage.replace(by_folder, (), progress, keep_tasks=True)
+        dealt = self.storage.dealt_to_tasks(changes, may_overlap=True)
+        self.storage.replace(dealt, (), progress, keep_tasks=True)
 
     def _stored_form(self, winners: DataFrame, role: Column | None = None) -> DataFrame:
         return winners.select(

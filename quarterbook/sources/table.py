@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,6 @@ MAX_ROWS_PER_FILE = 20_000_000
 # Parquet skips pages by their value range, so short pages make lookups on sorted columns cheap.
 CLUSTERED_ROWS_PER_PAGE = 1_000
 
-# Up to this size, a write makes one file per partition.
 _SMALL_WRITE_BYTES = 32 * 2**20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A mounted file system refills 64 KB after every seek, and only a fresh client takes another size.
@@ -66,6 +66,8 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.cluster_by = tuple(cluster_by)
         self._folder = Folder(spark, location)
+        # A record never changes, so the latest one need be read only once.
+        self._read_record = lru_cache(1)(self._folder.read_text)
 
     def exists(self) -> bool:
         """Whether a write has ever been published."""
@@ -158,11 +160,23 @@ class Table:
             kept = [folder for folder in base.folders if _partition_of(folder)[level] != text]
             self._publish(base, StructType.fromJson(base.schema), kept, base.progress)
 
+    def dealt_to_tasks(self, rows: DataFrame, may_overlap: bool = False) -> DataFrame:
+        """Deal rows out for a sorted write: a small one makes one file per partition.
+
+        A large partition is cut into key ranges, so that its files do not overlap. If they
+        ``may_overlap``, it is cut anywhere, which spares the trial run that finds the ranges.
+        """
+        if self.partition_by and estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        if may_overlap:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows.repartitionByRange(*self.partition_by, *self.cluster_by)
+
     def _write(self, rows: DataFrame, keep_tasks: bool = False) -> list[str]:
         options = {} if keep_tasks else {"maxRecordsPerFile": MAX_ROWS_PER_FILE}
         if self.cluster_by:
             order = (*self.partition_by, *self.cluster_by)
-            rows = rows if keep_tasks else self._dealt_to_files(rows)
+            rows = rows if keep_tasks else self.dealt_to_tasks(rows)
             rows = rows.sortWithinPartitions(*order)
             options["parquet.page.row.count.limit"] = CLUSTERED_ROWS_PER_PAGE
             # Sorted, the first column compresses as well without a dictionary for lookups to read.
@@ -172,12 +186,6 @@ class Table:
         writer.parquet(self._folder.uri(target))
         return self._folders_of(target)
 
-    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
-        if self.partition_by and estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(*self.partition_by)
-        # Ranges spread a large partition over many tasks and keep its files from overlapping.
-        return rows.repartitionByRange(*self.partition_by, *self.cluster_by)
-
     def _folders_of(self, write: str) -> list[str]:
         return self._folder.find("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
 
@@ -189,7 +197,7 @@ class Table:
 
     def _current(self) -> _Version | None:
         record = self._folder.find_last("versions/*.json")
-        return _Version(**json.loads(self._folder.read_text(record))) if record else None
+        return _Version(**json.loads(self._read_record(record))) if record else None
 
     def _publish(
         self, base: _Version | None, schema: StructType, folders: list[str], progress: dict
