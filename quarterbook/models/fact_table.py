@@ -30,8 +30,14 @@ from quarterbook.models.facts import (
     preference,
 )
 from quarterbook.operators.best_row import best_row
-from quarterbook.operators.execution import cached
-from quarterbook.operators.joins import prefiltered, with_keys, without_keys
+from quarterbook.operators.execution import cached, estimated_bytes
+from quarterbook.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    broadcast_bytes,
+    prefiltered,
+    with_keys,
+    without_keys,
+)
 from quarterbook.sources.table import Progress, Table
 
 EMPTY_TABLE_MARK = date(2000, 1, 1)
@@ -122,13 +128,15 @@ class FactTable:
         """Take in new rows, so that the table equals a rebuild from all rows it was ever given.
 
         Only the years that ``staged`` mentions are read. No stored file is rewritten: each key
-        that changes costs one new row, and a tombstone if it had a row before.
+        that changes costs one new row, and a tombstone if it had a row before. The keys of
+        ``staged`` are read ahead of its rows, so rows that are costly to compute should be cached.
         """
         if not self.storage.exists():
             self.rebuild(staged, progress)
             return
-        with cached(normalize_with_run(staged)) as offers:
-            self._settle(offers, offers, lambda new, old: old.isNull() | (new < old), progress)
+        offers = staged.select(*FACT_COLUMNS, F.col("run_date").alias("loaded_on"))
+        rivals = self._possible_rivals(offers.select(*FACT_KEY))
+        self._settle(rivals, offers, lambda new, old: old.isNull() | (new < old), progress)
 
     def recompute_run(self, run_date: date | None, staged: DataFrame) -> None:
         """Decide anew, from all ``staged`` rows, each key whose row came from that run.
@@ -141,7 +149,8 @@ class FactTable:
             if not keys.isEmpty():
                 theirs = prefiltered(staged, keys.select("cik").distinct())
                 offers = with_keys(normalize_with_run(theirs), keys, FACT_KEY)
-                self._settle(keys, offers, lambda new, old: ~new.eqNullSafe(old))
+                rivals = with_keys(self._possible_rivals(keys), keys, FACT_KEY)
+                self._settle(rivals, offers, lambda new, old: ~new.eqNullSafe(old))
 
     def backfill(self, staged: DataFrame, first_period: date, last_period: date) -> None:
         """Replace the periods in a range, both ends included, with the facts of ``staged``."""
@@ -154,16 +163,30 @@ class FactTable:
         years = range(first_period.year, last_period.year + 1)
         self.storage.replace(neighbours.unionByName(rebuilt), years)
 
+    def _possible_rivals(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of ``keys``, found without a shuffle.
+
+        If the keys are too many to broadcast, or outweigh the table, all rows of their years come.
+        """
+        by_year = keys.groupBy(F.year("period_end_date")).agg(broadcast_bytes(FACT_KEY))
+        # A year has four digits, so this is always short.
+        sizes = dict(by_year.collect())
+        stored = self.storage.read().where(in_years(sizes))
+        if sum(sizes.values()) > min(MAX_BROADCAST_BYTES, estimated_bytes(stored)):
+            return stored
+        return with_keys(stored, F.broadcast(keys), FACT_KEY)
+
     def _settle(
         self,
-        keys: DataFrame,
+        rivals: DataFrame,
         offers: DataFrame,
         replaces: Callable[[Column, Column], Column],
         progress: Progress | None = None,
     ) -> None:
-        """Store each key's offer, or its lack of one, if its rank ``replaces`` the stored rank."""
-        # If Spark finds the keys few enough to broadcast, only their own stored rows are shuffled.
-        rivals = with_keys(self.storage.read().where(in_years(_years(keys))), keys, FACT_KEY)
+        """Store each key's best offer, or its lack of one, if that ``replaces`` its stored rank.
+
+        One aggregate reduces the copies among ``offers`` and compares them with stored ``rivals``.
+        """
         is_offer, is_row = F.isnull("role"), F.col("role") != TOMBSTONE
         offered = F.when(is_offer, F.col("rank"))
         stored = F.max_by(F.when(is_row, F.col("rank")), F.struct("version", is_row))
@@ -212,8 +235,3 @@ def _rank() -> Column:
 
 def _role() -> Column:
     return F.when(is_quarterly(), FACT).otherwise(BLOCKER)
-
-
-def _years(rows: DataFrame) -> list[int | None]:
-    """The distinct period years. A year has four digits, so the list is always short."""
-    return [year for (year,) in rows.select(F.year("period_end_date")).distinct().collect()]

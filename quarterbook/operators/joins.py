@@ -44,12 +44,16 @@ def prefiltered(
     ``wanted`` consists of text key columns and is read twice. If it is too large to broadcast, all
     ``rows`` come back: a caller that needs exactly the wanted ones joins after it has reduced them.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_HASHED_ROW
-    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) > max_bytes:
+    if (wanted.agg(broadcast_bytes(wanted.columns)).first()[0] or 0) > max_bytes:
         return rows
     return with_keys(rows, F.broadcast(wanted), wanted.columns)
 
 
+def broadcast_bytes(keys: Sequence[str]) -> Column:
+    """An aggregate: about the memory that these text or date columns take in a broadcast."""
+    return F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, since: str
 ) -> DataFrame:

@@ -21,7 +21,8 @@ def merge_facts(raw_facts: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep the warehouse's fact table equal to a rebuild from all facts that have arrived."""
 
     def store(batch: Batch) -> None:
-        warehouse.facts.merge(batch.rows)
+        with cached(batch.rows) as arrived:
+            warehouse.facts.merge(arrived)
 
     run_stream(stage_facts(raw_facts), warehouse.checkpoint(names.FACTS), store, every=every)
 
@@ -38,8 +39,8 @@ def track_trailing_revenue(
     revenue = FactTable(warehouse.spark, f"{state}/facts")
 
     def store(batch: Batch) -> None:
-        revenue.merge(batch.rows)
-        with cached(batch.rows.select("cik").distinct()) as affected:
+        with cached(batch.rows) as arrived, cached(arrived.select("cik").distinct()) as affected:
+            revenue.merge(arrived)
             fresh = latest_trailing_sum(revenue.of_companies(affected))
             warehouse.trailing_revenue.upsert(fresh, in_place_of=affected)
 

@@ -141,6 +141,21 @@ def test_a_merge_writes_only_what_changed_until_compaction_folds_it_in(spark, ta
     assert table.storage.read().count() == 1001
 
 
+@pytest.mark.parametrize("max_bytes", [0, 2**20])
+def test_a_merge_stores_the_same_with_or_without_a_broadcast(spark, table, monkeypatch, max_bytes):
+    monkeypatch.setattr("quarterbook.models.fact_table.MAX_BROADCAST_BYTES", max_bytes)
+    newer = {"filed": "2024-05-01", "run_date": SECOND_RUN}
+    history = staged_facts(spark, *[fact(cik=str(n), val=n) for n in range(4)])
+    restated, removed = fact(cik="1", val=9, **newer), fact(cik="2", fp=None, form="8-K", **newer)
+    table.merge(history)
+
+    table.merge(staged_facts(spark, restated, restated, removed))
+    assert values_of(table.read(), "value") == [0, 3, 9]
+    assert table.storage.read().count() == 8
+    table.recompute_run(SECOND_RUN, history)
+    assert values_of(table.read(), "value") == [0, 1, 2, 3]
+
+
 def test_the_mark_falls_back_when_the_latest_fact_is_removed(spark, table):
     table.merge(staged_facts(spark, fact("2021-03-31"), fact()))
     table.merge(staged_facts(spark, fact(fp=None, form="8-K", filed="2024-05-01")))
