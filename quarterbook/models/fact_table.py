@@ -44,6 +44,14 @@ EMPTY_TABLE_MARK = date(2000, 1, 1)
 
 FACT, BLOCKER, TOMBSTONE = "fact", "blocker", "tombstone"
 
+_CALENDAR = """
+    SELECT period_year, period_end_date
+    FROM explode(CAST(array({years}) AS array<int>)) AS years(period_year)
+    LATERAL VIEW explode(
+        sequence(make_date(period_year, 1, 1), make_date(period_year, 12, 31))
+    ) AS period_end_date
+"""
+
 
 class FactTable:
     """The fact table at ``location``. Every change is published whole and is safe to repeat.
@@ -60,19 +68,34 @@ class FactTable:
         stored = stored.where(_since(first_period)) if first_period else stored
         return self.live(stored, FACT).select(*FACT_COLUMNS, "loaded_on")
 
+    def view(self) -> DataFrame:
+        """The facts, such that any later filter on the period opens no file of another year."""
+        stored, years = self.storage.read(), self._years_with(FACT) - {None}
+        calendar = self.storage.spark.sql(calendar_statement(years))
+        dated = self.live(F.broadcast(calendar).join(stored, calendar.columns), FACT, dated=True)
+        undated = self.live(stored.where(F.isnull("period_year")), FACT)
+        facts = dated.unionByName(undated.withColumn("period_end_date", F.lit(None)))
+        return facts.select(*FACT_COLUMNS, "loaded_on")
+
     def of_companies(self, companies: DataFrame) -> DataFrame:
         """The facts of the companies (``cik``). If they are few, no other fact is shuffled."""
         theirs = self.live(prefiltered(self.storage.read(), companies), FACT)
         return with_keys(theirs, companies, ["cik"]).select(*FACT_COLUMNS, "loaded_on")
 
-    def live(self, stored: DataFrame, *roles: str) -> DataFrame:
-        """The ``stored`` rows in ``roles`` that no tombstone among them has replaced."""
+    def live(self, stored: DataFrame, *roles: str, dated: bool = False) -> DataFrame:
+        """The ``stored`` rows in ``roles`` that no tombstone among them has replaced.
+
+        If all are known to be ``dated``, a later filter on the period reaches the tombstones too.
+        """
         rows = stored.where(F.col("role").isin(*roles))
         if not self._years_with(TOMBSTONE):
             return rows
         tombstones = stored.where(F.col("role") == TOMBSTONE)
-        replaced = tombstones.select(*FACT_KEY, F.col("version").alias("replaced_in"))
-        return without_keys(rows, replaced, FACT_KEY, F.col("version") < F.col("replaced_in"))
+        period, version = F.col("period_end_date"), F.col("version")
+        replaced = tombstones.select(*FACT_KEY, period.alias("day"), version.alias("replaced_in"))
+        # Spark carries a filter across a plain equality, but not across a null-safe one.
+        same_day = [period == F.col("day")] if dated else []
+        return without_keys(rows, replaced, FACT_KEY, version < F.col("replaced_in"), *same_day)
 
     def lookup(self, cik: str, concept: str, first_period: date) -> DataFrame:
         """One company's recent figures for one concept. Sorting lets Parquet skip the others."""
@@ -225,6 +248,14 @@ def in_years(years: Collection[int | None]) -> Column:
     return dated | F.isnull("period_year") if None in years else dated
 
 
+def calendar_statement(years: Collection[int]) -> str:
+    """SQL for each day of ``years`` with its year: at most 366 rows for each, fit to broadcast.
+
+    A join with it lets Spark turn any filter on the period into one on its year's folders.
+    """
+    return _CALENDAR.format(years=", ".join(map(str, sorted(years))))
+
+
 def _since(first_period: date) -> Column:
     return (F.col("period_year") >= first_period.year) & (F.col("period_end_date") >= first_period)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.models import names
 from quarterbook.models.dimensions import concept_dimension
-from quarterbook.models.fact_table import FACT, TOMBSTONE
+from quarterbook.models.fact_table import FACT, TOMBSTONE, calendar_statement
 from quarterbook.models.facts import FACT_COLUMNS, FACT_KEY
 from quarterbook.models.staging import stage_facts, stage_submissions
 from quarterbook.operators.execution import concurrently
@@ -26,19 +26,12 @@ from quarterbook.sources.landing import FACTS, SUBMISSIONS
 
 PUBLISHED_TOMBSTONES = "published_tombstones"
 
-# The join with a calendar lets Spark turn any filter on the period into one on its year's folders.
 _FACTS = """
     SELECT {columns}
     FROM (
         SELECT /*+ BROADCAST(calendar) */ {columns}, version
         FROM {files}
-        LEFT SEMI JOIN (
-            SELECT period_year, period_end_date
-            FROM explode(CAST(array({years}) AS array<int>)) AS years(period_year)
-            LATERAL VIEW explode(
-                sequence(make_date(period_year, 1, 1), make_date(period_year, 12, 31))
-            ) AS period_end_date
-        ) AS calendar USING (period_year, period_end_date)
+        LEFT SEMI JOIN ({calendar}) AS calendar USING (period_year, period_end_date)
         WHERE {is_current}
         UNION ALL
         SELECT {undated_columns}, version FROM {files} WHERE {is_current} AND period_year IS NULL
@@ -111,7 +104,7 @@ def _facts_statement(warehouse: Warehouse, files: str) -> str:
         columns=columns,
         undated_columns=columns.replace("period_end_date", "NULL"),
         files=files,
-        years=", ".join(sorted({year for _, year in current if year})),
+        calendar=calendar_statement({int(year) for _, year in current if year}),
         is_current=f"role = '{FACT}' AND concat_ws('', write, period_year) IN ({listed})",
         tombstones=tombstones.folders()[0],
         same_key=" AND ".join(f"fact.{name} <=> tombstone.{name}" for name in FACT_KEY),

@@ -112,5 +112,7 @@ class Warehouse:
             names.NORMALIZED_FACTS: normalize(staged_facts),
             **{name: self.read(name) for name in self.table_names()},
         }
+        if names.FACTS in views:
+            views[names.FACTS] = self.facts.view()
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)

@@ -60,6 +60,24 @@ def test_recent_reads_never_open_an_earlier_year(spark, table):
     assert table.high_water_mark() == day("2021-03-31")
 
 
+def test_a_date_filter_in_sql_opens_no_facts_of_other_years(spark, warehouse):
+    def values(condition):
+        return values_of(spark.sql(f"SELECT * FROM fact_full_build WHERE {condition}"), "value")
+
+    table, newer = warehouse.facts, {"filed": "2024-05-01"}
+    table.merge(staged_facts(spark, fact("2019-12-31", 1), fact("2020-01-01", 2), fact(None, 3)))
+    restated = [fact("2019-12-31", 4, **newer), fact("2020-01-01", 5, **newer)]
+    table.merge(staged_facts(spark, *restated, fact("2020-12-31", 6)))
+    warehouse.register_views()
+    assert spark.table("fact_full_build").dtypes == table.read().dtypes
+    assert rows_of(spark.table("fact_full_build")) == rows_of(table.read())
+
+    for file in files_of(table, 2019):
+        file.write_text("ruined for this test")
+    assert values("period_end_date >= '2020-01-01'") == [5, 6]
+    assert values("year(period_end_date) = 2020") == [5, 6]
+
+
 def test_appends_take_only_periods_beyond_the_mark(spark, table):
     first = [fact("2020-12-31", 1), fact(None, 2)]
     later = [
