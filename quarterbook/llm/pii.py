@@ -2,22 +2,24 @@
 
 See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization"
 (2016). Patterns find the protected entities, such as one email address. Masking that is not enough
-if a name beside it occurs hardly anywhere else. The *disclosure* of an entity c by a term t is::
+if a name in its text occurs hardly anywhere else. The *disclosure* of an entity c by a term t is::
 
     PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 the share of the entity's information that the term reveals. The chances are shares of all
-documents, and a term occurs with an entity if it stands near it. Near an entity, a term whose
-disclosure reaches the limit is generalised to its first letters, or removed if even those reach
-it. A document without an entity has nothing to give away, and stays as it is.
-
-Only Spark's own functions are used. A mention pairs with a bounded number of terms, and copies of
-a text are reduced to one with a count. Texts in which no pattern matches are never shuffled.
+documents, and a term occurs with an entity if one text holds both, however far apart. Throughout
+each text that holds the entity, a term whose disclosure reaches the limit is generalised to its
+first letters, or removed if even those reach it. A document without an entity has nothing to give
+away, and stays as it is.
+
+Only Spark's own functions are used. Copies of a text are reduced to one with a count, and its
+distinct terms pair with its distinct entities. Texts in which no pattern matches are never
+shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,14 +28,14 @@ from pyspark.sql import functions as F
 from quarterbook.functions.arrays import let
 from quarterbook.llm.columns import text_digest, unused_name, whole_text
 from quarterbook.llm.pii_kinds import STANDARD_KINDS, Kind
-from quarterbook.llm.spans import covered_before, located_matches, replaced, with_excerpts
+from quarterbook.llm.spans import covered_before, located_matches, replaced
 from quarterbook.operators.execution import evaluated_once, materialized
-from quarterbook.operators.joins import lookup, prefiltered
+from quarterbook.operators.joins import lookup, prefiltered, with_keys
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
-_TERM_CHARS = r"\p{L}\p{M}\p{N}"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind string, start int, end int, replacement string>>"
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -42,15 +44,14 @@ _MAX_BROADCAST_BYTES = 32 * 2**20
 class Policy:
     """What is protected, and when a term reveals it.
 
-    A term is near a mention if it lies within ``context_chars`` of it, and counts if it does so in
-    ``min_texts`` different texts. One is enough by default: a word that occurs only beside one
-    address is often its owner's name. A term's general form is its first ``general_chars`` letters
-    and a star.
+    A term counts if it occurs with the entity in ``min_texts`` different texts. One is enough by
+    default: a word that occurs only with one address is often its owner's name. More spares the
+    rare words that share a single text with it by chance, but also a name that does. A term's
+    general form is its first ``general_chars`` letters and a star.
     """
 
     kinds: Sequence[Kind] = STANDARD_KINDS
     max_disclosure: float = 0.9
-    context_chars: int = 100
     min_texts: int = 1
     general_chars: int = 3
 
@@ -84,7 +85,8 @@ def with_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``form``, that is a term or a general form."""
-    return _disclosures(docs, _mentions(docs, policy), policy)
+    texts = _texts_with_entities(docs, policy)
+    return _disclosures(docs, texts, _entities(texts), policy)
 
 
 def _has_match(kinds: Sequence[Kind]) -> Column:
@@ -92,119 +94,140 @@ def _has_match(kinds: Sequence[Kind]) -> Column:
     return text.rlike(f"[{needed}]") & text.rlike("|".join(f"(?:{kind.pattern})" for kind in kinds))
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention of an entity in a distinct text, with the ``terms`` near it."""
-    text, reach = whole_text(), policy.context_chars
-
-    def context_start(match: Column) -> Column:
-        # One character more on either side shows whether a word at the edge is whole.
-        return F.greatest(match.start - reach - 1, F.lit(0))
+def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct ``text`` that has ``mentions``, with its ``digest`` and its ``copies``."""
 
-    def of_kind(rank: int, kind: Kind, excerpt: Callable[[Column, Column], Column]) -> Column:
+    def of_kind(rank: int, kind: Kind) -> Column:
+        matches = located_matches(F.col("text"), kind.pattern)
         return F.transform(
-            F.filter(located_matches(text, kind.pattern), lambda match: kind.is_valid(match.value)),
+            F.filter(matches, lambda match: kind.is_valid(match.value)),
             lambda match: F.struct(
                 match.start.alias("start"),
                 F.lit(rank).alias("rank"),
                 F.lit(kind.name).alias("kind"),
                 match.end.alias("end"),
                 F.concat(F.lit(f"{kind.name}:"), kind.identity(match.value)).alias("entity"),
-                excerpt(context_start(match), match.end + reach + 1).alias("context"),
             ),
         )
 
-    found = with_excerpts(
-        text, lambda cut: F.concat(*(of_kind(*each, cut) for each in enumerate(policy.kinds)))
-    )
-    mention = F.col("mention")
-    words = F.transform(
-        located_matches(mention.context, f"[{_TERM_CHARS}]+"),
-        lambda word: F.struct(
-            (context_start(mention) + word.start).alias("start"),
-            (context_start(mention) + word.end).alias("end"),
-            F.lower(word.value).alias("term"),
-        ),
+    mentions = F.concat(*(of_kind(*each) for each in enumerate(policy.kinds)))
+    texts = (
+        docs.where(_has_match(policy.kinds))
+        .groupBy(whole_text().alias("text"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("mentions", evaluated_once(mentions))
+        .where(F.size("mentions") > 0)
+        .withColumn("digest", text_digest(F.col("text")))
     )
+    return materialized(texts, "pii-texts")
 
-    def is_near(word: Column) -> Column:
-        is_before = (word.start >= mention.start - reach) & (word.end <= mention.start)
-        return is_before | ((word.start >= mention.end) & (word.end <= mention.end + reach))
 
-    mentions = (
-        docs.where(_has_match(policy.kinds))
-        .select(evaluated_once(text_digest(text)).alias("digest"), "text")
-        .select("digest", F.explode(found).alias("mention"))
-        .groupBy("digest", "mention")
-        .agg(F.count("*").alias("copies"))
-        .select("digest", "copies", "mention.*", F.filter(words, is_near).alias("terms"))
+def _entities(texts: DataFrame) -> DataFrame:
+    """One row per distinct ``entity`` of each text."""
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    return texts.select("digest", "copies", entity)
+
+
+def _representatives(entities: DataFrame) -> DataFrame:
+    """Keep one of the entities that occur in just the same texts: the same terms reveal them all.
+
+    This spares a long list of addresses from pairing each of them with each of its terms.
+    """
+    # The sums of the four quarters of their digests identify a set of texts of any size.
+    quarters = [F.conv(F.hex(F.substring("digest", at, 8)), 16, 10) for at in (1, 9, 17, 25)]
+    sums = F.array(*(F.sum(quarter.cast("decimal(28, 0)")) for quarter in quarters))
+    chosen = (
+        entities.groupBy("entity")
+        .agg(sums.alias("texts"))
+        .groupBy("texts")
+        .agg(F.min("entity").alias("entity"))
     )
-    return materialized(mentions.drop("context"), "pii-mentions")
+    return materialized(with_keys(entities, chosen, ["entity"]), "pii-entities")
+
+
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text, in lower case."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
 def _general_form(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.general_chars), F.lit("*"))
 
 
-def _forms(terms: Column, policy: Policy) -> Column:
-    """The distinct terms and their distinct general forms."""
+def _forms(text: Column, policy: Policy) -> Column:
+    """The distinct terms of a text and their distinct general forms."""
 
-    def with_general(distinct: Column) -> Column:
-        general = F.transform(distinct, lambda term: _general_form(term, policy))
-        return F.concat(distinct, F.array_distinct(general))
+    def with_general(terms: Column) -> Column:
+        general = F.transform(terms, lambda term: _general_form(term, policy))
+        return F.concat(terms, F.array_distinct(general))
 
-    return let(F.array_distinct(terms), with_general)
+    return let(_terms(text), with_general)
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    of_text = ("digest", "copies", "entity")
-    in_texts = mentions.select(*of_text).distinct()
-    entities = in_texts.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+def _disclosures(
+    docs: DataFrame, texts: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    form = F.explode(_forms(whole_text(), policy)).alias("form")
+    held = texts.select("digest", form)
     pairs = (
-        mentions.select(*of_text, F.explode(_forms(F.col("terms.term"), policy)).alias("form"))
-        .distinct()
+        held.join(entities, "digest")
         .groupBy("entity", "form")
         .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
         .where(F.col("n_texts") >= policy.min_texts)
     )
-    pairs = materialized(pairs, "pii-pairs")
-
-    terms = F.split(F.lower(whole_text()), f"[^{_TERM_CHARS}]+")
-    occurrences = docs.select(F.explode(_forms(terms, policy)).alias("form"))
+    wanted = materialized(held.select("form").distinct(), "pii-forms")
     forms = (
-        prefiltered(occurrences, pairs.select("form").distinct(), _MAX_BROADCAST_BYTES)
+        prefiltered(docs.select(form), wanted, _MAX_BROADCAST_BYTES)
         .groupBy("form")
         .agg(F.count("*").alias("n_form"))
     )
+    forms = materialized(with_keys(forms, wanted, ["form"]), "pii-form-counts")
+    totals = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
 
     information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.greatest("n_form", "n_both"))
+    mutual_information = information + F.log(F.col("n_both") / F.col("n_form"))
     # An entity that every document mentions has no information to reveal.
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    counted = lookup(lookup(pairs, entities, ["entity"]), forms, ["form"])
+    counted = lookup(lookup(pairs, totals, ["entity"]), forms, ["form"])
     return counted.select("entity", "form", disclosure.alias("disclosure"))
 
 
-def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
-    mentions = _mentions(docs, policy)
-    disclosures = _disclosures(docs, mentions, policy)
+def _revealing_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that reveals an entity of a text, and whether its general form ``is_safe``."""
+    entities = _representatives(_entities(texts))
+    disclosures = _disclosures(docs, texts, entities, policy)
     revealing = disclosures.where(F.col("disclosure") >= policy.max_disclosure)
     revealing = materialized(revealing, "pii-terms")
 
-    near = mentions.select("digest", "entity", F.inline("terms")).withColumnRenamed("term", "form")
-    general = (
-        lookup(near, revealing.drop("disclosure"), ["entity", "form"], "inner")
-        .withColumn("is_short", F.length("form") <= policy.general_chars)
-        .withColumn("form", _general_form(F.col("form"), policy))
+    held = texts.select("digest", F.explode(_terms(F.col("text"))).alias("form"))
+    general = with_keys(held.join(entities, "digest"), revealing, ["entity", "form"]).withColumns(
+        {"term": F.col("form"), "form": _general_form(F.col("form"), policy)}
     )
-    is_safe = F.isnull("disclosure") & ~F.col("is_short")
-    terms = lookup(general, revealing, ["entity", "form"]).withColumns(
+    is_safe = F.isnull("disclosure") & (F.length("term") > policy.general_chars)
+    # Where two entities ask for different measures against one term, removal comes first.
+    terms = (
+        lookup(general, revealing, ["entity", "form"])
+        .groupBy("digest", "term")
+        .agg(F.every(is_safe).alias("is_safe"))
+    )
+    return materialized(terms, "pii-measures")
+
+
+def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
+    texts = _texts_with_entities(docs, policy)
+    words = texts.select("digest", F.inline(located_matches(F.col("text"), _TERM)))
+    words = words.withColumn("term", F.lower("value"))
+    revealing = _revealing_terms(docs, texts, policy)
+    general = _general_form(F.col("term"), policy)
+    terms = lookup(words, revealing, ["digest", "term"], "inner").withColumns(
         {
-            # Where two entities ask for different measures against one term, removal comes first.
-            "rank": len(policy.kinds) + is_safe.cast("int"),
+            "rank": F.lit(len(policy.kinds)),
             "kind": F.lit(TERM_KIND),
-            "replacement": F.when(is_safe, F.col("form")).otherwise(REMOVED),
+            "replacement": F.when(F.col("is_safe"), general).otherwise(REMOVED),
         }
     )
+    mentions = texts.select("digest", F.inline("mentions"))
     entities = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
 
     def needed(spans: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -45,6 +46,39 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_sanitized(texts):
+    """The default policy, from the counts of every entity with every term of its whole texts."""
+
+    def entity(text, kind, start, end):
+        value = text[start:end]
+        return kind, tuple(digits(value)) if kind in ("card", "phone") else value.lower()
+
+    words = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    terms = [{word[0].lower() for word in own} for own in words]
+    forms = [own | {f"{term[:3]}*" for term in own} for own in terms]
+    entities = [{entity(text, *span) for span in plain_spans(text)} for text in texts]
+    alone = Counter(each for own in forms + entities for each in own)
+    both = Counter(pair for own in zip(entities, forms) for pair in product(*own))
+
+    def reveals(form, held):
+        shares = [(both[each, form] / alone[form], alone[each] / len(texts)) for each in held]
+        return any(prior < 1 and 1 - math.log(given, prior) >= 0.9 for given, prior in shares)
+
+    def masked(text, own_words, held):
+        spans = [(start, end, f"[{kind.upper()}]") for kind, start, end in plain_spans(text)]
+        for word in own_words:
+            if reveals(term := word[0].lower(), held):
+                is_safe = len(term) > 3 and not reveals(f"{term[:3]}*", held)
+                spans.append((*word.span(), f"{term[:3]}*" if is_safe else "[REMOVED]"))
+        result, covered = "", 0
+        for start, end, replacement in sorted(spans, key=lambda span: span[0]):
+            if end > covered:
+                result, covered = result + text[covered:start] + replacement, end
+        return result + text[covered:]
+
+    return list(map(masked, texts, words, entities))
+
+
 def sanitized(spark, texts, policy=Policy()):
     return by_id(with_personal_data(documents(spark, texts), policy), "sanitized")
 
@@ -74,18 +108,42 @@ def test_masking_copes_with_overlaps_long_runs_and_many_matches(spark):
     assert sanitized(spark, expected, ENTITIES_ONLY) == list(expected.values())
 
 
-def test_revealing_terms_are_generalised_or_removed_only_beside_their_entity(spark):
+def test_revealing_terms_are_generalised_or_removed_only_in_texts_with_their_entity(spark):
     mentions = [f"Write to Marwick Zyxon, {word}: mz@example.com" for word in ("now", "soon")]
     others = [f"write to the market now or soon, {n}" for n in range(60)]
     far = f"Qwerty {'to ' * 50}10.0.0.1"
     assert sanitized(spark, [*mentions, far, *others]) == [
         "Write to mar* [REMOVED], now: [EMAIL]",
         "Write to mar* [REMOVED], soon: [EMAIL]",
-        far.replace("10.0.0.1", "[IP]"),
+        far.replace("10.0.0.1", "[IP]").replace("Qwerty", "[REMOVED]"),
         *others,
     ]
 
 
+def test_every_occurrence_of_a_revealing_term_is_masked(spark):
+    gap = "to " * 5000
+    (found, *_) = sanitized(spark, [f"ZYXON {gap}a@example.com Zyxon {gap}zyxon", *["to"] * 40])
+    assert found == f"[REMOVED] {gap}[EMAIL] [REMOVED] {gap}[REMOVED]"
+
+
+def test_a_term_occurs_with_its_entity_at_any_distance(spark):
+    gaps = ["", "to " * 50, "to " * 500 + "chance "]
+    texts = [f"Zyxon {gap}a@example.com" for gap in gaps] + ["to"] * 40
+    found = sanitized(spark, texts, Policy(min_texts=3))
+    assert found[:3] == [f"[REMOVED] {gap}[EMAIL]" for gap in gaps]
+
+
+def test_a_long_list_of_names_and_addresses_is_masked_whole(spark):
+    listing = "".join(f"Zyxon{n} a{n}@example.com;" for n in range(5000))
+    found = sanitized(spark, [listing, f"{listing} to", *["to"] * 40])
+    assert found[:2] == ["[REMOVED] [EMAIL];" * 5000 + rest for rest in ("", " to")]
+
+
+def test_masking_equals_plain_counting_over_whole_texts(spark, generated_tables):
+    texts = [doc["text"] for doc in table(generated_tables, "documents")]
+    assert sanitized(spark, texts) == plain_sanitized(texts)
+
+
 def test_the_corpus_and_the_policy_decide(spark):
     mention, filler = "Zyxon has gout", ["he has it"] * 40
     kinds = (*STANDARD_KINDS, Kind("illness", r"\bgout\b"))
@@ -102,11 +160,13 @@ def test_disclosures_equal_plain_counting(spark):
     dice = random.Random(0)
     words = [*"abcde", "f@example.com", "g@example.com"]
     docs = [dice.sample(words[:5], 2) + dice.sample(words, 1) for _ in range(200)]
-    in_docs = Counter(word for doc in docs for word in set(doc))
-    together = Counter((doc[2], word) for doc in docs if "@" in doc[2] for word in doc[:2])
+    terms = [set(re.findall(r"\w+", " ".join(doc))) for doc in docs]
+    in_docs = Counter(word for doc, own in zip(docs, terms) for word in own | set(doc))
+    together = Counter((doc[2], word) for doc, own in zip(docs, terms) for word in own)
     expected = {
         (f"email:{entity}", word): 1 - math.log(n / in_docs[word], in_docs[entity] / len(docs))
         for (entity, word), n in together.items()
+        if "@" in entity
     }
     rows = term_disclosures(documents(spark, map(" ".join, docs))).collect()
     found = {(row.entity, row.form): row.disclosure for row in rows if "*" not in row.form}

@@ -6,6 +6,7 @@ import corpus_pipeline
 from quarterbook.llm.cli import main
 from quarterbook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tests.llm.support import prose, with_clashing_columns
+from tests.llm.test_pii import plain_sanitized
 from tests.support import frame, rows_of, write_table
 
 CLEAN = {n: prose(600, n) for n in range(30)}
@@ -35,8 +36,10 @@ def folder(tmp_path_factory):
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, tokenizer, tmp_path):
-    masked = PLANTED[104].replace("Zyxon z@example.com", "[REMOVED] [EMAIL]")
-    expected = {None: "no id"} | CLEAN | {104: masked, 105: ""}
+    kept = {None: "no id"} | CLEAN | {104: PLANTED[104], 105: ""}
+    masked = dict(zip(kept, plain_sanitized(list(kept.values()))))[104]
+    assert masked.endswith("ba [REMOVED] [EMAIL]")
+    expected = kept | {104: masked}
     main({"run": corpus_pipeline.run}, ["run", "--data", folder, "--output", f"{tmp_path}/result"])
     result = spark.read.parquet(f"{tmp_path}/result")
     assert rows_of(result, *corpus_pipeline.DOCUMENT_COLUMNS) == rows(expected)
