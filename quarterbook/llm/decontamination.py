@@ -17,7 +17,7 @@ from quarterbook.llm.columns import chunkwise, text_digest, unused_name, whole_t
 from quarterbook.llm.qgram_search import MATCHES, ItemIndex, MatchRule
 from quarterbook.operators.joins import lookup
 
-# An index takes about a hundred bytes per character.
+# An index takes up to about 150 bytes per character.
 BLOCK_CHARS = 1_000_000
 
 

@@ -38,10 +38,9 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 class MatchRule:
     """When a text holds a passage of an item. Lengths count the characters of folded text.
 
-    An item's passages have ``passage_chars`` characters. One starts at every quarter of that
-    length, and one ends with the item. A shorter item is a single passage, and one under
-    ``min_chars`` is too short to tell from chance. A passage may differ by ``edit_rate`` edits
-    per character, as long as that leaves one q-gram whole.
+    Any ``passage_chars`` consecutive characters of an item are a passage. A shorter item is a
+    single passage, and one under ``min_chars`` is too short to tell from chance. A passage may
+    differ by ``edit_rate`` edits per character, as long as that leaves one q-gram whole.
     """
 
     passage_chars: int = 64
@@ -66,11 +65,10 @@ class ItemIndex:
         self._rule, self._item_ids, self._chars = rule, item_ids, folded.chars
         self._item_lengths = lengths = (np.diff(folded.bounds) - 1).clip(0)
 
-        step, spare = max(rule.passage_chars // 4, 1), (lengths - rule.passage_chars).clip(0)
-        n_passages = np.where(lengths >= rule.min_chars, -(-spare // step) + 1, 0)
+        spare = (lengths - rule.passage_chars).clip(0)
+        n_passages = np.where(lengths >= rule.min_chars, spare + 1, 0)
         self._items = owners(bounds_of(n_passages))
-        offsets = np.minimum(step * ranges(np.zeros_like(spare), n_passages), spare[self._items])
-        self._starts = folded.bounds[self._items] + offsets
+        self._starts = ranges(folded.bounds[:-1], n_passages)
         self._lengths = (lengths - spare)[self._items]
         self._ends = self._starts + self._lengths
         self._budgets = rule.allowed_edits(self._lengths)
@@ -129,15 +127,20 @@ class ItemIndex:
 
         # A passage's first hit has enough others close behind it.
         spread = hits[fewest - 1 :] - hits[: max(len(hits) + 1 - fewest, 0)]
-        bands, places = np.divmod(hits[np.flatnonzero(spread < self._rule.passage_chars)], size)
-        first = np.searchsorted(self._ends, places + self._rule.q)
-        counts = np.searchsorted(self._starts, places, "right") - first
-        tried = np.unique(np.repeat(bands, counts) * size + ranges(first, counts))
-        bands, passages = np.divmod(tried, size)
-        shared = np.searchsorted(hits, bands * size + self._ends[passages] - self._rule.q, "right")
-        shared -= np.searchsorted(hits, bands * size + self._starts[passages])
-        enough = shared >= self._needed[passages]
-        bands, passages = bands[enough], passages[enough]
+        opening = np.flatnonzero(spread < self._rule.passage_chars)
+        bands, places = np.divmod(hits[opening], size)
+        stop = np.searchsorted(self._starts, places, "right")
+
+        # All passages of an item need equally many hits, so one must reach the last of those.
+        closing = opening + self._needed[stop - 1] - 1
+        reach = hits.take(closing, mode="clip") - bands * size + self._rule.q
+        first = np.searchsorted(self._ends, reach)
+        enough = (closing < len(hits)) & (first < stop)
+        bands, first, stop = bands[enough], first[enough], stop[enough]
+
+        # Neighbouring hits share most of their passages; each is tried once in a band.
+        first[1:] = np.maximum(first[1:], np.where(bands[1:] == bands[:-1], stop[:-1], 0))
+        bands, passages = np.repeat(bands, stop - first), ranges(first, stop - first)
 
         # A band knows no borders between texts, so each text that it touches is tried.
         lefts = self._starts[passages] + (bands << self._band_bits) - size - self._slack
@@ -160,15 +163,19 @@ class ItemIndex:
         window = np.where(inside, folded.chars.take(places, mode="clip"), 0)
 
         lengths, starts = self._lengths[passages], self._starts[passages]
-        costs = np.zeros((len(diagonals), len(passages)), np.int32)
+        cost_type = np.min_scalar_type(self._rule.passage_chars + len(diagonals))
+        costs, final = np.zeros((2, len(diagonals), len(passages)), cost_type)
         for row in range(lengths.max()):
             wanted = self._chars.take(starts + row, mode="clip")
-            step = costs + (window[row : row + len(diagonals)] != wanted)
+            step = costs + (window[row : row + len(diagonals)] != wanted).view(np.uint8)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            step = np.minimum.accumulate(step - diagonals) + diagonals
-            costs = np.where(row < lengths, step, costs)
+            # Powers of two add up to every run of insertions that a budget allows.
+            for run in (2**bit for bit in range(self._band_bits)):
+                np.minimum(step[run:], step[:-run] + run, out=step[run:])
+            costs, ended = step, np.flatnonzero(lengths == row + 1)
+            final[:, ended] = costs[:, ended]
 
-        edits, ends = costs.min(axis=0), lefts + lengths + costs.argmin(axis=0)
+        edits, ends = final.min(axis=0), lefts + lengths + final.argmin(axis=0)
         return np.vstack((texts, passages, edits, ends))[:, edits <= self._budgets[passages]]
 
     def _by_item(self, folded: Folded, *matches: np.ndarray) -> pa.ListArray:

@@ -43,7 +43,7 @@ def plain_match(item, text, rule):
     item, text, covered, edits = folded(item), folded(text), set(), []
     length = min(len(item), rule.passage_chars)
     budget = min(int(rule.edit_rate * length), length // rule.q - 1)
-    for start in {*range(0, len(item) - length, rule.passage_chars // 4), len(item) - length}:
+    for start in range(len(item) - length + 1):
         found = fewest_edits(item[start : start + length], text)
         if found <= budget and length >= rule.min_chars:
             covered |= set(range(start, start + length))
@@ -75,6 +75,20 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(hits_at_once, monkey
         assert {m["item_id"]: (m["coverage"], m["edits"]) for m in matches} == expected
 
 
+@pytest.mark.parametrize("n_edits", [0, 6, 7])
+def test_a_passage_is_found_wherever_it_starts_in_its_item(n_edits):
+    # Random letters and excerpts with deliberate slips, made up for this test.
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=200))
+    slips = range(4, 64, 9)[:n_edits]
+    texts = [
+        "".join("z" if at in slips else item[start + at] for at in range(64))
+        for start in range(len(item) - 63)
+    ]
+    found = ItemIndex(pa.array([0]), pa.array([item]), MatchRule()).search(pa.array(texts))
+    edits = [[match["edits"] for match in own] for own in found.to_pylist()]
+    assert edits == [[n_edits] if n_edits <= 6 else []] * len(texts)
+
+
 def test_copies_parts_and_edited_items_are_found_anywhere(spark):
     words = ITEMS[0].split()
     # An item with a deliberate slip in every 15 characters, made up for this test.
