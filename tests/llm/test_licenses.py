@@ -48,7 +48,7 @@ def test_each_template_is_told_from_all_others(spark):
 
 
 def test_layout_and_small_changes_only_lower_the_coverage(spark):
-    words = WORDINGS["MIT", "text"].split()
+    words = WORDINGS["MIT", "opening"].split()
     commented = "\n * ".join(words).upper()
     edited = " ".join([*words[:10], "Alder", "Works", *words[14:]])
     found = matches(spark, commented, edited, " ".join(words[:50]), " ".join(reversed(words)))
@@ -56,6 +56,22 @@ def test_layout_and_small_changes_only_lower_the_coverage(spark):
     assert [own[0]["coverage"] for own in found[:2]] == pytest.approx([1, 0.95], abs=0.01)
 
 
+def test_a_whole_license_is_spanned_to_its_end_and_told_from_its_opening(spark):
+    endings = {
+        "MIT": "OTHER DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "Unlicense": "OTHER DEALINGS IN THE SOFTWARE",
+    }
+    texts = [" ".join([prose(30), *WORDINGS[name, "text"].split(), prose(30)]) for name in endings]
+    for name, text, (match,) in zip(endings, texts, matches(spark, *texts)):
+        assert (match["license"], match["form"]) == (name, "text")
+        assert text[: match["end"]].endswith(endings[name])
+    found = matches(spark, *(WORDINGS[name, "opening"] for name in endings))
+    assert [(m["license"], m["form"]) for (m,) in found] == [(name, "opening") for name in endings]
+
+
 def test_similar_notices_need_their_own_words(spark):
     texts = ["Released under the Zlib License", "Licensed under the Apache License, Version 1.0"]
     assert matches(spark, *texts, "MIT released the license under seal") == [[], [], []]
