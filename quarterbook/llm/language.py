@@ -36,14 +36,19 @@ _BEFORE_TEXT = 0xFF
 
 
 class ContextTree:
-    """The frozen statistics of one language. Every gram's shorter suffixes must be among them."""
+    """The frozen statistics of one language. Every gram's shorter suffixes must be among them.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
+    ``escapes`` holds, for each gram, the count of an escape from its context.
+    """
+
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, escapes: np.ndarray, order: int
+    ) -> None:
         by_gram = np.argsort(grams)
         self._order, self._grams, self._counts = order, grams[by_gram], counts[by_gram]
         self._contexts, context_of = np.unique(self._grams >> 8, return_inverse=True)
         self._totals = np.bincount(context_of, self._counts)
-        self._escapes = np.bincount(context_of)
+        self._escapes = escapes[by_gram][np.searchsorted(self._grams, self._contexts << 8)]
         # What an escape from a context rules out: the counts of its followers one level up.
         lengths = np.searchsorted(256 ** np.arange(order + 2), self._grams, "right") - 1
         one_up = _value_at(self._grams, self._counts, _suffix(self._grams, lengths - 1))
@@ -104,7 +109,8 @@ def fit_languages(
     """Learn contexts of up to ``order`` bytes from every whole ``text`` that has a ``lang``.
 
     Repeated rows count each time. Languages share ``max_nodes`` equally; a larger tree loses its
-    rarest nodes, and the bytes that they stood for are then coded in shorter contexts.
+    rarest nodes, and the bytes that they stood for are then coded in shorter contexts. Their
+    counts go to the escape, so each context keeps the total that it has in the whole tree.
     """
     if not 0 <= order <= 6:
         raise ValueError("a context holds 0 to 6 bytes")
@@ -132,7 +138,8 @@ def fit_languages(
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+        columns = (own[name].to_numpy() for name in ("gram", "n", "escapes"))
+        trees[language] = ContextTree(*columns, order)
     return LanguageModel(order, trees)
 
 
@@ -151,16 +158,21 @@ def _pruned(nodes: DataFrame, max_nodes: int) -> DataFrame:
     """Keep the single bytes, and all nodes from the lowest power of two in count that fits.
 
     A suffix is at least as frequent as its gram, so every kept node keeps its path to the root.
+    The ``escapes`` of its context are one for each follower, plus the counts of the dropped ones.
     """
     nodes = nodes.withColumn("magnitude", F.length(F.bin("n")))
     sizes = materialized(nodes.groupBy("lang", "magnitude").count(), "tree-sizes")
     share = max_nodes // max(sizes.select("lang").distinct().count(), 1)
     at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
     fitting = sizes.select("lang", "magnitude", (at_least <= share).alias("fits"))
+    is_kept = F.col("fits") | (F.col("gram") < 256**2)
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    escapes = F.sum(F.when(is_kept, 1).otherwise(F.col("n") + 1)).over(context)
     return (
         lookup(nodes, fitting, ["lang", "magnitude"])
-        .where(F.col("fits") | (F.col("gram") < 256**2))
-        .select("lang", "gram", "n")
+        .withColumn("escapes", escapes)
+        .where(is_kept)
+        .select("lang", "gram", "n", "escapes")
     )
 
 

@@ -72,6 +72,18 @@ def test_a_pruned_tree_still_gives_chances_that_add_up(spark, max_nodes):
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_pruned_followers_count_towards_the_escape(spark):
+    lessons = [("x", "ab" * 20 + "acacad")]
+    whole, pruned = (fit(spark, lessons, order=1, max_nodes=n).trees["x"] for n in (100, 6))
+    after_a = int.from_bytes(b"\x01a", "big") * 256 + np.arange(256)
+    assert len(pruned) == 6 < len(whole)
+    for tree in (whole, pruned):
+        chances = np.exp2(-tree.code_lengths(after_a))
+        # "a" is followed 23 times, by 3 different bytes.
+        assert chances[ord("b")] == pytest.approx(20 / (23 + 3))
+        assert chances.sum() == pytest.approx(1)
+
+
 def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, model):
     turning = "the garden " * 5000 + "die kinder spielen " * 100_000
     texts = ["the thin child", "schöne kinder", "дети", turning, None, "", "12 + 3 😀"]
