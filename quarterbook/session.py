@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that Spark reads only when it starts.
 START_SETTINGS = {
@@ -45,6 +46,10 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# A raw row takes about 8 bytes on disk and 250 in a sort, so this is some 500 MB for a task.
+RAW_SPLIT_BYTES = 16 * 2**20
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 # For each session, how many blocks have borrowed defaults, and which settings those are.
 _LOANS: dict[SparkSession, tuple[int, list[str]]] = {}
 _LOAN_LOCK = threading.Lock()
@@ -87,6 +92,27 @@ def default_settings(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
+def in_small_splits(
+    spark: SparkSession,
+    scan: Callable[[SparkSession], DataFrame],
+    split_bytes: int = RAW_SPLIT_BYTES,
+) -> DataFrame:
+    """A file ``scan`` cut into splits of at most ``split_bytes``, whenever it comes to be run.
+
+    Spark sizes splits when a query runs, by the session that opened the files, so a lent setting
+    is gone too soon. A copy of ``spark`` opens them instead, and ``spark`` keeps its own settings.
+    """
+    if _as_bytes(spark.conf.get(_SPLIT_SIZE)) <= split_bytes:
+        return scan(spark)
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    reader.conf.set(_SPLIT_SIZE, split_bytes)
+    rows = scan(reader)
+    # A union belongs to the session of its first part, and the optimizer drops an empty part.
+    return spark.read.schema(rows.schema).parquet().limit(0).union(rows)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -112,6 +138,11 @@ def _fill_in_defaults(spark: SparkSession) -> list[str]:
     return left_open
 
 
+def _as_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)(\w?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

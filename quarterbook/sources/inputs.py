@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.session import in_small_splits
+
 FILE_STREAM_OPTIONS = {
     # A larger backlog is worked off in several batches, so a stop costs at most this much.
     "maxBytesPerTrigger": 256 * 2**30,
@@ -46,8 +48,9 @@ class InputTable:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Scan the table in ``data_dir``."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """Scan the table in ``data_dir``. A larger table makes more tasks, not larger ones."""
+        path = f"{data_dir}/{self.name}.parquet"
+        return in_small_splits(spark, lambda reader: reader.read.schema(self.schema).parquet(path))
 
     def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """Follow the Parquet files of this shape that arrive in ``inbox``."""
