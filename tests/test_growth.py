@@ -12,6 +12,7 @@ FILES, COPIES = 16, 10
 RAW_ROWS = FILES * COPIES * len(RUNS)
 SORTING_QUERIES = [
     "facts_normalized",
+    "facts_by_fiscal_period",
 ]
 
 
