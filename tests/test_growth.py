@@ -13,6 +13,7 @@ RAW_ROWS = FILES * COPIES * len(RUNS)
 SORTING_QUERIES = [
     "facts_normalized",
     "facts_by_fiscal_period",
+    "facts_with_company_version",
 ]
 
 
