@@ -14,6 +14,7 @@ SORTING_QUERIES = [
     "facts_normalized",
     "facts_by_fiscal_period",
     "facts_with_company_version",
+    "financials_star_report",
 ]
 
 
