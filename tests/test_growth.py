@@ -15,6 +15,7 @@ SORTING_QUERIES = [
     "facts_by_fiscal_period",
     "facts_with_company_version",
     "financials_star_report",
+    "gross_profit_check",
 ]
 
 
