@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     "facts_with_company_version",
     "financials_star_report",
     "gross_profit_check",
+    "income_statement_wide",
 ]
 
 
