@@ -17,6 +17,7 @@ SORTING_QUERIES = [
     "financials_star_report",
     "gross_profit_check",
     "income_statement_wide",
+    "incremental_loss_audit",
 ]
 
 
