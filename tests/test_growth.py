@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "gross_profit_check",
     "income_statement_wide",
     "incremental_loss_audit",
+    "latest_financials",
 ]
 
 
