@@ -19,6 +19,7 @@ SORTING_QUERIES = [
     "income_statement_wide",
     "incremental_loss_audit",
     "latest_financials",
+    "margin_percentiles",
 ]
 
 
