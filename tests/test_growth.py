@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     "incremental_loss_audit",
     "latest_financials",
     "margin_percentiles",
+    "validation_sample",
 ]
 
 
