@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "latest_financials",
     "margin_percentiles",
     "validation_sample",
+    "value_outliers",
 ]
 
 
