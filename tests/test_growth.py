@@ -22,6 +22,7 @@ SORTING_QUERIES = [
     "margin_percentiles",
     "validation_sample",
     "value_outliers",
+    "reporting_gaps",
 ]
 
 
