@@ -23,6 +23,7 @@ SORTING_QUERIES = [
     "validation_sample",
     "value_outliers",
     "reporting_gaps",
+    "revenue_leaders",
 ]
 
 
