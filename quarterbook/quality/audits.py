@@ -17,6 +17,9 @@ def repeated_accessions(submissions: DataFrame) -> DataFrame:
 
     The ``cause`` is 'joint' for a filing of several companies, 'tickers' for one company with
     several share classes, and 'repeat' for a load that ran twice, the only one that is a fault.
+
+    A filing has few companies and tickers, so they are gathered in sets. Two distinct counts would
+    triple the rows and shuffle them twice.
     """
     cause = (
         F.when(F.col("n_companies") > 1, "joint")
@@ -28,8 +31,8 @@ def repeated_accessions(submissions: DataFrame) -> DataFrame:
         .groupBy("run_date", "accession_no")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct("cik").alias("n_companies"),
-            F.count_distinct("ticker").alias("n_tickers"),
+            F.size(F.collect_set("cik")).cast("bigint").alias("n_companies"),
+            F.size(F.collect_set("ticker")).cast("bigint").alias("n_tickers"),
         )
         .where(F.col("n_rows") > 1)
         .withColumn("cause", cause)

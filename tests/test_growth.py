@@ -3,6 +3,7 @@
 import pytest
 
 from quarterbook.catalog import named_queries
+from quarterbook.quality import audits
 from quarterbook.sources.inputs import LANDED_LINES, RAW_FACTS, RAW_SUBMISSIONS
 from tests import support
 from tests.support import FIRST_RUN, SECOND_RUN, THIRD_RUN, fact, rows_of, submission
@@ -67,3 +68,10 @@ def test_no_task_reads_most_of_a_raw_table(spark, large_splits, many_files, name
     rows_read = [task["Input Metrics"]["Records Read"] for task in tasks]
     assert sum(rows_read) >= RAW_ROWS
     assert max(rows_read) < RAW_ROWS / 2
+
+
+def test_repeated_accessions_are_found_in_one_shuffle(spark):
+    filings = [submission(f"a-{n}", cik=cik) for n in range(200) for cik in ("1", "2")]
+    repeated = audits.repeated_accessions(support.staged_submissions(spark, *filings))
+    assert support.rows_moved(spark, repeated.collect) <= len(filings)
+    assert set(rows_of(repeated, "n_companies", "n_tickers", "cause")) == {(2, 1, "joint")}
