@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.concepts import PERIODIC_FORMS
@@ -42,31 +44,32 @@ def repeated_accessions(submissions: DataFrame) -> DataFrame:
 def reload_profile(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Per run of a raw table: how many of its records and companies no earlier run had.
 
-    A record is the raw text of ``fields``. Copies are counted before they are shuffled, so each
-    window holds one row per run.
+    A record is the raw text of ``fields``. It is shuffled once, with the set of its runs, which the
+    calendar bounds. Rows and companies are counted from two columns alone.
     """
-    first_run = F.min("run_date").over(Window.partitionBy(*fields))
-    by_company = (
-        raw.groupBy(*fields, "run_date")
-        .count()
-        .withColumn("is_new", F.col("run_date") == first_run)
-        .groupBy("cik", "run_date")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("distinct_records"),
-            F.count_if("is_new").alias("new_records"),
-        )
-    )
-    company_first_run = F.min("run_date").over(Window.partitionBy("cik"))
-    return (
-        by_company.withColumn("is_new", F.col("run_date") == company_first_run)
-        .groupBy("run_date")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("n_rows", "distinct_records", "new_records")],
-            F.count("cik").alias("companies"),
-            F.count(F.when(F.col("is_new"), F.col("cik"))).alias("new_companies"),
+
+    def per_run(things: DataFrame, keys: Sequence[str], total: str, new: str) -> DataFrame:
+        # The struct keeps a null run in the set.
+        runs = F.collect_set(F.struct("run_date")).alias("runs")
+        return (
+            things.groupBy(*keys)
+            .agg(runs, F.min("run_date").alias("first_run"))
+            .select("first_run", F.inline("runs"))
+            .groupBy("run_date")
+            .agg(
+                F.count("*").alias(total),
+                F.count_if(F.col("run_date") == F.col("first_run")).alias(new),
+            )
         )
+
+    counts = (
+        raw.groupBy("run_date")
+        .agg(F.count("*").alias("n_rows"))
+        .unionByName(per_run(raw, fields, "distinct_records", "new_records"), True)
+        .unionByName(per_run(raw.dropna(subset="cik"), ["cik"], "companies", "new_companies"), True)
     )
+    totals = [F.sum(name).alias(name) for name in counts.columns[1:]]
+    return counts.fillna(0).groupBy("run_date").agg(*totals)
 
 
 def facts_without_company(staged_facts: DataFrame, companies: DataFrame) -> DataFrame:

@@ -75,3 +75,15 @@ def test_repeated_accessions_are_found_in_one_shuffle(spark):
     repeated = audits.repeated_accessions(support.staged_submissions(spark, *filings))
     assert support.rows_moved(spark, repeated.collect) <= len(filings)
     assert set(rows_of(repeated, "n_companies", "n_tickers", "cause")) == {(2, 1, "joint")}
+
+
+def test_the_reload_audit_shuffles_each_record_once(spark):
+    facts = [fact(val=n, run_date=run) for n in range(200) for run in RUNS]
+    raw = support.raw_facts(spark, *facts)
+    profile = audits.reload_profile(raw, tuple(raw.drop("run_date").columns))
+    assert support.rows_moved(spark, profile.collect) < len(facts)
+    assert rows_of(profile) == [
+        (FIRST_RUN, 200, 200, 200, 1, 1),
+        (SECOND_RUN, 200, 200, 0, 1, 0),
+        (THIRD_RUN, 200, 200, 0, 1, 0),
+    ]
