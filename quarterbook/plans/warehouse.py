@@ -89,7 +89,10 @@ class Warehouse:
 
     def raw_rows(self, dataset: str) -> DataFrame:
         """Everything loaded of a dataset so far, with the ``path`` that each row came from."""
-        return self.raw(dataset).read_or_empty(f"{RAW_TABLES[dataset].schema}, path string")
+        table = self.raw(dataset)
+        if table.exists():
+            return table.read_in_small_splits()
+        return table.read_or_empty(f"{RAW_TABLES[dataset].schema}, path string")
 
     def import_raw(self, dataset: str, rows: DataFrame) -> None:
         """Take over raw rows that were loaded elsewhere, in place of an earlier import."""

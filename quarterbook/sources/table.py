@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarterbook.operators.execution import estimated_bytes
+from quarterbook.session import in_small_splits
 from quarterbook.sources.files import Folder
 
 Progress = Mapping[str, str | int]
@@ -88,6 +89,10 @@ class Table:
         """Like :meth:`read`, but no rows of ``schema`` for a table that was never written."""
         return self.read() if self.exists() else self.spark.read.schema(schema).parquet()
 
+    def read_in_small_splits(self) -> DataFrame:
+        """Like :meth:`read`, for work that sorts all it reads. The rows have no ``_metadata``."""
+        return in_small_splits(self.spark, lambda reader: Table(reader, self.location).read())
+
     def progress(self) -> Progress:
         """The latest value of every progress entry that writers have recorded."""
         version = self._current()

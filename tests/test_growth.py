@@ -25,6 +25,7 @@ SORTING_QUERIES = [
     "value_outliers",
     "reporting_gaps",
     "revenue_leaders",
+    "raw_retention",
 ]
 
 
