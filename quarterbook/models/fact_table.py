@@ -189,14 +189,15 @@ class FactTable:
     def _possible_rivals(self, keys: DataFrame) -> DataFrame:
         """The stored rows of ``keys``, found without a shuffle.
 
-        If the keys are too many to broadcast, or outweigh the table, all rows of their years come.
+        If the keys are too many to broadcast, or outweigh the table, all rows of their companies
+        and years come; if even the companies are too many, all rows of those years.
         """
         by_year = keys.groupBy(F.year("period_end_date")).agg(broadcast_bytes(FACT_KEY))
         # A year has four digits, so this is always short.
         sizes = dict(by_year.collect())
         stored = self.storage.read().where(in_years(sizes))
         if sum(sizes.values()) > min(MAX_BROADCAST_BYTES, estimated_bytes(stored)):
-            return stored
+            return prefiltered(stored, keys.select("cik").distinct())
         return with_keys(stored, F.broadcast(keys), FACT_KEY)
 
     def _settle(

@@ -26,6 +26,7 @@ SORTING_QUERIES = [
     "reporting_gaps",
     "revenue_leaders",
     "raw_retention",
+    "daily_refresh_restart",
 ]
 
 
@@ -88,3 +89,11 @@ def test_the_reload_audit_shuffles_each_record_once(spark):
         (SECOND_RUN, 200, 200, 0, 1, 0),
         (THIRD_RUN, 200, 200, 0, 1, 0),
     ]
+
+
+def test_a_large_merge_shuffles_no_facts_of_other_companies(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quarterbook.models.fact_table.MAX_BROADCAST_BYTES", 0)
+    warehouse.facts.rebuild(support.staged_facts(spark, *(fact(cik=str(n)) for n in range(500))))
+    restated = support.staged_facts(spark, fact(cik="7", val=5, filed="2024-05-01"))
+    assert support.rows_moved(spark, lambda: warehouse.facts.merge(restated)) < 50
+    assert support.values_of(warehouse.facts.read(), "value") == [5] + [100] * 499
