@@ -168,12 +168,15 @@ class FactTable:
         since its winner was first delivered by another run.
         """
         of_the_run = (F.col("role") != TOMBSTONE) & F.col("loaded_on").eqNullSafe(run_date)
+
+        def replaces(new: Column, old: Column) -> Column:
+            return F.bool_or(of_the_run) & ~new.eqNullSafe(old)
+
         with cached(self.storage.read().where(of_the_run).select(*FACT_KEY)) as keys:
             if not keys.isEmpty():
                 theirs = prefiltered(staged, keys.select("cik").distinct())
-                offers = with_keys(normalize_with_run(theirs), keys, FACT_KEY)
-                rivals = with_keys(self._possible_rivals(keys), keys, FACT_KEY)
-                self._settle(rivals, offers, lambda new, old: ~new.eqNullSafe(old))
+                offers = theirs.select(*FACT_COLUMNS, F.col("run_date").alias("loaded_on"))
+                self._settle(self._possible_rivals(keys), offers, replaces)
 
     def backfill(self, staged: DataFrame, first_period: date, last_period: date) -> None:
         """Replace the periods in a range, both ends included, with the facts of ``staged``."""

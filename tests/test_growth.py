@@ -27,6 +27,7 @@ SORTING_QUERIES = [
     "revenue_leaders",
     "raw_retention",
     "daily_refresh_restart",
+    "run_rollback",
 ]
 
 
