@@ -64,31 +64,39 @@ def selected_figures(documents: DataFrame) -> DataFrame:
     )
 
 
-def observations(selected: DataFrame) -> DataFrame:
+def observations(selected: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per observation in :func:`selected_figures`, with its members as written.
 
     ``val_json`` and ``fy_json`` keep their quotes, if any, and so tell a number from a string.
+    With ``keep_empty``, a document, concept or unit without observations gives a row of nulls.
     """
     own = [name for name in selected.columns if name != "figures"]
     place, whole = (*own, "concept", "unit", "position"), F.col("observation")
-    one_by_one = F.posexplode(elements(F.col("series")))
+    inline, explode = (
+        (F.inline_outer, F.posexplode_outer) if keep_empty else (F.inline, F.posexplode)
+    )
+    one_by_one = explode(elements(F.col("series")))
     as_json = [let(member(whole, name), as_written).alias(f"{name}_json") for name in ("val", "fy")]
     return (
         selected.select(*own, F.inline_outer("figures"))
-        .select(*own, "concept", F.inline("units").alias("unit", "series"))
+        .select(*own, "concept", inline("units").alias("unit", "series"))
         .select(*own, "concept", "unit", one_by_one.alias("position", "observation"))
         .withColumn("fields", evaluated_once(text_fields(whole, _OBSERVATION_FIELDS)))
         .select(*place, "fields.*", *as_json)
     )
 
 
-def dated_observations(selected: DataFrame) -> DataFrame:
-    """The observations that name a period: their end or, failing that, their fiscal year."""
+def dated_observations(selected: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The observations that name a period: their end or, failing that, their fiscal year.
+
+    With ``keep_empty``, the rest stay with a null period, so that every document has a row.
+    """
     is_zero = (strict_number(F.col("fy")) == 0) & ~is_string(F.col("fy_json"))
     fiscal_year = F.when(is_zero, None).otherwise(F.nullif("fy", F.lit("")))
     period = F.when(F.col("end") != "", F.col("end")).otherwise(fiscal_year)
-    dated = observations(selected).withColumn("period_end_date", period)
-    return dated.where(F.isnotnull("period_end_date")).drop("start", "end")
+    dated = observations(selected, keep_empty).withColumn("period_end_date", period)
+    kept = dated if keep_empty else dated.where(F.isnotnull("period_end_date"))
+    return kept.drop("start", "end")
 
 
 def reported_figures(documents: DataFrame) -> DataFrame:

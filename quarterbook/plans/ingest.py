@@ -35,18 +35,20 @@ def ingest(
     fetches = _last_fetches(documents, watched_companies(watchlists, documents.directory), days)
 
     report = _report_table(spark, landing)
+    observed = dated_observations(selected_figures(fetches[FACTS]), keep_empty=True)
     # The lines and the report come from one parse of each document.
     with (
-        cached(selected_figures(fetches[FACTS])) as figures,
+        cached(observed.drop("position", "val", "fy")) as figures,
         cached(listed_filings(fetches[SUBMISSIONS], keep_empty=True)) as listings,
     ):
-        facts, filings = dated_observations(figures), listings.where(F.isnotnull("position"))
+        facts = figures.where(F.isnotnull("period_end_date"))
+        filings = listings.where(F.isnotnull("position"))
         concurrently(
             spark,
             lambda: land(facts, landing, FACTS, days),
             lambda: land(filings, landing, SUBMISSIONS, days),
         )
-        report.replace(_report(figures, facts, listings), days)
+        report.replace(_report(figures, listings), days)
     return report.read().where(F.col("run_date").isin(days))
 
 
@@ -94,14 +96,13 @@ def _last_fetches(
     }
 
 
-def _report(figures: DataFrame, facts: DataFrame, listings: DataFrame) -> DataFrame:
+def _report(figures: DataFrame, listings: DataFrame) -> DataFrame:
     company = ("run_date", "ticker", "cik")
     return (
-        facts.select(*company, "concept", "mode")
-        .unionByName(figures.select(*company, "mode"), allowMissingColumns=True)
+        figures.select(*company, F.col("period_end_date").alias("period"), "mode")
         .unionByName(listings.select(*company, "position"), allowMissingColumns=True)
         .groupBy(*company, "mode")
-        .agg(F.count("position").alias("submission_rows"), F.count("concept").alias("fact_rows"))
+        .agg(F.count("position").alias("submission_rows"), F.count("period").alias("fact_rows"))
         .groupBy(*company)
         .agg(
             F.sum("submission_rows").alias("submission_rows"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.casts import compact_date
-from quarterbook.operators.execution import spread
+from quarterbook.operators.execution import materialized, spread
 from quarterbook.sources.files import Folder
 from quarterbook.sources.inputs import (
     FACT_DOCUMENTS,
@@ -85,7 +85,9 @@ class Documents:
 
         def first_of(rows: DataFrame) -> DataFrame:
             firsts = rows.groupBy("cik", "run_date").agg(F.min("fetch_id").alias("fetch_id"))
-            return rows.join(firsts, "fetch_id", "left_semi")
+            # Once their size is known, the ids travel to the documents and the documents stay put.
+            ids = materialized(firsts.select("fetch_id"), "first-fetches")
+            return rows.join(ids, "fetch_id", "left_semi")
 
         return replace(self, facts=first_of(self.facts), submissions=first_of(self.submissions))
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.session import in_small_splits
+from quarterbook.session import RAW_SPLIT_BYTES, in_small_splits
 
 FILE_STREAM_OPTIONS = {
     # A larger backlog is worked off in several batches, so a stop costs at most this much.
@@ -46,11 +46,14 @@ class InputTable:
 
     name: str
     schema: str
+    split_bytes: int = RAW_SPLIT_BYTES
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table in ``data_dir``. A larger table makes more tasks, not larger ones."""
         path = f"{data_dir}/{self.name}.parquet"
-        return in_small_splits(spark, lambda reader: reader.read.schema(self.schema).parquet(path))
+        return in_small_splits(
+            spark, lambda reader: reader.read.schema(self.schema).parquet(path), self.split_bytes
+        )
 
     def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """Follow the Parquet files of this shape that arrive in ``inbox``."""
@@ -68,12 +71,14 @@ def run_dates(rows: DataFrame) -> list[date]:
 
 
 _DOCUMENT = "fetch_id bigint, cik string, run_date date, body string"
+# Documents unpack to ten times their size, all of which has to be parsed.
+_DOCUMENT_SPLIT_BYTES = 4 * 2**20
 
 RAW_FACTS = InputTable("raw_companyfacts", f"{text_columns(FACT_FIELDS)}, run_date date")
 RAW_SUBMISSIONS = InputTable("raw_submissions", f"{text_columns(SUBMISSION_FIELDS)}, run_date date")
 LANDED_LINES = InputTable("landed_lines", "line_id bigint, path string, line string")
-FACT_DOCUMENTS = InputTable("companyfacts_docs", _DOCUMENT)
-SUBMISSION_DOCUMENTS = InputTable("submissions_docs", _DOCUMENT)
+FACT_DOCUMENTS = InputTable("companyfacts_docs", _DOCUMENT, _DOCUMENT_SPLIT_BYTES)
+SUBMISSION_DOCUMENTS = InputTable("submissions_docs", _DOCUMENT, _DOCUMENT_SPLIT_BYTES)
 TICKER_DIRECTORY = InputTable("ticker_directory", "fetch_id bigint, body string")
 WATCHLISTS = InputTable("watchlists", "list_id bigint, tickers string")
 QUERY_LOG = InputTable(

@@ -3,6 +3,7 @@
 import pytest
 
 from quarterbook.catalog import named_queries
+from quarterbook.ingest.facts import dated_observations, selected_figures
 from quarterbook.quality import audits
 from quarterbook.sources.inputs import LANDED_LINES, RAW_FACTS, RAW_SUBMISSIONS
 from tests import support
@@ -98,3 +99,16 @@ def test_a_large_merge_shuffles_no_facts_of_other_companies(spark, warehouse, mo
     restated = support.staged_facts(spark, fact(cik="7", val=5, filed="2024-05-01"))
     assert support.rows_moved(spark, lambda: warehouse.facts.merge(restated)) < 50
     assert support.values_of(warehouse.facts.read(), "value") == [5] + [100] * 499
+
+
+def test_observations_can_keep_a_row_for_every_document(spark):
+    dated, undated = support.observation(), support.observation(None, fy=None)
+    bodies = [support.facts_body(dated), support.facts_body(undated), support.facts_body(), "{}"]
+    documents = support.fetched(spark, [(n, FIRST_RUN, body) for n, body in enumerate(bodies)])
+    rows = dated_observations(selected_figures(documents.facts), keep_empty=True)
+    assert rows_of(rows, "fetch_id", "mode", "period_end_date") == [
+        (0, "target", "2023-03-31"),
+        (1, "target", None),
+        (2, "target", None),
+        (3, "none", None),
+    ]
