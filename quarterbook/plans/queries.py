@@ -43,13 +43,26 @@ from quarterbook.sources.landing import FACTS, SUBMISSIONS, dataset_of, restore_
 _COMPANY_ANSWERS = """
     SELECT
         :run_date AS run_date, fact.cik, company_name,
-        count(*) AS total_rows,
-        count_if(period_end_date >= :recent_since) AS recent_rows,
-        count_if(period_end_date IS NULL OR concept IS NULL) AS invalid_rows,
-        count(DISTINCT concept_label) AS n_labels,
-        max(ttm_revenue) AS ttm_revenue
-    FROM {database}.fact_full_build AS fact
-    LEFT JOIN {database}.dim_concept USING (concept)
+        total_rows, recent_rows, invalid_rows, n_labels, ttm_revenue
+    FROM (
+        SELECT
+            cik,
+            sum(total_rows) AS total_rows,
+            sum(recent_rows) AS recent_rows,
+            sum(invalid_rows) AS invalid_rows,
+            count(DISTINCT concept_label) AS n_labels
+        FROM (
+            SELECT
+                cik, concept,
+                count(*) AS total_rows,
+                count_if(period_end_date >= :recent_since) AS recent_rows,
+                count_if(period_end_date IS NULL OR concept IS NULL) AS invalid_rows
+            FROM {database}.fact_full_build
+            GROUP BY cik, concept
+        )
+        LEFT JOIN {database}.dim_concept USING (concept)
+        GROUP BY cik
+    ) AS fact
     LEFT JOIN {database}.dim_company AS company ON fact.cik <=> company.cik
     LEFT JOIN (
         SELECT cik, sum(value) AS ttm_revenue
@@ -62,7 +75,6 @@ _COMPANY_ANSWERS = """
         WHERE place <= 4
         GROUP BY cik
     ) AS revenue ON fact.cik <=> revenue.cik
-    GROUP BY fact.cik, company_name
 """
 
 

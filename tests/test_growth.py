@@ -29,6 +29,7 @@ SORTING_QUERIES = [
     "raw_retention",
     "daily_refresh_restart",
     "run_rollback",
+    "catalog_publish",
 ]
 
 
