@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.concepts import DOLLAR_UNITS, FISCAL_QUARTERS, PERIODIC_FORMS
 from quarterbook.functions.ranking import Term, latest, lowest, ranking, smallest
 from quarterbook.operators.best_row import best_row
+from quarterbook.operators.execution import in_small_sorts
 
 FACT_KEY = ("cik", "concept", "period_end_date")
 FACT_COLUMNS = (
@@ -57,14 +58,18 @@ def is_quarterly(fp: str = "fp", form: str = "form") -> Column:
     return F.coalesce(periodic, F.lit(False))
 
 
-def normalize(staged: DataFrame) -> DataFrame:
-    """The preferred observation per company, concept and period. Null is a key like any other."""
-    return best_row(staged, FACT_KEY, preference()).select(*FACT_COLUMNS)
+def normalize(staged: DataFrame, count_ahead: bool = True) -> DataFrame:
+    """The preferred observation per company, concept and period. Null is a key like any other.
+
+    Without ``count_ahead``, no job runs until the result is read, but a task sorts all it scans.
+    """
+    offered = in_small_sorts(staged, FACT_KEY) if count_ahead else staged
+    return best_row(offered, FACT_KEY, preference()).select(*FACT_COLUMNS)
 
 
 def normalize_with_run(staged: DataFrame) -> DataFrame:
     """Like :func:`normalize`, with ``loaded_on``: the first run that delivered the winner."""
-    offered = staged.withColumnRenamed("run_date", "loaded_on")
+    offered = in_small_sorts(staged, FACT_KEY).withColumnRenamed("run_date", "loaded_on")
     winners = best_row(offered, FACT_KEY, preference(smallest("loaded_on")))
     return winners.select(*FACT_COLUMNS, "loaded_on")
 

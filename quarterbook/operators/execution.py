@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ from quarterbook.session import default_settings, scratch_folder
 
 Result = TypeVar("Result")
 
+# A raw row takes about 250 bytes in a sort, so this is some 750 MB for a task.
+MAX_SORTED_ROWS = 3_000_000
+
+_SMALLEST_ROW_BYTES = 4
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
@@ -70,8 +75,34 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan.repartition(cores, unique_key)
 
 
+def in_small_sorts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` from files out by ``keys`` if one task would read too many of them to sort.
+
+    No split ends inside a Parquet row group, and those can hold many millions of rows. So the rows
+    of each task are counted ahead, which for a plain scan reads no column. Rows stay where they
+    are if a frequent key would fill a task even more than the files do.
+    """
+    if rows.isStreaming or not rows.inputFiles():
+        return rows
+    if estimated_bytes(rows) <= MAX_SORTED_ROWS * _SMALLEST_ROW_BYTES:
+        return rows
+    most_read, total = _largest_and_total(rows, F.spark_partition_id())
+    if most_read <= MAX_SORTED_ROWS:
+        return rows
+    half_full_tasks = math.ceil(2 * total / MAX_SORTED_ROWS)
+    tasks = max(half_full_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    most_dealt, _ = _largest_and_total(rows, F.pmod(F.hash(*keys), tasks))
+    return rows.repartition(tasks, *keys) if most_dealt < most_read else rows
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few result rows as a DataFrame. Sent through Arrow, they need no Python worker to read."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def _largest_and_total(rows: DataFrame, task: Column) -> tuple[int, int]:
+    by_task = rows.select(task.alias("task")).groupBy("task").count()
+    largest, total = by_task.agg(F.max("count"), F.sum("count")).first()
+    return largest or 0, total or 0

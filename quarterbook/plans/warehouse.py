@@ -112,7 +112,7 @@ class Warehouse:
         views = {
             names.STAGED_FACTS: staged_facts,
             names.STAGED_SUBMISSIONS: stage_submissions(self.raw_rows(SUBMISSIONS)),
-            names.NORMALIZED_FACTS: normalize(staged_facts),
+            names.NORMALIZED_FACTS: normalize(staged_facts, count_ahead=False),
             **{name: self.read(name) for name in self.table_names()},
         }
         if names.FACTS in views:

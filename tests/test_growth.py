@@ -1,9 +1,13 @@
 """Larger tables make more tasks rather than larger ones, and no work is done twice."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.catalog import named_queries
+from quarterbook.concepts import COST_OF_REVENUE, GROSS_PROFIT, NET_INCOME, REVENUES
 from quarterbook.ingest.facts import dated_observations, selected_figures
+from quarterbook.models.queries import facts_normalized
+from quarterbook.operators import execution
 from quarterbook.quality import audits
 from quarterbook.sources.inputs import LANDED_LINES, RAW_FACTS, RAW_SUBMISSIONS
 from tests import support
@@ -31,6 +35,11 @@ SORTING_QUERIES = [
     "run_rollback",
     "catalog_publish",
 ]
+ROW_COUNTERS = ("number of output rows", "records read")
+SORT_LIMIT = 400
+FACT_QUERIES = [
+    "facts_by_fiscal_period",
+]
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +84,76 @@ def test_no_task_reads_most_of_a_raw_table(spark, large_splits, many_files, name
     assert max(rows_read) < RAW_ROWS / 2
 
 
+def write_row_groups(folder, *row_groups):
+    path = folder / f"{RAW_FACTS.name}.parquet"
+    path.mkdir()
+    for part, facts in enumerate(row_groups):
+        pq.write_table(support.arrow_table(facts, RAW_FACTS.schema), path / f"part-{part}.parquet")
+    support.write_table(folder, RAW_SUBMISSIONS, [submission(form="10-K")])
+    return str(folder)
+
+
+def sort_inputs(plan, is_sorted=False):
+    """The ids of the metrics that count the rows which go into the sorts of a plan."""
+    counters = [m["accumulatorId"] for m in plan["metrics"] if m["name"] in ROW_COUNTERS]
+    if is_sorted:
+        yield from counters
+    for child in plan["children"]:
+        yield from sort_inputs(child, plan["nodeName"] == "Sort" or (is_sorted and not counters))
+
+
+def rows_and_largest_sort(spark, query, folder):
+    """A query's rows, and the most rows that one of its tasks sorted."""
+    rows = []
+    events = support.events_of(spark, lambda: rows.extend(rows_of(query(spark, folder))))
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = {counter for plan in plans for counter in sort_inputs(plan)}
+    tasks = [event["Task Info"] for event in events if "Task Metrics" in event]
+    updates = [m["Update"] for task in tasks for m in task["Accumulables"] if m["ID"] in counters]
+    return rows, max(map(int, updates))
+
+
+@pytest.fixture(scope="module")
+def one_row_group(tmp_path_factory):
+    facts = [
+        fact(
+            f"{year}-12-31",
+            run.month * (1000 if year == 2020 else 1),
+            cik=f"{company:010}",
+            concept=concept,
+            fp="FY",
+            filed=str(run),
+            run_date=run,
+        )
+        for company in (1, 2)
+        for concept in (REVENUES, COST_OF_REVENUE, GROSS_PROFIT, NET_INCOME, None)
+        for year in range(2014, 2024)
+        for run in RUNS
+    ]
+    return write_row_groups(tmp_path_factory.mktemp("one_row_group"), facts * 5)
+
+
+@pytest.mark.parametrize("name", FACT_QUERIES)
+def test_no_task_sorts_a_whole_large_row_group(spark, one_row_group, monkeypatch, name):
+    query = named_queries()[name]
+    expected = rows_of(query(spark, one_row_group))
+    monkeypatch.setattr(execution, "MAX_SORTED_ROWS", SORT_LIMIT)
+    monkeypatch.setattr(execution, "_SMALLEST_ROW_BYTES", 0)
+    rows, largest_sort = rows_and_largest_sort(spark, query, one_row_group)
+    assert rows and rows == expected
+    assert largest_sort <= SORT_LIMIT
+
+
+def test_a_frequent_figure_is_not_gathered_from_large_row_groups(spark, tmp_path, monkeypatch):
+    copies = [fact()] * (2 * SORT_LIMIT)
+    folder = write_row_groups(tmp_path, copies, copies)
+    monkeypatch.setattr(execution, "MAX_SORTED_ROWS", SORT_LIMIT)
+    monkeypatch.setattr(execution, "_SMALLEST_ROW_BYTES", 0)
+    rows, largest_sort = rows_and_largest_sort(spark, facts_normalized, folder)
+    assert len(rows) == 1
+    assert largest_sort == len(copies)
+
+
 def test_repeated_accessions_are_found_in_one_shuffle(spark):
     filings = [submission(f"a-{n}", cik=cik) for n in range(200) for cik in ("1", "2")]
     repeated = audits.repeated_accessions(support.staged_submissions(spark, *filings))
