@@ -47,6 +47,7 @@ FACT_QUERIES = [
     "latest_financials",
     "margin_percentiles",
     "validation_sample",
+    "value_outliers",
 ]
 
 
