@@ -48,6 +48,7 @@ FACT_QUERIES = [
     "margin_percentiles",
     "validation_sample",
     "value_outliers",
+    "reporting_gaps",
 ]
 
 
