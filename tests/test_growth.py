@@ -49,6 +49,7 @@ FACT_QUERIES = [
     "validation_sample",
     "value_outliers",
     "reporting_gaps",
+    "revenue_leaders",
 ]
 
 
