@@ -29,6 +29,15 @@ def distinct_filings(submissions: DataFrame) -> DataFrame:
     ).select(*FILING_KEY, "form", "filed", "report_period", "first_seen", "last_seen", "copies")
 
 
+def last_filing_days(submissions: DataFrame, *attributes: str) -> DataFrame:
+    """The latest ``filed`` per company, run and ``attributes``. Null is a key like any other.
+
+    To pick a best row, a task sorts all that it reads; for a latest date it keeps one entry per
+    group. Ranking these rows instead of all filings keeps that sort small, whatever the files.
+    """
+    return submissions.groupBy("cik", "run_date", *attributes).agg(F.max("filed").alias("filed"))
+
+
 def link_amendments(filings: DataFrame) -> DataFrame:
     """Link each amendment to the latest earlier filing of its company, base form and period."""
     report = ["cik", "base_form", "report_period"]

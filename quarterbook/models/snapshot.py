@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.ranking import latest, ranking, smallest
 from quarterbook.models.facts import FACT_KEY
+from quarterbook.models.filings import last_filing_days
 from quarterbook.operators.best_row import best_row
 from quarterbook.operators.joins import as_of_join
 from quarterbook.sources.table import Progress, Table
@@ -69,7 +70,8 @@ def with_company_version(facts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _latest_filing(submissions: DataFrame, *keys: str) -> DataFrame:
-    dated = submissions.where(F.isnotnull("filed")).withColumn("seen_on", F.col("run_date"))
+    listings = last_filing_days(submissions.where(F.isnotnull("filed")), "company_name")
+    dated = listings.withColumn("seen_on", F.col("run_date"))
     rank = ranking(latest("filed"), latest("seen_on"), smallest("company_name"))
     return best_row(dated, keys, rank).select(
         *keys, F.col("filed").alias("valid_from"), "company_name"

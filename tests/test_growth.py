@@ -165,6 +165,29 @@ def test_a_frequent_figure_is_not_gathered_from_large_row_groups(spark, tmp_path
     assert largest_sort == len(copies)
 
 
+@pytest.fixture(scope="module")
+def busy_filer(tmp_path_factory):
+    """One fact, and one row group with the many filings of its company, renamed in every run."""
+    folder = tmp_path_factory.mktemp("busy_filer")
+    filings = [
+        submission(f"a-{n}", company_name=name, filed=f"2024-{month}-{n % 28 + 1}", run_date=run)
+        for run, name, month in zip(RUNS, ("Alder Works", "Birch Works", "Cedar Works"), (1, 4, 3))
+        for n in range(SORT_LIMIT)
+    ]
+    filings.append(submission(company_name="Acorn Works", filed=None, run_date=THIRD_RUN))
+    path = folder / f"{RAW_SUBMISSIONS.name}.parquet"
+    pq.write_table(support.arrow_table(filings, RAW_SUBMISSIONS.schema), path)
+    support.write_table(folder, RAW_FACTS, [fact(filed="2024-03-01")])
+    return str(folder)
+
+
+def test_company_versions_are_found_without_sorting_all_filings(spark, busy_filer):
+    query = named_queries()["facts_with_company_version"]
+    rows, largest_sort = rows_and_largest_sort(spark, query, busy_filer)
+    assert [row[-2:] for row in rows] == [("Alder Works", support.day("2024-01-28"))]
+    assert largest_sort <= SORT_LIMIT
+
+
 def test_repeated_accessions_are_found_in_one_shuffle(spark):
     filings = [submission(f"a-{n}", cik=cik) for n in range(200) for cik in ("1", "2")]
     repeated = audits.repeated_accessions(support.staged_submissions(spark, *filings))
