@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.concepts import CONCEPT_LABELS
 from quarterbook.functions.ranking import latest, ranking, smallest
+from quarterbook.models.filings import last_filing_days
 from quarterbook.operators.joins import lookup
 from quarterbook.sources.table import Progress, Table
 
@@ -113,7 +114,8 @@ def _claim(column: str) -> Column:
 
 
 def _claims(submissions: DataFrame) -> DataFrame:
-    return submissions.select("cik", *[_claim(name).alias(name) for name in _COMPANY_ATTRIBUTES])
+    listings = last_filing_days(submissions, *_COMPANY_ATTRIBUTES)
+    return listings.select("cik", *[_claim(name).alias(name) for name in _COMPANY_ATTRIBUTES])
 
 
 def _best_claims(claims: DataFrame) -> DataFrame:

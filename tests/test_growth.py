@@ -188,6 +188,13 @@ def test_company_versions_are_found_without_sorting_all_filings(spark, busy_file
     assert largest_sort <= SORT_LIMIT
 
 
+def test_company_names_are_found_without_sorting_all_filings(spark, busy_filer):
+    query = named_queries()["financials_star_report"]
+    rows, largest_sort = rows_and_largest_sort(spark, query, busy_filer)
+    assert [row[3:5] for row in rows] == [("Birch Works", True)]
+    assert largest_sort <= SORT_LIMIT
+
+
 def test_repeated_accessions_are_found_in_one_shuffle(spark):
     filings = [submission(f"a-{n}", cik=cik) for n in range(200) for cik in ("1", "2")]
     repeated = audits.repeated_accessions(support.staged_submissions(spark, *filings))
