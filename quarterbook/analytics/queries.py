@@ -13,7 +13,9 @@ from quarterbook.analytics.scan_cost import savings
 from quarterbook.analytics.schedule import next_reports
 from quarterbook.concepts import REVENUES
 from quarterbook.models import queries as models
+from quarterbook.models.dimensions import company_dimension
 from quarterbook.models.facts import quarterly_facts
+from quarterbook.models.filings import last_filing_days
 from quarterbook.models.replay import rebuilt_facts
 from quarterbook.session import scratch_folder
 from quarterbook.sources.documents import read_fact_documents
@@ -66,7 +68,8 @@ def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financials_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with company names and concept labels, stored as one table for reporting tools."""
-    facts, companies = models.fact_rows(spark, data_dir), models.dim_company(spark, data_dir)
+    listings = last_filing_days(models.stg_submissions(spark, data_dir), "company_name", "ticker")
+    facts, companies = models.fact_rows(spark, data_dir), company_dimension(listings)
     table = Table(spark, scratch_folder(spark, "star-report"))
     table.overwrite(statements.star_report(facts, companies))
     return table.read()
